@@ -10,7 +10,7 @@ ENTITY_KEYS = ("name", "channel_id")
 
 @dataclass(frozen=True)
 class Config:
-    """Everything that decides a result besides the data. No job reads the clock.
+    """Everything that decides a result besides the data. No score depends on the clock.
 
     Attributes:
         run_date: Last day that a run covers. Every window is counted back from it.

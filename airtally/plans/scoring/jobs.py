@@ -228,7 +228,6 @@ def stage_counts(spark: SparkSession, source: Source, config: Config = DEFAULTS)
     """The number of rows after each stage of a run, to see where samples and channels drop out."""
     run = ScoringRun.start(spark, source, config)
     rows, samples = F.count("*"), F.sum("local_samples")
-    supported = F.col("supported")
     counts_by_table = [
         (run.rollup, {"activity": rows}),
         (run.local_cells.join(run.inputs.channels, "channel_id", "semi"), {"fetched": samples}),
@@ -239,15 +238,8 @@ def stage_counts(spark: SparkSession, source: Source, config: Config = DEFAULTS)
                 "clean_samples": sum_where(inside_fences(config.fence_multiplier), "local_samples"),
             },
         ),
-        (
-            run.title_audience,
-            {
-                "title_pairs": rows,
-                "supported_pairs": F.count_if(supported),
-                "supported_names": F.count_distinct(F.when(supported, F.col(config.entity_key))),
-            },
-        ),
-        (run.scores, {"scored_names": rows}),
+        (run.title_audience, {"title_pairs": rows, "supported_pairs": F.count_if("supported")}),
+        (run.supported_entities, {"supported_names": rows, "scored_names": F.count("raw_score")}),
         (_game_shares(run.rollup, run.inputs, config), {"game_shares": rows}),
         (run.eligible.join(run.scores, run.keys, "semi"), {"scorecard": rows}),
     ]

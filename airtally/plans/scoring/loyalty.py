@@ -58,13 +58,11 @@ def standardised(raw_score: Column, config: Config) -> Column:
 def score_titles(supported: DataFrame, keys: Sequence[str], config: Config) -> DataFrame:
     """Score each group from the mean audiences of its supported titles.
 
-    Every title weighs the same. A group with one title, or without any audience, has no score and
-    no row.
+    Every title weighs the same. The score is null for a group with one title or no audience.
     """
     return (
         supported.groupBy(*keys)
         .agg(F.count("*").alias("title_count"), steadiness("mean_viewers").alias("raw_score"))
-        .where(F.col("raw_score").isNotNull())
         .withColumn("final_loyalty_score", standardised(F.col("raw_score"), config))
     )
 

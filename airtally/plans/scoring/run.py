@@ -95,11 +95,16 @@ class ScoringRun:
         return audience.withColumn("supported", F.col("samples") > self.config.min_title_samples)
 
     @cached_property
-    def scores(self) -> DataFrame:
-        """The raw and final loyalty score of each entity that has one."""
+    def supported_entities(self) -> DataFrame:
+        """Each entity with a supported title: their number, and its score if it has one."""
         supported = self.title_audience.where("supported")
         return materialize(loyalty.score_titles(supported, self.keys, self.config))
 
+    @cached_property
+    def scores(self) -> DataFrame:
+        """The raw and final loyalty score of each entity that has one."""
+        return self.supported_entities.dropna(subset=["raw_score"])
+
     @cached_property
     def tiered_scores(self) -> DataFrame:
         """The scores with their tier among all scores of the same run date."""

@@ -12,6 +12,7 @@ stream batches are applied, so replaying one changes nothing. A table has one wr
 """
 
 import json
+import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -49,7 +50,7 @@ class _Manifest:
         return {write for writes in self.writes_by_partition.values() for write in writes}
 
     def has(self, change: Change | None) -> bool:
-        return change is not None and self.applied.get(change.name, -1) >= change.number
+        return change is not None and self.applied.get(change.name, -math.inf) >= change.number
 
 
 class StoredTable:
@@ -77,6 +78,10 @@ class StoredTable:
         """Whether the change is already part of the table."""
         return self._manifest().has(change)
 
+    def last_applied(self, name: str) -> int | None:
+        """The number of the latest change of that name, if any."""
+        return self._manifest().applied.get(name)
+
     def partitions(self) -> list[str]:
         """The stored values of the partition column, as text and in order."""
         return sorted(name.partition("=")[2] for name in self._manifest().writes_by_partition)
