@@ -8,6 +8,7 @@ bounded by the length of the timeline, however many rows it holds.
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,9 +19,17 @@ from airtally.sources.scratch import materialize
 
 CHUNK = timedelta(hours=4)
 
+# An aggregate function that can be applied to its own results (sum, min or max), and its input.
 Measure = tuple[Callable[[Column | str], Column], Column | str]
 
 
+class Step(NamedTuple):
+    """A test on a column's values in two consecutive rows, the earlier one first."""
+
+    column: str
+    allows: Callable[[Column, Column], Column]
+
+
 def with_chunk(rows: DataFrame, time: str) -> DataFrame:
     """Add the number of the ``chunk`` that the time falls into."""
     return rows.withColumn("chunk", interval_number(time, CHUNK))
@@ -65,35 +74,39 @@ def runs(
     condition: Column,
     max_gap: timedelta,
     measures: Mapping[str, Measure],
+    step: Step | None = None,
 ) -> DataFrame:
     """One row per maximal run of consecutive rows that meet the condition.
 
-    A row that does not meet it ends the run, and so does a gap longer than ``max_gap``. The result
-    has the keys, ``started_at``, ``ended_at`` and the measures. A measure is an aggregate function
-    that can be applied to its own results (sum, min or max) and its input. Times must be unique
-    within a key.
+    A run ends at a row that does not meet it, at a gap longer than ``max_gap``, and at a ``step``
+    that is not allowed. The result has the keys, ``started_at``, ``ended_at`` and the measures.
+    Times must be unique within a key.
     """
+
+    def continues(earlier: Column, later: Column) -> Column:
+        in_time = follows_within(earlier[time], later[time], max_gap)
+        return in_time & step.allows(earlier[step.column], later[step.column]) if step else in_time
+
     chunk = _within_chunk(keys, time)
-    member_time = F.when(F.col("member"), F.col(time))
-    continues = follows_within(F.lag(member_time).over(chunk), member_time, max_gap)
-    opens, closes = F.col("opens_chunk"), F.col("closes_chunk")
+    member, opens, closes = F.col("member"), F.col("opens_chunk"), F.col("closes_chunk")
     pieces = (
         with_chunk(rows, time)
-        .withColumn("member", F.coalesce(condition, F.lit(False)))
+        .withColumn("member", F.when(condition, F.struct(time, *([step.column] if step else []))))
         .withColumns(
             {
-                "starts": ~continues,
+                "previous": F.lag(member).over(chunk),
                 "opens_chunk": F.lag(time).over(chunk).isNull(),
                 "closes_chunk": F.lead(time).over(chunk).isNull(),
             }
         )
         # A chunk's last row stays even if it is in no run: it parts the runs on either side.
-        .where(F.col("member") | closes)
-        .withColumn("piece", F.count_if("starts").over(_so_far(chunk)))
-        .groupBy(*keys, "chunk", "piece", "member")
+        .where(member.isNotNull() | closes)
+        .withColumn("piece", F.count_if(~continues(F.col("previous"), member)).over(_so_far(chunk)))
+        .groupBy(*keys, "chunk", "piece")
         .agg(
             F.min(time).alias("started_at"),
-            F.max(time).alias("ended_at"),
+            F.min(member).alias("first"),
+            F.max(member).alias("last"),
             F.max(opens).alias("opens_chunk"),
             F.max(opens | closes).alias("at_edge"),
             *(combine(value).alias(name) for name, (combine, value) in measures.items()),
@@ -101,15 +114,14 @@ def runs(
     )
 
     stitching = _stitching(keys, "started_at")
-    previous_end = F.lag(F.when(F.col("member"), F.col("ended_at"))).over(stitching)
-    extends = opens & follows_within(previous_end, "started_at", max_gap)
+    own_start = F.when(~(opens & continues(F.col("previous"), F.col("first"))), F.col("started_at"))
     return (
-        pieces.withColumn("own_start", F.when(~extends, F.col("started_at")))
-        .where("member")
-        .withColumn("started_at", F.max("own_start").over(_so_far(stitching)))
+        pieces.withColumn("previous", F.lag("last").over(stitching))
+        .where(F.col("first").isNotNull())
+        .withColumn("started_at", F.max(own_start).over(_so_far(stitching)))
         .groupBy(*keys, "started_at")
         .agg(
-            F.max("ended_at").alias("ended_at"),
+            F.max(F.col("last")[time]).alias("ended_at"),
             *(combine(name).alias(name) for name, (combine, _) in measures.items()),
         )
     )

@@ -55,6 +55,8 @@ def read_query_by_ranges(
     The ranges are half-open, so adjoining ones deliver every row exactly once. ``column`` is
     spelt as the database expects it, with quotes if it needs them.
     """
+    if not ranges:
+        raise ValueError("at least one range is needed")
 
     def literal(instant: datetime) -> str:
         # JDBC reads and writes timestamps on the JVM's wall clock, so the bounds must use it too.

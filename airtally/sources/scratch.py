@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.sources.files import OwnFolder
@@ -64,10 +64,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, with aggregates over the rows taken during the same write."""
-    observation = Observation()
-    named = (measure.alias(name) for name, measure in measures.items())
-    return materialize(rows.observe(observation, *named)), observation.get
+    """``materialize``, with the named aggregates over all the rows."""
+    stored = materialize(rows)
+    totals = stored.agg(*(measure.alias(name) for name, measure in measures.items()))
+    return stored, totals.first().asDict()
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

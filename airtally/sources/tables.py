@@ -138,19 +138,22 @@ class StoredTable:
             touched = self.partitions_of(rows)
             self.replace_partitions(combine(self.read(touched), rows), touched, change)
 
-    def insert_new(self, rows: DataFrame, key: Sequence[str], change: Change | None = None) -> None:
-        """Append the rows whose key is not stored yet, null being equal to null.
+    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key is not stored yet, null being equal to null.
 
         Only the partitions that the rows fall into are searched, so the key must decide the
-        partition.
+        partition. The rows are read twice and should be materialized.
         """
-        if self.has(change):
-            return
-        if self.exists():
-            rows = materialize(rows)
-            known = self.read(self.partitions_of(rows)).select(*key).distinct()
-            rows = rows.join(known, [rows[name].eqNullSafe(known[name]) for name in key], "anti")
-        self.append(rows, change)
+        if not self.exists():
+            return rows
+        searched = self.partitions_of(rows) if self.partition_by else None
+        known = self.read(searched).select(*key).distinct()
+        return rows.join(known, [rows[name].eqNullSafe(known[name]) for name in key], "anti")
+
+    def insert_new(self, rows: DataFrame, key: Sequence[str], change: Change | None = None) -> None:
+        """Append the rows that are ``unseen``, leaving every stored row as it is."""
+        if not self.has(change):
+            self.append(self.unseen(materialize(rows), key) if self.exists() else rows, change)
 
     def record(self, change: Change) -> None:
         """Note a change as done without touching any row."""
