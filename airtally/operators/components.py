@@ -8,7 +8,7 @@ many passes, and a hub costs no more than a ``min`` aggregate.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.ranking import with_group_totals
+from airtally.operators.groups import with_group_totals
 from airtally.sources.scratch import materialize, materialize_counted
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.ranking import with_group_totals
+from airtally.operators.groups import with_group_totals
 
 _ITEMS_PER_TILE = 128
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.measures import square, sum_or_zero
-from airtally.operators.ranking import top_rows, with_group_totals
+from airtally.operators.groups import top_rows, with_group_totals
 from airtally.sources.scratch import materialize, materialize_measured
 
 _DEEPENING = 4

@@ -28,14 +28,13 @@ def viewer_quantiles(
     quantiles: Mapping[str, float],
     weight: str | None = None,
 ) -> DataFrame:
-    """Per group, the number of ``samples`` and the named quantiles of their viewer counts."""
-    found = F.percentile("viewers", list(quantiles.values()), F.col("samples"))
-    return (
-        viewer_histogram(rows, keys, weight)
-        .groupBy(*keys)
-        .agg(F.sum("samples").alias("samples"), found.alias("found"))
-        .select(*keys, "samples", *(F.col("found")[i].alias(q) for i, q in enumerate(quantiles)))
+    """Per group, the number of ``samples`` and the named quantiles of its viewer histogram."""
+    histogram = Window.partitionBy(*keys).orderBy("viewers")
+    whole = histogram.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    positioned = viewer_histogram(rows, keys, weight).withColumns(
+        {"first_position": sum_before("samples", histogram), "total": F.sum("samples").over(whole)}
     )
+    return _interpolate(positioned, keys, "viewers", quantiles).withColumnRenamed("total", "samples")
 
 
 def viewer_quartiles(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -53,34 +52,42 @@ def exact_quantiles(
     nothing else has no row. Keys must not be null: wrap nullable ones in a struct.
     """
     values = rows.select(*keys, value, magnitude_band(value).alias("band")).dropna(subset=[value])
-    positions = {name: (F.col("total") - 1) * quantile for name, quantile in quantiles.items()}
-
     group = Window.partitionBy(*keys)
     start, end = F.col("start"), F.col("start") + F.col("count")
-    is_wanted = ((F.ceil(at) >= start) & (F.floor(at) < end) for at in positions.values())
+    positions = map(_position, quantiles.values())
     wanted_bands = materialize(
         values.groupBy(*keys, "band")
         .count()
         .withColumn("start", sum_before("count", group.orderBy("band")))
         .withColumn("total", F.sum("count").over(group))
-        .where(reduce(or_, is_wanted))
+        .where(reduce(or_, ((F.ceil(at) >= start) & (F.floor(at) < end) for at in positions)))
         .drop("count")
     )
-
-    def value_at(position: Column) -> Column:
-        return F.max(F.when(F.col("first_position") <= position, F.col(value)))
-
-    def interpolated(position: Column) -> Column:
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * (position - F.floor(position))
-
     band = Window.partitionBy(*keys, "band").orderBy(value)
-    return (
+    positioned = (
         values.join(wanted_bands, [*keys, "band"])
         .groupBy(*keys, "band", "start", "total", value)
         .count()
         .withColumn("first_position", start + sum_before("count", band))
-        .groupBy(*keys, "total")
-        .agg(*(interpolated(position).alias(name) for name, position in positions.items()))
-        .drop("total")
     )
+    return _interpolate(positioned, keys, value, quantiles).drop("total")
+
+
+def _position(quantile: float) -> Column:
+    return (F.col("total") - 1) * quantile
+
+
+def _interpolate(
+    positioned: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """From distinct values with their ``first_position`` among their group's ``total`` rows."""
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when(F.col("first_position") <= position, F.col(value))).cast("double")
+
+    def between_values(position: Column) -> Column:
+        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+        return below + (above - below) * (position - F.floor(position))
+
+    found = (between_values(_position(quantile)).alias(name) for name, quantile in quantiles.items())
+    return positioned.groupBy(*keys, "total").agg(*found)

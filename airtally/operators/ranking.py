@@ -10,8 +10,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airtally.sources.scratch import materialize
-
 # A band is 0.4% wide, so the values from 0 to a million fall into about 3,500 of them.
 _BANDS_PER_E_FOLD = 256
 
@@ -72,24 +70,3 @@ def with_standing(
         *keys, value, standing.alias("standing")
     )
     return rows.join(standings, [*keys, value])
-
-
-def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
-) -> DataFrame:
-    """The first ``count`` rows of each group, numbered from 1 in ``place``.
-
-    Spark applies the limit in every task before the shuffle, so a group's size does not matter.
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
-
-
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
-    """Give each row aggregates over all rows with the same non-null keys.
-
-    Unlike a window, this combines a hot group before the shuffle and lets Spark split it in the
-    join. The rows are read twice, so pass a materialized table.
-    """
-    per_group = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-    return rows.join(materialize(per_group), list(keys))

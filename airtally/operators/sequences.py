@@ -35,17 +35,6 @@ def with_chunk(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn("chunk", interval_number(time, CHUNK))
 
 
-def greatest_row(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
-) -> DataFrame:
-    """Per key, the ``order`` columns of the row that is greatest by them, nulls lowest.
-
-    As an aggregate it combines before the shuffle, so any number of copies of one key is harmless.
-    """
-    winner = F.max(F.struct(*order)).alias("winner")
-    return rows.groupBy(*keys).agg(winner, *aggregates).select("*", "winner.*").drop("winner")
-
-
 def changes(rows: DataFrame, keys: Sequence[str], time: str, label: str) -> DataFrame:
     """Each key's first row and every row whose label differs from that of the row before it.
 

@@ -1,13 +1,13 @@
 """Channels related through their games or their names."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.operators.components import connected_components
 from airtally.operators.fixed_point import solve_fixed_point
+from airtally.operators.groups import with_group_totals
 from airtally.operators.neighbours import nearest_neighbours
-from airtally.operators.ranking import with_group_totals
 from airtally.plans.scoring.activity import rollup_samples
 from airtally.sources.inputs import Source, open_inputs
 from airtally.sources.scratch import materialize, materialize_measured
@@ -55,31 +55,32 @@ def channel_game_effects(
         .select("channel_id", "game_id", F.log1p(F.col("viewer_sum") / F.col("samples")).alias("y")),
         mean=F.coalesce(F.avg("y"), F.lit(0.0)),
     )
-    channel, game = _entity("channel"), _entity("game")
-    both_ways = F.array(
-        F.struct(channel.alias("node"), game.alias("target")),
-        F.struct(game.alias("node"), channel.alias("target")),
+    ends = pairs.withColumnsRenamed({"channel_id": "channel", "game_id": "game"}).unpivot(
+        "y", ["channel", "game"], "kind", "entity_id"
     )
-    ends = pairs.select(F.inline(both_ways), (F.col("y") - overall["mean"]).alias("excess"))
-
-    # At the minimum, (pairs + penalty) * effect = the sum of (excess - the partner's effect).
+    # At the minimum, (pairs + penalty) * effect = the sum of (y - mean - the partner's effect).
     # Solving for effect * scale instead makes that system symmetric, and quicker to settle.
+    scale = F.sqrt(F.count("*") + penalty)
     entities = materialize(
-        ends.groupBy("node")
-        .agg(F.count("*").alias("pair_count"), F.sum("excess").alias("excess"))
-        .withColumn("scale", F.sqrt(F.col("pair_count") + penalty))
-    )
-    scales = entities.select("node", "scale")
-    links = (
-        ends.join(scales, "node")
-        .join(scales.toDF("target", "target_scale"), "target")
-        .select("node", "target", (-1 / (F.col("scale") * F.col("target_scale"))).alias("weight"))
+        ends.groupBy("kind", "entity_id")
+        .agg(
+            F.count("*").alias("pair_count"),
+            scale.alias("scale"),
+            (F.sum(F.col("y") - overall["mean"]) / scale).alias("constant"),
+        )
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    constants = entities.select("node", (F.col("excess") / F.col("scale")).alias("constant"))
+    for kind in ("channel", "game"):
+        of_kind = entities.where(F.col("kind") == kind).select("entity_id", "node", "scale")
+        pairs = pairs.join(of_kind.toDF(f"{kind}_id", kind, f"{kind}_scale"), f"{kind}_id")
+    weight = (-1 / (F.col("channel_scale") * F.col("game_scale"))).alias("weight")
+    both_ways = F.stack(F.lit(2), "channel", "game", "game", "channel").alias("node", "target")
     return (
-        solve_fixed_point(constants, links)
+        solve_fixed_point(entities.select("node", "constant"), pairs.select(both_ways, weight))
         .join(entities, "node")
-        .select("node.*", "pair_count", F.exp(F.col("value") / F.col("scale")).alias("factor"))
+        .select(
+            "kind", "entity_id", "pair_count", F.exp(F.col("value") / F.col("scale")).alias("factor")
+        )
     )
 
 
@@ -108,7 +109,3 @@ def name_reuse_groups(spark: SparkSession, source: Source) -> DataFrame:
         .fillna(0, ["group_names"])
         .select(*groups.columns, "group_names")
     )
-
-
-def _entity(kind: str) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("entity_id"))

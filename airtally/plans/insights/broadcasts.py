@@ -11,10 +11,10 @@ from airtally.functions.measures import (
     merged_audience_totals,
 )
 from airtally.functions.periods import follows_within, shifted
+from airtally.operators.groups import greatest_row
 from airtally.operators.quantiles import viewer_quartiles
 from airtally.operators.sequences import (
     changes,
-    greatest_row,
     range_totals,
     runs,
     with_chunk,

@@ -13,8 +13,9 @@ from airtally.functions.measures import (
     whole_hours,
 )
 from airtally.functions.periods import covering, interval_number, period_number, utc_day
+from airtally.operators.groups import join_per_group, top_rows
 from airtally.operators.quantiles import viewer_quantiles
-from airtally.operators.ranking import sum_before, top_rows, with_group_totals, with_standing
+from airtally.operators.ranking import sum_before, with_standing
 from airtally.plans.scoring.jobs import channel_acv
 from airtally.sources.inputs import Source, open_inputs
 from airtally.sources.scratch import materialize
@@ -166,23 +167,33 @@ def channel_audience_share(
     """
     inputs = open_inputs(spark, source)
     slot = interval_number("pulled_at", config.slot)
+    market = ["game_id", "lang", "slot"]
     appearances = materialize(
         inputs.samples.where(config.trailing_window.holds() & (F.col("viewers") >= 0))
         .dropna(subset=["game_id"])
         .join(channel_languages(inputs.channels), "channel_id")
-        .groupBy("game_id", "lang", slot.alias("slot"), "channel_id")
+        .withColumn("slot", slot)
+        .groupBy(*market, "channel_id")
         .agg(F.max("viewers").alias("viewers"))
     )
-    in_markets = with_group_totals(
-        appearances,
-        ["game_id", "lang", "slot"],
-        rivals=F.count("*") - 1,
-        leader_viewers=F.max("viewers"),
-        market_viewers=F.sum("viewers"),
+    # Most markets have a single channel, whose figures need no looking up.
+    contested = (
+        appearances.groupBy(*market)
+        .agg(
+            (F.count("*") - 1).alias("rivals"),
+            F.max("viewers").alias("leader"),
+            F.sum("viewers").alias("everyone"),
+        )
+        .where(F.col("rivals") > 0)
     )
-    return in_markets.groupBy("channel_id").agg(
-        F.count("*").alias("appearances"),
-        F.avg("rivals").alias("mean_rivals"),
-        F.count_if(F.col("viewers") == F.col("leader_viewers")).alias("times_first"),
-        F.try_divide(F.sum("viewers"), F.sum("market_viewers")).alias("audience_share"),
+    leader, everyone = F.coalesce("leader", "viewers"), F.coalesce("everyone", "viewers")
+    return (
+        join_per_group(appearances, contested, market, "left")
+        .groupBy("channel_id")
+        .agg(
+            F.count("*").alias("appearances"),
+            (sum_or_zero("rivals") / F.count("*")).alias("mean_rivals"),
+            F.count_if(F.col("viewers") == leader).alias("times_first"),
+            F.try_divide(F.sum("viewers"), F.sum(everyone)).alias("audience_share"),
+        )
     )

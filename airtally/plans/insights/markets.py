@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import square, sum_or_zero
 from airtally.functions.periods import TimeRange, interval_start, local_weekday_and_hour, utc_day
-from airtally.operators.ranking import top_rows
+from airtally.operators.groups import top_rows
 from airtally.operators.sequences import with_chunk
 from airtally.plans.insights.channels import channel_languages
 from airtally.plans.upkeep.channels import DELETE, effective_updates

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.bands import HIGH
+from airtally.operators.groups import top_rows
 from airtally.operators.quantiles import exact_quantiles
-from airtally.operators.ranking import top_rows, with_standing
+from airtally.operators.ranking import with_standing
 from airtally.plans.scoring.jobs import scorecard
 from airtally.plans.scoring.run import ScoringRun
 from airtally.sources.inputs import Source
@@ -52,7 +53,7 @@ def sponsor_shortlist(
 ) -> DataFrame:
     """The largest high-loyalty channels of each language and leading genre."""
     run = ScoringRun.start(spark, source, config)
-    loyal = run.with_variety(run.scored_channels.where(F.col("loyalty_category") == HIGH))
+    loyal = run.rated(run.eligible).where(F.col("loyalty_category") == HIGH)
     group = ["lang", "genre_rank_1"]
     candidates = loyal.dropna(subset=["genre_rank_1", "acv"])
     return top_rows(candidates, group, [F.desc("acv"), "channel_id"], length).select(
@@ -77,7 +78,7 @@ def tier_migration(spark: SparkSession, source: Source, config: Config = DEFAULT
     )
     from_same_label = F.sum("channel_count").over(Window.partitionBy("measure", "old_label"))
     return (
-        run.with_variety(run.scored_channels)
+        run.rated(run.eligible)
         .withColumnsRenamed({"loyalty_category": "loyalty", "variety_cat": "variety"})
         .unpivot(["run_date", "channel_id"], ["loyalty", "variety"], "measure", "label")
         .groupBy("measure", "channel_id")

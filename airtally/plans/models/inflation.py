@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import square
-from airtally.operators.quantiles import viewer_quantiles
+from airtally.operators.groups import greatest_row
+from airtally.operators.quantiles import viewer_histogram, viewer_quantiles
 from airtally.operators.sequences import Step, runs
-from airtally.plans.insights.broadcasts import distinct_polls
 from airtally.sources.inputs import Source, open_inputs
 from airtally.sources.scratch import materialize
 
+_ABOVE_ANY_AUDIENCE = 2**63 - 1
+
 
 def inflated_audience_detection(
     spark: SparkSession,
@@ -29,84 +31,85 @@ def inflated_audience_detection(
 
     A plateau is at least an hour of polls with ``min_viewers`` or more, each within ``max_step`` of
     the one before, that vary less than independent viewers would. ``usual_viewers`` is the
-    channel's median level outside its plateaus. The ``pattern`` is one of:
+    channel's median without its plateaus. The ``pattern`` is one of:
 
     * ``raised``: plateaus at least ``min_rise`` times the usual level.
-    * ``always_flat``: the channel was never seen off a plateau. A count that does not move at all
-      is not taken for this, as it points to a stuck counter.
+    * ``always_flat``: the channel was never seen off a plateau.
 
+    A count that does not move at all may just be a stuck counter. It is never taken for
+    ``always_flat``, and raised plateaus of that kind are marked ``is_frozen``.
     ``excess_hours`` are the hours watched on those plateaus above the usual level, and
     ``excess_share`` is their part of all the channel's hours watched.
     """
     inputs = open_inputs(spark, source)
-    level, samples = F.col("level"), F.col("samples")
-    stretches = materialize(
-        _steady_stretches(inputs.samples, config, max_step).withColumn(
-            "is_plateau",
-            (samples >= config.samples_per_hour)
-            & (level >= min_viewers)
-            & (F.col("variance") < level),
-        )
+    polls = inputs.samples.where(F.col("viewers") >= 0).dropna(subset=["channel_id", "pulled_at"])
+    plateaus = materialize(
+        _plateaus(polls.where(F.col("viewers") >= min_viewers), config, max_step)
     )
-    ordinary = stretches.where(~F.col("is_plateau")).withColumn("viewers", F.round(level))
-    usual_levels = viewer_quantiles(ordinary, ["channel_id"], {"usual_viewers": 0.5}, "samples")
-    totals = stretches.groupBy("channel_id").agg(F.sum(level * samples).alias("all_viewers"))
-
-    usual = F.col("usual_viewers")
-    pattern = F.when(level >= min_rise * usual, "raised").when(
-        usual.isNull() & (F.col("lowest") < F.col("highest")), "always_flat"
-    )
-    excess = F.sum((level - F.coalesce(usual, F.lit(0))) * samples)
-    suspects = (
-        stretches.where("is_plateau")
-        .join(usual_levels.drop("samples"), "channel_id", "left")
+    level, length, usual = F.col("level"), F.col("polls"), F.col("usual_viewers")
+    moves = F.col("lowest") < F.col("highest")
+    is_raised = level >= min_rise * usual
+    pattern = F.when(is_raised, "raised").when(usual.isNull() & moves, "always_flat")
+    excess = F.sum((level - F.coalesce(usual, F.lit(0))) * length)
+    return (
+        plateaus.join(_usual_audiences(polls, plateaus), "channel_id")
         .withColumn("pattern", pattern)
         .dropna(subset=["pattern"])
-        .groupBy("channel_id", "pattern", "usual_viewers")
+        .join(inputs.channels, "channel_id", "left")
+        .groupBy("channel_id", "name", "pattern", "usual_viewers")
         .agg(
+            (F.sum(level * length) / F.sum(length)).alias("plateau_viewers"),
             F.count("*").alias("plateaus"),
-            (F.sum(samples) / config.samples_per_hour).alias("plateau_hours"),
-            (F.sum(level * samples) / F.sum(samples)).alias("plateau_viewers"),
+            (F.sum(length) / config.samples_per_hour).alias("plateau_hours"),
             F.min("started_at").alias("first_plateau_at"),
-            excess.alias("excess"),
-        )
-    )
-    return (
-        suspects.join(totals, "channel_id")
-        .join(inputs.channels, "channel_id", "left")
-        .select(
-            "channel_id",
-            "name",
-            "pattern",
-            "plateaus",
-            "plateau_hours",
-            "first_plateau_at",
-            "plateau_viewers",
-            "usual_viewers",
-            (F.col("excess") / config.samples_per_hour).alias("excess_hours"),
-            F.try_divide("excess", "all_viewers").alias("excess_share"),
+            F.bool_and(~moves).alias("is_frozen"),
+            (excess / config.samples_per_hour).alias("excess_hours"),
+            (excess / F.max("all_viewers")).alias("excess_share"),
         )
     )
 
 
-def _steady_stretches(samples: DataFrame, config: Config, max_step: float) -> DataFrame:
-    """Each channel's polls cut wherever the count moves by more than ``max_step``."""
-
+def _plateaus(large_polls: DataFrame, config: Config, max_step: float) -> DataFrame:
     def is_small(earlier: Column, later: Column) -> Column:
         return F.abs(later - earlier) <= max_step * earlier
 
-    polls = distinct_polls(samples).where(F.col("viewers") >= 0)
+    distinct = greatest_row(
+        large_polls,
+        ["channel_id", "pulled_at"],
+        ["loaded_at", "viewers"],
+        F.count("*").alias("copies"),
+    )
     measures = {
-        "samples": (F.sum, F.lit(1)),
+        "polls": (F.sum, F.lit(1)),
+        "samples": (F.sum, "copies"),
         "viewer_sum": (F.sum, "viewers"),
         "square_sum": (F.sum, square("viewers")),
         "lowest": (F.min, "viewers"),
         "highest": (F.max, "viewers"),
     }
-    step = Step("viewers", is_small)
+    gap, step = config.broadcast_gap, Step("viewers", is_small)
+    variance = F.col("square_sum") / F.col("polls") - square("level")
+    return (
+        runs(distinct, ["channel_id"], "pulled_at", F.lit(True), gap, measures, step)
+        .withColumn("level", F.col("viewer_sum") / F.col("polls"))
+        .where((F.col("polls") >= config.samples_per_hour) & (variance < F.col("level")))
+    )
+
+
+def _usual_audiences(polls: DataFrame, plateaus: DataFrame) -> DataFrame:
+    """For each channel with a plateau, its ``usual_viewers`` and the sum of ``all_viewers``."""
+    on_plateaus = materialize(plateaus.groupBy("channel_id").agg(F.sum("samples").alias("count")))
+    histogram = materialize(
+        viewer_histogram(polls.join(on_plateaus, "channel_id", "semi"), ["channel_id"])
+    )
+    # Taking as many samples off the top leaves the same median as taking out the plateaus
+    # themselves, whenever those lie above it.
+    off_the_top = on_plateaus.select("channel_id", F.lit(_ABOVE_ANY_AUDIENCE), -F.col("count"))
+    medians = viewer_quantiles(
+        histogram.union(off_the_top), ["channel_id"], {"usual_viewers": 0.5}, "samples"
+    )
     return (
-        runs(polls, ["channel_id"], "pulled_at", F.lit(True), config.broadcast_gap, measures, step)
-        .withColumn("level", F.col("viewer_sum") / F.col("samples"))
-        .withColumn("variance", F.col("square_sum") / F.col("samples") - square("level"))
-        .drop("viewer_sum", "square_sum", "ended_at")
+        histogram.groupBy("channel_id")
+        .agg(F.sum(F.col("viewers") * F.col("samples")).alias("all_viewers"))
+        .join(medians.where(F.col("samples") > 0).drop("samples"), "channel_id", "left")
     )

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.periods import TimeRange, midnight
-from airtally.operators.ranking import top_rows, with_standing
+from airtally.operators.groups import top_rows
+from airtally.operators.ranking import with_standing
 from airtally.plans.models.forecasts import forecast_cutoff
 from airtally.plans.models.training import report_quality
 from airtally.sources.inputs import Source, open_inputs

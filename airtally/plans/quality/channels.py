@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.text import name_key
-from airtally.operators.ranking import with_group_totals
+from airtally.operators.groups import with_group_totals
 from airtally.plans.scoring.activity import channel_totals
 from airtally.plans.scoring.jobs import channel_acv
 from airtally.plans.scoring.run import ScoringRun

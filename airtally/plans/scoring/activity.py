@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from airtally.config import Config
 from airtally.functions.measures import audience_totals, average_viewers, sum_or_zero, sum_where
 from airtally.functions.periods import covering
+from airtally.sources.inputs import Inputs
 
 CHANNEL_KEYS = ["run_date", "channel_id"]
 CELL_KEYS = [*CHANNEL_KEYS, "game_id", "viewers"]
@@ -111,15 +112,15 @@ def eligible_channels(totals: DataFrame, channels: DataFrame, config: Config) ->
     return totals.where(F.col("samples") > config.min_samples).join(described, "channel_id")
 
 
-def mix_totals(activity: DataFrame, config: Config) -> DataFrame:
-    """``channel_totals`` with the shooter and non-gaming parts of airtime and hours watched (hw).
+def eligible_mix(rollup: DataFrame, inputs: Inputs, config: Config) -> DataFrame:
+    """The eligible channels with the shooter and non-gaming parts of airtime and hours watched.
 
     The ``pct_`` columns are fractions. The two that end in ``_airtime`` divide sample counts, the
-    others hours watched.
+    others hours watched (``hw``).
     """
     shooter, nongaming = F.col("is_shooter"), F.col("is_nongaming")
     totals = channel_totals(
-        activity,
+        game_activity(rollup, inputs.games, inputs.title_lists, config),
         sum_where(shooter, "samples").alias("shooter_samples"),
         sum_where(nongaming, "samples").alias("nongaming_samples"),
         sum_where(shooter, "hours_watched").alias("shooter_hw"),
@@ -128,7 +129,7 @@ def mix_totals(activity: DataFrame, config: Config) -> DataFrame:
     )
     watched_share = F.try_divide("shooter_hw", "total_hw")
     aired_share = F.col("shooter_samples") / F.col("samples")
-    return totals.withColumns(
+    return eligible_channels(totals, inputs.channels, config).withColumns(
         {
             "nongaming_airtime": F.col("nongaming_samples") / config.samples_per_hour,
             "shooter_airtime": F.col("shooter_samples") / config.samples_per_hour,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airtally.config import DEFAULTS, Config
 from airtally.functions.bands import shooter_band, variety_band
 from airtally.functions.measures import fences, inside_fences, square, sum_where, whole_hours
+from airtally.operators.groups import join_per_group
 from airtally.plans.scoring import activity, loyalty, variety
 from airtally.plans.scoring.run import ScoringRun
 from airtally.sources.inputs import Inputs, Source, open_inputs
@@ -56,7 +57,8 @@ def content_mix(spark: SparkSession, source: Source, config: Config = DEFAULTS)
     A channel is eligible with a name, a language and more than the minimum airtime.
     """
     inputs = open_inputs(spark, source)
-    return _eligible_mix(activity.rollup_samples(inputs.samples, config), inputs, config).select(
+    rollup = activity.rollup_samples(inputs.samples, config)
+    return activity.eligible_mix(rollup, inputs, config).select(
         "channel_id",
         "name",
         "lang",
@@ -183,7 +185,7 @@ def variety_scores(spark: SparkSession, source: Source, config: Config = DEFAULT
     """
     inputs = open_inputs(spark, source)
     rollup = activity.rollup_samples(inputs.samples, config)
-    summary = variety.variety_summary(rollup, inputs.channels, inputs.games, inputs.genres, config)
+    summary = variety.variety_summary(_named(rollup, inputs), inputs.games, inputs.genres, config)
     return summary.drop("run_date")
 
 
@@ -191,24 +193,21 @@ def channel_profile(spark: SparkSession, source: Source, config: Config = DEFAUL
     """One wide row per eligible channel: audience, content mix, shooter band and variety."""
     inputs = open_inputs(spark, source)
     rollup = materialize(activity.rollup_samples(inputs.samples, config))
-    summary = variety.variety_summary(rollup, inputs.channels, inputs.games, inputs.genres, config)
-    return (
-        _eligible_mix(rollup, inputs, config)
-        .join(summary, loyalty.entity_keys(config), "left")
-        .select(
-            "channel_id",
-            "name",
-            "acv",
-            "lang",
-            shooter_band("pct_shooter_airtime", config.shooter_edges).alias("shooter_group"),
-            "pct_shooter_airtime",
-            "pct_nonshooter_airtime",
-            "pct_non_gaming",
-            "total_airtime",
-            "variety_game_score",
-            *variety.rank_columns("genre", config),
-            *variety.rank_columns("game", config),
-        )
+    summary = variety.variety_summary(_named(rollup, inputs), inputs.games, inputs.genres, config)
+    mix = activity.eligible_mix(rollup, inputs, config)
+    return join_per_group(mix, summary, loyalty.entity_keys(config), "left").select(
+        "channel_id",
+        "name",
+        "acv",
+        "lang",
+        shooter_band("pct_shooter_airtime", config.shooter_edges).alias("shooter_group"),
+        "pct_shooter_airtime",
+        "pct_nonshooter_airtime",
+        "pct_non_gaming",
+        "total_airtime",
+        "variety_game_score",
+        *variety.rank_columns("genre", config),
+        *variety.rank_columns("game", config),
     )
 
 
@@ -252,14 +251,13 @@ def stage_counts(spark: SparkSession, source: Source, config: Config = DEFAULTS)
     return reduce(DataFrame.unionByName, counted).fillna(0, ["row_count"])
 
 
-def _eligible_mix(rollup: DataFrame, inputs: Inputs, config: Config) -> DataFrame:
-    by_game = activity.game_activity(rollup, inputs.games, inputs.title_lists, config)
-    return activity.eligible_channels(activity.mix_totals(by_game, config), inputs.channels, config)
+def _named(rollup: DataFrame, inputs: Inputs) -> DataFrame:
+    return rollup.join(inputs.channels.dropna(subset=["name"]), "channel_id")
 
 
 def _label_shares(inputs: Inputs, labels: DataFrame, config: Config) -> DataFrame:
     rollup = activity.rollup_samples(inputs.samples, config)
-    return variety.label_shares(rollup, inputs.channels, labels, config)
+    return variety.label_shares(_named(rollup, inputs), labels, config)
 
 
 def _game_shares(rollup: DataFrame, inputs: Inputs, config: Config) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airtally.config import Config
 from airtally.functions.measures import steadiness
+from airtally.operators.groups import join_per_group
 from airtally.operators.quantiles import viewer_quartiles
 from airtally.operators.tiers import with_tiers
 from airtally.plans.scoring.activity import CHANNEL_KEYS
@@ -33,10 +34,10 @@ def local_cells(cells: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def channel_quartiles(cells: DataFrame, pooled: DataFrame, config: Config) -> DataFrame:
-    """Each pooled channel with the viewer quartiles of its entity, over all titles."""
+    """Each pooled channel with its entity's viewer quartiles; null if it has no viewer count."""
     keys = entity_keys(config)
     quartiles = viewer_quartiles(cells.join(pooled, CHANNEL_KEYS), keys, weight="local_samples")
-    return pooled.join(quartiles.drop("samples"), keys)
+    return join_per_group(pooled, quartiles.drop("samples"), keys, "left")
 
 
 def mean_audience(cells: DataFrame, keys: Sequence[str]) -> DataFrame:

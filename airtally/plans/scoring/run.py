@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airtally.config import Config
 from airtally.functions.bands import variety_band
 from airtally.functions.measures import inside_fences
+from airtally.operators.groups import join_per_group
 from airtally.plans.scoring import activity, loyalty, variety
 from airtally.sources.inputs import Inputs, Source, open_inputs
 from airtally.sources.scratch import materialize
@@ -70,13 +71,15 @@ class ScoringRun:
         """The cells of registered games in the local window."""
         return loyalty.local_cells(self.cells, self.inputs.games)
 
+    @cached_property
+    def pooled(self) -> DataFrame:
+        """The channels whose samples count toward the scores, with their name."""
+        return materialize(loyalty.pooled_channels(self.eligible, self.inputs.channels, self.config))
+
     @cached_property
     def quartiles(self) -> DataFrame:
-        """The channels whose samples count toward loyalty, with their entity's quartiles."""
-        pooled = loyalty.pooled_channels(self.eligible, self.inputs.channels, self.config)
-        return materialize(
-            loyalty.channel_quartiles(self.local_cells, materialize(pooled), self.config)
-        )
+        """The pooled channels with their entity's viewer quartiles."""
+        return materialize(loyalty.channel_quartiles(self.local_cells, self.pooled, self.config))
 
     @cached_property
     def pooled_cells(self) -> DataFrame:
@@ -118,19 +121,15 @@ class ScoringRun:
     @cached_property
     def scorecard(self) -> DataFrame:
         """One row per run date and eligible channel whose entity has a loyalty score."""
+        mix = activity.eligible_mix(self.rollup, self.inputs, self.config)
+        return self.rated(mix).select("run_date", *SCORECARD_COLUMNS)
+
+    def rated(self, channels: DataFrame) -> DataFrame:
+        """Those of the channels that have a loyalty score, with it and with their variety."""
         inputs, config = self.inputs, self.config
-        by_game = activity.game_activity(self.rollup, inputs.games, inputs.title_lists, config)
-        totals = activity.mix_totals(by_game, config)
-        mix = activity.eligible_channels(totals, inputs.channels, config)
-        scored = mix.join(self.tiered_scores, self.keys)
-        return self.with_variety(scored).select("run_date", *SCORECARD_COLUMNS)
-
-    def with_variety(self, channels: DataFrame) -> DataFrame:
-        """Add the variety scores, leading games and genres, and ``variety_cat`` to channel rows."""
-        inputs, config = self.inputs, self.config
-        summary = variety.variety_summary(
-            self.rollup, inputs.channels, inputs.games, inputs.genres, config
-        )
-        return channels.join(summary, self.keys, "left").withColumn(
+        named_rollup = self.rollup.join(self.pooled, activity.CHANNEL_KEYS)
+        summary = variety.variety_summary(named_rollup, inputs.games, inputs.genres, config)
+        ratings = self.tiered_scores.join(summary, self.keys, "left").withColumn(
             "variety_cat", variety_band("variety_game_score", config.variety_edges)
         )
+        return join_per_group(channels, ratings, self.keys)

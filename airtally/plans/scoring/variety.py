@@ -14,22 +14,22 @@ from airtally.functions.measures import ratio_or_zero, square, whole_hours
 from airtally.plans.scoring.activity import CHANNEL_KEYS
 from airtally.plans.scoring.loyalty import entity_keys
 
+_LABEL_COLUMNS = ("game_id", "kind", "label", "copies")
+
 
 def title_labels(games: DataFrame) -> DataFrame:
     """Each game labelled with its title, if it has one."""
     titled = games.dropna(subset=["title"])
-    return titled.select("game_id", F.lit("game").alias("kind"), F.col("title").alias("label"))
+    return titled.select("game_id", F.lit("game"), "title", F.lit(1)).toDF(*_LABEL_COLUMNS)
 
 
 def genre_labels(games: DataFrame, genres: DataFrame) -> DataFrame:
-    """Each game labelled once per lookup row of its title, so a repeated row counts twice."""
-    mapped = games.join(genres.dropna(), "title")
-    return mapped.select("game_id", F.lit("genre").alias("kind"), F.col("genre").alias("label"))
+    """Each game labelled with the genres of its title. A repeated lookup row counts twice."""
+    mapped = games.join(genres.dropna().groupBy("title", "genre").count(), "title")
+    return mapped.select("game_id", F.lit("genre"), "genre", "count").toDF(*_LABEL_COLUMNS)
 
 
-def label_shares(
-    rollup: DataFrame, channels: DataFrame, labels: DataFrame, config: Config
-) -> DataFrame:
+def label_shares(named_rollup: DataFrame, labels: DataFrame, config: Config) -> DataFrame:
     """Each entity's ``share`` of hours watched per label, and the label's ``rank`` in its kind.
 
     A channel's hours are shared out over its labelled games only, and are all 0 if it had no
@@ -37,19 +37,21 @@ def label_shares(
     has shares that sum to 2. ``squared_parts`` adds the squares taken before that pooling.
     """
     # Shares are the same whether or not fractional hours are divided by the sampling rate.
-    watched = F.col("viewer_sum")
+    hours = F.col("viewer_sum")
     if config.whole_hours:
-        watched = whole_hours("viewer_sum", config.samples_per_hour)
+        hours = whole_hours("viewer_sum", config.samples_per_hour)
+    watched = hours * F.col("copies")
     channel_total = F.sum(watched).over(Window.partitionBy(*CHANNEL_KEYS, "kind"))
     by_share = Window.partitionBy(*entity_keys(config), "kind").orderBy(
         F.round("share", SHARE_DECIMALS).desc(), "label"
     )
     return (
-        rollup.join(labels, "game_id")
-        .join(channels.dropna(subset=["name"]), "channel_id")
+        named_rollup.join(labels, "game_id")
         .withColumn("part", ratio_or_zero(watched, channel_total))
         .groupBy(*entity_keys(config), "kind", "label")
         .agg(F.sum("part").alias("share"), F.sum(square("part")).alias("squared_parts"))
+        # This one shuffle serves both the ranking and any later aggregate per entity.
+        .repartition(*entity_keys(config))
         .withColumn("rank", F.row_number().over(by_share))
     )
 
@@ -66,30 +68,36 @@ def game_variety_score() -> Column:
 
 
 def variety_summary(
-    rollup: DataFrame, channels: DataFrame, games: DataFrame, genres: DataFrame, config: Config
+    named_rollup: DataFrame, games: DataFrame, genres: DataFrame, config: Config
 ) -> DataFrame:
     """Both scores and the leading games and genres of each entity that aired a mapped title.
 
     ``variety_genre_score`` runs the other way from the game score: 1 means a single genre.
     """
-    is_genre = F.col("kind") == "genre"
 
-    def leaders(kind: str) -> list[Column]:
-        of_kind = F.col("kind") == kind
-        return [
-            F.max(F.when(of_kind & (F.col("rank") == rank), F.col("label"))).alias(name)
-            for rank, name in enumerate(rank_columns(kind, config), start=1)
-        ]
+    def leaders(kind: str) -> Column:
+        leads = (F.col("kind") == kind) & (F.col("rank") <= len(rank_columns(kind, config)))
+        return F.sort_array(F.collect_list(F.when(leads, F.struct("rank", "label"))))["label"]
+
+    def spread(kind: str) -> list[Column]:
+        return [F.get(kind, i).alias(name) for i, name in enumerate(rank_columns(kind, config))]
 
     labels = title_labels(games).unionByName(genre_labels(games, genres))
     return (
-        label_shares(rollup, channels, labels, config)
+        label_shares(named_rollup, labels, config)
         .groupBy(*entity_keys(config))
         .agg(
             game_variety_score().alias("variety_game_score"),
-            *leaders("game"),
-            F.sum(F.when(is_genre, square("share"))).alias("variety_genre_score"),
-            *leaders("genre"),
+            F.sum(F.when(F.col("kind") == "genre", square("share"))).alias("variety_genre_score"),
+            leaders("game").alias("game"),
+            leaders("genre").alias("genre"),
         )
         .where(F.col("variety_genre_score").isNotNull())
+        .select(
+            *entity_keys(config),
+            "variety_game_score",
+            *spread("game"),
+            "variety_genre_score",
+            *spread("genre"),
+        )
     )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.periods import cut_at
-from airtally.operators.sequences import changes, greatest_row, with_successor
+from airtally.operators.groups import greatest_row
+from airtally.operators.sequences import changes, with_successor
 from airtally.sources.inputs import Source, open_inputs
 from airtally.sources.scratch import scratch_path
 from airtally.sources.tables import StoredTable, store

@@ -7,8 +7,8 @@ from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import sum_or_zero
 from airtally.functions.text import folded_title
 from airtally.operators.fuzzy import edit_distance_join
+from airtally.operators.groups import greatest_row
 from airtally.operators.ranking import with_standing
-from airtally.operators.sequences import greatest_row
 from airtally.plans.scoring.activity import rollup_samples
 from airtally.sources.genre_file import parse_genre_lines, write_genre_file
 from airtally.sources.inputs import Inputs, Source, open_inputs

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import audience_totals, merged_audience_totals, sum_or_zero
 from airtally.functions.periods import DAY, MICROSECOND, interval_start, midnight, utc_day
-from airtally.operators.sequences import greatest_row
+from airtally.operators.groups import greatest_row
 from airtally.sources.inputs import Source, open_inputs
 from airtally.sources.sample_export import FIELDS, parse_export_lines
 from airtally.sources.scratch import materialize, scratch_path
@@ -64,7 +64,7 @@ def sample_export_merge(
 
 def merge_export(table: StoredTable, lines: DataFrame) -> None:
     """Insert the polls of an export that the table lacks. Of a resent poll the last line wins."""
-    good = parse_export_lines(lines).where(F.col("status") == "ok")
+    good = materialize(parse_export_lines(lines).drop("raw_line")).where(F.col("status") == "ok")
     polls = greatest_row(good, _POLL_KEY, ["line_id", "game_id", "viewers"])
     table.insert_new(_as_samples(polls).withColumn("from_export", F.lit(True)), _POLL_KEY)
 

@@ -43,6 +43,11 @@ class OwnFolder(Folder):
         self.name = f"{prefix}{uuid4().hex}"
         super().__init__(spark, f"{parent}/{self.name}")
 
+    def publish_as(self, name: str) -> None:
+        """Rename the finished folder, so that all its files appear under that name together."""
+        if not self._storage.rename(self._root, self._to_path(self._root.getParent(), name)):
+            raise OSError(f"could not rename {self.path} to {name}")
+
     def remove(self) -> None:
         """Delete the folder with what this run wrote into it."""
         self._storage.delete(self._root, True)

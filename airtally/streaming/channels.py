@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import audience_totals, average_viewers
-from airtally.operators.sequences import greatest_row
+from airtally.operators.groups import greatest_row
 from airtally.plans.scoring.activity import with_game_flags
 from airtally.sources.inputs import Source
 from airtally.sources.scratch import materialize

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.periods import cut_at
+from airtally.sources.files import Folder, OwnFolder
 from airtally.sources.inputs import Source, open_inputs
 from airtally.sources.schemas import SCHEMAS, conform
 from airtally.sources.scratch import scratch_path, scratch_scope
@@ -86,9 +87,11 @@ class FeedJob(ABC):
         Those loaded before the run date are delivered first. The job is then stopped, and resumed
         from its checkpoint for the rest, which includes late samples of earlier days.
         """
-        feed = StoredTable(self.spark, f"{self.output}/replayed")
+        feed = Folder(self.spark, f"{self.output}/feed")
         for number, delivery in enumerate(cut_at([self.config.run_date])):
-            arrivals = self.inputs.samples.where(delivery.holds("loaded_at"))
-            feed.append(arrivals, Change("delivery", number))
-            self.catch_up(read_feed(self.spark, f"{feed.path}/write=*"))
+            if (name := f"delivery-{number}") not in feed.names():
+                draft = OwnFolder(self.spark, feed.path, "draft-")
+                self.inputs.samples.where(delivery.holds("loaded_at")).write.parquet(draft.path)
+                draft.publish_as(name)
+            self.catch_up(read_feed(self.spark, f"{feed.path}/delivery-*"))
         return self.result()
