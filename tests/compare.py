@@ -32,13 +32,17 @@ def query(folder: str | Path, sql: str, **results: DataFrame) -> list[tuple]:
 
 def defined_rows(folder: str | Path, name: str) -> pa.Table:
     """The result of the named SQL definition."""
-    with connect(folder) as connection:
-        return pa.table(connection.sql(definition(name)))
+    return _sql_rows(folder, definition(name))
 
 
 def assert_matches_definition(result: DataFrame, folder: str | Path, name: str) -> None:
-    """The result has the definition's columns, types and rows, in any order."""
-    assert_same_table(result.toArrow(), defined_rows(folder, name))
+    """The result has the named definition's columns, types and rows, in any order."""
+    assert_matches_sql(result, folder, definition(name))
+
+
+def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
+    """The result has the SQL's columns, types and rows, in any order."""
+    assert_same_table(result.toArrow(), _sql_rows(folder, sql))
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
@@ -60,6 +64,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert ours.equals(theirs), f"{name} differs: {_first_difference(ours, theirs)}"
 
 
+def _sql_rows(folder: str | Path, sql: str) -> pa.Table:
+    with connect(folder) as connection:
+        return pa.table(connection.sql(sql))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
