@@ -44,10 +44,12 @@ BATCH_JOBS = {
         sample_upkeep.sample_export_merge,
         sample_upkeep.sample_slot_compaction,
         sample_upkeep.daily_rollup_merge,
+        sample_upkeep.rollup_channel_profile,
         channel_upkeep.channel_upsert,
         channel_upkeep.channel_history,
         genre_upkeep.genre_file_load,
         genre_upkeep.genre_lookup_merge,
+        genre_upkeep.genre_upload_impact,
         genre_upkeep.unmapped_titles,
         genre_upkeep.title_match_suggestions,
         input_quality.input_quality_report,

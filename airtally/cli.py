@@ -14,7 +14,8 @@ from airtally.plans.publishing.history import scorecard_backfill
 from airtally.plans.publishing.refresh import scorecard_refresh
 from airtally.session import build_session
 from airtally.settings import Settings
-from airtally.sources.scratch import scratch_scope
+from airtally.sources.inputs import Inputs
+from airtally.sources.scratch import materialize, scratch_scope
 from airtally.streaming.feed import read_feed
 
 Command = Callable[[SparkSession, Settings, Namespace], None]
@@ -50,7 +51,7 @@ def _backfill(spark: SparkSession, settings: Settings, options: Namespace) -> No
     """Add past run dates to the scorecard history."""
     scorecard_backfill(
         spark,
-        settings.inputs(spark, options.source),
+        _inputs(spark, settings, options),
         settings.config_for(max(options.run_dates)),
         output=options.output,
         run_dates=options.run_dates,
@@ -67,9 +68,9 @@ def _run(spark: SparkSession, settings: Settings, options: Namespace) -> None:
         raise SystemExit(f"{options.job} {need} --output")
     offered = {"config": settings.config_for(options.run_date), "output": options.output}
     keywords = {name: value for name, value in offered.items() if name in accepted}
-    result = job(spark, settings.inputs(spark, options.source), **keywords)
+    result = job(spark, _inputs(spark, settings, options), **keywords)
     if options.result:
-        settings.target(spark, options.result).replace(result)
+        settings.target(spark, options.result).replace(materialize(result))
     else:
         result.show()
 
@@ -78,7 +79,7 @@ def _stream(spark: SparkSession, settings: Settings, options: Namespace) -> None
     """Start or resume a streaming job."""
     job = STREAMING_JOBS[options.job](
         spark,
-        settings.inputs(spark, options.source),
+        _inputs(spark, settings, options),
         settings.config_for(options.run_date),
         options.output,
     )
@@ -92,6 +93,10 @@ def _query(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     database_query_source(spark, database, options.sql, options.output, options.split_by, ranges)
 
 
+def _inputs(spark: SparkSession, settings: Settings, options: Namespace) -> Inputs:
+    return settings.inputs(spark, options.source).with_genre_file(spark, options.genre_file)
+
+
 def _list_jobs() -> None:
     for command, jobs in (("run", BATCH_JOBS), ("stream", STREAMING_JOBS)):
         for name, job in jobs.items():
@@ -109,6 +114,7 @@ def _parser() -> ArgumentParser:
         command.add_argument("--settings", help="TOML file with constants and databases")
         if source:
             command.add_argument("--source", required=True, help="folder of inputs, or db:NAME")
+            command.add_argument("--genre-file", help="CSV file to use in place of game_genres")
         if dated:
             command.add_argument(
                 "--run-date", type=date.fromisoformat, default=date.today(), help="default: today"
@@ -117,7 +123,6 @@ def _parser() -> ArgumentParser:
 
     refresh = add("refresh", _refresh)
     refresh.add_argument("targets", nargs="+", help="folder or db:NAME:TABLE, in order")
-    refresh.add_argument("--genre-file", help="CSV file to use in place of game_genres")
     refresh.add_argument("--journal", help="folder that lets a stopped refresh be completed")
 
     backfill = add("backfill", _backfill, dated=False)

@@ -47,7 +47,8 @@ def nearest_neighbours(amounts: DataFrame, count: int, accuracy: float) -> DataF
             shortfall=sum_or_zero("shortfall"),
         )
         if total["shortfall"] <= 0:
-            return best.select("one.id", F.col("other.id").alias("neighbour"), "similarity", "place")
+            neighbour = F.col("other.id").alias("neighbour")
+            return best.select("one.id", neighbour, "similarity", "place")
         in_doubt = entries.join(shortfalls.where(F.col("shortfall") > 0), "id", "semi")
         candidates, depth = best.select("one", "other"), depth * _DEEPENING
 

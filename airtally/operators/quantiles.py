@@ -34,7 +34,8 @@ def viewer_quantiles(
     positioned = viewer_histogram(rows, keys, weight).withColumns(
         {"first_position": sum_before("samples", histogram), "total": F.sum("samples").over(whole)}
     )
-    return _interpolate(positioned, keys, "viewers", quantiles).withColumnRenamed("total", "samples")
+    found = _interpolate(positioned, keys, "viewers", quantiles)
+    return found.withColumnRenamed("total", "samples")
 
 
 def viewer_quartiles(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -89,5 +90,5 @@ def _interpolate(
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return below + (above - below) * (position - F.floor(position))
 
-    found = (between_values(_position(quantile)).alias(name) for name, quantile in quantiles.items())
+    found = (between_values(_position(share)).alias(name) for name, share in quantiles.items())
     return positioned.groupBy(*keys, "total").agg(*found)

@@ -151,12 +151,11 @@ def with_successor(rows: DataFrame, keys: Sequence[str], time: str, counted: Col
         )
     )
     chunk = _within_chunk(keys, time)
-    return rows.join(chunks, [*keys, "chunk"]).withColumns(
-        {
-            "next_time": F.coalesce(F.lead(time).over(chunk), "next_time"),
-            "running_count": F.col("running_count") + F.count_if(counted).over(_so_far(chunk)),
-        }
-    ).drop("chunk")
+    within_chunk = {
+        "next_time": F.coalesce(F.lead(time).over(chunk), "next_time"),
+        "running_count": F.col("running_count") + F.count_if(counted).over(_so_far(chunk)),
+    }
+    return rows.join(chunks, [*keys, "chunk"]).withColumns(within_chunk).drop("chunk")
 
 
 def range_totals(

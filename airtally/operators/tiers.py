@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from airtally.functions.bands import loyalty_tier
 from airtally.operators.ranking import with_standing
 
+# Scores that agree to this many decimals are equal: beyond it they differ by rounding alone.
+_TIE_DECIMALS = 10
+
 
 def with_tiers(
     scores: DataFrame, keys: Sequence[str], score: str, quantiles: tuple[float, float]
@@ -29,8 +32,8 @@ def with_tiers(
         for quantile in quantiles
     )
     return (
-        with_standing(scores, keys, score)
+        with_standing(scores.withColumn("rounded", F.round(score, _TIE_DECIMALS)), keys, "rounded")
         .withColumn("tier_count", F.when(has_three, 3).otherwise(2))
         .withColumn("tier", loyalty_tier(score, is_low, is_medium))
-        .drop("standing")
+        .drop("rounded", "standing")
     )

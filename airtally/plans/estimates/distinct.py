@@ -18,7 +18,7 @@ def approx_active_channels(
 ) -> DataFrame:
     """Each game's active channels per day, and over the 7 and 90 days ending with it.
 
-    One sketch per game and day is stored in ``output``, and the estimates are made from those alone.
+    One sketch per game and day is stored in ``output``, and the estimates come from those alone.
     """
     sketches = (
         open_inputs(spark, source)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airtally.config import DEFAULTS, Config
 from airtally.functions.bands import loyalty_tier
 from airtally.functions.measures import inside_fences
+from airtally.operators.salting import salted_join
 from airtally.plans.scoring.run import ScoringRun
 from airtally.sources.inputs import Source, open_inputs
 from airtally.sources.scratch import materialize
@@ -24,7 +25,7 @@ def approx_outlier_filter(
     )
     clean_viewers = F.when(inside_fences(config.fence_multiplier), F.col("viewers"))
     return (
-        polls.join(materialize(quartiles), "channel_id")
+        salted_join(polls, materialize(quartiles), ["channel_id"])
         .groupBy(*quartiles.columns)
         .agg(F.count(clean_viewers).alias("kept"), F.avg(clean_viewers).alias("clean_acv"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
+from airtally.functions.measures import average_viewers
 from airtally.operators.components import connected_components
 from airtally.operators.fixed_point import solve_fixed_point
 from airtally.operators.groups import with_group_totals
@@ -52,7 +53,7 @@ def channel_game_effects(
     pairs, overall = materialize_measured(
         rollup_samples(counted.dropna(subset=["channel_id", "game_id"]), config)
         .where(F.col("samples") > config.min_title_samples)
-        .select("channel_id", "game_id", F.log1p(F.col("viewer_sum") / F.col("samples")).alias("y")),
+        .select("channel_id", "game_id", F.log1p(average_viewers()).alias("y")),
         mean=F.coalesce(F.avg("y"), F.lit(0.0)),
     )
     ends = pairs.withColumnsRenamed({"channel_id": "channel", "game_id": "game"}).unpivot(
@@ -78,9 +79,8 @@ def channel_game_effects(
     return (
         solve_fixed_point(entities.select("node", "constant"), pairs.select(both_ways, weight))
         .join(entities, "node")
-        .select(
-            "kind", "entity_id", "pair_count", F.exp(F.col("value") / F.col("scale")).alias("factor")
-        )
+        .withColumn("factor", F.exp(F.col("value") / F.col("scale")))
+        .select("kind", "entity_id", "pair_count", "factor")
     )
 
 

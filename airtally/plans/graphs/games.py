@@ -75,7 +75,8 @@ def genre_spread(spark: SparkSession, source: Source, config: Config = DEFAULTS)
         )
         if not (left["voters"] and left["unlabelled"]):
             break
-        votes = aired.join(labels.where(in_last_wave), "game_id").groupBy("channel_id", genre).count()
+        voting = aired.join(labels.where(in_last_wave), "game_id")
+        votes = voting.groupBy("channel_id", genre).count()
         elected = (
             aired.join(labels.where(genre.isNull()), "game_id", "semi")
             .join(votes, "channel_id")

@@ -13,6 +13,7 @@ from airtally.functions.measures import (
 from airtally.functions.periods import follows_within, shifted
 from airtally.operators.groups import greatest_row
 from airtally.operators.quantiles import viewer_quartiles
+from airtally.operators.salting import salted_join
 from airtally.operators.sequences import (
     changes,
     range_totals,
@@ -134,9 +135,10 @@ def viewer_spike_episodes(
     samples = open_inputs(spark, source).samples
     polls = materialize(distinct_polls(samples).dropna(subset=["viewers"]))
     _, upper = fences(config.fence_multiplier)
-    bounds = viewer_quartiles(polls, ["channel_id"]).select("channel_id", upper.alias("upper_bound"))
+    quartiles = viewer_quartiles(polls, ["channel_id"])
+    bounds = quartiles.select("channel_id", upper.alias("upper_bound"))
     episodes = runs(
-        polls.join(materialize(bounds), "channel_id"),
+        salted_join(polls, materialize(bounds), ["channel_id"]),
         ["channel_id"],
         "pulled_at",
         F.col("viewers") > F.col("upper_bound"),
@@ -164,6 +166,7 @@ def _polls_with_game(samples: DataFrame) -> DataFrame:
 
 
 def _game_switches(polls: DataFrame, config: Config) -> DataFrame:
+    is_live = follows_within("previous.pulled_at", "pulled_at", config.broadcast_gap)
     return (
         changes(polls, ["channel_id"], "pulled_at", "game_id")
         .where(F.col("previous").isNotNull())
@@ -172,6 +175,6 @@ def _game_switches(polls: DataFrame, config: Config) -> DataFrame:
             "pulled_at",
             F.col("previous.game_id").alias("from_game_id"),
             F.col("game_id").alias("to_game_id"),
-            follows_within("previous.pulled_at", "pulled_at", config.broadcast_gap).alias("is_live"),
+            is_live.alias("is_live"),
         )
     )

@@ -16,6 +16,7 @@ from airtally.functions.periods import covering, interval_number, period_number,
 from airtally.operators.groups import join_per_group, top_rows
 from airtally.operators.quantiles import viewer_quantiles
 from airtally.operators.ranking import sum_before, with_standing
+from airtally.operators.salting import salted_join
 from airtally.plans.scoring.jobs import channel_acv
 from airtally.sources.inputs import Source, open_inputs
 from airtally.sources.scratch import materialize
@@ -168,10 +169,10 @@ def channel_audience_share(
     inputs = open_inputs(spark, source)
     slot = interval_number("pulled_at", config.slot)
     market = ["game_id", "lang", "slot"]
+    counted = (F.col("viewers") >= 0) & F.col("game_id").isNotNull()
+    polls = inputs.samples.where(config.trailing_window.holds() & counted)
     appearances = materialize(
-        inputs.samples.where(config.trailing_window.holds() & (F.col("viewers") >= 0))
-        .dropna(subset=["game_id"])
-        .join(channel_languages(inputs.channels), "channel_id")
+        salted_join(polls, channel_languages(inputs.channels), ["channel_id"])
         .withColumn("slot", slot)
         .groupBy(*market, "channel_id")
         .agg(F.max("viewers").alias("viewers"))

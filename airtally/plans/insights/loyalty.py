@@ -36,7 +36,7 @@ def loyalty_tiers_by_language(
 def loyalty_calibration(
     spark: SparkSession, source: Source, config: Config = DEFAULTS
 ) -> DataFrame:
-    """The spread of today's raw scores by number of titles, to judge the fixed centre and scale.
+    """The spread of today's raw scores by number of titles, to check the fixed centre and scale.
 
     Infinite scores are counted, but left out of the mean, deviation and quantiles.
     """

@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import square, sum_or_zero
-from airtally.functions.periods import TimeRange, interval_start, local_weekday_and_hour, utc_day
+from airtally.functions.periods import (
+    DAY,
+    TimeRange,
+    interval_start,
+    local_weekday_and_hour,
+    utc_day,
+)
 from airtally.operators.groups import top_rows
+from airtally.operators.salting import salted_join
 from airtally.operators.sequences import with_chunk
 from airtally.plans.insights.channels import channel_languages
 from airtally.plans.upkeep.channels import DELETE, effective_updates
 from airtally.sources.inputs import Source, open_inputs
-from airtally.sources.scratch import materialize_measured
+from airtally.sources.scratch import materialize, materialize_measured
 
 
 def game_market(spark: SparkSession, source: Source, config: Config = DEFAULTS) -> DataFrame:
@@ -56,11 +63,11 @@ def prime_time_grid(spark: SparkSession, source: Source, config: Config = DEFAUL
     inputs = open_inputs(spark, source)
     weekday, hour = local_weekday_and_hour("pulled_at", config.timezone)
     cell = ["lang", "weekday_no", "hour_no"]
-    polls = (
-        inputs.samples.where(config.local_window.holds())
-        .withColumns({"weekday_no": weekday, "hour_no": hour})
-        .join(channel_languages(inputs.channels), "channel_id")
-    )
+    polls = salted_join(
+        inputs.samples.where(config.local_window.holds()),
+        channel_languages(inputs.channels),
+        ["channel_id"],
+    ).withColumns({"weekday_no": weekday, "hour_no": hour})
     samples = F.sum(F.when(F.col("channel_id").isNotNull(), F.col("samples")))
     counted_samples = F.sum(F.when(F.col("viewers").isNotNull(), F.col("samples")))
     return (
@@ -117,7 +124,8 @@ def genre_weekly_share(spark: SparkSession, source: Source, config: Config = DEF
     inputs = open_inputs(spark, source)
     game_genres = inputs.games.join(inputs.genres.dropna().distinct(), "title")
     week = Window.partitionBy("week_start")
-    week_before = Window.partitionBy("genre").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    weeks = Window.partitionBy("genre").orderBy(F.unix_date("week_start"))
+    week_before = weeks.rangeBetween(-7, -7)
     return (
         inputs.samples.dropna(subset=["pulled_at", "viewers"])
         .groupBy(_week_start("pulled_at"), "game_id")
@@ -173,13 +181,10 @@ def language_hours_as_of(
         F.col("changed_at").alias("time"),
         F.struct("changed_at", language.alias("lang")).alias("state"),
     )
-    polls = inputs.samples.dropna(subset=["channel_id", "pulled_at"]).select(
-        "channel_id", F.col("pulled_at").alias("time"), "viewers", F.lit(1).alias("samples")
-    )
+    polls = _totals_between_updates(inputs.samples, inputs.channel_updates)
     so_far_in_chunk = Window.partitionBy("channel_id", "chunk").orderBy("time")
-    earlier_chunks = (
-        Window.partitionBy("channel_id").orderBy("chunk").rangeBetween(Window.unboundedPreceding, -1)
-    )
+    chunks = Window.partitionBy("channel_id").orderBy("chunk")
+    earlier_chunks = chunks.rangeBetween(Window.unboundedPreceding, -1)
     state = F.col("state")
     return (
         with_chunk(polls.unionByName(updates, allowMissingColumns=True), "time")
@@ -188,7 +193,7 @@ def language_hours_as_of(
         .agg(
             F.max(state).alias("state"),
             F.sum("samples").alias("samples"),
-            F.sum("viewers").alias("viewer_sum"),
+            F.sum("viewer_sum").alias("viewer_sum"),
         )
         .withColumn("state", F.coalesce(state, F.max(state).over(earlier_chunks)))
         .join(inputs.channels, "channel_id", "left")
@@ -203,6 +208,20 @@ def language_hours_as_of(
     )
 
 
+def _totals_between_updates(samples: DataFrame, updates: DataFrame) -> DataFrame:
+    """Samples totalled per channel and day, or per instant on days when the channel changed."""
+    day, key = interval_start("time", DAY).alias("day"), ["channel_id", "day"]
+    polls = samples.withColumnRenamed("pulled_at", "time").dropna(subset=["channel_id", "time"])
+    changes = updates.withColumnRenamed("changed_at", "time")
+    changed_days = changes.groupBy("channel_id", day).count()
+    time = F.when(F.col("count").isNull(), F.col("day")).otherwise(F.col("time"))
+    return (
+        salted_join(polls.select("*", day), materialize(changed_days), key, "left")
+        .groupBy("channel_id", time.alias("time"))
+        .agg(F.count("*").alias("samples"), F.sum("viewers").alias("viewer_sum"))
+    )
+
+
 def _week_start(instant: str) -> Column:
     return F.trunc(utc_day(instant), "week").alias("week_start")
 

@@ -1,9 +1,7 @@
 """Outlier removal repeated until nothing more goes, for spikes that larger ones hide."""
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,6 @@ from airtally.config import DEFAULTS, Config
 from airtally.operators.quantiles import viewer_histogram
 from airtally.sources.inputs import Source, open_inputs
 
-_RESULT = "channel_id long, samples long, kept long, rounds int, clean_acv double, max_kept long"
-
 
 def repeated_outlier_trim(
     spark: SparkSession, source: Source, config: Config = DEFAULTS
@@ -38,19 +34,15 @@ def repeated_outlier_trim(
                 return samples, ends[-1], passes, np.average(viewers, weights=counts), viewers[-1]
             viewers, counts, passes = viewers[inside], counts[inside], passes + 1
 
-    def trim_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = (pa.int64(), pa.int64(), pa.int32(), pa.float64(), pa.int64())
-        names = [column.split()[0] for column in _RESULT.split(",")]
-        for batch in filter(len, batches):
-            histograms = (column.to_numpy(zero_copy_only=False) for column in batch.columns[1:])
-            columns = map(pa.array, zip(*map(trim, *histograms)), types)
-            yield pa.record_batch([batch["channel_id"], *columns], names=names)
+    @F.pandas_udf("samples long, kept long, rounds int, clean_acv double, max_kept long")
+    def trimmed(viewers: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(trim, viewers, counts))
 
     polls = open_inputs(spark, source).samples.where(config.local_window.holds())
     return (
         viewer_histogram(polls.dropna(subset=["channel_id"]), ["channel_id"])
         .groupBy("channel_id")
         .agg(F.sort_array(F.collect_list(F.struct("viewers", "samples"))).alias("histogram"))
-        .select("channel_id", "histogram.viewers", "histogram.samples")
-        .mapInArrow(trim_batches, _RESULT)
+        .select("channel_id", trimmed("histogram.viewers", "histogram.samples").alias("trimmed"))
+        .select("channel_id", "trimmed.*")
     )

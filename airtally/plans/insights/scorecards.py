@@ -31,7 +31,7 @@ def scorecard_segments(spark: SparkSession, source: Source, config: Config = DEF
     segments = (
         F.struct(
             F.lit(rolled_up).alias("rolled_up"),
-            *(F.when(F.lit(keep), F.col(name)).alias(name) for name, keep in zip(_DIMENSIONS, kept)),
+            *(F.when(F.lit(keep), F.col(c)).alias(c) for c, keep in zip(_DIMENSIONS, kept)),
         )
         for rolled_up, kept in enumerate(product((True, False), repeat=len(_DIMENSIONS)))
     )

@@ -45,7 +45,8 @@ def early_loyalty_forecast(
         (F.length("name") % _HELD_OUT_ONE_IN == 0).alias("held_out"),
     )
     start = config.trailing_window.start
-    features = early_features(run.inputs.samples, TimeRange(start, start + early_days * DAY), config)
+    early = TimeRange(start, start + early_days * DAY)
+    features = early_features(run.inputs.samples, early, config)
     channels = materialize(outcomes.join(features, "channel_id"))
 
     model = training.fit_classifier(channels.where(~F.col("held_out")), FEATURES, "is_high", output)

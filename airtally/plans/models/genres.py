@@ -55,12 +55,13 @@ def genre_prediction(spark: SparkSession, source: Source, output: str | None = N
 def genre_clues(games: DataFrame, aired: DataFrame) -> DataFrame:
     """The clues of titled games, given the distinct game and channel pairs that aired."""
     title_words = games.select("game_id", F.lit("word"), F.explode(words("title")))
-    channels = aired.dropna().join(games, "game_id", "semi")
-    return (
-        title_words.union(channels.select("game_id", F.lit("channel"), channels.channel_id.cast("string")))
-        .union(games.select("game_id", F.lit("base_rate"), F.lit("")))
-        .toDF("game_id", "kind", "clue")
+    channels = (
+        aired.dropna()
+        .join(games, "game_id", "semi")
+        .select("game_id", F.lit("channel"), F.col("channel_id").cast("string"))
     )
+    base_rate = games.select("game_id", F.lit("base_rate"), F.lit(""))
+    return title_words.union(channels).union(base_rate).toDF("game_id", "kind", "clue")
 
 
 def predict_genres(model: DataFrame, clues: DataFrame) -> DataFrame:
@@ -77,7 +78,8 @@ def predict_genres(model: DataFrame, clues: DataFrame) -> DataFrame:
         )
     )
     channel_share = F.col("channels") / (F.sum("channels").over(Window.partitionBy("game_id")) + 1)
-    score = F.col("words") + _CHANNEL_WEIGHT * channel_share + _BASE_RATE_WEIGHT * F.col("base_rate")
+    tie_break = _BASE_RATE_WEIGHT * F.col("base_rate")
+    score = F.col("words") + _CHANNEL_WEIGHT * channel_share + tie_break
     return (
         votes.withColumn("score", F.round(score, 10))
         .groupBy("game_id")

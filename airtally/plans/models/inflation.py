@@ -12,6 +12,7 @@ from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import square
 from airtally.operators.groups import greatest_row
 from airtally.operators.quantiles import viewer_histogram, viewer_quantiles
+from airtally.operators.salting import salted_join
 from airtally.operators.sequences import Step, runs
 from airtally.sources.inputs import Source, open_inputs
 from airtally.sources.scratch import materialize
@@ -99,9 +100,8 @@ def _plateaus(large_polls: DataFrame, config: Config, max_step: float) -> DataFr
 def _usual_audiences(polls: DataFrame, plateaus: DataFrame) -> DataFrame:
     """For each channel with a plateau, its ``usual_viewers`` and the sum of ``all_viewers``."""
     on_plateaus = materialize(plateaus.groupBy("channel_id").agg(F.sum("samples").alias("count")))
-    histogram = materialize(
-        viewer_histogram(polls.join(on_plateaus, "channel_id", "semi"), ["channel_id"])
-    )
+    their_polls = salted_join(polls, on_plateaus, ["channel_id"], "semi")
+    histogram = materialize(viewer_histogram(their_polls, ["channel_id"]))
     # Taking as many samples off the top leaves the same median as taking out the plateaus
     # themselves, whenever those lie above it.
     off_the_top = on_plateaus.select("channel_id", F.lit(_ABOVE_ANY_AUDIENCE), -F.col("count"))

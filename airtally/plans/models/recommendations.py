@@ -39,7 +39,7 @@ class Recommender:
     def fit(cls, history: DataFrame, output: str) -> "Recommender":
         """Learn from the ``samples`` per channel and game, and store the model."""
         favourites = _favourites(history)
-        fans = favourites.groupBy(F.col("favourite").alias("game_id")).agg(F.count("*").alias("fans"))
+        fans = favourites.groupBy("favourite").count().toDF("game_id", "fans")
         reach = materialize(history.groupBy("game_id").agg(F.count("*").alias("channels")))
         among_ties = F.row_number().over(Window.partitionBy("channels").orderBy("game_id"))
         all_channels = history.agg(F.count_distinct("channel_id")).scalar()
@@ -81,7 +81,7 @@ class Recommender:
         return top_rows(unaired, ["channel_id"], ["popularity_rank"], count).select(*_PAIR)
 
     def recommend(self, history: DataFrame, count: int) -> DataFrame:
-        """For each channel, the ``count`` best games that it has not aired, numbered by ``place``."""
+        """For each channel, the ``count`` best games that it has not aired, with ``place``."""
         fans = self.games.select(F.col("game_id").alias("favourite"), "fans")
         favourites = materialize(
             _favourites(history)

@@ -24,8 +24,8 @@ def fit(
     With no rows to learn from, the model always predicts ``prior``.
     """
     if rows.isEmpty():
-        constant = SQLTransformer(statement=f"SELECT *, DOUBLE({prior}) AS prediction FROM __THIS__")
-        model = PipelineModel([constant])
+        constant = f"SELECT *, DOUBLE({prior}) AS prediction FROM __THIS__"
+        model = PipelineModel([SQLTransformer(statement=constant)])
     else:
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         model = Pipeline(stages=[assembler, *stages]).fit(rows)

@@ -88,7 +88,7 @@ def collector_outages(spark: SparkSession, source: Source, config: Config = DEFA
 
 
 def late_arrival_report(spark: SparkSession, source: Source) -> DataFrame:
-    """How many seconds each day's samples took to be loaded, to tell when a day is safe to score."""
+    """Each day's loading delays in seconds, to tell when a day is complete enough to score."""
     delay = micros_between("pulled_at", "loaded_at") / (SECOND // MICROSECOND)
     delays = (
         open_inputs(spark, source)

@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.config import Config
-from airtally.functions.measures import audience_totals, average_viewers, sum_or_zero, sum_where
+from airtally.functions.measures import (
+    audience_totals,
+    average_viewers,
+    merged_audience_totals,
+    sum_or_zero,
+    sum_where,
+)
 from airtally.functions.periods import covering
 from airtally.sources.inputs import Inputs
 
@@ -60,6 +66,17 @@ def rollup_samples(samples: DataFrame, config: Config) -> DataFrame:
     )
 
 
+def rollup_days(days: DataFrame, config: Config) -> DataFrame:
+    """The same rollup as ``rollup_samples``, from audience totals per ``pulled_day``."""
+    first_day = config.days_back(config.lookback_days)
+    return (
+        days.where(F.col("pulled_day").between(first_day, config.run_date))
+        .groupBy("channel_id", "game_id")
+        .agg(*merged_audience_totals())
+        .withColumn("run_date", F.lit(config.run_date))
+    )
+
+
 def rollup_cells(cells: DataFrame) -> DataFrame:
     """The same rollup as ``rollup_samples``, from audience cells."""
     samples = F.col("trailing_samples")

@@ -10,6 +10,7 @@ from airtally.config import DEFAULTS, Config
 from airtally.functions.bands import shooter_band, variety_band
 from airtally.functions.measures import fences, inside_fences, square, sum_where, whole_hours
 from airtally.operators.groups import join_per_group
+from airtally.operators.salting import salted_star_join
 from airtally.plans.scoring import activity, loyalty, variety
 from airtally.plans.scoring.run import ScoringRun
 from airtally.sources.inputs import Inputs, Source, open_inputs
@@ -107,11 +108,10 @@ def clean_samples(spark: SparkSession, source: Source, config: Config = DEFAULTS
     A raid or a front-page feature would otherwise pass for a change in the regular audience.
     """
     run = ScoringRun.start(spark, source, config)
+    polls = run.inputs.samples.where(config.local_window.holds())
     return (
-        run.inputs.samples.where(config.local_window.holds())
-        .join(run.quartiles, "channel_id")
+        salted_star_join(polls, channel_id=run.quartiles, game_id=run.inputs.games)
         .where(inside_fences(config.fence_multiplier))
-        .join(run.inputs.games, "game_id")
         .select("name", "title", "channel_id", "viewers", "game_id")
     )
 
@@ -185,16 +185,19 @@ def variety_scores(spark: SparkSession, source: Source, config: Config = DEFAULT
     """
     inputs = open_inputs(spark, source)
     rollup = activity.rollup_samples(inputs.samples, config)
-    summary = variety.variety_summary(_named(rollup, inputs), inputs.games, inputs.genres, config)
-    return summary.drop("run_date")
+    return _variety(rollup, inputs, config).drop("run_date")
 
 
 def channel_profile(spark: SparkSession, source: Source, config: Config = DEFAULTS) -> DataFrame:
     """One wide row per eligible channel: audience, content mix, shooter band and variety."""
     inputs = open_inputs(spark, source)
-    rollup = materialize(activity.rollup_samples(inputs.samples, config))
-    summary = variety.variety_summary(_named(rollup, inputs), inputs.games, inputs.genres, config)
-    mix = activity.eligible_mix(rollup, inputs, config)
+    return profiles(activity.rollup_samples(inputs.samples, config), inputs, config)
+
+
+def profiles(rollup: DataFrame, inputs: Inputs, config: Config) -> DataFrame:
+    """The rows of ``channel_profile``, from a rollup of the trailing window."""
+    rollup = materialize(rollup)
+    mix, summary = activity.eligible_mix(rollup, inputs, config), _variety(rollup, inputs, config)
     return join_per_group(mix, summary, loyalty.entity_keys(config), "left").select(
         "channel_id",
         "name",
@@ -251,13 +254,14 @@ def stage_counts(spark: SparkSession, source: Source, config: Config = DEFAULTS)
     return reduce(DataFrame.unionByName, counted).fillna(0, ["row_count"])
 
 
-def _named(rollup: DataFrame, inputs: Inputs) -> DataFrame:
-    return rollup.join(inputs.channels.dropna(subset=["name"]), "channel_id")
+def _variety(rollup: DataFrame, inputs: Inputs, config: Config) -> DataFrame:
+    labels = variety.all_labels(inputs.games, inputs.genres)
+    return variety.variety_summary(variety.with_names(rollup, inputs.channels), labels, config)
 
 
 def _label_shares(inputs: Inputs, labels: DataFrame, config: Config) -> DataFrame:
     rollup = activity.rollup_samples(inputs.samples, config)
-    return variety.label_shares(_named(rollup, inputs), labels, config)
+    return variety.label_shares(variety.with_names(rollup, inputs.channels), labels, config)
 
 
 def _game_shares(rollup: DataFrame, inputs: Inputs, config: Config) -> DataFrame:

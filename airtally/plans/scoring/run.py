@@ -74,7 +74,8 @@ class ScoringRun:
     @cached_property
     def pooled(self) -> DataFrame:
         """The channels whose samples count toward the scores, with their name."""
-        return materialize(loyalty.pooled_channels(self.eligible, self.inputs.channels, self.config))
+        channels = loyalty.pooled_channels(self.eligible, self.inputs.channels, self.config)
+        return materialize(channels)
 
     @cached_property
     def quartiles(self) -> DataFrame:
@@ -128,7 +129,8 @@ class ScoringRun:
         """Those of the channels that have a loyalty score, with it and with their variety."""
         inputs, config = self.inputs, self.config
         named_rollup = self.rollup.join(self.pooled, activity.CHANNEL_KEYS)
-        summary = variety.variety_summary(named_rollup, inputs.games, inputs.genres, config)
+        labels = variety.all_labels(inputs.games, inputs.genres)
+        summary = variety.variety_summary(named_rollup, labels, config)
         ratings = self.tiered_scores.join(summary, self.keys, "left").withColumn(
             "variety_cat", variety_band("variety_game_score", config.variety_edges)
         )

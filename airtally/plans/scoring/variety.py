@@ -29,6 +29,16 @@ def genre_labels(games: DataFrame, genres: DataFrame) -> DataFrame:
     return mapped.select("game_id", F.lit("genre"), "genre", "count").toDF(*_LABEL_COLUMNS)
 
 
+def all_labels(games: DataFrame, genres: DataFrame) -> DataFrame:
+    """The labels of both kinds."""
+    return title_labels(games).unionByName(genre_labels(games, genres))
+
+
+def with_names(rollup: DataFrame, channels: DataFrame) -> DataFrame:
+    """The rollup of the channels that have a name, with that name."""
+    return rollup.join(channels.select("channel_id", "name").dropna(), "channel_id")
+
+
 def label_shares(named_rollup: DataFrame, labels: DataFrame, config: Config) -> DataFrame:
     """Each entity's ``share`` of hours watched per label, and the label's ``rank`` in its kind.
 
@@ -67,9 +77,7 @@ def game_variety_score() -> Column:
     return 1 - F.sum(F.when(F.col("kind") == "game", F.col("squared_parts")))
 
 
-def variety_summary(
-    named_rollup: DataFrame, games: DataFrame, genres: DataFrame, config: Config
-) -> DataFrame:
+def variety_summary(named_rollup: DataFrame, labels: DataFrame, config: Config) -> DataFrame:
     """Both scores and the leading games and genres of each entity that aired a mapped title.
 
     ``variety_genre_score`` runs the other way from the game score: 1 means a single genre.
@@ -82,7 +90,6 @@ def variety_summary(
     def spread(kind: str) -> list[Column]:
         return [F.get(kind, i).alias(name) for i, name in enumerate(rank_columns(kind, config))]
 
-    labels = title_labels(games).unionByName(genre_labels(games, genres))
     return (
         label_shares(named_rollup, labels, config)
         .groupBy(*entity_keys(config))

@@ -54,7 +54,8 @@ def merge_updates(register: StoredTable, updates: DataFrame) -> None:
 def current_channels(register: StoredTable) -> DataFrame:
     """The channels that are not deleted, each with the update that last set it, if any."""
     present = register.read().where(~F.col("change_kind").eqNullSafe(DELETE))
-    return present.select("channel_id", "name", "language", present.update_id.alias("last_update_id"))
+    last_update_id = F.col("update_id").alias("last_update_id")
+    return present.select("channel_id", "name", "language", last_update_id)
 
 
 def effective_updates(updates: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ from airtally.operators.fuzzy import edit_distance_join
 from airtally.operators.groups import greatest_row
 from airtally.operators.ranking import with_standing
 from airtally.plans.scoring.activity import rollup_samples
-from airtally.sources.genre_file import parse_genre_lines, write_genre_file
+from airtally.plans.scoring.loyalty import entity_keys
+from airtally.plans.scoring.variety import genre_labels, variety_summary, with_names
+from airtally.sources.genre_file import parse_genre_lines, read_genre_file, write_genre_file
 from airtally.sources.inputs import Inputs, Source, open_inputs
 from airtally.sources.scratch import materialize, materialize_measured, scratch_path
 from airtally.sources.tables import store
@@ -39,25 +41,39 @@ def genre_lookup_merge(
     with what happened to it and the number of recent samples it covers.
     """
     inputs = open_inputs(spark, source)
-    old = inputs.genres.dropna().distinct()
-    good_lines = parse_genre_lines(inputs.genre_upload).where(F.col("status") == "ok")
-    new = greatest_row(good_lines, ["title"], ["line_no", "genre"])
-    before, after = F.col("old.genre"), F.col("new.genre")
-    outcome = (
-        F.when(F.count(before) == 0, "inserted")
-        .when(F.bool_or(before != after), "updated")
-        .otherwise("unchanged")
-    )
-    merged = materialize(
-        old.alias("old")
-        .join(new.alias("new"), "title", "full")
-        .groupBy("title", F.coalesce(after, before).alias("genre"))
-        .agg(outcome.alias("outcome"))
-    )
+    merged = materialize(_merged_lookup(inputs))
     write_genre_file(merged, output or scratch_path(spark, "genres"))
     return merged.join(_samples_by_title(inputs, config), "title", "left").fillna(0, ["samples"])
 
 
+def genre_upload_impact(
+    spark: SparkSession, source: Source, config: Config = DEFAULTS
+) -> DataFrame:
+    """The names whose leading genre an uploaded genre file would change, to check before using it.
+
+    The merged lookup is written as a genre file and read back, just as a refresh would get it.
+    Each name comes with its leading genre and its genre concentration, before and after.
+    """
+    inputs, path = open_inputs(spark, source), scratch_path(spark, "genres")
+    write_genre_file(_merged_lookup(inputs), path)
+    rollup = materialize(with_names(rollup_samples(inputs.samples, config), inputs.channels))
+    old, new = (
+        variety_summary(rollup, genre_labels(inputs.games, genres), config).alias(side)
+        for side, genres in (("old", inputs.genres), ("new", read_genre_file(spark, path)))
+    )
+    return (
+        old.join(new, entity_keys(config), "full")
+        .select(
+            config.entity_key,
+            F.col("old.genre_rank_1").alias("old_genre"),
+            F.col("new.genre_rank_1").alias("new_genre"),
+            F.col("old.variety_genre_score").alias("old_concentration"),
+            F.col("new.variety_genre_score").alias("new_concentration"),
+        )
+        .where(~F.col("old_genre").eqNullSafe(F.col("new_genre")))
+    )
+
+
 def unmapped_titles(spark: SparkSession, source: Source, config: Config = DEFAULTS) -> DataFrame:
     """The aired titles that lack a genre, most watched first, as a work list for the lookup.
 
@@ -120,6 +136,24 @@ def title_match_suggestions(
     )
 
 
+def _merged_lookup(inputs: Inputs) -> DataFrame:
+    old = inputs.genres.dropna().distinct()
+    good_lines = parse_genre_lines(inputs.genre_upload).where(F.col("status") == "ok")
+    new = greatest_row(good_lines, ["title"], ["line_no", "genre"])
+    before, after = F.col("old.genre"), F.col("new.genre")
+    outcome = (
+        F.when(F.count(before) == 0, "inserted")
+        .when(F.bool_or(before != after), "updated")
+        .otherwise("unchanged")
+    )
+    return (
+        old.alias("old")
+        .join(new.alias("new"), "title", "full")
+        .groupBy("title", F.coalesce(after, before).alias("genre"))
+        .agg(outcome.alias("outcome"))
+    )
+
+
 def _samples_by_title(inputs: Inputs, config: Config) -> DataFrame:
     by_game = inputs.samples.where(config.trailing_window.holds()).groupBy("game_id").count()
     titled = by_game.join(inputs.games.dropna(subset=["title"]), "game_id")

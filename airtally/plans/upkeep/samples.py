@@ -10,6 +10,8 @@ from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import audience_totals, merged_audience_totals, sum_or_zero
 from airtally.functions.periods import DAY, MICROSECOND, interval_start, midnight, utc_day
 from airtally.operators.groups import greatest_row
+from airtally.plans.scoring.activity import rollup_days
+from airtally.plans.scoring.jobs import profiles
 from airtally.sources.inputs import Source, open_inputs
 from airtally.sources.sample_export import FIELDS, parse_export_lines
 from airtally.sources.scratch import materialize, scratch_path
@@ -26,14 +28,14 @@ def sample_export_ingest(
 ) -> DataFrame:
     """Parse a text export of polls and return every line's status and values.
 
-    Good lines are stored as ``samples``, divided by UTC day. Bad ones go to ``quarantine`` with
-    their text. A header is neither.
+    Good lines are stored as ``samples``, divided by UTC day. All others go to ``quarantine`` with
+    their text.
     """
     output = output or scratch_path(spark, "ingest")
     lines = materialize(parse_export_lines(open_inputs(spark, source).sample_export))
-    store(_as_samples(lines.where(F.col("status") == "ok")), f"{output}/samples", "pulled_day")
-    bad_lines = lines.where(~F.col("status").isin("ok", "header"))
-    store(bad_lines.select("line_id", "raw_line", "status"), f"{output}/quarantine")
+    is_good = F.col("status") == "ok"
+    store(_as_samples(lines.where(is_good)), f"{output}/samples", "pulled_day")
+    store(lines.where(~is_good).select("line_id", "raw_line", "status"), f"{output}/quarantine")
     return lines.select("line_id", "status", *FIELDS)
 
 
@@ -115,6 +117,18 @@ def daily_rollup_merge(
     return rollup.read()
 
 
+def rollup_channel_profile(
+    spark: SparkSession, source: Source, config: Config = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """The channel profiles, worked out from the stored daily rollup instead of from raw history.
+
+    The rollup in ``output`` is first brought up to date, which reads only the newly loaded samples.
+    """
+    inputs = open_inputs(spark, source)
+    days = daily_rollup_merge(spark, inputs, config, output, load_cuts=[])
+    return profiles(rollup_days(days, config), inputs, config)
+
+
 def merge_load(rollup: StoredTable, samples: DataFrame, before: datetime | None = None) -> None:
     """Add the samples loaded since the last load, up to ``before`` or else all of them.
 

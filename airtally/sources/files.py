@@ -21,6 +21,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._root))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._storage.exists(self._to_path(self._root, name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._storage.open(self._to_path(self._root, name))) as stream:
@@ -32,7 +36,7 @@ class Folder:
         final = self._to_path(self._root, name)
         with closing(self._storage.create(draft, False)) as stream:
             stream.write(bytearray(text.encode()))
-        if self._storage.exists(final) or not self._storage.rename(draft, final):
+        if self.has(name) or not self._storage.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
 

@@ -6,6 +6,7 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.sources.genre_file import read_genre_file
 from airtally.sources.jdbc import Database, read_table
 from airtally.sources.schemas import SCHEMAS, check_schema, conform
 
@@ -38,16 +39,13 @@ class Inputs:
 
     @classmethod
     def from_database(
-        cls, spark: SparkSession, database: Database, renames: Mapping[str, str] | None = None
+        cls, spark: SparkSession, database: Database, queries: Mapping[str, str] | None = None
     ) -> "Inputs":
-        """Tables of a database. ``renames`` maps its column names to the declared ones."""
-        renames = dict(renames or {})
-        stored_names = {declared: stored for stored, declared in renames.items()}
+        """Tables of a database. ``queries`` gives SQL for those that it holds in another shape."""
 
         def open_table(table: str) -> DataFrame:
-            split_by = _SPLIT_COLUMNS.get(table)
-            rows = read_table(spark, database, table, stored_names.get(split_by, split_by))
-            return conform(table, rows.withColumnsRenamed(renames))
+            relation = f"({queries[table]}) {table}" if table in (queries or {}) else table
+            return conform(table, read_table(spark, database, relation, _SPLIT_COLUMNS.get(table)))
 
         return cls(open_table)
 
@@ -61,6 +59,10 @@ class Inputs:
         given = Inputs.from_frames(**frames)
         return Inputs(lambda table: (given if table in frames else self).table(table))
 
+    def with_genre_file(self, spark: SparkSession, path: str | None) -> "Inputs":
+        """These inputs with the genre lookup taken from a CSV file, if one is given."""
+        return self if path is None else self.replacing(game_genres=read_genre_file(spark, path))
+
     @property
     def samples(self) -> DataFrame:
         """One row per poll of a live channel."""

@@ -13,8 +13,10 @@ stream batches are applied, so replaying one changes nothing. A table has one wr
 
 import json
 import math
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +55,10 @@ class _Manifest:
         return change is not None and self.applied.get(change.name, -math.inf) >= change.number
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:09}.json"
+
+
 class StoredTable:
     """A table in a folder, optionally divided by one date or integer column."""
 
@@ -138,6 +144,15 @@ class StoredTable:
             touched = self.partitions_of(rows)
             self.replace_partitions(combine(self.read(touched), rows), touched, change)
 
+    def accumulate(
+        self,
+        rows: DataFrame,
+        aggregate: Callable[[DataFrame], DataFrame],
+        change: Change | None = None,
+    ) -> None:
+        """``merge`` for a table that holds an aggregate which can be applied to its own result."""
+        self.merge(aggregate(rows), lambda old, new: aggregate(old.unionByName(new)), change)
+
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key is not stored yet, null being equal to null.
 
@@ -146,9 +161,11 @@ class StoredTable:
         """
         if not self.exists():
             return rows
-        searched = self.partitions_of(rows) if self.partition_by else None
-        known = self.read(searched).select(*key).distinct()
-        return rows.join(known, [rows[name].eqNullSafe(known[name]) for name in key], "anti")
+        stored = self.read(self.partitions_of(rows) if self.partition_by else None)
+        stored = stored.select(*(F.col(name).alias(f"stored_{name}") for name in key))
+        same_key = [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in key]
+        # With the semi join first, a small batch is broadcast and the stored rows are not shuffled.
+        return rows.join(stored.join(rows, same_key, "semi").distinct(), same_key, "anti")
 
     def insert_new(self, rows: DataFrame, key: Sequence[str], change: Change | None = None) -> None:
         """Append the rows that are ``unseen``, leaving every stored row as it is."""
@@ -166,10 +183,16 @@ class StoredTable:
         return [f"{self.path}/{n}" for n in names if n.startswith("write=") and n not in live]
 
     def _manifest(self) -> _Manifest:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not names:
+        """The newest manifest. Versions have no gaps, so it is found without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self._manifests.has(_manifest_name(version))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        newest = bisect_left(range(1, beyond), True, key=is_missing)
+        if not newest:
             return _Manifest()
-        return _Manifest(**json.loads(self._manifests.read_text(names[-1])))
+        return _Manifest(**json.loads(self._manifests.read_text(_manifest_name(newest))))
 
     def _folder_names(self, partitions: Iterable[object]) -> set[str]:
         values = (_NULL_PARTITION if value is None else value for value in partitions)
@@ -206,7 +229,7 @@ class StoredTable:
         manifest.version += 1
         if change is not None:
             manifest.applied[change.name] = change.number
-        self._manifests.create_text(f"{manifest.version:09}.json", json.dumps(asdict(manifest)))
+        self._manifests.create_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
 
     def _remove_own_replaced_writes(self, manifest: _Manifest) -> None:
         """Keep a long-running stream from piling up copies. Earlier runs' files are left alone."""

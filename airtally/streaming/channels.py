@@ -1,10 +1,10 @@
-"""One current row per channel, kept in Spark's state store and upserted after each batch."""
+"""One current row per channel, upserted after each batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
-from airtally.functions.measures import audience_totals, average_viewers
+from airtally.functions.measures import audience_totals, average_viewers, merged_audience_totals
 from airtally.operators.groups import greatest_row
 from airtally.plans.scoring.activity import with_game_flags
 from airtally.sources.inputs import Source
@@ -13,52 +13,44 @@ from airtally.sources.tables import Change
 from airtally.streaming.feed import FeedJob
 
 
-class _ChannelJob(FeedJob):
-    output_mode = "update"
+class ContentMixJob(FeedJob):
+    """Each channel's running airtime, average viewers and shooter and non-gaming shares."""
 
-    def describe(self, changed: DataFrame) -> DataFrame:
-        """The rows to store for the channels whose state a batch changed."""
-        return changed
+    _LISTS = ("shooter", "nongaming")
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        # Running the batch is what advances the state, so it runs once and even when replayed.
-        changed = self.describe(materialize(batch))
-        self.table("channels").merge(changed, _upserted, change)
+        polls = batch.dropna(subset=["channel_id"])
+        by_game = polls.groupBy("channel_id", "game_id").agg(*audience_totals())
+        listed = {
+            f"{name}_samples": F.col("samples") * F.col(f"is_{name}").cast("int")
+            for name in self._LISTS
+        }
+        flagged = with_game_flags(by_game, self.inputs.games, self.inputs.title_lists)
+        self.table("channels").accumulate(flagged.withColumns(listed), self._totalled, change)
 
     def result(self) -> DataFrame:
-        return self.table("channels").read()
+        return self.table("channels").read().select("channel_id", *self._figures())
 
+    def _totalled(self, rows: DataFrame) -> DataFrame:
+        listed = (F.sum(f"{name}_samples").alias(f"{name}_samples") for name in self._LISTS)
+        totals = rows.groupBy("channel_id").agg(*merged_audience_totals(), *listed)
+        return totals.withColumns(self._figures())
 
-class ContentMixJob(_ChannelJob):
-    """Each channel's running airtime, average viewers and shooter and non-gaming shares."""
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        polls = feed.dropna(subset=["channel_id"])
-        samples = F.col("samples")
-        return (
-            with_game_flags(polls, self.inputs.games, self.inputs.title_lists)
-            .groupBy("channel_id")
-            .agg(
-                *audience_totals(),
-                F.count_if("is_shooter").alias("shooter_samples"),
-                F.count_if("is_nongaming").alias("nongaming_samples"),
-            )
-            .select(
-                "channel_id",
-                (samples / self.config.samples_per_hour).alias("airtime"),
-                average_viewers().alias("acv"),
-                (F.col("shooter_samples") / samples).alias("pct_shooter_airtime"),
-                (F.col("nongaming_samples") / samples).alias("pct_nongaming_airtime"),
-                (samples > self.config.min_samples).alias(
-                    f"over_{self.config.min_airtime_hours}_hours"
-                ),
-            )
-        )
+    def _figures(self) -> dict[str, Column]:
+        samples, config = F.col("samples"), self.config
+        return {
+            "airtime": samples / config.samples_per_hour,
+            "acv": average_viewers(),
+            **{f"pct_{name}_airtime": F.col(f"{name}_samples") / samples for name in self._LISTS},
+            f"over_{config.min_airtime_hours}_hours": samples > config.min_samples,
+        }
 
 
-class LiveStatusJob(_ChannelJob):
+class LiveStatusJob(FeedJob):
     """Each channel's latest game and viewer count, which a late older sample cannot overwrite."""
 
+    output_mode = "update"
+
     def prepare(self, feed: DataFrame) -> DataFrame:
         return greatest_row(
             feed.dropna(subset=["channel_id", "pulled_at"]),
@@ -67,13 +59,19 @@ class LiveStatusJob(_ChannelJob):
             F.min("pulled_at").alias("first_seen"),
         )
 
-    def describe(self, changed: DataFrame) -> DataFrame:
-        return (
-            changed.withColumnRenamed("pulled_at", "last_seen")
+    def apply(self, batch: DataFrame, change: Change) -> None:
+        # Running the batch is what advances Spark's state, so it runs once, and also on a replay.
+        changed = (
+            materialize(batch)
+            .withColumnRenamed("pulled_at", "last_seen")
             .join(self.inputs.channels, "channel_id", "left")
             .join(self.inputs.games, "game_id", "left")
             .select("channel_id", "name", "first_seen", "last_seen", "game_id", "title", "viewers")
         )
+        self.table("channels").merge(changed, _upserted, change)
+
+    def result(self) -> DataFrame:
+        return self.table("channels").read()
 
 
 def stream_content_mix(

@@ -7,6 +7,7 @@ from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import fences
 from airtally.functions.periods import cut_at, utc_day
 from airtally.operators.quantiles import viewer_quartiles
+from airtally.operators.salting import salted_join
 from airtally.sources.inputs import Source
 from airtally.sources.tables import Change
 from airtally.streaming.feed import FeedJob
@@ -63,7 +64,7 @@ class SpikeAlertsJob(FeedJob):
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         alerts = (
-            batch.join(self.table("fences").read(), "channel_id")
+            salted_join(batch, self.table("fences").read(), ["channel_id"])
             .where(F.col("viewers") > F.col("upper_bound"))
             .distinct()
             .withColumn("pulled_day", utc_day("pulled_at"))

@@ -89,7 +89,7 @@ class FeedJob(ABC):
         """
         feed = Folder(self.spark, f"{self.output}/feed")
         for number, delivery in enumerate(cut_at([self.config.run_date])):
-            if (name := f"delivery-{number}") not in feed.names():
+            if not feed.has(name := f"delivery-{number}"):
                 draft = OwnFolder(self.spark, feed.path, "draft-")
                 self.inputs.samples.where(delivery.holds("loaded_at")).write.parquet(draft.path)
                 draft.publish_as(name)

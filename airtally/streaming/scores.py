@@ -22,9 +22,9 @@ class ScorecardJob(FeedJob):
     """
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        cells = self.table("cells")
-        cells.merge(audience_cells(batch, self.config, [self.config.run_date]), merge_cells, change)
-        run = ScoringRun(cells.read(), self.inputs, self.config)
+        cells, config = self.table("cells"), self.config
+        cells.merge(audience_cells(batch, config, [config.run_date]), merge_cells, change)
+        run = ScoringRun(cells.read(), self.inputs, config)
         self.table("scorecard").replace(run.scorecard.drop("run_date"), change)
 
     def result(self) -> DataFrame:
@@ -45,7 +45,7 @@ class GameVarietyJob(FeedJob):
         )
         titled = self.inputs.games.dropna(subset=["title"])
         news = materialize(self._totalled(polls).join(titled, "game_id", "semi"))
-        totals.merge(news, lambda old, new: self._totalled(old.unionByName(new)), change)
+        totals.accumulate(news, self._totalled, change)
 
         months = totals.partitions_of(news)
         monthly = (

@@ -35,9 +35,10 @@ class HourlyGameAudienceJob(FeedJob):
             .agg(*audience_totals())
         )
         sightings = counted.unseen(by_channel.select(*self._SIGHTING).dropna(), self._SIGHTING)
-        news = self._added_up(by_channel, sightings.withColumn("channel_count", F.lit(1)))
+        newcomers = sightings.withColumn("channel_count", F.lit(1))
+        news = by_channel.unionByName(newcomers, allowMissingColumns=True)
         # The hours go first: were the batch replayed in between, its sightings are still unseen.
-        hours.merge(news, self._added_up, change)
+        hours.accumulate(news, self._totalled, change)
         counted.append(sightings, change)
 
     def result(self) -> DataFrame:
@@ -54,10 +55,9 @@ class HourlyGameAudienceJob(FeedJob):
             )
         )
 
-    def _added_up(self, first: DataFrame, second: DataFrame) -> DataFrame:
+    def _totalled(self, rows: DataFrame) -> DataFrame:
         return (
-            first.unionByName(second, allowMissingColumns=True)
-            .groupBy(*self._HOUR)
+            rows.groupBy(*self._HOUR)
             .agg(*merged_audience_totals(), F.sum("channel_count").alias("channel_count"))
             .fillna(0, ["channel_count"])
             .withColumn("hours_watched", F.col("viewer_sum") / self.config.samples_per_hour)
@@ -78,9 +78,7 @@ class SlidingChannelAcvJob(FeedJob):
             .agg(*audience_totals())
             .withColumn("day", F.explode(first_days))
         )
-        self.table("periods", "day").merge(
-            self._totalled(periods), lambda old, new: self._totalled(old.unionByName(new)), change
-        )
+        self.table("periods", "day").accumulate(periods, self._totalled, change)
 
     def result(self) -> DataFrame:
         start = F.timestamp_seconds(F.unix_date("day").cast("long") * int(DAY.total_seconds()))

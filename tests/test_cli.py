@@ -20,7 +20,9 @@ def test_list_describes_every_job(capsys):
     assert len(capsys.readouterr().out.splitlines()) == 2 * (len(BATCH_JOBS) + len(STREAMING_JOBS))
 
 
-def test_refresh_to_a_folder_and_a_database_then_query_it(spark, command, awkward, database, tmp_path):
+def test_refresh_to_a_folder_and_a_database_then_query_it(
+    spark, command, awkward, database, tmp_path
+):
     execute(
         spark,
         database,

@@ -40,10 +40,11 @@ def test_outlier_filter(spark, tables):
 
 
 def test_game_quantiles(spark, tables):
-    ranks = [near_rank("viewers", f"p{percent}", percent / 100, 0.002) for percent in (25, 50, 75, 99)]
+    ranks = [near_rank("viewers", f"p{rank}", rank / 100, 0.002) for rank in (25, 50, 75, 99)]
     sql = f"""
         SELECT {", ".join(ranks)}, samples = count(*), max_viewers = max(viewers)
-        FROM (FROM stream_peeks WHERE game_id + viewers IS NOT NULL) FULL JOIN result USING (game_id)
+        FROM (FROM stream_peeks WHERE game_id + viewers IS NOT NULL)
+        FULL JOIN result USING (game_id)
         GROUP BY game_id, samples, max_viewers
     """
     assert all_hold(query(tables, sql, result=quantiles.approx_game_quantiles(spark, tables)))
@@ -76,11 +77,13 @@ def test_active_channels_come_from_the_stored_sketches(spark, tables, tmp_path):
             ),
             exact AS (
                 SELECT game_id, today.pulled_day, count(DISTINCT channel_id) AS channels
-                FROM (SELECT DISTINCT game_id, pulled_day FROM aired) today JOIN aired USING (game_id)
+                FROM (SELECT DISTINCT game_id, pulled_day FROM aired) today
+                JOIN aired USING (game_id)
                 WHERE today.pulled_day - aired.pulled_day BETWEEN 0 AND {days - 1}
                 GROUP BY ALL
             )
-            SELECT count(error) = count(*), avg((error <= greatest(2, 0.05 * channels))::INT) >= 0.99,
+            SELECT count(error) = count(*),
+                   avg((error <= greatest(2, 0.05 * channels))::INT) >= 0.99,
                    bool_and(error <= greatest(3, 0.15 * channels))
             FROM (
                 SELECT channels, abs(channels_{days}d - channels) AS error

@@ -38,14 +38,16 @@ def roc_area(probability, label):
 def test_segments_are_tight_and_the_stored_model_gives_them_again(spark, large, tmp_path):
     result = segments.channel_segments(spark, large, output=tmp_path)
     rows = result.toPandas()
-    points = (rows[segments.FEATURES] - rows[segments.FEATURES].mean()) / rows[segments.FEATURES].std()
+    features = rows[segments.FEATURES]
+    points = (features - features.mean()) / features.std()
     centres = points.groupby(rows.segment).mean()
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == list(range(6))
     assert (distances.argmin(axis=1) == rows.segment).mean() >= 0.95
     assert distances[np.arange(len(rows)), rows.segment].sum() <= (points**2).to_numpy().sum() / 2
 
-    again = training.with_prediction(training.load_model(tmp_path), result.drop("segment"), "segment")
+    model = training.load_model(tmp_path)
+    again = training.with_prediction(model, result.drop("segment"), "segment")
     assert_same_rows(again, result)
 
 

@@ -37,7 +37,7 @@ def test_worked_example(spark, example):
 
 
 def test_worked_example_explains_the_missing_channels(spark, example):
-    reasons = {row.channel_id: row.reason for row in unscored_channel_reasons(spark, example).collect()}
+    reasons = dict(unscored_channel_reasons(spark, example).drop("samples").collect())
     assert [reasons[i] for i in (5, 6, 7, 8)] == [
         "too_few_titles",
         "low_airtime",

@@ -34,13 +34,15 @@ def test_narrow_integers_and_zoneless_times_are_accepted(spark, spark_settings,
     stored.write.parquet(f"{tmp_path}/stream_peeks.parquet")
     instant = at("2024-03-10 02:30:00.000005")
     with spark_settings({"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        for inputs in (Inputs.from_folder(spark, tmp_path), Inputs.from_frames(stream_peeks=stored)):
+        from_frames = Inputs.from_frames(stream_peeks=stored)
+        for inputs in (Inputs.from_folder(spark, tmp_path), from_frames):
             [row] = inputs.samples.toArrow().to_pylist()
             assert list(row.values()) == [1, 2, 3, instant, instant]
 
 
 def test_genre_file_is_read_unchanged(spark, tmp_path):
-    lines = ["\N{BYTE ORDER MARK}Game,Primary Genre", '"A, ""B""",Récit', "dayz, x ", "DayZ,", 'E,""']
+    header = "\N{BYTE ORDER MARK}Game,Primary Genre"
+    lines = [header, '"A, ""B""",Récit', "dayz, x ", "DayZ,", 'E,""']
     (tmp_path / "genres.csv").write_bytes("\r\n".join([*lines, ""]).encode())
     assert read_genre_file(spark, tmp_path / "genres.csv").collect() == [
         ('A, "B"', "Récit"),
@@ -90,7 +92,11 @@ def test_scoring_reads_a_database_with_other_column_names(spark, awkward, databa
     files = Inputs.from_folder(spark, awkward)
     for table in ("stream_peeks", "channels", "games", "game_genres", "title_lists"):
         fill(spark, database, table, files.table(table).withColumnRenamed("channel_id", "caster"))
-    inputs = Inputs.from_database(spark, database, {"caster": "channel_id"})
+    queries = {
+        table: f"SELECT t.*, caster AS channel_id FROM {table} t"
+        for table in ("stream_peeks", "channels")
+    }
+    inputs = Inputs.from_database(spark, database, queries)
     assert inputs.samples.select(F.spark_partition_id()).distinct().count() > 1
     assert_matches_definition(scorecard(spark, inputs), awkward, "scorecard")
 

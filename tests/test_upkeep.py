@@ -28,8 +28,8 @@ def days_of(files):
 
 def test_export_lines_become_samples_or_go_to_quarantine(spark, awkward, tmp_path):
     lines = samples.sample_export_ingest(spark, awkward, tmp_path)
-    bad = {"blank": 3, "bad_shape": 2, "bad_number": 5, "bad_time": 13}
-    assert statuses(lines) == {"header": 1, "ok": 6, **bad}
+    bad = {"header": 1, "blank": 3, "bad_shape": 2, "bad_number": 5, "bad_time": 13}
+    assert statuses(lines) == {"ok": 6, **bad}
     assert statuses(stored(spark, tmp_path / "quarantine")) == bad
 
     good = stored(spark, tmp_path / "samples")
@@ -76,7 +76,8 @@ def test_channel_updates_may_arrive_in_any_order_and_twice(spark, awkward, tmp_p
     inputs, register = Inputs.from_folder(spark, awkward), StoredTable(spark, tmp_path)
     register.replace(inputs.channels)
     for remainder in (2, 0, 2, 1, 0):
-        channels.merge_updates(register, inputs.channel_updates.where(f"update_id % 3 = {remainder}"))
+        batch = inputs.channel_updates.where(F.col("update_id") % 3 == remainder)
+        channels.merge_updates(register, batch)
     assert_matches_definition(channels.current_channels(register), awkward, "channel_upsert")
 
 

@@ -196,7 +196,8 @@ def _awkward_updates(world: World, chance: random.Random) -> None:
         channel_id = chance.choice([0] * 12 + [*range(1, 18), 23, 500, 501])
         kind = chance.choice(["upsert"] * 4 + ["rename", "delete"])
         name = chance.choice([f"channel {channel_id}", f"alias {channel_id // 3}", "", None])
-        state = (None, None) if kind == "delete" else (name, chance.choice(["en", "en", "de", None]))
+        language = chance.choice(["en", "en", "de", None])
+        state = (None, None) if kind == "delete" else (name, language)
         changed_at = chance.choice(times) + chance.choice([0, 0, 20, 300]) * MINUTE
         update = (update_id, channel_id, kind, *state, changed_at)
         world.rows["channel_updates"] += [update] * chance.choice([1, 1, 1, 2])
