@@ -29,7 +29,8 @@ def channel_segments(
     channels = materialize(segment_features(open_inputs(spark, source), config))
     stages = [
         StandardScaler(inputCol="features", outputCol="standardised", withMean=True),
-        KMeans(featuresCol="standardised", k=segment_count, maxIter=100, seed=0),
+        # The default solver fails when there are fewer distinct channels than segments.
+        KMeans(featuresCol="standardised", k=segment_count, maxIter=100, seed=0, solver="row"),
     ]
     model = fit(channels, FEATURES, stages, output or scratch_path(spark, "segments"), prior=0)
     segmented = with_prediction(model, channels, "segment")

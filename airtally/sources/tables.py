@@ -98,18 +98,7 @@ class StoredTable:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, of the given partitions only if any are named."""
-        manifest = self._manifest()
-        if manifest.schema is None:
-            raise FileNotFoundError(f"no table is stored in {self.path}")
-        schema = StructType.fromJson(manifest.schema)
-        stored = manifest.writes_by_partition
-        wanted = stored if partitions is None else self._folder_names(partitions)
-        paths = [f"{self.path}/{write}/{name}" for name in wanted for write in stored.get(name, [])]
-        if not paths:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(0).select(*nulls)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*schema.names)
+        return self._read_folders(None if partitions is None else self._folder_names(partitions))
 
     def replace(self, rows: DataFrame, change: Change | None = None) -> None:
         """Make the rows the table's whole content."""
@@ -172,6 +161,12 @@ class StoredTable:
         if not self.has(change):
             self.append(self.unseen(materialize(rows), key) if self.exists() else rows, change)
 
+    def compact(self, max_writes: int = 50) -> None:
+        """Rewrite as one the partitions that appends have scattered over more folders than that."""
+        stored = self._manifest().writes_by_partition
+        if scattered := {name for name, writes in stored.items() if len(writes) > max_writes}:
+            self._write(self._read_folders(scattered), None, replaces=lambda name: name in scattered)
+
     def record(self, change: Change) -> None:
         """Note a change as done without touching any row."""
         self._commit(self._manifest(), change)
@@ -198,6 +193,19 @@ class StoredTable:
         values = (_NULL_PARTITION if value is None else value for value in partitions)
         return {f"{self.partition_by}={value}" for value in values}
 
+    def _read_folders(self, names: Iterable[str] | None) -> DataFrame:
+        manifest = self._manifest()
+        if manifest.schema is None:
+            raise FileNotFoundError(f"no table is stored in {self.path}")
+        schema, stored = StructType.fromJson(manifest.schema), manifest.writes_by_partition
+        wanted = stored if names is None else names
+        paths = [f"{self.path}/{write}/{name}" for name in wanted for write in stored.get(name, [])]
+        if not paths:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return self.spark.range(0).select(*nulls)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*schema.names)
+
     def _write(
         self, rows: DataFrame, change: Change | None, replaces: Callable[[str], bool]
     ) -> None:

@@ -66,6 +66,8 @@ class FeedJob(ABC):
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
                 self.apply(batch, Change("batch", batch_id))
+            for table in self._tables.values():
+                table.compact()
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (

@@ -69,6 +69,13 @@ def test_segment_features(spark, awkward):
     assert_matches_sql(segments.channel_segments(spark, awkward).drop("segment"), awkward, sql)
 
 
+def test_fewer_channels_than_segments(spark, tmp_path):
+    world = World()
+    world.air(1, 1, [5] * 200)
+    [row] = segments.channel_segments(spark, world.write(tmp_path)).collect()
+    assert row.segment == 0
+
+
 def test_churn_forecast_is_sharp_and_calibrated(spark, large, tmp_path):
     result = forecasts.channel_churn_forecast(spark, large, output=tmp_path)
     sql = f"""

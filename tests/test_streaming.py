@@ -6,11 +6,8 @@ from pyspark.sql import functions as F
 
 from airtally import Inputs, StoredTable
 from airtally.catalog import STREAMING_JOBS
-from airtally.streaming.channels import stream_live_status
-from airtally.streaming.events import SampleDedupJob
+from airtally.streaming import channels, events, scores, windows
 from airtally.streaming.feed import read_feed
-from airtally.streaming.scores import ScorecardJob
-from airtally.streaming.windows import BroadcastSessionsJob
 from tests.compare import assert_matches_definition, query
 from tests.worlds import MINUTE, World, at
 
@@ -45,15 +42,34 @@ def test_shuffled_batches_with_a_stop_in_the_middle_of_one(
     assert_matches_definition(run(), awkward, name if name == "scorecard" else f"stream_{name}")
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        channels.stream_content_mix,
+        channels.stream_live_status,
+        events.stream_sample_dedup,
+        events.stream_spike_alerts,
+        scores.stream_game_variety,
+        scores.stream_scorecard,
+        windows.stream_broadcast_sessions,
+        windows.stream_hourly_game_audience,
+        windows.stream_sliding_channel_acv,
+    ],
+)
+def test_a_replay_whose_second_delivery_is_empty(spark, example, job):
+    name = "scorecard" if job is scores.stream_scorecard else job.__name__
+    assert_matches_definition(job(spark, example), example, name)
+
+
 def test_replaying_into_the_same_folder_changes_nothing(spark, typical, tmp_path):
-    first = stream_live_status(spark, typical, output=tmp_path)
-    second = stream_live_status(spark, typical, output=tmp_path)
+    first = channels.stream_live_status(spark, typical, output=tmp_path)
+    second = channels.stream_live_status(spark, typical, output=tmp_path)
     assert_matches_definition(second, typical, "stream_live_status")
     assert first.inputFiles() == second.inputFiles()
 
 
 def test_unusable_samples_are_quarantined_with_a_reason(spark, awkward):
-    job = SampleDedupJob(spark, awkward)
+    job = events.SampleDedupJob(spark, awkward)
     job.replay()
     [expected] = query(
         awkward,
@@ -70,7 +86,7 @@ def test_a_late_sample_merges_broadcasts_across_midnight(spark, tmp_path):
     world = World()
     for minutes in (0, 30, 60):
         world.poll(1, 1, minutes, at("2024-03-01 23:50") + minutes * MINUTE)
-    job = BroadcastSessionsJob(spark, world.write(tmp_path / "in"), output=tmp_path / "job")
+    job = windows.BroadcastSessionsJob(spark, world.write(tmp_path / "in"), output=tmp_path / "job")
     sizes = []
     for arrives in (F.col("viewers") != 30, F.col("viewers") == 30):
         deliver(job.inputs.samples.where(arrives), tmp_path / "feed")
@@ -80,7 +96,7 @@ def test_a_late_sample_merges_broadcasts_across_midnight(spark, tmp_path):
 
 
 def test_a_channel_that_stops_qualifying_leaves_the_scorecard(spark, example, tmp_path):
-    job, feed = ScorecardJob(spark, example, output=tmp_path / "job"), tmp_path / "feed"
+    job, feed = scores.ScorecardJob(spark, example, output=tmp_path / "job"), tmp_path / "feed"
     # So many equal counts close the fences on the channel's other title.
     flood = World()
     flood.air(2, 3, [10] * 1000)

@@ -80,6 +80,17 @@ def test_insert_new_takes_null_as_equal_to_null(table, rows):
     assert ids(table) == [1, 2, 3, 4]
 
 
+@pytest.mark.parametrize("partition_by", ["day", None])
+def test_compaction_gathers_scattered_rows(spark, tmp_path, rows, partition_by):
+    table = StoredTable(spark, tmp_path, partition_by)
+    for number in range(3):
+        table.append(rows((MONDAY, number)), Change("batch", number))
+    table.compact(max_writes=2)
+    assert ids(table) == [0, 1, 2]
+    assert len({path.parent for path in local_paths(table.read())}) == 1
+    assert table.has(Change("batch", 2))
+
+
 def test_only_a_writers_own_replaced_folders_are_removed(spark, table, rows):
     earlier_files = local_paths(table.read())
     later_run = StoredTable(spark, table.path, "day")
