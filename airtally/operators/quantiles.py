@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.functions.nulls import not_null
 from airtally.operators.ranking import magnitude_band, sum_before
 from airtally.sources.scratch import materialize
 
@@ -18,7 +19,7 @@ def viewer_histogram(rows: DataFrame, keys: Sequence[str], weight: str | None =
     longer than the range of audiences it ever drew.
     """
     samples = F.count("*") if weight is None else F.sum(weight)
-    counted = rows.where(F.col("viewers").isNotNull())
+    counted = rows.where(not_null("viewers"))
     return counted.groupBy(*keys, "viewers").agg(samples.alias("samples"))
 
 
@@ -44,34 +45,40 @@ def viewer_quartiles(rows: DataFrame, keys: Sequence[str], weight: str | None =
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    **counts: Column,
 ) -> DataFrame:
     """Per group, the named quantiles of a finite value that may differ in every row.
 
     A first pass counts rows per magnitude band and finds the bands that hold the wanted positions.
-    A second orders the values of those few bands only. Null values are skipped, and a group with
-    nothing else has no row. Keys must not be null: wrap nullable ones in a struct.
+    A second orders the values of those few bands only. ``counts`` are further additive aggregates
+    to take in the first pass. Rows with a null value are skipped altogether. Keys must not be null:
+    wrap nullable ones in a struct.
     """
-    values = rows.select(*keys, value, magnitude_band(value).alias("band")).dropna(subset=[value])
+    values = rows.where(not_null(value)).select(*keys, value, magnitude_band(value).alias("band"))
     group = Window.partitionBy(*keys)
     start, end = F.col("start"), F.col("start") + F.col("count")
     positions = map(_position, quantiles.values())
     wanted_bands = materialize(
         values.groupBy(*keys, "band")
-        .count()
-        .withColumn("start", sum_before("count", group.orderBy("band")))
+        .agg(F.count("*").alias("count"), *(count.alias(name) for name, count in counts.items()))
+        .withColumns({name: F.sum(name).over(group) for name in counts})
         .withColumn("total", F.sum("count").over(group))
+        .withColumn("start", sum_before("count", group.orderBy("band")))
         .where(reduce(or_, ((F.ceil(at) >= start) & (F.floor(at) < end) for at in positions)))
         .drop("count")
     )
     band = Window.partitionBy(*keys, "band").orderBy(value)
     positioned = (
         values.join(wanted_bands, [*keys, "band"])
-        .groupBy(*keys, "band", "start", "total", value)
+        .groupBy(*wanted_bands.columns, value)
         .count()
         .withColumn("first_position", start + sum_before("count", band))
     )
-    return _interpolate(positioned, keys, value, quantiles).drop("total")
+    return _interpolate(positioned, [*keys, *counts], value, quantiles).drop("total")
 
 
 def _position(quantile: float) -> Column:

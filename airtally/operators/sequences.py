@@ -1,4 +1,4 @@
-"""Scans along each key's timeline: changes, runs, sessions and sums over time ranges.
+"""Scans along each key's timeline: changes, runs, sessions and sliding means.
 
 A window over a channel would put all rows of a busy one into a single task. These operators cut
 every timeline into chunks of a few hours, scan each chunk on its own, and pass only the rows at a
@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airtally.functions.periods import follows_within, interval_number
+from airtally.functions.nulls import not_null
+from airtally.functions.periods import MICROSECOND, follows_within, interval_number, shifted
 from airtally.operators.ranking import sum_before
 from airtally.sources.scratch import materialize
 
@@ -35,6 +36,16 @@ def with_chunk(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn("chunk", interval_number(time, CHUNK))
 
 
+def with_overlapping_chunks(rows: DataFrame, time: str, margin: timedelta) -> DataFrame:
+    """Copy each row into every ``chunk`` within the margin; ``is_home`` marks its own.
+
+    A scan that looks no further than the margin from a row then needs no stitching.
+    """
+    first, last = (interval_number(shifted(time, reach), CHUNK) for reach in (-margin, margin))
+    copies = rows.withColumn("chunk", F.explode(F.sequence(first, last)))
+    return copies.withColumn("is_home", F.col("chunk") == interval_number(time, CHUNK))
+
+
 def changes(rows: DataFrame, keys: Sequence[str], time: str, label: str) -> DataFrame:
     """Each key's first row and every row whose label differs from that of the row before it.
 
@@ -106,7 +117,7 @@ def runs(
     own_start = F.when(~(opens & continues(F.col("previous"), F.col("first"))), F.col("started_at"))
     return (
         pieces.withColumn("previous", F.lag("last").over(stitching))
-        .where(F.col("first").isNotNull())
+        .where(not_null("first"))
         .withColumn("started_at", F.max(own_start).over(_so_far(stitching)))
         .groupBy(*keys, "started_at")
         .agg(
@@ -158,34 +169,22 @@ def with_successor(rows: DataFrame, keys: Sequence[str], time: str, counted: Col
     return rows.join(chunks, [*keys, "chunk"]).withColumns(within_chunk).drop("chunk")
 
 
-def range_totals(
-    rows: DataFrame, ranges: DataFrame, keys: Sequence[str], time: str, value: str
-) -> DataFrame:
-    """Give each range the ``total`` and ``count`` of its key's non-null values in that range.
+def sliding_mean(
+    value: str, keys: Sequence[str], micros: str, start: timedelta, end: timedelta
+) -> Column:
+    """Window: the mean of a key's whole-number values from ``start`` to just before ``end``.
 
-    ``ranges`` has unique rows with the keys, a ``start`` and an exclusive ``end``. Instead of
-    pairing ranges with rows, both ends are sorted in among the rows and the running totals at the
-    two are subtracted, so the work stays linear however much the ranges overlap.
+    Both are offsets from the row's time, which ``micros`` holds in microseconds. Spark would add up
+    a sliding frame anew for every row, so this subtracts two running totals instead, which stays
+    linear however dense the rows are.
     """
-    chunks = F.sequence(interval_number("start", CHUNK), interval_number("end", CHUNK))
-    ends = F.array(
-        F.struct(F.col("start").alias(time), F.lit(-1).alias("sign")),
-        F.struct(F.col("end").alias(time), F.lit(1).alias("sign")),
-    )
-    probes = ranges.withColumn("chunk", F.explode(chunks)).select(
-        *keys, "chunk", F.struct(*ranges.columns).alias("range"), F.inline(ends)
-    )
-    values = with_chunk(rows.select(*keys, time, value), time)
-    # A probe sorts ahead of a row at the same instant, so its running total stops short of it.
-    so_far = _so_far(Window.partitionBy(*keys, "chunk").orderBy(time, F.asc_nulls_last("sign")))
-    return (
-        values.unionByName(probes, allowMissingColumns=True)
-        .withColumns({"total": F.sum(value).over(so_far), "count": F.count(value).over(so_far)})
-        .where(F.col("sign").isNotNull())
-        .select("range.*", "sign", F.coalesce("total", F.lit(0)).alias("total"), "count")
-        .groupBy(*ranges.columns)
-        .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in ("total", "count")))
+    timeline = Window.partitionBy(*keys).orderBy(micros)
+    until_start, until_end = (
+        timeline.rangeBetween(Window.unboundedPreceding, offset // MICROSECOND - 1)
+        for offset in (start, end)
     )
+    total = F.sum(value).over(until_end) - F.coalesce(F.sum(value).over(until_start), F.lit(0))
+    return F.try_divide(total, F.count(value).over(until_end) - F.count(value).over(until_start))
 
 
 def _within_chunk(keys: Sequence[str], time: str) -> WindowSpec:

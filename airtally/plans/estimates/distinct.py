@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
+from airtally.functions.nulls import not_null
 from airtally.functions.periods import utc_day
 from airtally.sources.inputs import Source, open_inputs
 from airtally.sources.scratch import materialize, scratch_path
@@ -22,9 +23,8 @@ def approx_active_channels(
     """
     sketches = (
         open_inputs(spark, source)
-        .samples.select("game_id", utc_day("pulled_at").alias("pulled_day"), "channel_id")
-        .dropna()
-        .groupBy("game_id", "pulled_day")
+        .samples.where(not_null("channel_id", "game_id", "pulled_at"))
+        .groupBy("game_id", utc_day("pulled_at").alias("pulled_day"))
         .agg(_channel_sketch())
     )
     return active_channels(store(sketches, output or scratch_path(spark, "channel-sketches")))
@@ -53,7 +53,7 @@ def approx_genre_overlap(
     inputs = open_inputs(spark, source)
     genres = materialize(
         inputs.samples.where(config.trailing_window.holds())
-        .dropna(subset=["channel_id", "game_id"])
+        .where(not_null("channel_id", "game_id"))
         .groupBy("game_id")
         .agg(_channel_sketch())
         .join(inputs.games.join(inputs.genres.dropna().distinct(), "title"), "game_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airtally.config import DEFAULTS, Config
 from airtally.functions.bands import loyalty_tier
 from airtally.functions.measures import inside_fences
-from airtally.operators.salting import salted_join
+from airtally.functions.nulls import not_null
 from airtally.plans.scoring.run import ScoringRun
 from airtally.sources.inputs import Source, open_inputs
 from airtally.sources.scratch import materialize
@@ -19,21 +19,24 @@ def approx_outlier_filter(
 ) -> DataFrame:
     """Each channel's audience without outliers, with fences from approximate quartiles."""
     polls = open_inputs(spark, source).samples.where(config.local_window.holds())
-    polls = polls.select("channel_id", "viewers").dropna()
+    polls = polls.where(not_null("channel_id", "viewers"))
     quartiles = _approx_quantiles(
         polls, ["channel_id"], "viewers", {"p25": 0.25, "p75": 0.75}, accuracy
     )
-    clean_viewers = F.when(inside_fences(config.fence_multiplier), F.col("viewers"))
+    kept = F.when(inside_fences(config.fence_multiplier), F.col("count"))
+    clean_acv = F.sum(kept * F.col("viewers")) / F.sum(kept)
     return (
-        salted_join(polls, materialize(quartiles), ["channel_id"])
+        polls.groupBy("channel_id", "viewers")
+        .count()
+        .join(materialize(quartiles), "channel_id")
         .groupBy(*quartiles.columns)
-        .agg(F.count(clean_viewers).alias("kept"), F.avg(clean_viewers).alias("clean_acv"))
+        .agg(F.sum(kept).alias("kept"), clean_acv.alias("clean_acv"))
     )
 
 
 def approx_game_quantiles(spark: SparkSession, source: Source, accuracy: int = 5_000) -> DataFrame:
     """The approximate viewer distribution of every game, over all samples."""
-    polls = open_inputs(spark, source).samples.select("game_id", "viewers").dropna()
+    polls = open_inputs(spark, source).samples.where(not_null("game_id", "viewers"))
     quantiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
     largest = F.max("viewers").alias("max_viewers")
     by_game = _approx_quantiles(polls, ["game_id"], "viewers", quantiles, accuracy, largest)

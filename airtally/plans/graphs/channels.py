@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import average_viewers
+from airtally.functions.nulls import not_null
 from airtally.operators.components import connected_components
 from airtally.operators.fixed_point import solve_fixed_point
 from airtally.operators.groups import with_group_totals
@@ -51,7 +52,7 @@ def channel_game_effects(
     """
     counted = open_inputs(spark, source).samples.where(F.col("viewers") >= 0)
     pairs, overall = materialize_measured(
-        rollup_samples(counted.dropna(subset=["channel_id", "game_id"]), config)
+        rollup_samples(counted.where(not_null("channel_id", "game_id")), config)
         .where(F.col("samples") > config.min_title_samples)
         .select("channel_id", "game_id", F.log1p(average_viewers()).alias("y")),
         mean=F.coalesce(F.avg("y"), F.lit(0.0)),

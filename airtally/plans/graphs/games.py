@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
+from airtally.functions.nulls import not_null
 from airtally.operators.components import connected_components
 from airtally.operators.cooccurrence import shared_group_counts
 from airtally.operators.fixed_point import solve_fixed_point
@@ -124,7 +125,7 @@ def game_switch_rank(
 def first_genres(inputs: Inputs) -> DataFrame:
     """Every titled game with the alphabetically first ``genre`` of its title, null if none."""
     genres = inputs.genres.groupBy("title").agg(F.min("genre").alias("genre"))
-    return inputs.games.dropna(subset=["title"]).join(genres, "title", "left")
+    return inputs.games.where(not_null("title")).join(genres, "title", "left")
 
 
 def _regularly_aired(inputs: Inputs, config: Config) -> DataFrame:

@@ -1,5 +1,7 @@
 """What happens along a channel's timeline: broadcasts, game switches and viewer spikes."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,15 +12,17 @@ from airtally.functions.measures import (
     fences,
     merged_audience_totals,
 )
-from airtally.functions.periods import follows_within, shifted
+from airtally.functions.nulls import not_null
+from airtally.functions.periods import MICROSECOND, follows_within
 from airtally.operators.groups import greatest_row
 from airtally.operators.quantiles import viewer_quartiles
 from airtally.operators.salting import salted_join
 from airtally.operators.sequences import (
     changes,
-    range_totals,
     runs,
+    sliding_mean,
     with_chunk,
+    with_overlapping_chunks,
     with_session_number,
 )
 from airtally.sources.inputs import Source, open_inputs
@@ -28,7 +32,7 @@ from airtally.sources.scratch import materialize
 def distinct_polls(samples: DataFrame) -> DataFrame:
     """One row per channel and instant. The row loaded last wins, as it may be a correction."""
     key = ["channel_id", "pulled_at"]
-    polls = greatest_row(samples.dropna(subset=key), key, ["loaded_at", "viewers", "game_id"])
+    polls = greatest_row(samples.where(not_null(*key)), key, ["loaded_at", "viewers", "game_id"])
     return polls.drop("loaded_at")
 
 
@@ -82,33 +86,31 @@ def game_switch_retention(
     The new game's mean audience just after the switch is compared with the old game's just before.
     Both stretches are as long as the broadcast gap.
     """
-    polls = materialize(_polls_with_game(open_inputs(spark, source).samples))
-    at, gap = F.col("pulled_at"), config.broadcast_gap
-
-    def side(is_after: bool, game: str, start: Column, end: Column) -> Column:
-        fields = {"is_after": F.lit(is_after), "game_id": F.col(game), "start": start, "end": end}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    sides = F.array(
-        side(False, "from_game_id", shifted(at, -gap), at),
-        side(True, "to_game_id", at, shifted(at, gap)),
+    polls, gap = _polls_with_game(open_inputs(spark, source).samples), config.broadcast_gap
+    of_game, now = ["channel_id", "chunk", "game_id"], timedelta(0)
+    # A switch also leaves a row without a count under the old game, from which to look back.
+    both_games = F.array(
+        F.struct("game_id", "viewers"),
+        F.struct(F.col("from_game_id").alias("game_id"), F.lit(None).alias("viewers")),
     )
-    live_switches = _game_switches(polls, config).where("is_live")
-    ranges = live_switches.select("channel_id", at.alias("switched_at"), F.inline(sides))
-    after, audience = F.col("is_after"), F.try_divide("total", "count")
-    audience_before = F.col("viewers_before")
+    is_old_game = F.col("game_id") == F.col("from_game_id")
+    before, after = F.col("viewers_before"), F.col("viewers_after")
     return (
-        range_totals(polls, ranges, ["channel_id", "game_id"], "pulled_at", "viewers")
-        .groupBy("channel_id", "switched_at")
+        _around_live_switches(polls, gap)
+        .select("channel_id", "chunk", "is_home", "micros", "from_game_id", F.inline(both_games))
+        .where(not_null("game_id"))
+        .withColumn("viewers_before", sliding_mean("viewers", of_game, "micros", -gap, now))
+        .withColumn("viewers_after", sliding_mean("viewers", of_game, "micros", now, gap))
+        .where(F.col("is_home") & F.col("from_game_id").isNotNull())
+        .withColumn("switched_at", F.timestamp_micros("micros"))
+        .groupBy("channel_id", "chunk", "switched_at", "from_game_id")
         .agg(
-            F.max(F.when(~after, F.col("game_id"))).alias("from_game_id"),
-            F.max(F.when(after, F.col("game_id"))).alias("to_game_id"),
-            F.max(F.when(~after, audience)).alias("viewers_before"),
-            F.max(F.when(after, audience)).alias("viewers_after"),
-        )
-        .withColumn(
-            "retention", F.when(audience_before > 0, F.col("viewers_after") / audience_before)
+            F.max(F.when(~is_old_game, F.col("game_id"))).alias("to_game_id"),
+            F.max(F.when(is_old_game, before)).alias("viewers_before"),
+            F.max(F.when(~is_old_game, after)).alias("viewers_after"),
         )
+        .withColumn("retention", F.when(before > 0, after / before))
+        .drop("chunk")
     )
 
 
@@ -133,7 +135,7 @@ def viewer_spike_episodes(
 ) -> DataFrame:
     """Unbroken stretches above a channel's upper outlier fence, such as raids or features."""
     samples = open_inputs(spark, source).samples
-    polls = materialize(distinct_polls(samples).dropna(subset=["viewers"]))
+    polls = materialize(distinct_polls(samples).where(not_null("viewers")))
     _, upper = fences(config.fence_multiplier)
     quartiles = viewer_quartiles(polls, ["channel_id"])
     bounds = quartiles.select("channel_id", upper.alias("upper_bound"))
@@ -162,14 +164,31 @@ def viewer_spike_episodes(
 
 
 def _polls_with_game(samples: DataFrame) -> DataFrame:
-    return distinct_polls(samples).dropna(subset=["game_id"])
+    return distinct_polls(samples).where(not_null("game_id"))
+
+
+def _around_live_switches(polls: DataFrame, gap: timedelta) -> DataFrame:
+    """The polls within a gap of a live switch, in overlapping chunks; a switch has from_game_id."""
+    micros, reach = F.col("micros"), gap // MICROSECOND
+    chunk = Window.partitionBy("channel_id", "chunk").orderBy(micros)
+    previous_game = F.lag("game_id").over(chunk)
+    is_switch = (previous_game != F.col("game_id")) & (micros - F.lag(micros).over(chunk) <= reach)
+    switch_time = F.when(F.col("from_game_id").isNotNull(), micros)
+    last_in_reach = F.max(switch_time).over(chunk.rangeBetween(Window.unboundedPreceding, reach))
+    return (
+        with_overlapping_chunks(polls, "pulled_at", gap)
+        .withColumn("micros", F.unix_micros("pulled_at"))
+        .withColumn("from_game_id", F.when(is_switch, previous_game))
+        .withColumn("is_near", last_in_reach > micros - reach)
+        .where("is_near")
+    )
 
 
 def _game_switches(polls: DataFrame, config: Config) -> DataFrame:
     is_live = follows_within("previous.pulled_at", "pulled_at", config.broadcast_gap)
     return (
         changes(polls, ["channel_id"], "pulled_at", "game_id")
-        .where(F.col("previous").isNotNull())
+        .where(not_null("previous"))
         .select(
             "channel_id",
             "pulled_at",

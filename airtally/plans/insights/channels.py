@@ -12,6 +12,7 @@ from airtally.functions.measures import (
     sum_or_zero,
     whole_hours,
 )
+from airtally.functions.nulls import not_null
 from airtally.functions.periods import covering, interval_number, period_number, utc_day
 from airtally.operators.groups import join_per_group, top_rows
 from airtally.operators.quantiles import viewer_quantiles
@@ -61,7 +62,7 @@ def period_channel_trend(
     active = (
         open_inputs(spark, source)
         .samples.where(config.local_window.holds())
-        .dropna(subset=["channel_id"])
+        .where(not_null("channel_id"))
         .groupBy("channel_id", period_number(config.periods).alias("period_no"), "game_id")
         .agg(*audience_totals())
         .groupBy("channel_id", "period_no")
@@ -103,7 +104,7 @@ def rolling_game_variety(
         inputs.samples.where(covering([earliest.trailing_window, config.trailing_window]).holds())
         .groupBy("channel_id", "game_id", first_run.alias("first_run"), last_run.alias("last_run"))
         .agg(F.sum("viewers").alias("viewer_sum"))
-        .join(inputs.games.dropna(subset=["title"]), "game_id", "semi")
+        .join(inputs.games.where(not_null("title")), "game_id", "semi")
         .join(inputs.channels, "channel_id", "semi")
         .withColumn("run_date", F.explode(F.sequence("first_run", "last_run")))
         .groupBy("run_date", "channel_id", "game_id")
@@ -126,7 +127,7 @@ def audience_level_shift(
     A lasting step makes titles aired before and after it look unequal, and so lowers loyalty. The
     daily median audiences are cut where two levels explain the most variance.
     """
-    polls = open_inputs(spark, source).samples.dropna(subset=["channel_id", "pulled_at"])
+    polls = open_inputs(spark, source).samples.where(not_null("channel_id", "pulled_at"))
     daily = viewer_quantiles(
         polls.withColumn("shift_day", utc_day("pulled_at")),
         ["channel_id", "shift_day"],

@@ -158,5 +158,4 @@ def game_audience_lift(spark: SparkSession, source: Source, config: Config = DEF
         .select("title", (F.col("mean_viewers") / F.col("others")).alias("lift"))
     )
     quartiles = {"lift_p25": 0.25, "lift_median": 0.5, "lift_p75": 0.75}
-    counts = lifts.groupBy("title").agg(F.count("*").alias("name_count"))
-    return counts.join(exact_quantiles(lifts, ["title"], "lift", quartiles), "title")
+    return exact_quantiles(lifts, ["title"], "lift", quartiles, name_count=F.count("*"))

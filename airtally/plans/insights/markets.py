@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import square, sum_or_zero
+from airtally.functions.nulls import not_null
 from airtally.functions.periods import (
     DAY,
     TimeRange,
@@ -29,9 +30,8 @@ def game_market(spark: SparkSession, source: Source, config: Config = DEFAULTS)
     ``channel_concentration`` is 1 if one channel has the whole audience, and near 0 if many do.
     """
     inputs = open_inputs(spark, source)
-    polls = inputs.samples.where(config.trailing_window.holds()).dropna(
-        subset=["channel_id", "game_id", "viewers"]
-    )
+    is_complete = not_null("channel_id", "game_id", "viewers")
+    polls = inputs.samples.where(config.trailing_window.holds() & is_complete)
     of_channel = F.col("channel_id").isNotNull()
     by_size = F.struct(-F.col("viewer_sum"), "channel_id")
     games, market = materialize_measured(
@@ -93,7 +93,7 @@ def trending_games(
     latest, previous = config.period(0).span, config.period(1).span
     games = (
         inputs.samples.where(TimeRange(end=latest.end).holds())
-        .dropna(subset=["channel_id", "game_id"])
+        .where(not_null("channel_id", "game_id"))
         .groupBy("game_id", "channel_id")
         .agg(
             F.bool_or(previous.holds()).alias("before"),
@@ -127,7 +127,7 @@ def genre_weekly_share(spark: SparkSession, source: Source, config: Config = DEF
     weeks = Window.partitionBy("genre").orderBy(F.unix_date("week_start"))
     week_before = weeks.rangeBetween(-7, -7)
     return (
-        inputs.samples.dropna(subset=["pulled_at", "viewers"])
+        inputs.samples.where(not_null("pulled_at", "viewers"))
         .groupBy(_week_start("pulled_at"), "game_id")
         .agg(F.sum("viewers").alias("viewer_sum"))
         .join(game_genres, "game_id")
@@ -148,7 +148,7 @@ def daily_game_peaks(spark: SparkSession, source: Source, config: Config = DEFAU
     highest_first = F.struct((-F.col("audience")).alias("order"), "slot", "audience", "channels")
     return (
         open_inputs(spark, source)
-        .samples.dropna(subset=["channel_id", "game_id", "viewers", "pulled_at"])
+        .samples.where(not_null("channel_id", "game_id", "viewers", "pulled_at"))
         .groupBy("game_id", interval_start("pulled_at", config.slot).alias("slot"), "channel_id")
         .agg(F.max("viewers").alias("viewers"))
         .groupBy("game_id", "slot")
@@ -198,7 +198,7 @@ def language_hours_as_of(
         .withColumn("state", F.coalesce(state, F.max(state).over(earlier_chunks)))
         .join(inputs.channels, "channel_id", "left")
         .withColumn("lang", F.when(state.isNull(), F.col("language")).otherwise(state["lang"]))
-        .dropna(subset=["lang", "samples"])
+        .where(not_null("lang", "samples"))
         .groupBy("week_start", "lang")
         .agg(
             F.sum("samples").alias("samples"),
@@ -211,7 +211,7 @@ def language_hours_as_of(
 def _totals_between_updates(samples: DataFrame, updates: DataFrame) -> DataFrame:
     """Samples totalled per channel and day, or per instant on days when the channel changed."""
     day, key = interval_start("time", DAY).alias("day"), ["channel_id", "day"]
-    polls = samples.withColumnRenamed("pulled_at", "time").dropna(subset=["channel_id", "time"])
+    polls = samples.withColumnRenamed("pulled_at", "time").where(not_null("channel_id", "time"))
     changes = updates.withColumnRenamed("changed_at", "time")
     changed_days = changes.groupBy("channel_id", day).count()
     time = F.when(F.col("count").isNull(), F.col("day")).otherwise(F.col("time"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
+from airtally.functions.nulls import not_null
 from airtally.operators.quantiles import viewer_histogram
 from airtally.sources.inputs import Source, open_inputs
 
@@ -40,7 +41,7 @@ def repeated_outlier_trim(
 
     polls = open_inputs(spark, source).samples.where(config.local_window.holds())
     return (
-        viewer_histogram(polls.dropna(subset=["channel_id"]), ["channel_id"])
+        viewer_histogram(polls.where(not_null("channel_id")), ["channel_id"])
         .groupBy("channel_id")
         .agg(F.sort_array(F.collect_list(F.struct("viewers", "samples"))).alias("histogram"))
         .select("channel_id", trimmed("histogram.viewers", "histogram.samples").alias("trimmed"))

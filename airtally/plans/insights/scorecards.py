@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.bands import HIGH
+from airtally.functions.nulls import not_null
 from airtally.operators.groups import top_rows
 from airtally.operators.quantiles import exact_quantiles
 from airtally.operators.ranking import with_standing
@@ -55,7 +56,7 @@ def sponsor_shortlist(
     run = ScoringRun.start(spark, source, config)
     loyal = run.rated(run.eligible).where(F.col("loyalty_category") == HIGH)
     group = ["lang", "genre_rank_1"]
-    candidates = loyal.dropna(subset=["genre_rank_1", "acv"])
+    candidates = loyal.where(not_null("genre_rank_1", "acv"))
     return top_rows(candidates, group, [F.desc("acv"), "channel_id"], length).select(
         *group,
         "place",
@@ -93,7 +94,7 @@ def score_correlations(spark: SparkSession, source: Source, config: Config = DEF
     """Spearman's rank correlation between loyalty, audience size, shooter share and variety."""
     values = materialize(
         scorecard(spark, source, config)
-        .dropna(subset=_MEASURES)
+        .where(not_null(*_MEASURES))
         .unpivot("channel_id", _MEASURES, "measure", "value")
         .withColumn("value", F.round("value", _TIE_DECIMALS))
     )

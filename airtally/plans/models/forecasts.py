@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import sum_where
+from airtally.functions.nulls import not_null
 from airtally.functions.periods import DAY, day_range, utc_day
 from airtally.plans.models import training
 from airtally.sources.inputs import Source, open_inputs
@@ -66,7 +67,7 @@ def acv_forecast(
     past, present = _past_and_present(counted, config)
     changes = past.withColumn("label", F.log1p("actual_acv") - F.col("log_acv"))
     regression = LinearRegression(regParam=0.001, solver="normal")
-    model = training.fit(changes.dropna(subset=["label"]), ACV_FEATURES, [regression], output, 0)
+    model = training.fit(changes.where(not_null("label")), ACV_FEATURES, [regression], output, 0)
     forecast = training.with_prediction(model, present, "change").select(
         "channel_id",
         "previous_acv",
@@ -97,7 +98,7 @@ def snapshots(samples: DataFrame, cutoffs: Sequence[date], config: Config) -> Da
     viewers = F.when(F.col("viewers") >= 0, F.col("viewers"))
     days = (
         samples.where(span.holds())
-        .dropna(subset=["channel_id"])
+        .where(not_null("channel_id"))
         .groupBy("channel_id", utc_day("pulled_at").alias("day"))
         .agg(
             F.count("*").alias("samples"),

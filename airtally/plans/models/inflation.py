@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import square
+from airtally.functions.nulls import not_null
 from airtally.operators.groups import greatest_row
 from airtally.operators.quantiles import viewer_histogram, viewer_quantiles
 from airtally.operators.salting import salted_join
@@ -43,7 +44,7 @@ def inflated_audience_detection(
     ``excess_share`` is their part of all the channel's hours watched.
     """
     inputs = open_inputs(spark, source)
-    polls = inputs.samples.where(F.col("viewers") >= 0).dropna(subset=["channel_id", "pulled_at"])
+    polls = inputs.samples.where(F.col("viewers") >= 0).where(not_null("channel_id", "pulled_at"))
     plateaus = materialize(
         _plateaus(polls.where(F.col("viewers") >= min_viewers), config, max_step)
     )
@@ -55,7 +56,7 @@ def inflated_audience_detection(
     return (
         plateaus.join(_usual_audiences(polls, plateaus), "channel_id")
         .withColumn("pattern", pattern)
-        .dropna(subset=["pattern"])
+        .where(not_null("pattern"))
         .join(inputs.channels, "channel_id", "left")
         .groupBy("channel_id", "name", "pattern", "usual_viewers")
         .agg(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
+from airtally.functions.nulls import not_null
 from airtally.functions.periods import TimeRange, midnight
 from airtally.operators.groups import top_rows
 from airtally.operators.ranking import with_standing
@@ -123,7 +124,7 @@ def game_recommendations(
     is_history = TimeRange(end=midnight(forecast_cutoff(config))).holds()
     aired = materialize(
         open_inputs(spark, source)
-        .samples.dropna(subset=[*_PAIR, "pulled_at"])
+        .samples.where(not_null(*_PAIR, "pulled_at"))
         .groupBy(*_PAIR)
         .agg(F.count_if(is_history).alias("samples"))
     )

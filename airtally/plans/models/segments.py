@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import diversity, sum_where
+from airtally.functions.nulls import not_null
 from airtally.plans.models.training import fit, with_prediction
 from airtally.plans.scoring.activity import channel_totals, rollup_samples, with_game_flags
 from airtally.sources.inputs import Inputs, Source, open_inputs
@@ -40,7 +41,7 @@ def channel_segments(
 def segment_features(inputs: Inputs, config: Config) -> DataFrame:
     """The model's features for each channel with more than the minimum airtime."""
     viewers = F.when(F.col("viewers") >= 0, F.col("viewers"))
-    samples = inputs.samples.dropna(subset=["channel_id"]).withColumn("viewers", viewers)
+    samples = inputs.samples.where(not_null("channel_id")).withColumn("viewers", viewers)
     by_game = with_game_flags(rollup_samples(samples, config), inputs.games, inputs.title_lists)
     totals = channel_totals(
         by_game,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
+from airtally.functions.nulls import not_null
 from airtally.functions.text import name_key
 from airtally.operators.groups import with_group_totals
 from airtally.plans.scoring.activity import channel_totals
@@ -47,7 +48,7 @@ def shared_channel_names(
     samples. Look-alike names are scored apart, but may be one channel registered twice.
     """
     inputs = open_inputs(spark, source)
-    named = inputs.channels.dropna(subset=["name"]).withColumn("name_key", name_key("name"))
+    named = inputs.channels.where(not_null("name")).withColumn("name_key", name_key("name"))
     shared_keys = named.groupBy("name_key").agg(F.count("*").alias("similar_names"))
     look_alikes = materialize(
         named.join(materialize(shared_keys.where(F.col("similar_names") > 1)), "name_key")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import sum_or_zero, sum_where
+from airtally.functions.nulls import not_null
 from airtally.functions.periods import (
     DAY,
     HOUR,
@@ -62,7 +63,7 @@ def collector_outages(spark: SparkSession, source: Source, config: Config = DEFA
     slot_seconds = config.slot // SECOND
     polled, span = materialize_measured(
         open_inputs(spark, source)
-        .samples.dropna(subset=["channel_id", "pulled_at"])
+        .samples.where(not_null("channel_id", "pulled_at"))
         .groupBy(interval_number("pulled_at", config.slot).alias("slot"))
         .agg(F.count_distinct("channel_id").alias("seen")),
         start=F.coalesce(F.min("slot"), F.lit(0)),
@@ -92,19 +93,18 @@ def late_arrival_report(spark: SparkSession, source: Source) -> DataFrame:
     delay = micros_between("pulled_at", "loaded_at") / (SECOND // MICROSECOND)
     delays = (
         open_inputs(spark, source)
-        .samples.dropna(subset=["pulled_at"])
+        .samples.where(not_null("pulled_at"))
         .select(utc_day("pulled_at").alias("pulled_day"), delay.alias("delay"))
     )
-    counts = delays.groupBy("pulled_day").agg(
-        F.count("*").alias("samples"),
-        F.count_if(F.col("delay") > HOUR // SECOND).alias("over_hour"),
-        F.count_if(F.col("delay") > DAY // SECOND).alias("over_day"),
-        F.max("delay").alias("max_delay"),
+    return exact_quantiles(
+        delays,
+        ["pulled_day"],
+        "delay",
+        {"median_delay": 0.5, "p99_delay": 0.99, "max_delay": 1.0},
+        samples=F.count("*"),
+        over_hour=F.count_if(F.col("delay") > HOUR // SECOND),
+        over_day=F.count_if(F.col("delay") > DAY // SECOND),
     )
-    quantiles = {"median_delay": 0.5, "p99_delay": 0.99}
-    return counts.join(
-        exact_quantiles(delays, ["pulled_day"], "delay", quantiles), "pulled_day", "left"
-    ).select("pulled_day", "samples", "over_hour", "over_day", *quantiles, "max_delay")
 
 
 def _nulls(column: str) -> Column:

@@ -18,6 +18,7 @@ from airtally.functions.measures import (
     sum_or_zero,
     sum_where,
 )
+from airtally.functions.nulls import not_null
 from airtally.functions.periods import covering
 from airtally.sources.inputs import Inputs
 
@@ -125,7 +126,7 @@ def channel_totals(rollup: DataFrame, *aggregates: Column) -> DataFrame:
 
 def eligible_channels(totals: DataFrame, channels: DataFrame, config: Config) -> DataFrame:
     """The totals of channels with enough airtime, a ``name`` and a language (``lang``)."""
-    described = channels.dropna(subset=["name", "language"]).withColumnRenamed("language", "lang")
+    described = channels.where(not_null("name", "language")).withColumnRenamed("language", "lang")
     return totals.where(F.col("samples") > config.min_samples).join(described, "channel_id")
 
 

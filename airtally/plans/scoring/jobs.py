@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airtally.config import DEFAULTS, Config
 from airtally.functions.bands import shooter_band, variety_band
 from airtally.functions.measures import fences, inside_fences, square, sum_where, whole_hours
+from airtally.functions.nulls import not_null
 from airtally.operators.groups import join_per_group
 from airtally.operators.salting import salted_star_join
 from airtally.plans.scoring import activity, loyalty, variety
@@ -79,7 +80,7 @@ def content_mix(spark: SparkSession, source: Source, config: Config = DEFAULTS)
 
 def viewer_fences(spark: SparkSession, source: Source, config: Config = DEFAULTS) -> DataFrame:
     """Each eligible name's viewer quartiles and outlier fences, with the samples beyond them."""
-    cells = ScoringRun.start(spark, source, config).pooled_cells.dropna(subset=["viewers"])
+    cells = ScoringRun.start(spark, source, config).pooled_cells.where(not_null("viewers"))
     lower, upper = fences(config.fence_multiplier)
     return (
         cells.groupBy(config.entity_key, "p25", "p75")
@@ -271,7 +272,7 @@ def _game_shares(rollup: DataFrame, inputs: Inputs, config: Config) -> DataFrame
         .join(inputs.channels, "channel_id")
         .withColumn("hours_watched", whole_hours("viewer_sum", config.samples_per_hour))
         .withColumn("percentage_played", F.try_divide("hours_watched", channel_hours))
-        .where(F.col("title").isNotNull())
+        .where(not_null("title"))
         .select(
             "channel_id",
             "game_id",

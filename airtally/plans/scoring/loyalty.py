@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airtally.config import Config
 from airtally.functions.measures import steadiness
+from airtally.functions.nulls import not_null
 from airtally.operators.groups import join_per_group
 from airtally.operators.quantiles import viewer_quartiles
 from airtally.operators.tiers import with_tiers
@@ -45,7 +46,7 @@ def mean_audience(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     samples = F.sum("local_samples")
     viewer_sum = F.sum(F.col("viewers") * F.col("local_samples"))
     return (
-        cells.dropna(subset=list(keys))
+        cells.where(not_null(*keys))
         .groupBy(*keys)
         .agg(samples.alias("samples"), (viewer_sum / samples).alias("mean_viewers"))
     )

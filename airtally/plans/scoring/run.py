@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airtally.config import Config
 from airtally.functions.bands import variety_band
 from airtally.functions.measures import inside_fences
+from airtally.functions.nulls import not_null
 from airtally.operators.groups import join_per_group
 from airtally.plans.scoring import activity, loyalty, variety
 from airtally.sources.inputs import Inputs, Source, open_inputs
@@ -107,7 +108,7 @@ class ScoringRun:
     @cached_property
     def scores(self) -> DataFrame:
         """The raw and final loyalty score of each entity that has one."""
-        return self.supported_entities.dropna(subset=["raw_score"])
+        return self.supported_entities.where(not_null("raw_score"))
 
     @cached_property
     def tiered_scores(self) -> DataFrame:

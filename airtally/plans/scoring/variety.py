@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from airtally.config import Config
 from airtally.functions.bands import SHARE_DECIMALS
 from airtally.functions.measures import ratio_or_zero, square, whole_hours
+from airtally.functions.nulls import not_null
 from airtally.plans.scoring.activity import CHANNEL_KEYS
 from airtally.plans.scoring.loyalty import entity_keys
 
@@ -19,7 +20,7 @@ _LABEL_COLUMNS = ("game_id", "kind", "label", "copies")
 
 def title_labels(games: DataFrame) -> DataFrame:
     """Each game labelled with its title, if it has one."""
-    titled = games.dropna(subset=["title"])
+    titled = games.where(not_null("title"))
     return titled.select("game_id", F.lit("game"), "title", F.lit(1)).toDF(*_LABEL_COLUMNS)
 
 
@@ -99,7 +100,7 @@ def variety_summary(named_rollup: DataFrame, labels: DataFrame, config: Config)
             leaders("game").alias("game"),
             leaders("genre").alias("genre"),
         )
-        .where(F.col("variety_genre_score").isNotNull())
+        .where(not_null("variety_genre_score"))
         .select(
             *entity_keys(config),
             "variety_game_score",

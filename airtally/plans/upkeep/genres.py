@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import sum_or_zero
+from airtally.functions.nulls import not_null
 from airtally.functions.text import folded_title
 from airtally.operators.fuzzy import edit_distance_join
 from airtally.operators.groups import greatest_row
@@ -83,7 +84,7 @@ def unmapped_titles(spark: SparkSession, source: Source, config: Config = DEFAUL
     inputs = open_inputs(spark, source)
     titles, totals = materialize_measured(
         rollup_samples(inputs.samples, config)
-        .join(inputs.games.dropna(subset=["title"]), "game_id")
+        .join(inputs.games.where(not_null("title")), "game_id")
         .groupBy("title")
         .agg(
             F.sum("samples").alias("samples"),
@@ -156,5 +157,5 @@ def _merged_lookup(inputs: Inputs) -> DataFrame:
 
 def _samples_by_title(inputs: Inputs, config: Config) -> DataFrame:
     by_game = inputs.samples.where(config.trailing_window.holds()).groupBy("game_id").count()
-    titled = by_game.join(inputs.games.dropna(subset=["title"]), "game_id")
+    titled = by_game.join(inputs.games.where(not_null("title")), "game_id")
     return titled.groupBy("title").agg(F.sum("count").alias("samples"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import audience_totals, merged_audience_totals, sum_or_zero
+from airtally.functions.nulls import not_null
 from airtally.functions.periods import DAY, MICROSECOND, interval_start, midnight, utc_day
 from airtally.operators.groups import greatest_row
 from airtally.plans.scoring.activity import rollup_days
@@ -143,7 +144,7 @@ def merge_load(rollup: StoredTable, samples: DataFrame, before: datetime | None
         end = (before - _EPOCH) // MICROSECOND
     totals = (
         samples.where(loaded_at < F.timestamp_micros(F.lit(end)))
-        .dropna(subset=_POLL_KEY)
+        .where(not_null(*_POLL_KEY))
         .withColumn("pulled_day", utc_day("pulled_at"))
         .groupBy(*_ROLLUP_KEY)
         .agg(*audience_totals())

@@ -92,9 +92,10 @@ class StoredTable:
         """The stored values of the partition column, as text and in order."""
         return sorted(name.partition("=")[2] for name in self._manifest().writes_by_partition)
 
-    def partitions_of(self, rows: DataFrame) -> list[object]:
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The values of the partition column among the rows: one per folder, such as a day."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+        values = rows.select(F.col(self.partition_by).cast("string")).distinct()
+        return [row[0] for row in values.collect()]
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, of the given partitions only if any are named."""
@@ -165,7 +166,8 @@ class StoredTable:
         """Rewrite as one the partitions that appends have scattered over more folders than that."""
         stored = self._manifest().writes_by_partition
         if scattered := {name for name, writes in stored.items() if len(writes) > max_writes}:
-            self._write(self._read_folders(scattered), None, replaces=lambda name: name in scattered)
+            rows = self._read_folders(scattered)
+            self._write(rows, None, replaces=lambda name: name in scattered)
 
     def record(self, change: Change) -> None:
         """Note a change as done without touching any row."""

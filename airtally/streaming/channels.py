@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import audience_totals, average_viewers, merged_audience_totals
+from airtally.functions.nulls import not_null
 from airtally.operators.groups import greatest_row
 from airtally.plans.scoring.activity import with_game_flags
 from airtally.sources.inputs import Source
@@ -19,7 +20,7 @@ class ContentMixJob(FeedJob):
     _LISTS = ("shooter", "nongaming")
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        polls = batch.dropna(subset=["channel_id"])
+        polls = batch.where(not_null("channel_id"))
         by_game = polls.groupBy("channel_id", "game_id").agg(*audience_totals())
         listed = {
             f"{name}_samples": F.col("samples") * F.col(f"is_{name}").cast("int")
@@ -53,7 +54,7 @@ class LiveStatusJob(FeedJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return greatest_row(
-            feed.dropna(subset=["channel_id", "pulled_at"]),
+            feed.where(not_null("channel_id", "pulled_at")),
             ["channel_id"],
             ["pulled_at", "loaded_at", "viewers", "game_id"],
             F.min("pulled_at").alias("first_seen"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import fences
+from airtally.functions.nulls import not_null
 from airtally.functions.periods import cut_at, utc_day
 from airtally.operators.quantiles import viewer_quartiles
 from airtally.operators.salting import salted_join
@@ -51,10 +52,11 @@ class SpikeAlertsJob(FeedJob):
     _ALERT = ["channel_id", "pulled_at", "viewers"]
 
     def prepare(self, feed: DataFrame) -> DataFrame:
+        self.hold_run_date()
         history, watched = cut_at([self.config.period(0).first_day])
         if not self.table("fences").exists():
             _, upper = fences(self.config.fence_multiplier)
-            polls = self.inputs.samples.where(history.holds()).dropna(subset=["channel_id"])
+            polls = self.inputs.samples.where(history.holds()).where(not_null("channel_id"))
             self.table("fences").replace(
                 viewer_quartiles(polls, ["channel_id"])
                 .where(F.col("samples") > self.config.min_samples)

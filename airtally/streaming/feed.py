@@ -60,6 +60,14 @@ class FeedJob(ABC):
             self._tables[name] = StoredTable(self.spark, f"{self.output}/{name}", partition_by)
         return self._tables[name]
 
+    def hold_run_date(self) -> None:
+        """Refuse to resume under another run date than the one the stored state was built for."""
+        folder, run_date = Folder(self.spark, self.output), str(self.config.run_date)
+        if not folder.has("run_date"):
+            folder.create_text("run_date", run_date)
+        if (held := folder.read_text("run_date")) != run_date:
+            raise ValueError(f"{self.output} belongs to the run date {held}, not {run_date}")
+
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job, with a batch ``every`` interval or else until it catches up."""
 
@@ -89,6 +97,7 @@ class FeedJob(ABC):
         Those loaded before the run date are delivered first. The job is then stopped, and resumed
         from its checkpoint for the rest, which includes late samples of earlier days.
         """
+        self.hold_run_date()
         feed = Folder(self.spark, f"{self.output}/feed")
         for number, delivery in enumerate(cut_at([self.config.run_date])):
             if not feed.has(name := f"delivery-{number}"):

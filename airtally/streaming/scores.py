@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import diversity, sum_or_zero, whole_hours
+from airtally.functions.nulls import not_null
 from airtally.functions.periods import utc_day
 from airtally.plans.scoring.activity import audience_cells, merge_cells
 from airtally.plans.scoring.run import ScoringRun
@@ -21,6 +22,10 @@ class ScorecardJob(FeedJob):
     therefore worked out again after each batch, from the stored audience cells.
     """
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        self.hold_run_date()
+        return feed
+
     def apply(self, batch: DataFrame, change: Change) -> None:
         cells, config = self.table("cells"), self.config
         cells.merge(audience_cells(batch, config, [config.run_date]), merge_cells, change)
@@ -39,11 +44,11 @@ class GameVarietyJob(FeedJob):
     def apply(self, batch: DataFrame, change: Change) -> None:
         totals, scores = self.table("totals", "month_start"), self.table("scores", "month_start")
         polls = (
-            batch.dropna(subset=["channel_id", "pulled_at"])
+            batch.where(not_null("channel_id", "pulled_at"))
             .withColumn("month_start", F.trunc(utc_day("pulled_at"), "month"))
             .withColumnRenamed("viewers", "viewer_sum")
         )
-        titled = self.inputs.games.dropna(subset=["title"])
+        titled = self.inputs.games.where(not_null("title"))
         news = materialize(self._totalled(polls).join(titled, "game_id", "semi"))
         totals.accumulate(news, self._totalled, change)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import audience_totals, average_viewers, merged_audience_totals
+from airtally.functions.nulls import not_null
 from airtally.functions.periods import DAY, HOUR, interval_number, interval_start, shifted, utc_day
 from airtally.operators.sequences import with_session_number
 from airtally.plans.insights.broadcasts import time_span
@@ -28,7 +29,7 @@ class HourlyGameAudienceJob(FeedJob):
     def apply(self, batch: DataFrame, change: Change) -> None:
         hours, counted = self.table("hours", "day"), self.table("counted", "day")
         by_channel = materialize(
-            batch.dropna(subset=["game_id", "pulled_at"])
+            batch.where(not_null("game_id", "pulled_at"))
             .withColumn("hour_start", interval_start("pulled_at", HOUR))
             .withColumn("day", utc_day("hour_start"))
             .groupBy(*self._SIGHTING)
@@ -73,7 +74,7 @@ class SlidingChannelAcvJob(FeedJob):
         # Days are totalled first, so that a day rather than each sample is copied seven times.
         first_days = F.sequence(F.date_sub("day", self._LENGTH.days - 1), "day")
         periods = (
-            batch.dropna(subset=["channel_id", "pulled_at"])
+            batch.where(not_null("channel_id", "pulled_at"))
             .groupBy("channel_id", utc_day("pulled_at").alias("day"))
             .agg(*audience_totals())
             .withColumn("day", F.explode(first_days))
@@ -108,7 +109,7 @@ class BroadcastSessionsJob(FeedJob):
             return
         # No gap fits inside an interval of its own length, so each interval is one span.
         spans, batch_reach = materialize_measured(
-            batch.dropna(subset=["channel_id", "pulled_at"])
+            batch.where(not_null("channel_id", "pulled_at"))
             .groupBy("channel_id", interval_number("pulled_at", gap).alias("interval"))
             .agg(*time_span("pulled_at", "pulled_at"), *audience_totals())
             .drop("interval"),

@@ -1,10 +1,12 @@
 """Streaming results do not depend on batch cuts, arrival order or stops."""
 
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from airtally import Inputs, StoredTable
+from airtally import Config, Inputs, StoredTable
 from airtally.catalog import STREAMING_JOBS
 from airtally.streaming import channels, events, scores, windows
 from airtally.streaming.feed import read_feed
@@ -106,3 +108,7 @@ def test_a_channel_that_stops_qualifying_leaves_the_scorecard(spark, example, tm
         job.catch_up(read_feed(spark, feed))
         names.append({row.name for row in job.result().collect()})
     assert names[0] - names[1] == {"pair"}
+
+    next_day = scores.ScorecardJob(spark, example, Config(run_date=date(2024, 4, 2)), job.output)
+    with pytest.raises(ValueError, match="belongs to the run date 2024-04-01"):
+        next_day.catch_up(read_feed(spark, feed))
