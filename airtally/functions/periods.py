@@ -87,6 +87,11 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(interval_number(instant, DAY).cast("int"))
 
 
+def utc_midnight(day: Column | str) -> Column:
+    """The instant at which the date starts in UTC."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * (DAY // SECOND))
+
+
 def local_weekday_and_hour(instant: Column | str, zone: str) -> tuple[Column, Column]:
     """Weekday (1 for Monday) and hour of the day on the zone's wall clock."""
     wall_clock = F.from_utc_timestamp(instant, zone)

@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# A band is 0.4% wide, so the values from 0 to a million fall into about 3,500 of them.
-_BANDS_PER_E_FOLD = 256
+# A band is 1.6% wide, so the values from 0 to a million fall into fewer than 900 of them.
+_BANDS_PER_E_FOLD = 64
 
 
 def magnitude_band(value: str) -> Column:

@@ -61,7 +61,8 @@ def changes(rows: DataFrame, keys: Sequence[str], time: str, label: str) -> Data
         .withColumns({"previous": F.lag(this_row).over(chunk), "next": F.lead(time).over(chunk)})
         .withColumn("at_edge", previous.isNull() | F.col("next").isNull())
         .where(F.col("at_edge") | is_change)
-        .withColumn("previous", F.coalesce(previous, F.lag(this_row).over(_stitching(keys, time))))
+        .transform(_with_edges_gathered)
+        .withColumn("previous", F.coalesce(previous, F.lag(this_row).over(chunk)))
         .where(is_change)
         .drop("chunk", "next", "at_edge")
     )
@@ -113,17 +114,19 @@ def runs(
         )
     )
 
-    stitching = _stitching(keys, "started_at")
+    stitching = _within_chunk(keys, "started_at")
     own_start = F.when(~(opens & continues(F.col("previous"), F.col("first"))), F.col("started_at"))
     return (
-        pieces.withColumn("previous", F.lag("last").over(stitching))
+        _with_edges_gathered(pieces)
+        .withColumn("previous", F.lag("last").over(stitching))
         .where(not_null("first"))
         .withColumn("started_at", F.max(own_start).over(_so_far(stitching)))
-        .groupBy(*keys, "started_at")
+        .groupBy(*keys, "chunk", "started_at")
         .agg(
             F.max(F.col("last")[time]).alias("ended_at"),
             *(combine(name).alias(name) for name, (combine, _) in measures.items()),
         )
+        .drop("chunk")
     )
 
 
@@ -191,9 +194,9 @@ def _within_chunk(keys: Sequence[str], time: str) -> WindowSpec:
     return Window.partitionBy(*keys, "chunk").orderBy(time)
 
 
-def _stitching(keys: Sequence[str], time: str) -> WindowSpec:
-    """Brings together a key's rows at the edges of chunks; inner rows stay with their chunk."""
-    return Window.partitionBy(*keys, F.when(~F.col("at_edge"), F.col("chunk"))).orderBy(time)
+def _with_edges_gathered(rows: DataFrame) -> DataFrame:
+    """Move the rows at the edges of all chunks into one null chunk, where they become adjacent."""
+    return rows.withColumn("chunk", F.when(~F.col("at_edge"), F.col("chunk")))
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

@@ -59,6 +59,7 @@ def approx_genre_overlap(
         .join(inputs.games.join(inputs.genres.dropna().distinct(), "title"), "game_id")
         .groupBy("genre")
         .agg(F.hll_union_agg("sketch").alias("sketch"))
+        # This window holds one row per genre.
         .withColumn("number", F.row_number().over(Window.orderBy("genre")))
     )
     earlier_numbers = F.explode(F.sequence(F.lit(1), F.col("number") - 1))

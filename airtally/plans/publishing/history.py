@@ -14,6 +14,7 @@ from airtally.sources.scratch import materialize, scratch_path, scratch_scope
 from airtally.sources.tables import Change, StoredTable
 
 _DEFAULT_RUNS = 3
+_DATES_PER_PASS = 4
 _LATEST_VALUES = ("name", "final_loyalty_score", "loyalty_category")
 
 
@@ -24,7 +25,7 @@ def scorecard_backfill(
     output: str | None = None,
     run_dates: Sequence[date] | None = None,
     redo: bool = False,
-    dates_per_pass: int = 4,
+    dates_per_pass: int = _DATES_PER_PASS,
 ) -> DataFrame:
     """Build a scorecard history divided by run date, and return it as stored.
 
@@ -56,13 +57,15 @@ def scorecard_merge(
 
     The default dates are the last three scheduled runs. Returns the register as stored.
     """
+    inputs = open_inputs(spark, source)
     register = StoredTable(spark, output or scratch_path(spark, "register"))
     wanted = sorted(set(run_dates or config.latest_runs(_DEFAULT_RUNS)))
-    if pending := [day for day in wanted if not register.has(_merge_of(day))]:
+    pending = [day for day in wanted if not register.has(_merge_of(day))]
+    for days in batched(pending, _DATES_PER_PASS):
         with scratch_scope():
-            scored = ScoringRun.start(spark, source, config, pending).scored_channels
+            scored = ScoringRun.start(spark, inputs, config, days).scored_channels
             scored = materialize(scored.select("run_date", "channel_id", *_LATEST_VALUES))
-            for day in pending:
+            for day in days:
                 merge_run(register, scored.where(F.col("run_date") == day), day)
     return register.read()
 

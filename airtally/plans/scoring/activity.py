@@ -23,7 +23,6 @@ from airtally.functions.periods import covering
 from airtally.sources.inputs import Inputs
 
 CHANNEL_KEYS = ["run_date", "channel_id"]
-CELL_KEYS = [*CHANNEL_KEYS, "game_id", "viewers"]
 
 
 def audience_cells(samples: DataFrame, config: Config, run_dates: Sequence[date]) -> DataFrame:
@@ -51,10 +50,10 @@ def audience_cells(samples: DataFrame, config: Config, run_dates: Sequence[date]
     )
 
 
-def merge_cells(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The audience cells of two sets of samples together."""
+def merge_cells(cells: DataFrame) -> DataFrame:
+    """One row per cell. This only saves space: every scoring step adds up repeated cells itself."""
     counts = (F.sum(name).alias(name) for name in ("trailing_samples", "local_samples"))
-    return earlier.unionByName(later).groupBy(*CELL_KEYS).agg(*counts)
+    return cells.groupBy(*CHANNEL_KEYS, "game_id", "viewers").agg(*counts)
 
 
 def rollup_samples(samples: DataFrame, config: Config) -> DataFrame:

@@ -120,19 +120,27 @@ class ScoringRun:
         """The scorecard's channels with their loyalty. This needs no genres or title lists."""
         return self.eligible.join(self.tiered_scores, self.keys)
 
+    @cached_property
+    def mix(self) -> DataFrame:
+        """The eligible channels with their content mix."""
+        return activity.eligible_mix(self.rollup, self.inputs, self.config)
+
     @cached_property
     def scorecard(self) -> DataFrame:
         """One row per run date and eligible channel whose entity has a loyalty score."""
-        mix = activity.eligible_mix(self.rollup, self.inputs, self.config)
-        return self.rated(mix).select("run_date", *SCORECARD_COLUMNS)
+        return self.rated(self.mix).select("run_date", *SCORECARD_COLUMNS)
+
+    def rated(self, channels: DataFrame, tiered: bool = True) -> DataFrame:
+        """Those of the channels that have a loyalty score, with it and with their variety.
 
-    def rated(self, channels: DataFrame) -> DataFrame:
-        """Those of the channels that have a loyalty score, with it and with their variety."""
+        The tier is the only value that depends on other entities, and can be left out.
+        """
         inputs, config = self.inputs, self.config
         named_rollup = self.rollup.join(self.pooled, activity.CHANNEL_KEYS)
         labels = variety.all_labels(inputs.games, inputs.genres)
-        summary = variety.variety_summary(named_rollup, labels, config)
-        ratings = self.tiered_scores.join(summary, self.keys, "left").withColumn(
-            "variety_cat", variety_band("variety_game_score", config.variety_edges)
+        ratings = (
+            (self.tiered_scores if tiered else self.scores)
+            .join(variety.variety_summary(named_rollup, labels, config), self.keys, "left")
+            .withColumn("variety_cat", variety_band("variety_game_score", config.variety_edges))
         )
         return join_per_group(channels, ratings, self.keys)

@@ -26,8 +26,16 @@ def title_labels(games: DataFrame) -> DataFrame:
 
 def genre_labels(games: DataFrame, genres: DataFrame) -> DataFrame:
     """Each game labelled with the genres of its title. A repeated lookup row counts twice."""
-    mapped = games.join(genres.dropna().groupBy("title", "genre").count(), "title")
-    return mapped.select("game_id", F.lit("genre"), "genre", "count").toDF(*_LABEL_COLUMNS)
+    # Against one row per title, Spark can tell that the join stays small enough to broadcast.
+    by_title = (
+        genres.dropna()
+        .groupBy("title", "genre")
+        .count()
+        .groupBy("title")
+        .agg(F.collect_list(F.struct("genre", "count")).alias("genres"))
+    )
+    mapped = games.join(by_title, "title")
+    return mapped.select("game_id", F.lit("genre"), F.inline("genres")).toDF(*_LABEL_COLUMNS)
 
 
 def all_labels(games: DataFrame, genres: DataFrame) -> DataFrame:
@@ -62,7 +70,7 @@ def label_shares(named_rollup: DataFrame, labels: DataFrame, config: Config) ->
         .groupBy(*entity_keys(config), "kind", "label")
         .agg(F.sum("part").alias("share"), F.sum(square("part")).alias("squared_parts"))
         # This one shuffle serves both the ranking and any later aggregate per entity.
-        .repartition(*entity_keys(config))
+        .repartition(config.entity_key)
         .withColumn("rank", F.row_number().over(by_share))
     )
 

@@ -149,11 +149,11 @@ def merge_load(rollup: StoredTable, samples: DataFrame, before: datetime | None
         .groupBy(*_ROLLUP_KEY)
         .agg(*audience_totals())
     )
-    rollup.merge(totals, _added_up, Change(_LOADED_BEFORE, end))
+    rollup.accumulate(totals, _added_up, Change(_LOADED_BEFORE, end))
 
 
-def _added_up(stored: DataFrame, totals: DataFrame) -> DataFrame:
-    return stored.unionByName(totals).groupBy(*_ROLLUP_KEY).agg(*merged_audience_totals())
+def _added_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*_ROLLUP_KEY).agg(*merged_audience_totals())
 
 
 def _as_samples(polls: DataFrame) -> DataFrame:

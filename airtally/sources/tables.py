@@ -162,11 +162,13 @@ class StoredTable:
         if not self.has(change):
             self.append(self.unseen(materialize(rows), key) if self.exists() else rows, change)
 
-    def compact(self, max_writes: int = 50) -> None:
-        """Rewrite as one the partitions that appends have scattered over more folders than that."""
+    def compact(
+        self, shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows, max_writes: int = 50
+    ) -> None:
+        """Rewrite, through ``shrink``, the partitions that too many appends have scattered."""
         stored = self._manifest().writes_by_partition
         if scattered := {name for name, writes in stored.items() if len(writes) > max_writes}:
-            rows = self._read_folders(scattered)
+            rows = shrink(self._read_folders(scattered))
             self._write(rows, None, replaces=lambda name: name in scattered)
 
     def record(self, change: Change) -> None:
@@ -204,7 +206,7 @@ class StoredTable:
         paths = [f"{self.path}/{write}/{name}" for name in wanted for write in stored.get(name, [])]
         if not paths:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(0).select(*nulls)
+            return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*schema.names)
 

@@ -1,6 +1,6 @@
 """One current row per channel, upserted after each batch."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
@@ -27,24 +27,26 @@ class ContentMixJob(FeedJob):
             for name in self._LISTS
         }
         flagged = with_game_flags(by_game, self.inputs.games, self.inputs.title_lists)
-        self.table("channels").accumulate(flagged.withColumns(listed), self._totalled, change)
+        totals = self.table("totals")
+        totals.accumulate(flagged.withColumns(listed), self._totalled, change)
+        self.table("channels").replace(self._mix(totals.read()), change)
 
     def result(self) -> DataFrame:
-        return self.table("channels").read().select("channel_id", *self._figures())
+        return self.table("channels").read()
 
     def _totalled(self, rows: DataFrame) -> DataFrame:
         listed = (F.sum(f"{name}_samples").alias(f"{name}_samples") for name in self._LISTS)
-        totals = rows.groupBy("channel_id").agg(*merged_audience_totals(), *listed)
-        return totals.withColumns(self._figures())
+        return rows.groupBy("channel_id").agg(*merged_audience_totals(), *listed)
 
-    def _figures(self) -> dict[str, Column]:
+    def _mix(self, totals: DataFrame) -> DataFrame:
         samples, config = F.col("samples"), self.config
-        return {
-            "airtime": samples / config.samples_per_hour,
-            "acv": average_viewers(),
-            **{f"pct_{name}_airtime": F.col(f"{name}_samples") / samples for name in self._LISTS},
-            f"over_{config.min_airtime_hours}_hours": samples > config.min_samples,
-        }
+        return totals.select(
+            "channel_id",
+            (samples / config.samples_per_hour).alias("airtime"),
+            average_viewers().alias("acv"),
+            *((F.col(f"{n}_samples") / samples).alias(f"pct_{n}_airtime") for n in self._LISTS),
+            (samples > config.min_samples).alias(f"over_{config.min_airtime_hours}_hours"),
+        )
 
 
 class LiveStatusJob(FeedJob):

@@ -7,8 +7,10 @@ from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import diversity, sum_or_zero, whole_hours
 from airtally.functions.nulls import not_null
 from airtally.functions.periods import utc_day
+from airtally.operators.groups import join_per_group
 from airtally.plans.scoring.activity import audience_cells, merge_cells
-from airtally.plans.scoring.run import ScoringRun
+from airtally.plans.scoring.loyalty import with_loyalty_category
+from airtally.plans.scoring.run import SCORECARD_COLUMNS, ScoringRun
 from airtally.sources.inputs import Source
 from airtally.sources.scratch import materialize
 from airtally.sources.tables import Change
@@ -18,8 +20,8 @@ from airtally.streaming.feed import FeedJob
 class ScorecardJob(FeedJob):
     """The scorecard of the configured run date over all samples received so far.
 
-    One sample can move a quartile or a tier edge, and so any channel's row. The whole scorecard is
-    therefore worked out again after each batch, from the stored audience cells.
+    A batch is added to the stored audience cells, and the entities that it touches are scored again
+    from theirs. A new score can move the tier edges, so all rows are then tiered afresh.
     """
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -27,14 +29,35 @@ class ScorecardJob(FeedJob):
         return feed
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        cells, config = self.table("cells"), self.config
-        cells.merge(audience_cells(batch, config, [config.run_date]), merge_cells, change)
-        run = ScoringRun(cells.read(), self.inputs, config)
-        self.table("scorecard").replace(run.scorecard.drop("run_date"), change)
+        cells, scorecard, config = self.table("cells"), self.table("scorecard"), self.config
+        news = materialize(audience_cells(batch, config, [config.run_date]))
+        cells.append(news, change)
+        cells.compact(merge_cells)
+
+        touched = self._channels_pooled_with(news)
+        their_cells = materialize(cells.read().join(touched, "channel_id", "semi"))
+        run = ScoringRun(their_cells, self.inputs, config)
+        untiered = [name for name in SCORECARD_COLUMNS if name != "loyalty_category"]
+        rows = run.rated(run.mix, tiered=False).select(*untiered)
+        if scorecard.exists():
+            unchanged = scorecard.read().join(touched, "channel_id", "anti")
+            rows = rows.union(unchanged.select(*untiered))
+        scorecard.replace(self._tiered(materialize(rows)), change)
 
     def result(self) -> DataFrame:
         return self.table("scorecard").read()
 
+    def _channels_pooled_with(self, cells: DataFrame) -> DataFrame:
+        channels, entity = self.inputs.channels, self.config.entity_key
+        live = channels.join(cells.select("channel_id").distinct(), "channel_id", "semi")
+        pooled = join_per_group(channels, live.select(entity).distinct(), [entity], "semi")
+        return materialize(pooled.select("channel_id"))
+
+    def _tiered(self, rows: DataFrame) -> DataFrame:
+        entity, score = self.config.entity_key, "final_loyalty_score"
+        tiers = with_loyalty_category(rows.select(entity, score).distinct(), [], self.config)
+        return rows.join(tiers.drop(score), entity).select(*SCORECARD_COLUMNS)
+
 
 class GameVarietyJob(FeedJob):
     """Each channel's game variety and most watched game per UTC month."""

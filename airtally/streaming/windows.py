@@ -1,14 +1,19 @@
 """Results per hour, week or broadcast, which late samples correct however late they come."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import audience_totals, average_viewers, merged_audience_totals
 from airtally.functions.nulls import not_null
-from airtally.functions.periods import DAY, HOUR, interval_number, interval_start, shifted, utc_day
+from airtally.functions.periods import (
+    HOUR,
+    interval_number,
+    interval_start,
+    shifted,
+    utc_day,
+    utc_midnight,
+)
 from airtally.operators.sequences import with_session_number
 from airtally.plans.insights.broadcasts import time_span
 from airtally.sources.inputs import Source
@@ -66,38 +71,35 @@ class HourlyGameAudienceJob(FeedJob):
 
 
 class SlidingChannelAcvJob(FeedJob):
-    """Each channel's average viewers over seven days, for a period starting every UTC midnight."""
+    """Each channel's average viewers over seven days, for a period starting every UTC midnight.
+
+    Only daily totals are stored, so a sample changes one row. The periods are summed when read.
+    """
 
-    _LENGTH = timedelta(days=7)
+    _PERIOD_DAYS = 7
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        # Days are totalled first, so that a day rather than each sample is copied seven times.
-        first_days = F.sequence(F.date_sub("day", self._LENGTH.days - 1), "day")
-        periods = (
+        days = (
             batch.where(not_null("channel_id", "pulled_at"))
-            .groupBy("channel_id", utc_day("pulled_at").alias("day"))
+            .groupBy(utc_day("pulled_at").alias("day"), "channel_id")
             .agg(*audience_totals())
-            .withColumn("day", F.explode(first_days))
         )
-        self.table("periods", "day").accumulate(periods, self._totalled, change)
+        self.table("days", "day").accumulate(days, self._totalled, change)
 
     def result(self) -> DataFrame:
-        start = F.timestamp_seconds(F.unix_date("day").cast("long") * int(DAY.total_seconds()))
-        return (
-            self.table("periods", "day")
-            .read()
-            .select(
-                "channel_id",
-                start.alias("period_start"),
-                "samples",
-                average_viewers().alias("acv"),
-                "peak_viewers",
-            )
+        first_days = F.sequence(F.date_sub("day", self._PERIOD_DAYS - 1), "day")
+        in_periods = self.table("days", "day").read().withColumn("day", F.explode(first_days))
+        return self._totalled(in_periods).select(
+            "channel_id",
+            utc_midnight("day").alias("period_start"),
+            "samples",
+            average_viewers().alias("acv"),
+            "peak_viewers",
         )
 
     @staticmethod
-    def _totalled(periods: DataFrame) -> DataFrame:
-        return periods.groupBy("day", "channel_id").agg(*merged_audience_totals())
+    def _totalled(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day", "channel_id").agg(*merged_audience_totals())
 
 
 class BroadcastSessionsJob(FeedJob):

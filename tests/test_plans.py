@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from airtally import StoredTable
 from airtally.operators.groups import join_per_group
 from airtally.operators.salting import salted_join, salted_star_join
 from airtally.plans.publishing.history import scorecard_backfill
@@ -70,6 +71,12 @@ def test_scoring_reads_the_samples_once_and_stays_in_the_jvm(spark, typical, wri
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plans)
 
 
+def test_looking_for_keys_in_a_new_partition_needs_no_join(spark, tmp_path, plan_of):
+    table = StoredTable(spark, tmp_path, "day")
+    table.replace(spark.sql("SELECT 1 AS day, 1 AS id"))
+    assert "Join" not in plan_of(table.unseen(spark.sql("SELECT 2 AS day, 2 AS id"), ["id"]))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi"])
 def test_a_salted_join_gives_the_same_rows_in_even_tasks(spark, spark_settings, lopsided, how):
     register = spark.range(900).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))

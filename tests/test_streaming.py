@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airtally import Config, Inputs, StoredTable
 from airtally.catalog import STREAMING_JOBS
+from airtally.plans.scoring.activity import merge_cells
 from airtally.streaming import channels, events, scores, windows
 from airtally.streaming.feed import read_feed
 from tests.compare import assert_matches_definition, query
@@ -97,6 +98,16 @@ def test_a_late_sample_merges_broadcasts_across_midnight(spark, tmp_path):
     assert sizes == [[1, 1], [3]]
 
 
+def test_a_batch_of_one_channel_also_moves_its_namesakes_and_the_tiers(spark, awkward, tmp_path):
+    job, feed = scores.ScorecardJob(spark, awkward, output=tmp_path / "job"), tmp_path / "feed"
+    is_late = F.col("channel_id").eqNullSafe(0)
+    for arrives in (~is_late, is_late):
+        deliver(job.inputs.samples.where(arrives), feed)
+        job.catch_up(read_feed(spark, feed))
+        job.table("cells").compact(merge_cells, max_writes=0)
+    assert_matches_definition(job.result(), awkward, "scorecard")
+
+
 def test_a_channel_that_stops_qualifying_leaves_the_scorecard(spark, example, tmp_path):
     job, feed = scores.ScorecardJob(spark, example, output=tmp_path / "job"), tmp_path / "feed"
     # So many equal counts close the fences on the channel's other title.
