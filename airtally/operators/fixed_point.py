@@ -6,12 +6,14 @@ which takes a few dozen inner products and cuts the number of shuffles severalfo
 """
 
 import logging
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.measures import sum_or_zero
 from airtally.sources.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -44,11 +46,13 @@ def solve_fixed_point(
         "node", "parts", F.lit(0.0).alias("value"), F.col("constant").alias(_RESIDUALS[0])
     )
 
+    step_aggregates, measures = list(map(_step_aggregates, range(_STEPS_PER_BLEND))), _measures()
     extrapolating = True
     for steps in range(_STEPS_PER_BLEND, max_steps + 1, _STEPS_PER_BLEND):
-        for residual in _RESIDUALS[1:]:
-            state = _step(state, routes, residual)
-        state, products, largest = _measured(state)
+        for aggregates in step_aggregates:
+            state = _step(state, routes, aggregates)
+        state, measured = materialize_measured(state, **measures)
+        products, largest = _inner_products(measured["products"]), measured["largest"] or 0.0
         log.debug("Largest residual after %d steps: %.3g", steps, largest)
         if largest <= tolerance:
             return _blended(state, np.ones(_STEPS_PER_BLEND)).select("node", "value")
@@ -75,31 +79,38 @@ def _routes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return spread.union(loops)
 
 
-def _step(state: DataFrame, routes: DataFrame, next_residual: str) -> DataFrame:
-    """Add a column that is the links applied to the state's last column."""
-    _, *carried = state.columns
+def _step(state: DataFrame, routes: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
     return (
         state.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .join(routes, ["node", "part"])
         .groupBy(F.col("target").alias("node"))
-        .agg(
-            *(F.max(F.when(F.col("carries"), F.col(name))).alias(name) for name in carried),
-            F.sum(F.col("weight") * F.col(carried[-1])).alias(next_residual),
-        )
+        .agg(*aggregates)
     )
 
 
-def _measured(state: DataFrame) -> tuple[DataFrame, np.ndarray, float]:
-    """The stored state, the inner products of its residuals, and the last one's largest entry."""
-    pairs = list(combinations_with_replacement(range(len(_RESIDUALS)), 2))
-    sums = {f"p{i}_{j}": F.sum(F.col(_RESIDUALS[i]) * F.col(_RESIDUALS[j])) for i, j in pairs}
-    state, measured = materialize_measured(state, largest=F.max(F.abs(_RESIDUALS[-1])), **sums)
-    products = np.zeros((len(_RESIDUALS), len(_RESIDUALS)))
-    for (i, j), name in zip(pairs, sums):
-        products[i, j] = products[j, i] = measured[name] or 0.0
-    if not np.isfinite(products).all():
+def _step_aggregates(step: int) -> list[Column]:
+    """A node's columns so far, and the next residual: the links applied to the latest one."""
+    carried = ["parts", "value", *_RESIDUALS[: step + 1]]
+    return [
+        *(F.max(F.when(F.col("carries"), F.col(name))).alias(name) for name in carried),
+        F.sum(F.col("weight") * F.col(_RESIDUALS[step])).alias(_RESIDUALS[step + 1]),
+    ]
+
+
+def _measures() -> dict[str, Column]:
+    pairs = combinations_with_replacement(map(F.col, _RESIDUALS), 2)
+    return {
+        "products": F.array(*(sum_or_zero(first * second) for first, second in pairs)),
+        "largest": F.max(F.abs(_RESIDUALS[-1])),
+    }
+
+
+def _inner_products(upper_triangle: Sequence[float]) -> np.ndarray:
+    if not np.isfinite(upper_triangle).all():
         raise ArithmeticError("the values grow without bound")
-    return state, products, measured["largest"] or 0.0
+    products = np.zeros((len(_RESIDUALS), len(_RESIDUALS)))
+    products[np.triu_indices_from(products)] = upper_triangle
+    return products + np.triu(products, 1).T
 
 
 def _residual_mix(weights: np.ndarray) -> np.ndarray:
