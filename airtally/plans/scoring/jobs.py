@@ -217,7 +217,8 @@ def profiles(rollup: DataFrame, inputs: Inputs, config: Config) -> DataFrame:
 
 def scorecard(spark: SparkSession, source: Source, config: Config = DEFAULTS) -> DataFrame:
     """Loyalty, variety and audience of every eligible channel that has a loyalty score."""
-    return ScoringRun.start(spark, source, config).scorecard.drop("run_date")
+    inputs = open_inputs(spark, source).checked("game_genres", "title_lists")
+    return ScoringRun.start(spark, inputs, config).scorecard.drop("run_date")
 
 
 def scorecard_by_channel_id(

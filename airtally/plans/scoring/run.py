@@ -52,7 +52,7 @@ class ScoringRun:
         run_dates: Sequence[date] | None = None,
     ) -> "ScoringRun":
         """Read the samples for the configured run date, or for several run dates at once."""
-        inputs = open_inputs(spark, source)
+        inputs = open_inputs(spark, source).checked("channels", "games")
         cells = activity.audience_cells(inputs.samples, config, run_dates or [config.run_date])
         return cls(materialize(cells), inputs, config)
 

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     # Iterations and stream batches repeat the same stages, more of them than the default keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # By default every folder of a table divided by day is listed in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

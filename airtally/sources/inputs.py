@@ -63,6 +63,12 @@ class Inputs:
         """These inputs with the genre lookup taken from a CSV file, if one is given."""
         return self if path is None else self.replacing(game_genres=read_genre_file(spark, path))
 
+    def checked(self, *tables: str) -> "Inputs":
+        """These inputs with the tables opened now, so that a fault shows before any long work."""
+        for table in tables:
+            self.table(table)
+        return self
+
     @property
     def samples(self) -> DataFrame:
         """One row per poll of a live channel."""
