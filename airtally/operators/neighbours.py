@@ -10,7 +10,7 @@ look deeper, down to a full search if need be.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.measures import square, sum_or_zero
+from airtally.functions.measures import square, sum_or_zero, sum_where
 from airtally.operators.groups import top_rows, with_group_totals
 from airtally.sources.scratch import materialize, materialize_measured
 
@@ -29,7 +29,8 @@ def nearest_neighbours(amounts: DataFrame, count: int, accuracy: float) -> DataF
             amounts, ["id"], norm=F.sqrt(F.sum(square("amount"))), width=F.count("*")
         ).select("id", "width", "feature", (F.col("amount") / F.col("norm")).alias("weight"))
     )
-    in_doubt, depth = entries, 2 * count + 2
+    in_doubt, depth, surplus = entries, 2 * count + 2, 0.0
+    falls_short = F.col("shortfall") > 0
     candidates = _sorted_neighbours(entries, count)
     while True:
         holders = materialize(top_rows(entries, ["feature"], [F.desc("weight"), "id"], depth + 1))
@@ -44,12 +45,14 @@ def nearest_neighbours(amounts: DataFrame, count: int, accuracy: float) -> DataF
         first_unseen = holders.where(F.col("place") > depth)
         shortfalls, total = materialize_measured(
             _shortfalls(in_doubt, first_unseen, best, count, accuracy),
-            shortfall=sum_or_zero("shortfall"),
+            shortfall=sum_where(falls_short, "shortfall"),
+            surplus=-sum_where(~falls_short, "shortfall"),
         )
-        if total["shortfall"] <= 0:
+        surplus += total["surplus"]
+        if total["shortfall"] <= surplus:
             neighbour = F.col("other.id").alias("neighbour")
             return best.select("one.id", neighbour, "similarity", "place")
-        in_doubt = entries.join(shortfalls.where(F.col("shortfall") > 0), "id", "semi")
+        in_doubt = entries.join(shortfalls.where(falls_short), "id", "semi")
         candidates, depth = best.select("one", "other"), depth * _DEEPENING
 
 

@@ -1,10 +1,13 @@
 """The command line, from arguments and a settings file to stored results."""
 
+from pathlib import Path
+
 import pytest
 
 from airtally import DatabaseTable, Inputs, StoredTable
 from airtally.catalog import BATCH_JOBS, STREAMING_JOBS
 from airtally.cli import main
+from airtally.config import DEFAULTS
 from airtally.settings import Settings
 from airtally.sources.jdbc import execute
 from tests.compare import assert_matches_definition, assert_same_rows
@@ -79,6 +82,13 @@ def test_stream_catches_up_and_stops(spark, command, example, tmp_path):
     assert_matches_definition(mix, example, "stream_content_mix")
 
 
+def test_the_example_settings_supply_the_title_lists(spark, tmp_path):
+    settings = Settings.read(Path(__file__).parents[1] / "examples" / "settings.toml")
+    assert settings.config_for(DEFAULTS.run_date) == DEFAULTS
+    lists = settings.inputs(spark, str(tmp_path)).title_lists.groupBy("list_name").count()
+    assert dict(lists.collect()) == {"nongaming": 1, "shooter": 19}
+
+
 def test_secrets_come_from_the_environment_and_are_never_printed(monkeypatch):
     # The password is made up for this test.
     monkeypatch.setenv("SHOP_PASSWORD", "not-a-real-secret")

@@ -10,8 +10,9 @@ from pytest import approx
 from airtally import Inputs, StoredTable
 from airtally.config import DEFAULTS
 from airtally.definitions import definition
+from airtally.functions.periods import TimeRange
 from airtally.plans.models import forecasts, segments, training
-from airtally.plans.models.early_loyalty import early_loyalty_forecast
+from airtally.plans.models.early_loyalty import early_features, early_loyalty_forecast
 from airtally.plans.models.genres import genre_prediction
 from airtally.plans.models.inflation import inflated_audience_detection
 from airtally.plans.models.recommendations import Recommender, game_recommendations
@@ -213,6 +214,14 @@ def test_early_days_predict_the_high_tier(spark, large, tmp_path):
     assert quality(spark, tmp_path).roc_area == approx(area)
 
 
+def test_early_features_use_only_the_early_days_and_are_never_missing(spark, awkward):
+    samples = Inputs.from_folder(spark, awkward).samples
+    days = TimeRange(at("2024-02-15"), at("2024-03-02"))
+    features = early_features(samples, days, DEFAULTS)
+    assert_same_rows(early_features(samples.where(days.holds()), days, DEFAULTS), features)
+    assert np.isfinite(features.drop("channel_id").toPandas().to_numpy(float)).all()
+
+
 @pytest.mark.parametrize("labels, expected", [([], 0.5), ([False] * 2, 0), ([True], 1)])
 def test_a_classifier_copes_with_nothing_to_learn(spark, tmp_path, labels, expected):
     rows = spark.createDataFrame([(1.0, label) for label in labels], "x double, y boolean")

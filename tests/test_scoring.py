@@ -47,7 +47,7 @@ def test_worked_example_explains_the_missing_channels(spark, example):
 
 
 def test_settings_change_the_rules(spark, example):
-    config = Config(min_airtime_hours=29, samples_per_hour=6, top_games=2, top_genres=1)
+    config = Config(min_airtime_hours=29, top_games=2, top_genres=1)
     profiles = jobs.channel_profile(spark, example, config)
     assert [name for name in profiles.columns if "_rank_" in name] == [
         "genre_rank_1",
