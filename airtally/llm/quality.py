@@ -40,10 +40,10 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_class_distance: float = 0.25
+    max_class_distance: float = 0.19
     min_chars_for_classes: int = 200
-    max_word_distance: float = 0.32
-    min_words_for_common_words: int = 100
+    max_word_distance: float = 0.27
+    min_words_for_common_words: int = 150
 
 
 @dataclass(frozen=True)
