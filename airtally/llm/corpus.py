@@ -10,6 +10,8 @@ from pyspark.sql.types import IntegralType
 
 from airtally.llm.staging import stage, staged
 
+_BITMAP_WORDS = 1 << 18
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -47,6 +49,23 @@ class Corpus:
         return rows.select(*(given | added).values())
 
 
+def join_some(rows: DataFrame, some: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join texts to a staged table that names only some of them, without shuffling the others.
+
+    A bitmap of the keys' hashes, which never exceeds 2 MB of bits, sorts the texts out where they
+    are read. With very many keys it fills up, and this becomes a plain join.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS)).alias("bitmap_word")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    bitmap = some.groupBy(word).agg(F.bit_or(bit).alias("bitmap_bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "bitmap_word", "left")
+    named = F.coalesce("bitmap_bits", F.lit(0)).bitwiseAND(bit) != 0
+    joined = marked.where(named).select(*rows.columns).join(some, key, how)
+    if how != "left":
+        return joined
+    return joined.unionByName(marked.where(~named).select(*rows.columns), allowMissingColumns=True)
+
+
 def number_rows(rows: DataFrame, *order: Column) -> DataFrame:
     """Add ``row``, counting from 0 in that order. Only one row per partition meets in one task."""
     parts = _sorted_parts(rows, *order)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from airtally.llm.corpus import Corpus
+from airtally.llm.corpus import Corpus, join_some
 from airtally.llm.staging import stage, staged
 from airtally.llm.tasks import expand, shingle_hashes, sorted_distinct
 from airtally.operators.components import connected_components
@@ -89,7 +89,7 @@ def _groups(
 ) -> DataFrame:
     texts = rows.select("row", F.col("text").cast("binary").alias("text"))
     sizes = _sizes(texts, share, width)
-    members = stage(_whole_sets(texts.join(sizes.where("may_link"), "row", "semi"), width))
+    members = stage(_whole_sets(join_some(texts, sizes.where("may_link"), "row", "semi"), width))
     sets = stage(
         members.groupBy("digest").agg(F.min("row").alias("set"), F.count("*").alias("copies"))
     )

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from airtally.llm.corpus import Corpus
+from airtally.llm.corpus import Corpus, join_some
 from airtally.llm.expressions import gaps_between, let, with_columns_once
 from airtally.llm.staging import stage, staged
 from airtally.llm.suffix_array import adjacent_common_prefixes, suffix_array
@@ -58,7 +58,7 @@ def remove_repeated_spans(
     corpus = Corpus.of(docs, id=id_col, text=text_col).numbered()
     data = F.coalesce("text", F.lit("")).cast("binary")
     texts = corpus.rows.select("row", F.lit(1), data).toDF("key", "copies", "data")
-    rows = corpus.rows.join(_removed_runs(texts, min_bytes, shard_pieces), "row", "left")
+    rows = join_some(corpus.rows, _removed_runs(texts, min_bytes, shard_pieces), "row", "left")
 
     removed = F.coalesce("removed", F.array())
     gaps = gaps_between(
@@ -151,7 +151,7 @@ def _distinct_pieces(places: DataFrame, texts: DataFrame) -> DataFrame:
         "pieces",
         lambda own: own.withField("data", F.substring("data", own["offset"] + 1, own["length"])),
     )
-    return texts.join(stage(wanted), "key").select(F.inline(filled))
+    return join_some(texts, stage(wanted), "key").select(F.inline(filled))
 
 
 def _cut_into_pieces(text: pa.Scalar, window: int, choices: int) -> Iterator[tuple]:
