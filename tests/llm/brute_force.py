@@ -84,7 +84,8 @@ def edit_distance(first, second):
     for down, character in enumerate(first, start=1):
         above, row = row, [down]
         for across, other in enumerate(second):
-            row.append(min(above[across] + (character != other), above[across + 1] + 1, row[-1] + 1))
+            diagonal = above[across] + (character != other)
+            row.append(min(diagonal, above[across + 1] + 1, row[-1] + 1))
     return row[-1]
 
 
