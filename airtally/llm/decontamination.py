@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm.corpus import Corpus
+from airtally.llm.corpus import Corpus, join_some
 from airtally.llm.staging import stage, staged
 from airtally.llm.tasks import blanking_table, expand, shingle_hashes, sorted_distinct
 
@@ -66,7 +66,7 @@ def find_benchmark_items(
         corpus.rows.select("row", text), benchmark.select("item_id", text), threshold, width, hashes
     )
     return corpus.result(
-        corpus.rows.join(found, "row", "left"),
+        join_some(corpus.rows, found, "row", "left"),
         {
             "contaminated": F.col("item_ids").isNotNull(),
             "item_ids": F.coalesce("item_ids", F.array()),

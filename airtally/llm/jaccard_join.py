@@ -26,6 +26,7 @@ from airtally.llm.tasks import expand, shingle_hashes, sorted_distinct
 from airtally.operators.components import connected_components
 from airtally.operators.groups import with_group_totals
 
+_BLOCK_SETS = 128
 _BLOCK_SHINGLES = 1 << 15
 
 # A block's id starts with the binary length of its sets' sizes, so ids rise with that size class.
@@ -40,7 +41,7 @@ def jaccard_groups(
     threshold: float = 0.8,
     width: int = 5,
     boundary: int | None = None,
-    block_sets: int = 128,
+    block_sets: int = _BLOCK_SETS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -57,10 +58,7 @@ def jaccard_groups(
     nothing; repeated rows otherwise link with each other. Other columns pass unless they bear a
     result's name, and no rows in gives no rows out.
     """
-    if not 0.5 < threshold <= 1:
-        raise ValueError("threshold must be above 0.5 and at most 1")
-    corpus = Corpus.of(docs, id=id_col, text=text_col).numbered()
-    share = Fraction(threshold).limit_denominator()
+    share, corpus = _share(threshold), Corpus.of(docs, id=id_col, text=text_col).numbered()
     groups = _groups(corpus.rows, share, width, boundary, block_sets)
     return corpus.result(
         corpus.rows.join(groups, "row"),
@@ -73,6 +71,20 @@ def jaccard_groups(
     )
 
 
+def keep_one_per_group(
+    docs: DataFrame,
+    threshold: float = 0.8,
+    width: int = 5,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows that ``jaccard_groups`` marks ``is_first``, unchanged and mostly unshuffled."""
+    share, corpus = _share(threshold), Corpus.of(docs, id=id_col, text=text_col).numbered()
+    later = _groups(corpus.rows, share, width, None, _BLOCK_SETS).where("row != first_row")
+    marked = join_some(corpus.rows, later, "row", "left")
+    return corpus.result(marked.where("first_row IS NULL"), {})
+
+
 def cheapest_boundary(subset_costs: dict[int, float], scan_costs: dict[int, float]) -> int:
     """The size class from which to scan, given the rows that each class costs either way."""
     classes = sorted({*subset_costs, *scan_costs})
@@ -83,6 +95,13 @@ def cheapest_boundary(subset_costs: dict[int, float], scan_costs: dict[int, floa
     return min([0, *(size_class + 1 for size_class in classes)], key=cost)
 
 
+def _share(threshold: float) -> Fraction:
+    # Above one half, two different linked sets have at least two shingles in common.
+    if not 0.5 < threshold <= 1:
+        raise ValueError("threshold must be above 0.5 and at most 1")
+    return Fraction(threshold).limit_denominator()
+
+
 @staged
 def _groups(
     rows: DataFrame, share: Fraction, width: int, boundary: int | None, block_sets: int

@@ -6,12 +6,14 @@ given, whatever their names, and no rows for no rows. Null ids, languages and so
 Where a stage must choose among equal documents or lines, the smallest id wins, nulls last.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.llm.corpus import Corpus
 from airtally.llm.decontamination import find_benchmark_items
-from airtally.llm.jaccard_join import jaccard_groups
+from airtally.llm.jaccard_join import keep_one_per_group
 from airtally.llm.line_dedup import remove_similar_lines
 from airtally.llm.quality import judge_quality
 from airtally.llm.queries import read_table, standard_mix
@@ -39,8 +41,7 @@ def drop_similar_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked at 0.8 on five-word shingles. Wordless texts pass."""
-    corpus = Corpus.of(docs, doc_id="doc_id", text="text")
-    return corpus.result(jaccard_groups(corpus.rows).where("is_first"), {})
+    return keep_one_per_group(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,5 +79,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 @staged
-def _apply(docs: DataFrame, step, sf_dir: str) -> DataFrame:
+def _apply(docs: DataFrame, step: Callable[..., DataFrame], sf_dir: str) -> DataFrame:
     return step(docs.sparkSession, docs, sf_dir)
