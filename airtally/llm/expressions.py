@@ -77,6 +77,11 @@ def match_spans(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
+def covered_before(spans: Column) -> Column:
+    """For each of the sorted spans, the furthest end among those before it."""
+    return F.slice(F.array_prepend(running(spans["end"], F.greatest), F.lit(0)), 1, F.size(spans))
+
+
 def fixed_width(text: Column) -> Column:
     """The text at four bytes per code point, so that any position is reached in one step."""
     return F.encode(text, "UTF-32")

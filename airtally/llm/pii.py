@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from airtally.llm.corpus import Corpus
 from airtally.llm.expressions import (
+    covered_before,
     digest,
     let,
     match_spans,
-    running,
     text_between,
     with_columns_once,
 )
@@ -219,7 +219,7 @@ def _merge(entities: Column, terms: Column) -> Column:
     def needed(spans: Column) -> Column:
         keep = F.zip_with(
             spans,
-            _covered_before(spans),
+            covered_before(spans),
             lambda span, reach: F.when((span["kind"] != "term") | (span["end"] > reach), span),
         )
         return F.array_compact(keep)
@@ -237,10 +237,5 @@ def _masked(text: Column, spans: Column) -> Column:
             text_between(text, parts), parts["mask"], lambda kept, mask: F.concat_ws("", kept, mask)
         )
 
-    disjoint = F.array_compact(F.zip_with(spans, _covered_before(spans), uncovered))
+    disjoint = F.array_compact(F.zip_with(spans, covered_before(spans), uncovered))
     return F.array_join(let(disjoint, weave), "")
-
-
-def _covered_before(spans: Column) -> Column:
-    """For each span, the furthest end among those before it."""
-    return F.slice(F.array_prepend(running(spans["end"], F.greatest), F.lit(0)), 1, F.size(spans))

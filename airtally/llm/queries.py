@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that an earlier place holds, and where those stood."""
+    """Each document without the lines and sentences found earlier, and where those stood."""
     cut = remove_repeated_units(read_table(spark, folder, "documents"))
     return cut.select(
         "doc_id", _count("removed").alias("n_removed"), "removed_chars", "removed", "text"

@@ -1,85 +1,118 @@
-"""Removing lines or paragraphs that the corpus already holds elsewhere, by their digests."""
+"""Removing lines or paragraphs that the corpus already holds elsewhere, by their digests.
 
+A passage pasted into the middle of a line leaves no whole line equal to another. So the sentences
+of a line or paragraph are hashed as units too, and go on their own where the whole cannot.
+"""
+
+import re
+from collections.abc import Iterator
+from functools import partial
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from airtally.llm.corpus import Corpus
-from airtally.llm.expressions import digest, let, match_spans, text_between
+from airtally.llm.expressions import covered_before, let, text_between
 from airtally.llm.staging import stage, staged
+from airtally.llm.tasks import expand
 
 # A unit with the line breaks that end it. Paragraphs are separated by empty lines.
-UNIT_PATTERNS = {"line": r"[^\n]++\n?", "paragraph": r"(?:[^\r\n]++\r?\n?)++[\r\n]*+"}
+UNIT_PATTERNS = {
+    "line": re.compile(r"[^\n]++\n?"),
+    "paragraph": re.compile(r"(?:[^\r\n]++\r?\n?)++[\r\n]*+"),
+}
+
+_SENTENCE = re.compile(r"(?:[^.!?。]++|[.!?](?!\s))*+[.!?。]?\s*+")
+_IGNORED = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 
 def remove_repeated_units(
     docs: DataFrame,
     unit: str = "line",
-    min_chars: int = 30,
+    sentences: bool = True,
+    min_bytes: int = 30,
     rank_col: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Keep only the earliest occurrence of every line or paragraph.
+    """Keep only the earliest occurrence of every line or paragraph, and of its ``sentences``.
 
-    Units are equal if they are the same in lower case with each run of punctuation and white
-    space as one space. Those with fewer than ``min_chars`` characters in that form recur by
-    chance and always stay. Occurrences are ranked by ``rank_col`` (if given), id, text and
-    position. A null rank or id comes last, and of repeated rows exactly one keeps its units.
+    Units are equal if they are the same in lower case without ASCII punctuation and white space.
+    Those under ``min_bytes`` in that form recur by chance, and go only as part of a longer unit.
+    Occurrences are ranked by ``rank_col`` (if given), id, text and position. A null rank or id
+    comes last, and of repeated rows exactly one keeps its units.
 
     Returns every row with its text cut, ``removed_chars``, and ``removed``: for each unit taken
-    out, its ``start`` and ``end`` in the original text (code points, with the line break) and
-    the ``kept_id`` and ``kept_start`` of the occurrence that stays. Null and empty texts pass
-    unchanged, as do other columns unless they bear a result's name. No rows in, no rows out.
+    out, its ``start`` and ``end`` in the original text (code points, with the white space that
+    ends it) and the ``kept_id`` and ``kept_start`` of its earliest occurrence. Null and empty
+    texts pass unchanged, as do other columns unless they bear a result's name. No rows in gives
+    no rows out.
     """
     if unit not in UNIT_PATTERNS:
         raise ValueError(f"unit must be one of {', '.join(UNIT_PATTERNS)}")
     corpus = Corpus.of(docs, id=id_col, text=text_col, rank=rank_col or id_col).numbered()
-    units = _units(F.col("text"), UNIT_PATTERNS[unit], min_chars)
-    repeats = _later_occurrences(corpus.rows.select("rank", "row", "id", F.inline(units)))
-
+    units = expand(
+        corpus.rows.select("rank", "row", "id", "text"),
+        partial(_units, pattern=UNIT_PATTERNS[unit], sentences=sentences, least=max(min_bytes, 1)),
+        "start int, end int, digest binary",
+    )
     removed = F.coalesce("removed", F.array())
     remainder = F.array_join(text_between(F.col("text"), removed), "")
     return corpus.result(
-        corpus.rows.join(repeats, "row", "left"),
+        corpus.rows.join(_later_occurrences(units), "row", "left"),
         {
             text_col: F.when(F.col("text").isNotNull(), remainder),
-            "removed_chars": F.coalesce("removed_chars", F.lit(0)),
+            "removed_chars": F.aggregate(
+                removed, F.lit(0).cast("long"), lambda total, own: total + own["end"] - own["start"]
+            ),
             "removed": removed,
         },
     )
 
 
-def _units(text: Column, pattern: str, min_chars: int) -> Column:
-    def fingerprint(span: Column) -> Column:
-        plain = F.trim(F.regexp_replace(F.lower(span["value"]), r"[^\p{L}\p{M}\p{N}]+", " "))
-        hashed = let(plain, lambda form: F.when(F.length(form) >= min_chars, digest(form)))
-        return F.struct(
-            span["start"].alias("start"), span["end"].alias("end"), hashed.alias("digest")
-        )
+def _units(text: pa.Scalar, pattern: re.Pattern, sentences: bool, least: int) -> Iterator[tuple]:
+    """Each whole unit, each long sentence in it, and each with the short ones that follow it."""
+    for whole in pattern.finditer(text.as_py() or ""):
+        body = whole[0].rstrip("\r\n")
+        parts = _SENTENCE.findall(body)[:-1] if sentences else [body]
+        forms = [part.lower().encode().translate(None, _IGNORED) for part in parts]
+        if len(form := b"".join(forms)) < least:
+            continue
+        yield *whole.span(), xxh3_128_digest(form)
 
-    units = F.transform(match_spans(text, pattern), fingerprint)
-    return F.filter(units, lambda found: found["digest"].isNotNull())
+        offsets = list(accumulate(map(len, parts), initial=whole.start()))
+        long = [index for index, own in enumerate(forms) if len(own) >= least]
+        for first, following in zip(long, [*long[1:], len(parts)]):
+            for end in {first + 1, following}:
+                if len(part := b"".join(forms[first:end])) < len(form):
+                    yield offsets[first], offsets[end], xxh3_128_digest(part)
 
 
 @staged
 def _later_occurrences(units: DataFrame) -> DataFrame:
     """Per row, the units to remove. Only digests and offsets are shuffled, never the text."""
     units = stage(units)
+    repeated = units.groupBy("digest").count().where(F.col("count") > 1)
+    occurrences = stage(units.join(stage(repeated), "digest", "semi"))
     place = F.struct(F.isnull("rank").alias("unranked"), "rank", "row", "start", "id")
-    earliest = (
-        units.groupBy("digest")
-        .agg(F.min(place).alias("kept"), F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )
+    earliest = occurrences.groupBy("digest").agg(F.min(place).alias("kept"))
     removal = F.struct(
         "start", "end", F.col("kept.id").alias("kept_id"), F.col("kept.start").alias("kept_start")
     )
+    widest_first = F.struct("start", -F.col("end"), removal.alias("removal"))
     return (
-        units.join(stage(earliest), "digest")
+        occurrences.join(stage(earliest), "digest")
         .where("row != kept.row OR start != kept.start")
         .groupBy("row")
-        .agg(
-            F.sort_array(F.collect_list(removal)).alias("removed"),
-            F.sum(F.col("end") - F.col("start")).alias("removed_chars"),
-        )
+        .agg(F.sort_array(F.collect_list(widest_first))["removal"].alias("removed"))
+        .withColumn("removed", let(F.col("removed"), _outermost))
+    )
+
+
+def _outermost(spans: Column) -> Column:
+    return F.array_compact(
+        F.zip_with(spans, covered_before(spans), lambda own, reach: F.when(own["end"] > reach, own))
     )

@@ -6,9 +6,7 @@ Texts come as a list in rank order, and results as a list in the same order.
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
-
-import regex
+from itertools import combinations, pairwise
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _PERSONAL = {
@@ -29,19 +27,32 @@ def shingles(tokens, width):
     return set(zip(*(tokens[offset:] for offset in range(width))))
 
 
-def without_repeated_lines(texts, min_chars=30):
+def without_repeated_units(texts, min_bytes=30):
     """Each text's remainder and the spans removed from it."""
-    seen, results = set(), []
-    for text in texts:
-        kept, removed = [], []
-        for line in re.finditer(r"[^\n]+\n?|\n", text or ""):
-            form = regex.sub(r"[^\p{L}\p{M}\p{N}]+", " ", line[0].lower()).strip()
-            if len(form) >= min_chars and form in seen:
-                removed.append(line.span())
-            else:
-                kept.append(line[0])
-            seen.add(form)
-        results.append((text and "".join(kept), removed))
+
+    def form(start, end):
+        return re.sub(r"[^a-z0-9\x80-\U0010ffff]", "", text[start:end].lower()).encode()
+
+    def units(line):
+        yield line.span()
+        last = line.start() + len(line[0].rstrip("\r\n"))
+        stops = re.compile(r"[.!?]\s+|。\s*").finditer(text, line.start(), last)
+        edges = sorted({line.start(), *(stop.end() for stop in stops), last})
+        long = [span for span in pairwise(edges) if len(form(*span)) >= min_bytes]
+        for (start, end), (following, _) in pairwise([*long, (last, last)]):
+            yield from ((start, following), (start, end))
+
+    earliest, results = {}, []
+    for number, text in enumerate(texts):
+        removed = [(0, 0)]
+        for line in re.finditer(r"[^\n]+\n?", text or ""):
+            for start, end in units(line):
+                if len(own := form(start, end)) >= min_bytes:
+                    is_later = earliest.setdefault(own, (number, start)) != (number, start)
+                    if is_later and start >= removed[-1][1]:
+                        removed.append((start, end))
+        gaps = pairwise([*removed, (None, None)])
+        results.append((text and "".join(text[a[1] : b[0]] for a, b in gaps), removed[1:]))
     return results
 
 

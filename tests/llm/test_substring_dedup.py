@@ -1,7 +1,7 @@
 from airtally.llm.queries import read_table, repeated_lines
 from airtally.llm.substring_dedup import remove_repeated_units
-from tests.llm.brute_force import without_repeated_lines
-from tests.llm.samples import ODD_TEXTS, by_id, documents, odd_documents, odd_results
+from tests.llm.brute_force import without_repeated_units
+from tests.llm.samples import ODD_TEXTS, by_id, documents, odd_documents, odd_results, prose
 
 LINE = "Ünits are compared after normalising them"
 
@@ -27,13 +27,20 @@ def test_paragraphs_match_however_they_are_wrapped_and_rank_goes_before_id(spark
     assert [row.text for row in cut] == ["", "rest", *texts[2:]]
 
 
+def test_a_passage_inside_a_line_goes_by_its_sentences(spark):
+    one, two, three, four = (f"{prose(seed, 12)}. " for seed in range(4))
+    docs = documents(spark, [f"{one}No. {two}{three}", f"No. {four}{one}No. {two}Yes.\nend"])
+    assert by_id(remove_repeated_units(docs))[1].text == f"No. {four}Yes.\nend"
+    assert by_id(remove_repeated_units(docs, sentences=False))[1].removed == []
+
+
 def test_odd_rows(spark):
     found = [outcome(row) for row in odd_results(remove_repeated_units(odd_documents(spark)))]
     found[4:6] = sorted(found[4:6], reverse=True)
-    assert found == without_repeated_lines(ODD_TEXTS)
+    assert found == without_repeated_units(ODD_TEXTS)
 
 
 def test_the_query_equals_brute_force(spark, typical):
     texts = [row.text for row in by_id(read_table(spark, typical, "documents"))]
     found = [outcome(row) for row in by_id(repeated_lines(spark, typical))]
-    assert found == without_repeated_lines(texts)
+    assert found == without_repeated_units(texts)
