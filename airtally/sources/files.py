@@ -1,5 +1,6 @@
 """Small file operations on whatever storage the cluster uses, through Hadoop's file system API."""
 
+from collections.abc import Collection
 from contextlib import closing
 from uuid import uuid4
 
@@ -12,32 +13,66 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._to_path(self.path)
-        self._storage = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._storage = self._entry().getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        """A subfolder that shares this one's connection to the storage."""
+        child = object.__new__(Folder)
+        vars(child).update(vars(self), path=f"{self.path}/{name}")
+        return child
 
     def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if the folder does not exist."""
-        if not self._storage.exists(self._root):
+        """The sorted names of the entries that Spark's readers see; none if there is no folder."""
+        if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._root))
+        names = (entry.getPath().getName() for entry in self._storage.listStatus(self._entry()))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._storage.exists(self._entry())
 
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""
-        return self._storage.exists(self._to_path(self._root, name))
+        return self._storage.exists(self._entry(name))
+
+    def create(self) -> None:
+        """Make the folder and its parents, unless they are there."""
+        self._storage.mkdirs(self._entry())
+
+    def move(self, name: str, destination: "Folder") -> None:
+        """Move a file or folder into an existing folder that has no entry of that name."""
+        if not self._storage.rename(self._entry(name), destination._entry(name)):
+            raise OSError(f"could not move {self.path}/{name} to {destination.path}")
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        with closing(self._storage.open(self._to_path(self._root, name))) as stream:
+        with closing(self._storage.open(self._entry(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_text(self, name: str, text: str) -> "OwnFile":
         """Add a small file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._to_path(self._root, f"_draft-{uuid4().hex}")
-        final = self._to_path(self._root, name)
+        draft = self._entry(f"_draft-{uuid4().hex}")
         with closing(self._storage.create(draft, False)) as stream:
             stream.write(bytearray(text.encode()))
-        if self.has(name) or not self._storage.rename(draft, final):
+        if self.has(name) or not self._storage.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
+        return OwnFile(self, name)
+
+    def _entry(self, name: str = ""):
+        return self._to_path(f"{self.path}/{name}")
+
+
+class OwnFile:
+    """A file that this run has just created, and may therefore remove again."""
+
+    def __init__(self, folder: Folder, name: str) -> None:
+        self._folder = folder
+        self._name = name
+
+    def remove(self) -> None:
+        """Delete the file."""
+        self._folder._storage.delete(self._folder._entry(self._name), False)
 
 
 class OwnFolder(Folder):
@@ -49,9 +84,56 @@ class OwnFolder(Folder):
 
     def publish_as(self, name: str) -> None:
         """Rename the finished folder, so that all its files appear under that name together."""
-        if not self._storage.rename(self._root, self._to_path(self._root.getParent(), name)):
+        if not self._storage.rename(self._entry(), self._to_path(self._entry().getParent(), name)):
             raise OSError(f"could not rename {self.path} to {name}")
 
     def remove(self) -> None:
         """Delete the folder with what this run wrote into it."""
-        self._storage.delete(self._root, True)
+        self._storage.delete(self._entry(), True)
+
+
+class Swap:
+    """Exchanges entries of a folder for ones staged where readers do not look.
+
+    It only renames, and can be finished again after a stop at any point. What it takes out ends
+    up under ``_retired``.
+    """
+
+    STAGED, RETIRED = "_staged", "_retired"
+
+    def __init__(self, target: Folder, name: str, outgoing: Collection[str]) -> None:
+        self.name = name
+        self.incoming = target / f"{self.STAGED}/{name}/incoming"
+        self._taken_out = target / f"{self.STAGED}/{name}/replaced"
+        self._target = target
+        self._outgoing = set(outgoing)
+
+    def is_pending(self) -> bool:
+        """Whether the swap has been staged and not yet closed."""
+        return (self._target / self.STAGED).has(self.name)
+
+    def still_outgoing(self) -> set[str]:
+        """The target's entries that have yet to be taken out."""
+        return self._outgoing - set(self._taken_out.names())
+
+    def exchange(self) -> None:
+        """Move the entries. An incoming folder joins one of its name that is staying."""
+        outgoing, present = self.still_outgoing(), set(self._target.names())
+        incoming = self.incoming.names()
+        if outgoing:
+            self._taken_out.create()
+        for name in outgoing.difference(incoming):
+            self._target.move(name, self._taken_out)
+        for name in incoming:
+            if name in outgoing:
+                self._target.move(name, self._taken_out)
+            if name in outgoing or name not in present:
+                self.incoming.move(name, self._target)
+            else:
+                for file in (self.incoming / name).names():
+                    (self.incoming / name).move(file, self._target / name)
+
+    def retire(self) -> None:
+        """Close the swap, keeping what it took out."""
+        (self._target / self.RETIRED).create()
+        (self._target / self.STAGED).move(self.name, self._target / self.RETIRED)

@@ -1,9 +1,13 @@
 """The genre lookup as a CSV file: a header, then a title and its genre on each line."""
 
+import fnmatch
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from airtally.sources.files import Folder, OwnFolder, Swap
+
 # The file's column headings.
 HEADER = ("Game", "Primary Genre")
 
@@ -35,10 +39,22 @@ def read_genre_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_genre_file(genres: DataFrame, path: str) -> None:
-    """Write the lookup into the new folder ``path``. One small enough to edit becomes one file."""
+    """Write the lookup into the folder ``path``. One small enough to edit becomes one file.
+
+    The files of an earlier export are retired once the new ones are complete.
+    """
+    spark = genres.sparkSession
+    folder, staging = Folder(spark, path), OwnFolder(spark, f"{path}/{Swap.STAGED}", "w")
+    earlier = fnmatch.filter(folder.names(), "part-*.csv")
+    swap = Swap(folder, staging.name, earlier)
     entries = genres.select("title", "genre").hint("rebalance")
     in_order = entries.sortWithinPartitions("title", "genre").toDF(*HEADER)
-    in_order.write.options(**_FORMAT).csv(str(path))
+    in_order.write.options(**_FORMAT).csv(swap.incoming.path)
+    swap.exchange()
+    if earlier:
+        swap.retire()
+    else:
+        staging.remove()
 
 
 def parse_genre_lines(lines: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="airtally-"))
-    return context.getCheckpointDir()
+    return Path(_local_folder().name).as_uri()
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A local session's stand-in, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="airtally-", ignore_cleanup_errors=True)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -1,37 +1,35 @@
-"""Parquet tables whose writes take effect completely or not at all.
+"""Plain Parquet folders whose writes take effect completely or not at all.
 
-Overwriting a folder in place destroys the old rows before the new ones are safe. Here every write
-goes to a new subfolder, and only then does a small numbered manifest name the folders that make up
-the table::
+Overwriting a folder in place destroys the old rows before the new ones are safe. Here a write is
+staged where Parquet readers do not look, committed by a small numbered manifest, and only then
+swapped in by renaming::
 
-    scorecard/_manifests/000000002.json
-    scorecard/write=w3f9.../run_date=2024-04-01/part-....parquet
+    history/run_date=2024-04-01/part-....parquet
+    history/_manifests/000000002.json
+    history/_retired/w3f9.../replaced/run_date=2024-04-01/part-....parquet
 
-A stopped job leaves the previous manifest in force. The manifest also records which loads or
-stream batches are applied, so replaying one changes nothing. A table has one writer at a time.
+A job stopped before its commit changes nothing. If it stops during the swap, ``read`` already
+gives the new rows and the next write finishes the renaming. The manifest also records which loads
+or stream batches are applied, so replaying one changes nothing. A table has one writer at a time.
 """
 
 import json
 import math
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import count
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airtally.sources.files import Folder, OwnFolder
+from airtally.sources.files import Folder, OwnFile, OwnFolder, Swap
 from airtally.sources.scratch import materialize
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 
-# A replaced folder stays for this many further writes, so that running readers can finish.
-_GRACE_WRITES = 3
-
 
 class Change(NamedTuple):
     """Identifies a write that must happen once. Numbers under one name arrive in rising order."""
@@ -46,17 +44,24 @@ class _Manifest:
     schema: dict | None = None
     writes_by_partition: dict[str, list[str]] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def live_writes(self) -> set[str]:
-        return {write for writes in self.writes_by_partition.values() for write in writes}
+    last_write: str | None = None
+    last_replaced: list[str] = field(default_factory=list)
 
     def has(self, change: Change | None) -> bool:
         return change is not None and self.applied.get(change.name, -math.inf) >= change.number
 
 
-def _manifest_name(version: int) -> str:
-    return f"{version:09}.json"
+def _partition_of(entry: str) -> str:
+    """An entry of a table's folder is a partition's folder, or a file of an undivided table."""
+    return entry if "=" in entry else _WHOLE_TABLE
+
+
+def _is_among(entry: str, partitions: set[str] | None) -> bool:
+    return partitions is None or _partition_of(entry) in partitions
+
+
+def _data_entries(folder: Folder) -> set[str]:
+    return {name for name in folder.names() if "=" in name or name.endswith(".parquet")}
 
 
 class StoredTable:
@@ -73,8 +78,10 @@ class StoredTable:
         self.path = str(path).rstrip("/")
         self.partition_by = partition_by
         self.sort_by = sort_by
-        self._manifests = Folder(spark, f"{self.path}/_manifests")
-        self._own_writes: dict[OwnFolder, int] = {}
+        self._folder = Folder(spark, self.path)
+        self._manifests = self._folder / "_manifests"
+        self._own_writes: set[str] = set()
+        self._own_manifests: list[OwnFile] = []
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -123,9 +130,10 @@ class StoredTable:
         change: Change | None = None,
     ) -> None:
         """Rewrite the partitions that the rows fall into as ``combine(stored rows, rows)``."""
-        if self.has(change):
+        manifest = self._settled_manifest()
+        if manifest.has(change):
             return
-        if not self.exists():
+        if manifest.schema is None:
             self.replace(rows, change)
         elif self.partition_by is None:
             self.replace(combine(self.read(), rows), change)
@@ -159,99 +167,115 @@ class StoredTable:
 
     def insert_new(self, rows: DataFrame, key: Sequence[str], change: Change | None = None) -> None:
         """Append the rows that are ``unseen``, leaving every stored row as it is."""
-        if not self.has(change):
+        if not self._settled_manifest().has(change):
             self.append(self.unseen(materialize(rows), key) if self.exists() else rows, change)
 
     def compact(
         self, shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows, max_writes: int = 50
     ) -> None:
         """Rewrite, through ``shrink``, the partitions that too many appends have scattered."""
-        stored = self._manifest().writes_by_partition
+        stored = self._settled_manifest().writes_by_partition
         if scattered := {name for name, writes in stored.items() if len(writes) > max_writes}:
             rows = shrink(self._read_folders(scattered))
             self._write(rows, None, replaces=lambda name: name in scattered)
 
     def record(self, change: Change) -> None:
         """Note a change as done without touching any row."""
-        self._commit(self._manifest(), change)
+        self._commit(self._settled_manifest(), change)
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced or stopped writes, for the owner's retention policy."""
-        live = self._manifest().live_writes
-        names = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{n}" for n in names if n.startswith("write=") and n not in live]
+        staged, retired = self._folder / Swap.STAGED, self._folder / Swap.RETIRED
+        found = [f"{folder.path}/{name}" for folder in (staged, retired) for name in folder.names()]
+        return [path for path in found if path != f"{staged.path}/{self._manifest().last_write}"]
 
     def _manifest(self) -> _Manifest:
-        """The newest manifest. Versions have no gaps, so it is found without listing them all."""
+        """The newest manifest. The older ones are not needed and may be pruned."""
+        names = self._manifests.names()
+        return _Manifest(**json.loads(self._manifests.read_text(names[-1])) if names else {})
 
-        def is_missing(version: int) -> bool:
-            return not self._manifests.has(_manifest_name(version))
+    def _settled_manifest(self) -> _Manifest:
+        """The manifest for a writer, who first finishes the swap of one that was stopped."""
+        manifest = self._manifest()
+        if swap := self._unfinished_swap(manifest):
+            swap.exchange()
+            swap.retire()
+        return manifest
 
-        beyond = next(2**power for power in count() if is_missing(2**power))
-        newest = bisect_left(range(1, beyond), True, key=is_missing)
-        if not newest:
-            return _Manifest()
-        return _Manifest(**json.loads(self._manifests.read_text(_manifest_name(newest))))
+    def _unfinished_swap(self, manifest: _Manifest) -> Swap | None:
+        swap = Swap(self._folder, manifest.last_write, manifest.last_replaced)
+        return swap if manifest.last_write and swap.is_pending() else None
 
     def _folder_names(self, partitions: Iterable[object]) -> set[str]:
         values = (_NULL_PARTITION if value is None else value for value in partitions)
         return {f"{self.partition_by}={value}" for value in values}
 
-    def _read_folders(self, names: Iterable[str] | None) -> DataFrame:
+    def _read_folders(self, names: set[str] | None) -> DataFrame:
         manifest = self._manifest()
         if manifest.schema is None:
             raise FileNotFoundError(f"no table is stored in {self.path}")
-        schema, stored = StructType.fromJson(manifest.schema), manifest.writes_by_partition
-        wanted = stored if names is None else names
-        paths = [f"{self.path}/{write}/{name}" for name in wanted for write in stored.get(name, [])]
-        if not paths:
+        schema = StructType.fromJson(manifest.schema)
+        entries = {self.path: _data_entries(self._folder)}
+        if swap := self._unfinished_swap(manifest):
+            entries[self.path] -= swap.still_outgoing()
+            entries[swap.incoming.path] = _data_entries(swap.incoming)
+        parts = [
+            self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+            for base, own in entries.items()
+            if (paths := [f"{base}/{e}" for e in sorted(own) if _is_among(e, names)])
+        ]
+        if not parts:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*schema.names)
+        return reduce(DataFrame.union, parts).select(*schema.names)
 
     def _write(
         self, rows: DataFrame, change: Change | None, replaces: Callable[[str], bool]
     ) -> None:
-        manifest = self._manifest()
+        manifest, present = self._settled_manifest(), _data_entries(self._folder)
         if manifest.has(change):
             return
-        folder = OwnFolder(self.spark, self.path, "write=w")
-        kept = {n: writes for n, writes in manifest.writes_by_partition.items() if not replaces(n)}
-        for name in self._write_files(rows, folder):
-            kept.setdefault(name, []).append(folder.name)
-        manifest.schema = rows.schema.jsonValue()
-        manifest.writes_by_partition = kept
+        if manifest.schema is None and present:
+            raise FileExistsError(f"{self.path} holds Parquet files that belong to no stored table")
+        stored = manifest.writes_by_partition
+        replaced = {name: stored.pop(name) for name in list(stored) if replaces(name)}
+        replaced_writes = {write for writes in replaced.values() for write in writes}
+
+        staging = OwnFolder(self.spark, f"{self.path}/{Swap.STAGED}", "w")
+        manifest.schema, manifest.last_write = rows.schema.jsonValue(), staging.name
+        manifest.last_replaced = sorted(e for e in present if _partition_of(e) in replaced)
+        swap = Swap(self._folder, staging.name, manifest.last_replaced)
+        self._write_files(rows, swap.incoming.path)
+        for name in set(map(_partition_of, _data_entries(swap.incoming))):
+            stored.setdefault(name, []).append(staging.name)
         self._commit(manifest, change)
-        self._own_writes[folder] = manifest.version
-        self._remove_own_replaced_writes(manifest)
 
-    def _write_files(self, rows: DataFrame, folder: Folder) -> list[str]:
-        """Write the rows and return the names of the partition folders they went to."""
+        swap.exchange()
+        # A long-running stream must not pile up copies, but earlier runs' files are never deleted.
+        if replaced_writes <= self._own_writes:
+            staging.remove()
+        else:
+            swap.retire()
+        self._own_writes.add(staging.name)
+
+    def _write_files(self, rows: DataFrame, path: str) -> None:
         if self.partition_by is None:
-            rows.write.parquet(folder.path)
-            return [_WHOLE_TABLE]
+            rows.write.parquet(path)
+            return
         # Rebalancing gathers a small partition into one file and spreads a hot one over many tasks.
         laid_out = rows.hint("rebalance", self.partition_by)
         laid_out = laid_out.sortWithinPartitions(self.partition_by, *self.sort_by)
-        laid_out.write.partitionBy(self.partition_by).parquet(folder.path)
-        return [name for name in folder.names() if name.startswith(f"{self.partition_by}=")]
+        laid_out.write.partitionBy(self.partition_by).parquet(path)
 
     def _commit(self, manifest: _Manifest, change: Change | None) -> None:
         manifest.version += 1
         if change is not None:
             manifest.applied[change.name] = change.number
-        self._manifests.create_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
-
-    def _remove_own_replaced_writes(self, manifest: _Manifest) -> None:
-        """Keep a long-running stream from piling up copies. Earlier runs' files are left alone."""
-        live = manifest.live_writes
-        for folder, last_used in list(self._own_writes.items()):
-            if folder.name in live:
-                self._own_writes[folder] = manifest.version
-            elif manifest.version - last_used > _GRACE_WRITES:
-                folder.remove()
-                del self._own_writes[folder]
+        name, text = f"{manifest.version:09}.json", json.dumps(asdict(manifest))
+        self._own_manifests.append(self._manifests.create_text(name, text))
+        # The one before the newest stays for a reader who has just listed them.
+        if len(self._own_manifests) > 2:
+            self._own_manifests.pop(0).remove()
 
 
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -8,17 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airtally.definitions import definition
-from airtally.sources.schemas import SCHEMAS
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect(config={"temp_directory": ""})
     connection.execute("SET TimeZone = 'UTC'")
-    for table in SCHEMAS:
-        path = Path(folder) / f"{table}.parquet"
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 

@@ -23,6 +23,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -52,15 +53,22 @@ def spark_settings(spark) -> Callable:
 
 
 @pytest.fixture(scope="session")
-def typical() -> Path:
+def test_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def typical(test_data) -> Path:
     """Some hundred channels with the usual dirt."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return test_data / "sf0.01"
 
 
 @pytest.fixture(scope="session")
-def large() -> Path:
+def large(test_data) -> Path:
     """Enough channels to measure the quality of models and estimates."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+    return test_data / "sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -56,6 +56,7 @@ def test_a_failed_write_leaves_the_earlier_rows_and_is_not_recorded(table, rows)
     with pytest.raises(PySparkException):
         table.replace(failing, Change("load"))
     assert ids(table) == [1, 2, 3]
+    assert table.spark.read.parquet(table.path).count() == 3
     assert not table.has(Change("load"))
 
 
@@ -85,20 +86,57 @@ def test_compaction_gathers_scattered_rows(spark, tmp_path, rows, partition_by):
     table = StoredTable(spark, tmp_path, partition_by)
     for number in range(3):
         table.append(rows((MONDAY, number)), Change("batch", number))
+    scattered = set(table.read().inputFiles())
     table.compact(max_writes=2)
     assert ids(table) == [0, 1, 2]
-    assert len({path.parent for path in local_paths(table.read())}) == 1
+    gathered = set(table.read().inputFiles())
+    table.compact(max_writes=1)
+    assert scattered.isdisjoint(gathered) and set(table.read().inputFiles()) == gathered
     assert table.has(Change("batch", 2))
 
 
-def test_only_a_writers_own_replaced_folders_are_removed(spark, table, rows):
-    earlier_files = local_paths(table.read())
+def test_an_earlier_runs_files_are_retired_and_only_a_writers_own_removed(spark, table, rows):
+    earlier_files = {path.name for path in local_paths(table.read())}
     later_run = StoredTable(spark, table.path, "day")
-    for number in range(8):
+    for number in range(5):
         later_run.replace(rows((MONDAY, number)))
-    assert ids(later_run) == [7]
-    assert all(path.exists() for path in earlier_files)
-    assert len(later_run.unused_folders()) == 4
+    assert spark.read.parquet(table.path).collect() == [(4, MONDAY)]
+    [retired] = later_run.unused_folders()
+    assert {path.name for path in Path(retired).rglob("*.parquet")} == earlier_files
+    assert len(list(Path(table.path).rglob("*.parquet"))) == 4
+
+
+@pytest.mark.parametrize("partition_by, moves", [("day", 0), ("day", 3), (None, 1)])
+def test_a_stopped_swap_is_read_as_done_and_finished_by_the_next_writer(
+    spark, tmp_path, rows, monkeypatch, partition_by, moves
+):
+    StoredTable(spark, tmp_path, partition_by).replace(rows((MONDAY, 1), (TUESDAY, 2), (None, 3)))
+    move, allowed = Folder.move, iter(range(moves))
+
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError("made-up stop")
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", move_or_stop)
+        StoredTable(spark, tmp_path, partition_by).replace(rows((MONDAY, 4), (TUESDAY, 5)))
+    reopened = StoredTable(spark, tmp_path, partition_by)
+    assert ids(reopened) == [4, 5]
+    reopened.append(rows((MONDAY, 6)))
+    assert sorted(row.id for row in spark.read.parquet(str(tmp_path)).collect()) == [4, 5, 6]
+
+
+def test_old_manifests_may_be_pruned(table, rows):
+    table.append(rows((MONDAY, 4)))
+    Path(table.path, "_manifests", "000000001.json").unlink()
+    assert ids(table) == [1, 2, 3, 4]
+
+
+def test_another_tools_files_are_not_taken_over(spark, tmp_path, rows):
+    rows((MONDAY, 1)).write.parquet(str(tmp_path / "foreign"))
+    with pytest.raises(FileExistsError, match="no stored table"):
+        StoredTable(spark, tmp_path / "foreign").replace(rows((MONDAY, 2)))
 
 
 def test_two_writers_cannot_claim_the_same_manifest(spark, tmp_path):
