@@ -31,6 +31,11 @@ class TimeRange:
             inside &= F.col(column) < F.lit(self.end)
         return inside
 
+    def slices(self, count: int) -> list["TimeRange"]:
+        """A closed range cut into that many equal parts."""
+        cuts = (self.start + (self.end - self.start) * part / count for part in range(count + 1))
+        return [TimeRange(start, end) for start, end in pairwise(cuts)]
+
     def __str__(self) -> str:
         return "..".join(bound.isoformat() if bound else "" for bound in (self.start, self.end))
 

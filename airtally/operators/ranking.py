@@ -1,10 +1,11 @@
 """Exact ranks and running totals over groups too large to sort in one task.
 
-An ordered window sends a whole group to one task. Here the values are first cut into narrow bands
-by magnitude. Only the bands' totals are ordered per group, and each band is then ordered on its
-own, starting from the total of the bands before it.
+An ordered window sends a whole group to one task. Here the values are first cut into narrow bands.
+Only the bands' totals are ordered per group, and each band is then ordered on its own, starting
+from the total of the bands before it.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,6 +20,21 @@ def magnitude_band(value: str) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
 
 
+def even_bands(distinct: DataFrame, value: str) -> Column:
+    """Like ``magnitude_band``, but with as many equally full bands as Spark has partitions."""
+    bands = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [band / bands for band in range(1, bands + 1)]
+    number = F.col(value).cast("double")
+    edges = distinct.agg(F.percentile_approx(number, shares, 10 * bands)).first()[0] or []
+    listed = F.from_json(F.lit(json.dumps(edges)), "array<double>")
+
+    def bisect(band: Column, stride: Column) -> Column:
+        return F.when(F.get(listed, band + stride - 1) < number, band + stride).otherwise(band)
+
+    strides = [1 << power for power in reversed(range(bands.bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), bisect)
+
+
 def sum_before(column: str, window: WindowSpec) -> Column:
     """The sum over the earlier rows of an ordered window, 0 for the first row."""
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -37,18 +53,15 @@ def with_standing(
     Adds a struct ``standing``. Its fields ``rows_before``, ``rows_equal`` and ``rows_total`` count
     the rows with a strictly earlier value, with the same value and in all. The same three exist
     for ``values``, counting distinct values, and for each name in ``amounts``, summing the column
-    it maps to. Keys and values must not be null. The rows are read three times, so pass a
+    it maps to. Keys and values must not be null. The rows are read several times, so pass a
     materialized table.
     """
     sums = {name: F.sum(column) for name, column in (amounts or {}).items()}
     measures = {"rows": F.count("*"), "values": F.lit(1), **sums}
     in_order = F.desc if descending else F.asc
 
-    distinct = (
-        rows.groupBy(*keys, value)
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .withColumn("band", magnitude_band(value))
-    )
+    distinct = rows.groupBy(*keys, value).agg(*(m.alias(name) for name, m in measures.items()))
+    distinct = distinct.withColumn("band", even_bands(distinct, value))
     group = Window.partitionBy(*keys)
     bands = (
         distinct.groupBy(*keys, "band")

@@ -21,7 +21,7 @@ _PARTS = 2_000
 def salted_join(
     rows: DataFrame, register: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left or semi join in which each hot value of the first key is spread over tasks.
+    """An inner, left, semi or anti join that spreads each hot value of the first key over tasks.
 
     Only the register's rows for the hot keys are repeated, so Spark can still broadcast a small
     register. ``rows`` is read once more for that key, and should come straight from a scan.
@@ -30,14 +30,35 @@ def salted_join(
     return _join(_with_origin(rows), register, keys, how, hot).drop("origin")
 
 
-def salted_star_join(rows: DataFrame, **registers: DataFrame) -> DataFrame:
-    """Inner ``salted_join`` to several registers, each named by its key, after one look at rows."""
-    joined = _with_origin(rows)
-    for key, hot in _hot_values(rows, list(registers)).items():
+def salted_star_join(
+    rows: DataFrame, counts: DataFrame | None = None, **registers: DataFrame
+) -> DataFrame:
+    """Inner ``salted_join`` to several registers, each named by its key, after one look at rows.
+
+    A table that already has the ``count`` of rows by those keys saves that look.
+    """
+    keys, joined = list(registers), _with_origin(rows)
+    found = _hot_values(rows, keys) if counts is None else _hot_among_counts(counts, keys)
+    for key, hot in found.items():
         joined = _join(joined, registers[key], [key], "inner", hot)
     return joined.drop("origin")
 
 
+def _hot_among_counts(counts: DataFrame, keys: Sequence[str]) -> dict[str, dict[object, int]]:
+    share = F.sum("count") / counts.agg(F.sum("count")).scalar()
+    hot = (
+        counts.unpivot("count", list(keys), "key", "value")
+        .groupBy("key", "value")
+        .agg(share.alias("share"))
+        .where(F.col("share") * _HOT_ONE_IN > 1)
+        .collect()
+    )
+    return {
+        key: {row.value: math.ceil(_PARTS * row.share) for row in hot if row.key == key}
+        for key in keys
+    }
+
+
 def _hot_values(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[object, int]]:
     """Each key's hot values with their number of parts, from a frequent-items sketch."""
     sizes = F.lit(_HOT_ONE_IN), F.lit(_TRACKED_KEYS)
@@ -54,8 +75,9 @@ def _hot_values(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[object,
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:
-    # Unlike a random number, a row's input partition is the same when a lost task is run again.
-    return rows.withColumn("origin", F.spark_partition_id())
+    # Unlike a random number or a row's position, its values and input partition are the same when
+    # a lost task is run again. Only identical rows that one task has read stay together.
+    return rows.withColumn("origin", F.xxhash64(F.spark_partition_id(), *rows.columns))
 
 
 def _join(

@@ -52,7 +52,7 @@ def approx_genre_overlap(
     """
     inputs = open_inputs(spark, source)
     genres = materialize(
-        inputs.samples.where(config.trailing_window.holds())
+        inputs.samples_within(config.trailing_window)
         .where(not_null("channel_id", "game_id"))
         .groupBy("game_id")
         .agg(_channel_sketch())

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
@@ -11,26 +11,33 @@ from airtally.functions.measures import inside_fences
 from airtally.functions.nulls import not_null
 from airtally.plans.scoring.run import ScoringRun
 from airtally.sources.inputs import Source, open_inputs
-from airtally.sources.scratch import materialize
 
 
 def approx_outlier_filter(
-    spark: SparkSession, source: Source, config: Config = DEFAULTS, accuracy: int = 1_000
+    spark: SparkSession, source: Source, config: Config = DEFAULTS
 ) -> DataFrame:
-    """Each channel's audience without outliers, with fences from approximate quartiles."""
-    polls = open_inputs(spark, source).samples.where(config.local_window.holds())
-    polls = polls.where(not_null("channel_id", "viewers"))
-    quartiles = _approx_quantiles(
-        polls, ["channel_id"], "viewers", {"p25": 0.25, "p75": 0.75}, accuracy
-    )
-    kept = F.when(inside_fences(config.fence_multiplier), F.col("count"))
-    clean_acv = F.sum(kept * F.col("viewers")) / F.sum(kept)
+    """Each channel's audience without outliers, with fences from approximate quartiles.
+
+    The quartiles are the nearest viewer counts that occur, without interpolation. They and the
+    totals all come from one histogram, so the samples are read once and nothing is joined.
+    """
+    polls = open_inputs(spark, source).samples_within(config.local_window)
+    channel = Window.partitionBy("channel_id")
+    count, viewers = F.col("count"), F.col("viewers")
+    quartiles = {
+        name: F.min(F.when(F.col("reached") >= share * F.col("samples"), viewers)).over(channel)
+        for name, share in (("p25", 0.25), ("p75", 0.75))
+    }
+    kept = F.when(inside_fences(config.fence_multiplier), count)
     return (
-        polls.groupBy("channel_id", "viewers")
+        polls.where(not_null("channel_id", "viewers"))
+        .groupBy("channel_id", "viewers")
         .count()
-        .join(materialize(quartiles), "channel_id")
-        .groupBy(*quartiles.columns)
-        .agg(F.sum(kept).alias("kept"), clean_acv.alias("clean_acv"))
+        .withColumn("reached", F.sum(count).over(channel.orderBy(viewers)))
+        .withColumn("samples", F.sum(count).over(channel))
+        .withColumns(quartiles)
+        .groupBy("channel_id", "samples", *quartiles)
+        .agg(F.sum(kept).alias("kept"), (F.sum(kept * viewers) / F.sum(kept)).alias("clean_acv"))
     )
 
 

@@ -24,10 +24,10 @@ def similar_channels(
 ) -> DataFrame:
     """For each established channel, the channels with the most similar airtime per game (cosine).
 
-    A neighbour may be missed, but the returned similarities are proven to sum to at least
-    ``accuracy`` times those of the true nearest ones. An accuracy of 1 makes the search exact.
+    The similarities are exact, but a neighbour may be missed. The search aims for them to sum to at
+    least ``accuracy`` times those of the true nearest ones, at a cost in step with the channels.
     """
-    rollup = rollup_samples(open_inputs(spark, source).samples, config)
+    rollup = rollup_samples(open_inputs(spark, source), config)
     amounts = materialize(
         rollup.select("channel_id", "game_id", "samples").toDF("id", "feature", "amount").dropna()
     )
@@ -50,9 +50,11 @@ def channel_game_effects(
     The log audience of a channel with a game is fitted as the overall mean plus a channel effect
     plus a game effect, by least squares with a ridge ``penalty`` on the effects.
     """
-    counted = open_inputs(spark, source).samples.where(F.col("viewers") >= 0)
+    inputs = open_inputs(spark, source)
+    counted = inputs.samples_within(config.trailing_window).where(F.col("viewers") >= 0)
     pairs, overall = materialize_measured(
-        rollup_samples(counted.where(not_null("channel_id", "game_id")), config)
+        rollup_samples(inputs.replacing(stream_peeks=counted), config)
+        .where(not_null("channel_id", "game_id"))
         .where(F.col("samples") > config.min_title_samples)
         .select("channel_id", "game_id", F.log1p(average_viewers()).alias("y")),
         mean=F.coalesce(F.avg("y"), F.lit(0.0)),

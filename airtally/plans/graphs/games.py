@@ -130,7 +130,7 @@ def first_genres(inputs: Inputs) -> DataFrame:
 
 def _regularly_aired(inputs: Inputs, config: Config) -> DataFrame:
     """The channel and game pairs with enough recent samples to count."""
-    rollup = rollup_samples(inputs.samples, config)
+    rollup = rollup_samples(inputs, config)
     regular = rollup.where(F.col("samples") > config.min_title_samples)
     return materialize(regular.select("channel_id", "game_id").dropna())
 

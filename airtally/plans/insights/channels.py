@@ -61,7 +61,7 @@ def period_channel_trend(
     """
     active = (
         open_inputs(spark, source)
-        .samples.where(config.local_window.holds())
+        .samples_within(config.local_window)
         .where(not_null("channel_id"))
         .groupBy("channel_id", period_number(config.periods).alias("period_no"), "game_id")
         .agg(*audience_totals())
@@ -101,7 +101,7 @@ def rolling_game_variety(
     first_run = F.greatest(day, F.lit(earliest.run_date))
     last_run = F.least(F.date_add(day, config.lookback_days), F.lit(config.run_date))
     return (
-        inputs.samples.where(covering([earliest.trailing_window, config.trailing_window]).holds())
+        inputs.samples_within(covering([earliest.trailing_window, config.trailing_window]))
         .groupBy("channel_id", "game_id", first_run.alias("first_run"), last_run.alias("last_run"))
         .agg(F.sum("viewers").alias("viewer_sum"))
         .join(inputs.games.where(not_null("title")), "game_id", "semi")
@@ -171,7 +171,7 @@ def channel_audience_share(
     slot = interval_number("pulled_at", config.slot)
     market = ["game_id", "lang", "slot"]
     counted = (F.col("viewers") >= 0) & F.col("game_id").isNotNull()
-    polls = inputs.samples.where(config.trailing_window.holds() & counted)
+    polls = inputs.samples_within(config.trailing_window).where(counted)
     appearances = materialize(
         salted_join(polls, channel_languages(inputs.channels), ["channel_id"])
         .withColumn("slot", slot)

@@ -31,7 +31,7 @@ def game_market(spark: SparkSession, source: Source, config: Config = DEFAULTS)
     """
     inputs = open_inputs(spark, source)
     is_complete = not_null("channel_id", "game_id", "viewers")
-    polls = inputs.samples.where(config.trailing_window.holds() & is_complete)
+    polls = inputs.samples_within(config.trailing_window).where(is_complete)
     of_channel = F.col("channel_id").isNotNull()
     by_size = F.struct(-F.col("viewer_sum"), "channel_id")
     games, market = materialize_measured(
@@ -64,7 +64,7 @@ def prime_time_grid(spark: SparkSession, source: Source, config: Config = DEFAUL
     weekday, hour = local_weekday_and_hour("pulled_at", config.timezone)
     cell = ["lang", "weekday_no", "hour_no"]
     polls = salted_join(
-        inputs.samples.where(config.local_window.holds()),
+        inputs.samples_within(config.local_window),
         channel_languages(inputs.channels),
         ["channel_id"],
     ).withColumns({"weekday_no": weekday, "hour_no": hour})

@@ -39,7 +39,7 @@ def repeated_outlier_trim(
     def trimmed(viewers: pd.Series, counts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(trim, viewers, counts))
 
-    polls = open_inputs(spark, source).samples.where(config.local_window.holds())
+    polls = open_inputs(spark, source).samples_within(config.local_window)
     return (
         viewer_histogram(polls.where(not_null("channel_id")), ["channel_id"])
         .groupBy("channel_id")

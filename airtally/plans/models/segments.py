@@ -41,8 +41,9 @@ def channel_segments(
 def segment_features(inputs: Inputs, config: Config) -> DataFrame:
     """The model's features for each channel with more than the minimum airtime."""
     viewers = F.when(F.col("viewers") >= 0, F.col("viewers"))
-    samples = inputs.samples.where(not_null("channel_id")).withColumn("viewers", viewers)
-    by_game = with_game_flags(rollup_samples(samples, config), inputs.games, inputs.title_lists)
+    samples = inputs.samples_within(config.trailing_window).where(not_null("channel_id"))
+    inputs = inputs.replacing(stream_peeks=samples.withColumn("viewers", viewers))
+    by_game = with_game_flags(rollup_samples(inputs, config), inputs.games, inputs.title_lists)
     totals = channel_totals(
         by_game,
         (sum_where(F.col("is_shooter"), "samples") / F.sum("samples")).alias("shooter_share"),

@@ -19,12 +19,18 @@ from airtally.functions.measures import (
     sum_where,
 )
 from airtally.functions.nulls import not_null
-from airtally.functions.periods import covering
+from airtally.functions.periods import TimeRange, covering, utc_day
 from airtally.sources.inputs import Inputs
 
 CHANNEL_KEYS = ["run_date", "channel_id"]
 
 
+def scoring_span(config: Config, run_dates: Sequence[date]) -> TimeRange:
+    """The time that both windows of all the run dates cover."""
+    runs = map(config.on, run_dates)
+    return covering(window for run in runs for window in (run.trailing_window, run.local_window))
+
+
 def audience_cells(samples: DataFrame, config: Config, run_dates: Sequence[date]) -> DataFrame:
     """How often each channel drew each viewer count with each game: all that scoring needs.
 
@@ -32,7 +38,6 @@ def audience_cells(samples: DataFrame, config: Config, run_dates: Sequence[date]
     The counts of separate sets of samples can be added up.
     """
     runs = [config.on(run_date) for run_date in sorted(set(run_dates))]
-    windows = [window for run in runs for window in (run.trailing_window, run.local_window)]
     counts = (
         F.struct(
             F.lit(run.run_date).alias("run_date"),
@@ -42,7 +47,7 @@ def audience_cells(samples: DataFrame, config: Config, run_dates: Sequence[date]
         for run in runs
     )
     return (
-        samples.where(covering(windows).holds())
+        samples.where(scoring_span(config, run_dates).holds())
         .groupBy("channel_id", "game_id", "viewers")
         .agg(F.array(*counts).alias("runs"))
         .select("channel_id", "game_id", "viewers", F.inline("runs"))
@@ -56,10 +61,39 @@ def merge_cells(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*CHANNEL_KEYS, "game_id", "viewers").agg(*counts)
 
 
-def rollup_samples(samples: DataFrame, config: Config) -> DataFrame:
+def daily_cells(samples: DataFrame, config: Config) -> DataFrame:
+    """Audience cells per UTC day and local day, from which any run date's can be added up."""
+    local_day = utc_day(F.from_utc_timestamp("pulled_at", config.timezone))
+    days = utc_day("pulled_at").alias("pulled_day"), local_day.alias("local_day")
+    return (
+        samples.where(not_null("pulled_at"))
+        .groupBy(*days, "channel_id", "game_id", "viewers")
+        .agg(F.count("*").alias("samples"))
+    )
+
+
+def window_cells(days: DataFrame, config: Config) -> DataFrame:
+    """The run date's ``audience_cells``, from ``daily_cells``."""
+
+    def within(day: str, days_back: int) -> Column:
+        first_day = config.days_back(days_back)
+        return sum_where(F.col(day).between(first_day, config.run_date), "samples")
+
+    return (
+        days.groupBy("channel_id", "game_id", "viewers")
+        .agg(
+            F.lit(config.run_date).alias("run_date"),
+            within("pulled_day", config.lookback_days).alias("trailing_samples"),
+            within("local_day", config.lookback_days - 1).alias("local_samples"),
+        )
+        .where((F.col("trailing_samples") > 0) | (F.col("local_samples") > 0))
+    )
+
+
+def rollup_samples(inputs: Inputs, config: Config) -> DataFrame:
     """Audience totals per channel and game over the trailing window. Null ids are kept."""
     return (
-        samples.where(config.trailing_window.holds())
+        inputs.samples_within(config.trailing_window)
         .groupBy("channel_id", "game_id")
         .agg(*audience_totals())
         .withColumn("run_date", F.lit(config.run_date))
@@ -77,12 +111,12 @@ def rollup_days(days: DataFrame, config: Config) -> DataFrame:
     )
 
 
-def rollup_cells(cells: DataFrame) -> DataFrame:
-    """The same rollup as ``rollup_samples``, from audience cells."""
+def rollup_cells(cells: DataFrame, by_game: bool = True) -> DataFrame:
+    """The same rollup as ``rollup_samples`` from audience cells, or else one per channel."""
     samples = F.col("trailing_samples")
     return (
         cells.where(samples > 0)
-        .groupBy(*CHANNEL_KEYS, "game_id")
+        .groupBy([*CHANNEL_KEYS, "game_id"] if by_game else CHANNEL_KEYS)
         .agg(
             F.sum(samples).alias("samples"),
             sum_where(F.col("viewers").isNotNull(), "trailing_samples").alias("viewer_samples"),

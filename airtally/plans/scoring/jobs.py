@@ -26,7 +26,7 @@ def channel_game_activity(
     Covers the trailing window. Null and unregistered ids keep their rows, without name or title.
     """
     inputs = open_inputs(spark, source)
-    rollup = activity.rollup_samples(inputs.samples, config)
+    rollup = activity.rollup_samples(inputs, config)
     return (
         activity.game_activity(rollup, inputs.games, inputs.title_lists, config)
         .join(inputs.channels, "channel_id", "left")
@@ -47,7 +47,7 @@ def channel_game_activity(
 
 def channel_acv(spark: SparkSession, source: Source, config: Config = DEFAULTS) -> DataFrame:
     """Average concurrent viewers of every channel in the trailing window, outliers included."""
-    recent = open_inputs(spark, source).samples.where(config.trailing_window.holds())
+    recent = open_inputs(spark, source).samples_within(config.trailing_window)
     return recent.groupBy("channel_id").agg(
         F.count("*").alias("samples"), F.avg("viewers").alias("acv")
     )
@@ -59,7 +59,7 @@ def content_mix(spark: SparkSession, source: Source, config: Config = DEFAULTS)
     A channel is eligible with a name, a language and more than the minimum airtime.
     """
     inputs = open_inputs(spark, source)
-    rollup = activity.rollup_samples(inputs.samples, config)
+    rollup = activity.rollup_samples(inputs, config)
     return activity.eligible_mix(rollup, inputs, config).select(
         "channel_id",
         "name",
@@ -109,9 +109,10 @@ def clean_samples(spark: SparkSession, source: Source, config: Config = DEFAULTS
     A raid or a front-page feature would otherwise pass for a change in the regular audience.
     """
     run = ScoringRun.start(spark, source, config)
-    polls = run.inputs.samples.where(config.local_window.holds())
+    polls = run.inputs.samples_within(config.local_window)
+    counts = run.cells.withColumnRenamed("local_samples", "count")
     return (
-        salted_star_join(polls, channel_id=run.quartiles, game_id=run.inputs.games)
+        salted_star_join(polls, counts, channel_id=run.quartiles, game_id=run.inputs.games)
         .where(inside_fences(config.fence_multiplier))
         .select("name", "title", "channel_id", "viewers", "game_id")
     )
@@ -138,7 +139,7 @@ def game_shares(spark: SparkSession, source: Source, config: Config = DEFAULTS)
     Games without a title have no row but count toward the channel's total.
     """
     inputs = open_inputs(spark, source)
-    return _game_shares(activity.rollup_samples(inputs.samples, config), inputs, config)
+    return _game_shares(activity.rollup_samples(inputs, config), inputs, config)
 
 
 def title_shares(spark: SparkSession, source: Source, config: Config = DEFAULTS) -> DataFrame:
@@ -185,14 +186,14 @@ def variety_scores(spark: SparkSession, source: Source, config: Config = DEFAULT
     Only names that aired at least one title with a genre have a row.
     """
     inputs = open_inputs(spark, source)
-    rollup = activity.rollup_samples(inputs.samples, config)
+    rollup = activity.rollup_samples(inputs, config)
     return _variety(rollup, inputs, config).drop("run_date")
 
 
 def channel_profile(spark: SparkSession, source: Source, config: Config = DEFAULTS) -> DataFrame:
     """One wide row per eligible channel: audience, content mix, shooter band and variety."""
     inputs = open_inputs(spark, source)
-    return profiles(activity.rollup_samples(inputs.samples, config), inputs, config)
+    return profiles(activity.rollup_samples(inputs, config), inputs, config)
 
 
 def profiles(rollup: DataFrame, inputs: Inputs, config: Config) -> DataFrame:
@@ -262,7 +263,7 @@ def _variety(rollup: DataFrame, inputs: Inputs, config: Config) -> DataFrame:
 
 
 def _label_shares(inputs: Inputs, labels: DataFrame, config: Config) -> DataFrame:
-    rollup = activity.rollup_samples(inputs.samples, config)
+    rollup = activity.rollup_samples(inputs, config)
     return variety.label_shares(variety.with_names(rollup, inputs.channels), labels, config)
 
 

@@ -53,8 +53,9 @@ class ScoringRun:
     ) -> "ScoringRun":
         """Read the samples for the configured run date, or for several run dates at once."""
         inputs = open_inputs(spark, source).checked("channels", "games")
-        cells = activity.audience_cells(inputs.samples, config, run_dates or [config.run_date])
-        return cls(materialize(cells), inputs, config)
+        run_dates = run_dates or [config.run_date]
+        samples = inputs.samples_within(activity.scoring_span(config, run_dates))
+        return cls(materialize(activity.audience_cells(samples, config, run_dates)), inputs, config)
 
     @cached_property
     def rollup(self) -> DataFrame:
@@ -64,7 +65,9 @@ class ScoringRun:
     @cached_property
     def eligible(self) -> DataFrame:
         """The channels that may be scored, with name, language and average viewers."""
-        totals = activity.channel_totals(self.rollup)
+        # Jobs that need no more of the rollup than this should not have to store it.
+        rollup = vars(self).get("rollup") or activity.rollup_cells(self.cells, by_game=False)
+        totals = activity.channel_totals(rollup)
         return activity.eligible_channels(totals, self.inputs.channels, self.config)
 
     @cached_property

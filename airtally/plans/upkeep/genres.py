@@ -36,7 +36,7 @@ def genre_file_load(spark: SparkSession, source: Source, output: str | None = No
 def genre_lookup_merge(
     spark: SparkSession, source: Source, config: Config = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Merge an uploaded genre file into the lookup and write that as CSV to the new ``output``.
+    """Merge an uploaded genre file into the lookup and write that as CSV to ``output``.
 
     A title's last good line replaces all its old entries. Returns each entry of the merged lookup
     with what happened to it and the number of recent samples it covers.
@@ -57,7 +57,7 @@ def genre_upload_impact(
     """
     inputs, path = open_inputs(spark, source), scratch_path(spark, "genres")
     write_genre_file(_merged_lookup(inputs), path)
-    rollup = materialize(with_names(rollup_samples(inputs.samples, config), inputs.channels))
+    rollup = materialize(with_names(rollup_samples(inputs, config), inputs.channels))
     old, new = (
         variety_summary(rollup, genre_labels(inputs.games, genres), config).alias(side)
         for side, genres in (("old", inputs.genres), ("new", read_genre_file(spark, path)))
@@ -83,7 +83,7 @@ def unmapped_titles(spark: SparkSession, source: Source, config: Config = DEFAUL
     """
     inputs = open_inputs(spark, source)
     titles, totals = materialize_measured(
-        rollup_samples(inputs.samples, config)
+        rollup_samples(inputs, config)
         .join(inputs.games.where(not_null("title")), "game_id")
         .groupBy("title")
         .agg(
@@ -156,6 +156,6 @@ def _merged_lookup(inputs: Inputs) -> DataFrame:
 
 
 def _samples_by_title(inputs: Inputs, config: Config) -> DataFrame:
-    by_game = inputs.samples.where(config.trailing_window.holds()).groupBy("game_id").count()
+    by_game = inputs.samples_within(config.trailing_window).groupBy("game_id").count()
     titled = by_game.join(inputs.games.where(not_null("title")), "game_id")
     return titled.groupBy("title").agg(F.sum("count").alias("samples"))

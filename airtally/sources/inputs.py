@@ -5,10 +5,12 @@ from functools import cache
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
+from airtally.functions.periods import TimeRange
 from airtally.sources.genre_file import read_genre_file
-from airtally.sources.jdbc import Database, read_table
-from airtally.sources.schemas import SCHEMAS, check_schema, conform
+from airtally.sources.jdbc import Database, read_query_by_ranges, read_table
+from airtally.sources.schemas import SCHEMAS, SchemaError, check_schema, conform
 
 # The column that divides each growing table among parallel database connections.
 _SPLIT_COLUMNS = {
@@ -22,18 +24,39 @@ _SPLIT_COLUMNS = {
 class Inputs:
     """Opens each table when a job first needs it and checks it against its declared schema."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame],
+        open_window: Callable[[TimeRange], DataFrame] | None = None,
+    ) -> None:
         self.table = cache(open_table)
+        self._open_window = open_window
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str | PathLike) -> "Inputs":
-        """Tables kept as ``<folder>/<table>.parquet``, each a file or a folder of files."""
+    def from_folder(
+        cls,
+        spark: SparkSession,
+        folder: str | PathLike,
+        columns: Mapping[str, Mapping[str, str]] | None = None,
+    ) -> "Inputs":
+        """Tables kept as ``<folder>/<table>.parquet``, each a file or a folder of files.
+
+        ``columns`` gives, by table and declared column, the stored column that stands for it.
+        Samples kept without a load time need ``{"stream_peeks": {"loaded_at": "pulled_at"}}``.
+        """
+        for table, mapping in (columns or {}).items():
+            if table not in SCHEMAS or not set(mapping) <= set(SCHEMAS[table].names):
+                raise SchemaError(f"the mapping for {table} names no declared table or column")
 
         def open_table(table: str) -> DataFrame:
-            path = f"{folder}/{table}.parquet"
+            path, declared = f"{folder}/{table}.parquet", SCHEMAS[table]
+            mapping = (columns or {}).get(table, {})
             # Read with a declared schema alone, a missing column would silently come back null.
-            check_schema(table, spark.read.parquet(path).schema)
-            return spark.read.schema(SCHEMAS[table]).parquet(path).select(*SCHEMAS[table].names)
+            check_schema(table, spark.read.parquet(path).schema, mapping)
+            stored = [mapping.get(name, name) for name in declared.names]
+            fields = {name: StructField(name, own.dataType) for name, own in zip(stored, declared)}
+            rows = spark.read.schema(StructType(list(fields.values()))).parquet(path)
+            return rows.select(*stored).toDF(*declared.names)
 
         return cls(open_table)
 
@@ -43,11 +66,20 @@ class Inputs:
     ) -> "Inputs":
         """Tables of a database. ``queries`` gives SQL for those that it holds in another shape."""
 
+        def relation(table: str) -> str:
+            return f"({queries[table]}) {table}" if table in (queries or {}) else table
+
         def open_table(table: str) -> DataFrame:
-            relation = f"({queries[table]}) {table}" if table in (queries or {}) else table
-            return conform(table, read_table(spark, database, relation, _SPLIT_COLUMNS.get(table)))
+            rows = read_table(spark, database, relation(table), _SPLIT_COLUMNS.get(table))
+            return conform(table, rows)
 
-        return cls(open_table)
+        def open_window(window: TimeRange) -> DataFrame:
+            sql = f"SELECT * FROM {relation('stream_peeks')}"
+            slices = window.slices(database.max_connections)
+            rows = read_query_by_ranges(spark, database, sql, "pulled_at", slices)
+            return conform("stream_peeks", rows)
+
+        return cls(open_table, open_window)
 
     @classmethod
     def from_frames(cls, **frames: DataFrame) -> "Inputs":
@@ -57,7 +89,10 @@ class Inputs:
     def replacing(self, **frames: DataFrame) -> "Inputs":
         """These inputs with some tables swapped for DataFrames."""
         given = Inputs.from_frames(**frames)
-        return Inputs(lambda table: (given if table in frames else self).table(table))
+        return Inputs(
+            lambda table: (given if table in frames else self).table(table),
+            None if "stream_peeks" in frames else self._open_window,
+        )
 
     def with_genre_file(self, spark: SparkSession, path: str | None) -> "Inputs":
         """These inputs with the genre lookup taken from a CSV file, if one is given."""
@@ -74,6 +109,12 @@ class Inputs:
         """One row per poll of a live channel."""
         return self.table("stream_peeks")
 
+    def samples_within(self, window: TimeRange) -> DataFrame:
+        """The samples pulled in the window. A database shares it out among all connections."""
+        if self._open_window and window.start and window.end:
+            return self._open_window(window)
+        return self.samples.where(window.holds())
+
     @property
     def channels(self) -> DataFrame:
         """The channel register, one row per ``channel_id``."""

@@ -10,6 +10,7 @@ from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from airtally.functions.periods import TimeRange
 from airtally.sources.schemas import SchemaError
@@ -18,6 +19,13 @@ log = logging.getLogger(__name__)
 
 _LOAD_ATTEMPTS = 3
 
+# The types of column that can take each kind of value. Other kinds are left to the database.
+_HOLDERS = {
+    T.IntegralType: (T.IntegralType, T.DecimalType),
+    T.FractionalType: (T.FractionalType,),
+    T.StringType: (T.StringType, T.VarcharType),
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -120,18 +128,36 @@ def _read_options(database: Database) -> dict[str, str]:
     return {"fetchsize": str(database.batch_size), **database.properties}
 
 
+def _can_hold(column: T.DataType, value: T.DataType) -> bool:
+    for kind, holders in _HOLDERS.items():
+        if isinstance(value, kind):
+            return isinstance(column, holders)
+    return True
+
+
 class DatabaseTable:
-    """An existing database table whose content is replaced while its definition stays."""
+    """An existing database table whose content is replaced while its definition stays.
 
-    def __init__(self, spark: SparkSession, database: Database, name: str) -> None:
+    ``columns`` gives the table's own name for each column of the rows that it calls otherwise.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: Database,
+        name: str,
+        columns: Mapping[str, str] | None = None,
+    ) -> None:
         self.spark = spark
         self.database = database
         self.name = name
+        self.columns = {ours: theirs.lower() for ours, theirs in (columns or {}).items()}
 
     def read(self) -> DataFrame:
-        """All rows as the database gives them, with column names in lower case."""
+        """All rows as the database gives them, with column names in lower case and mapped back."""
         rows = read_table(self.spark, self.database, self.name)
-        rows = rows.toDF(*(column.lower() for column in rows.columns))
+        ours = {theirs: name for name, theirs in self.columns.items()}
+        rows = rows.toDF(*(ours.get(column.lower(), column.lower()) for column in rows.columns))
         return self._recode_infinity(rows, sys.float_info.max, math.inf)
 
     def replace(self, rows: DataFrame) -> None:
@@ -141,42 +167,64 @@ class DatabaseTable:
         the table and fills it from there, so a failure at any point leaves the earlier rows.
         The rows are read more than once and should come from a stored table.
         """
-        targets = self._quoted_columns(rows.columns)
-        sources = ", ".join(f'"{column}"' for column in rows.columns)
-        expected = rows.count()
-        rows = self._recode_infinity(rows, math.inf, sys.float_info.max)
+        spelt, expected = self.columns_for(rows), rows.count()
+        listed = ", ".join(f'"{column}"' for column in spelt)
+        rows = self._recode_infinity(rows, math.inf, sys.float_info.max).toDF(*spelt)
         for _ in range(_LOAD_ATTEMPTS):
             with self._staged(rows) as staging:
                 # A task whose executor is lost just after its commit runs again and inserts twice.
                 if self._count(staging) == expected:
-                    refill = f"INSERT INTO {self.name} ({targets}) SELECT {sources} FROM {staging}"
+                    refill = f"INSERT INTO {self.name} ({listed}) SELECT {listed} FROM {staging}"
                     execute(self.spark, self.database, f"DELETE FROM {self.name}", refill)
                     return
             log.warning("The rows staged for %s were not the %d expected", self.name, expected)
         raise RuntimeError(f"could not stage exactly {expected} rows for {self.name}")
 
-    def _quoted_columns(self, columns: Sequence[str]) -> str:
-        """The columns as the table spells them."""
-        found = read_table(self.spark, self.database, self.name).columns
-        spelling = {column.lower(): column for column in found}
-        if missing := [column for column in columns if column.lower() not in spelling]:
-            raise SchemaError(f"{self.name} lacks the columns {', '.join(missing)}")
-        return ", ".join(f'"{spelling[column.lower()]}"' for column in columns)
+    def columns_for(self, rows: DataFrame) -> list[str]:
+        """The rows' columns as the table spells them. ``SchemaError`` if it cannot hold one."""
+        found = read_table(self.spark, self.database, self.name).schema
+        unused = {column.name.lower(): column for column in found}
+        spelt, missing, faults = [], [], []
+        for own in rows.schema:
+            name = self.columns.get(own.name, own.name.lower())
+            if (column := unused.pop(name, None)) is None:
+                missing.append(name)
+            elif _can_hold(column.dataType, own.dataType):
+                spelt.append(column.name)
+            else:
+                stored, needed = column.dataType.simpleString(), own.dataType.simpleString()
+                faults.append(f"has {name} as {stored}, not {needed}")
+        if missing:
+            faults.append(f"lacks the columns {', '.join(missing)}")
+        if faults:
+            raise SchemaError(f"{self.name} {' and '.join(faults)}")
+        return spelt
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """A new table with the rows in the target's schema, dropped again on exit."""
+        """A new table with the rows, in the target's schema and types, dropped again on exit."""
         schema, dot, _ = self.name.rpartition(".")
         staging = f"{schema}{dot}staging_{uuid4().hex}"
         url = self.database.url
         options = {"batchsize": str(self.database.batch_size), **self.database.properties}
-        rows.limit(0).write.jdbc(url, staging, "error", options)
+        execute(self.spark, self.database, f"CREATE TABLE {staging} AS {self._empty_copy(rows)}")
         try:
             rows.coalesce(self.database.max_connections).write.jdbc(url, staging, "append", options)
             yield staging
         finally:
             execute(self.spark, self.database, f"DROP TABLE {staging}")
 
+    def _empty_copy(self, rows: DataFrame) -> str:
+        if not self.database.url.startswith("jdbc:derby:"):
+            listed = ", ".join(f'"{column}"' for column in rows.columns)
+            return f"SELECT {listed} FROM {self.name} WHERE 1 = 0"
+        # Spark sends Derby a null text as a CLOB, which no other type of column accepts.
+        listed = ", ".join(
+            f'CAST("{name}" AS CLOB) AS "{name}"' if kind == "string" else f'"{name}"'
+            for name, kind in rows.dtypes
+        )
+        return f"SELECT {listed} FROM {self.name} WITH NO DATA"
+
     def _count(self, table: str) -> int:
         counted = read_query(self.spark, self.database, f"SELECT COUNT(*) AS total FROM {table}")
         return counted.first()[0]

@@ -1,5 +1,7 @@
 """The declared columns of every input, and the check that holds the data to them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,16 +45,20 @@ class SchemaError(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
-def check_schema(table: str, found: T.StructType) -> None:
-    """Raise ``SchemaError`` naming every missing or mistyped column. Extra columns are fine."""
+def check_schema(table: str, found: T.StructType, mapping: Mapping[str, str] | None = None) -> None:
+    """Raise ``SchemaError`` naming every missing or mistyped column. Extra columns are fine.
+
+    ``mapping`` gives the stored names of the declared columns that go by another.
+    """
     types = {field.name.lower(): field.dataType for field in found}
     faults = []
     for field in SCHEMAS[table]:
-        if field.name not in types:
-            faults.append(f"{field.name} is missing")
-        elif not isinstance(types[field.name], _ACCEPTED[field.dataType]):
-            stored, declared = types[field.name].simpleString(), field.dataType.simpleString()
-            faults.append(f"{field.name} is {stored}, not {declared}")
+        name = (mapping or {}).get(field.name, field.name).lower()
+        if name not in types:
+            faults.append(f"{name} is missing")
+        elif not isinstance(types[name], _ACCEPTED[field.dataType]):
+            stored, declared = types[name].simpleString(), field.dataType.simpleString()
+            faults.append(f"{name} is {stored}, not {declared}")
     if faults:
         raise SchemaError(f"{table}: {'; '.join(faults)}")
 

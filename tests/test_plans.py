@@ -1,6 +1,7 @@
 """The shape of the plans: what reaches the scans, and how hot keys are spread over tasks."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 
 from airtally import StoredTable
 from airtally.operators.groups import join_per_group
+from airtally.operators.ranking import even_bands
 from airtally.operators.salting import salted_join, salted_star_join
+from airtally.plans.estimates.quantiles import approx_outlier_filter
 from airtally.plans.publishing.history import scorecard_backfill
 from airtally.plans.publishing.refresh import scorecard_refresh
-from airtally.plans.scoring.jobs import channel_acv
+from airtally.plans.scoring.jobs import channel_acv, clean_samples, viewer_fences
 from airtally.sources.scratch import materialize
 from tests.compare import assert_same_rows
 
@@ -71,6 +74,16 @@ def test_scoring_reads_the_samples_once_and_stays_in_the_jvm(spark, typical, wri
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plans)
 
 
+@pytest.mark.parametrize(
+    "job, scans, tables",
+    [(clean_samples, 2, 3), (viewer_fences, 1, 3), (approx_outlier_filter, 1, 0)],
+)
+def test_no_needless_scans_or_tables(spark, typical, written_plans, plan_of, job, scans, tables):
+    last = plan_of(job(spark, typical))
+    assert len(re.findall(r"ReadSchema: .*pulled_at", "\n".join([*written_plans, last]))) == scans
+    assert len(written_plans) == tables
+
+
 def test_looking_for_keys_in_a_new_partition_needs_no_join(spark, tmp_path, plan_of):
     table = StoredTable(spark, tmp_path, "day")
     table.replace(spark.sql("SELECT 1 AS day, 1 AS id"))
@@ -88,6 +101,21 @@ def test_a_salted_join_gives_the_same_rows_in_even_tasks(spark, spark_settings,
         assert largest_task_share(salted) < 0.25
 
 
+def test_a_hot_key_from_one_input_partition_is_split_too(spark, spark_settings, lopsided):
+    with spark_settings(SHUFFLED_JOINS):
+        salted = salted_join(lopsided.coalesce(1), spark.range(900).toDF("key"), ["key"])
+        assert largest_task_share(salted) < 0.25
+
+
+def test_values_between_0_and_1_fill_as_many_bands_as_there_are_partitions(spark, spark_settings):
+    values = spark.range(20_000).select(F.pow(F.col("id") / 20_000, 8).alias("value"))
+    with spark_settings({"spark.sql.shuffle.partitions": "200"}):
+        band = even_bands(values, "value")
+    bands = [row[0] for row in values.select(band).collect()]
+    assert bands == sorted(bands)
+    assert len(set(bands)) == 200 and max(Counter(bands).values()) < 130
+
+
 def test_a_salted_star_join_gives_the_same_rows(spark, lopsided):
     keys, ids = spark.range(500).toDF("key"), spark.range(0, 60_000, 3)
     plain = lopsided.join(keys, "key").join(ids, "id")

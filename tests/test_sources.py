@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from airtally import DatabaseTable, Inputs
 from airtally.config import DEFAULTS
+from airtally.functions.periods import DAY
 from airtally.plans.publishing.extract import database_query_source
 from airtally.plans.scoring.jobs import scorecard
 from airtally.sources import jdbc
 from airtally.sources.genre_file import read_genre_file, write_genre_file
 from airtally.sources.schemas import SchemaError
 from tests.compare import assert_matches_definition, assert_same_rows
-from tests.worlds import at
+from tests.worlds import World, at
 
 
 def test_missing_and_mistyped_columns_are_all_named(spark, tmp_path):
@@ -101,6 +102,29 @@ def test_scoring_reads_a_database_with_other_column_names(spark, awkward, databa
     assert_matches_definition(scorecard(spark, inputs), awkward, "scorecard")
 
 
+def test_a_window_of_a_long_history_is_read_over_all_connections(spark, database, tmp_path):
+    world, window = World(), DEFAULTS.trailing_window
+    for age in range(3 * 365):
+        world.poll(1, 1, age, window.end - age * DAY)
+    files = Inputs.from_folder(spark, world.write(tmp_path))
+    fill(spark, database, "stream_peeks", files.samples)
+    inputs = Inputs.from_database(spark, database).replacing(games=files.games)
+    recent = inputs.samples_within(window)
+    assert_same_rows(recent, files.samples_within(window))
+    sizes = [row[1] for row in recent.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == database.max_connections and set(sizes) == {11, 12}
+
+
+def test_a_folder_lacks_a_column_unless_it_is_mapped(spark, example, tmp_path):
+    samples = Inputs.from_folder(spark, example).samples
+    samples.drop("loaded_at").write.parquet(f"{tmp_path}/stream_peeks.parquet")
+    for mapping, fault in [({}, "loaded_at is missing"), ({"loaded_at": "viewers"}, "is bigint")]:
+        with pytest.raises(SchemaError, match=fault):
+            Inputs.from_folder(spark, tmp_path, {"stream_peeks": mapping}).checked("stream_peeks")
+    with pytest.raises(SchemaError, match="no declared table or column"):
+        Inputs.from_folder(spark, tmp_path, {"stream_peeks": {"load_time": "pulled_at"}})
+
+
 @pytest.fixture
 def target(spark, database):
     jdbc.execute(
