@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from airtally import Config, Inputs, StoredTable
+from airtally import Config, DatabaseTable, Inputs, StoredTable
 from airtally.plans.publishing.extract import sliced_sample_extract
 from airtally.plans.publishing.history import merge_run, scorecard_backfill
 from airtally.plans.publishing.refresh import EmptyScorecardError, scorecard_refresh
 from airtally.plans.scoring.run import ScoringRun
+from airtally.sources.jdbc import execute
 from airtally.sources.schemas import SchemaError
 from tests.compare import assert_matches_definition, assert_same_rows
 
@@ -29,6 +30,12 @@ def targets(spark, tmp_path):
     return tables
 
 
+def plainly_read(spark, path, like):
+    rows = spark.read.parquet(str(path))
+    assert sorted(rows.columns) == sorted(like.columns)
+    return rows.select(*like.columns)
+
+
 def is_untouched(target):
     return target.read().collect() == [("earlier",)]
 
@@ -36,8 +43,9 @@ def is_untouched(target):
 def test_refreshing_twice_leaves_one_copy_in_each_target(spark, awkward, targets):
     reports = []
     for _ in range(2):
-        published = scorecard_refresh(spark, awkward, targets=targets, notify=reports.append)
-    for rows in (published, *(target.read() for target in targets.values())):
+        reopened = {name: StoredTable(spark, target.path) for name, target in targets.items()}
+        published = scorecard_refresh(spark, awkward, targets=reopened, notify=reports.append)
+    for rows in (published, *(spark.read.parquet(target.path) for target in targets.values())):
         assert_matches_definition(rows, awkward, "scorecard")
     report = reports[-1]
     assert (report.error, report.published) == (None, ["warehouse", "source"])
@@ -62,6 +70,29 @@ def test_a_stopped_publish_is_completed_with_the_same_rows(spark, awkward, targe
     assert again.inputFiles() == completed.inputFiles()
 
 
+def test_a_finished_journal_says_so_until_a_new_run_is_asked_for(
+    spark, example, awkward, targets, tmp_path
+):
+    reports = []
+    options = {"targets": targets, "journal": tmp_path / "journal", "notify": reports.append}
+    scorecard_refresh(spark, example, **options)
+    assert_matches_definition(scorecard_refresh(spark, awkward, **options), example, "scorecard")
+    assert "nothing written; already published to warehouse, source" in str(reports[-1])
+    fresh = scorecard_refresh(spark, awkward, new_run=True, **options)
+    assert_matches_definition(fresh, awkward, "scorecard")
+    assert (reports[-1].published, reports[-1].already_published) == (["warehouse", "source"], [])
+
+
+def test_an_unfit_database_table_stops_the_refresh_before_any_target(
+    spark, example, targets, database
+):
+    execute(spark, database, "CREATE TABLE cards (channel_id VARCHAR(9))")
+    unfit = {**targets, "cards": DatabaseTable(spark, database, "cards")}
+    with pytest.raises(SchemaError, match="has channel_id as .* lacks the columns name"):
+        scorecard_refresh(spark, example, targets=unfit)
+    assert all(map(is_untouched, targets.values()))
+
+
 def test_an_empty_scorecard_is_refused(spark, example, targets):
     reports, too_late = [], Config(run_date=date(2030, 1, 1))
     with pytest.raises(EmptyScorecardError):
@@ -103,6 +134,7 @@ def test_a_stopped_backfill_resumes_and_a_date_can_be_redone(spark, awkward, tmp
 
     assert passes == [[first], [second], [second, third], [second]]
     assert_matches_definition(redone, awkward, "scorecard_backfill")
+    assert_same_rows(plainly_read(spark, tmp_path, redone), redone)
     rewritten = files.symmetric_difference(redone.inputFiles())
     assert rewritten and all(f"run_date={second}" in name for name in rewritten)
 
@@ -132,5 +164,6 @@ def test_slices_are_ordered_by_name_and_redone_one_at_a_time(spark, awkward, tmp
 
     redone = sliced_sample_extract(spark, awkward, output=tmp_path, slices=[1, 3])
     assert_matches_definition(redone, awkward, "sliced_sample_extract")
+    assert_same_rows(plainly_read(spark, tmp_path, redone), redone)
     rewritten = files.symmetric_difference(redone.inputFiles())
     assert {name.split("/")[-2] for name in rewritten} == {"slice_no=1", "slice_no=3"}
