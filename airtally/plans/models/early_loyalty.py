@@ -54,7 +54,7 @@ def early_loyalty_forecast(
         training.with_prediction(model, channels, "high_probability").drop(*FEATURES)
     )
     held_out = forecast.where("held_out")
-    training.report_classifier_quality(held_out, "is_high", "high_probability", output)
+    training.report_classifier_quality(model, held_out, "is_high", "high_probability", output)
     return forecast
 
 

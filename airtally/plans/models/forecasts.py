@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import sum_where
 from airtally.functions.nulls import not_null
-from airtally.functions.periods import DAY, day_range, utc_day
+from airtally.functions.periods import DAY, TimeRange, day_range, midnight, utc_day
 from airtally.plans.models import training
 from airtally.sources.inputs import Source, open_inputs
 from airtally.sources.scratch import materialize, scratch_path
@@ -50,7 +50,7 @@ def channel_churn_forecast(
             "channel_id", "live_days", "went_silent", "silent_probability"
         )
     )
-    training.report_classifier_quality(forecast, "went_silent", "silent_probability", output)
+    training.report_classifier_quality(model, forecast, "went_silent", "silent_probability", output)
     return forecast
 
 
@@ -82,6 +82,7 @@ def acv_forecast(
         "rows": F.count("actual_acv"),
         "forecast_log_error": log_error("forecast_acv"),
         "no_change_log_error": log_error("previous_acv"),
+        "is_learned": F.lit(training.is_learned(model)),
     }
     training.report_quality(forecast, measures, output)
     return forecast
@@ -151,8 +152,17 @@ def forecast_cutoff(config: Config) -> date:
 
 
 def _past_and_present(samples: DataFrame, config: Config) -> tuple[DataFrame, DataFrame]:
-    """The snapshots to learn from, and those at the real cutoff."""
+    """The snapshots to learn from, and those at the real cutoff.
+
+    If history is too short for a cutoff a period earlier, it is cut in the middle instead.
+    """
+    cutoff = forecast_cutoff(config)
     cutoffs = [config.period(number).first_day for number in range(_TRAINING_CUTOFFS + 1)]
     taken = materialize(snapshots(samples, cutoffs, config))
-    is_present = F.col("cutoff") == forecast_cutoff(config)
-    return taken.where(~is_present), taken.where(is_present)
+    past, present = taken.where(F.col("cutoff") < cutoff), taken.where(F.col("cutoff") == cutoff)
+    if past.where(~F.col("went_silent")).isEmpty():
+        history = samples.where(TimeRange(midnight(cutoffs[1]), midnight(cutoff)).holds())
+        if first_day := history.agg(utc_day(F.min("pulled_at"))).first()[0]:
+            middle = cutoff - (cutoff - first_day).days // 2 * DAY
+            past = past.union(materialize(snapshots(history, [min(middle, cutoff - DAY)], config)))
+    return past, present

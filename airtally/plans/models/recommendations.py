@@ -1,8 +1,8 @@
-"""Games to suggest to each channel, learned from what channels with the same favourites air.
+"""Games to suggest to each channel, learned from what channels with the same games air.
 
-The model is item-based. For each favourite game it keeps the companions that its channels air most
-often, and for every game its general popularity, toward which the evidence of a rarely favoured
-game is shrunk and which alone ranks all the games that are nobody's companion.
+The model is item-based. It keeps the number of channels that each two games share, and every
+game's general popularity, toward which the evidence of a rarely aired game is shrunk. All of a
+channel's games count, more so the longer it aired them.
 """
 
 from dataclasses import dataclass
@@ -11,21 +11,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
+from airtally.functions.measures import sum_or_zero
 from airtally.functions.nulls import not_null
 from airtally.functions.periods import TimeRange, midnight
+from airtally.operators.cooccurrence import shared_group_counts
 from airtally.operators.groups import top_rows
 from airtally.operators.ranking import with_standing
 from airtally.plans.models.forecasts import forecast_cutoff
 from airtally.plans.models.training import report_quality
 from airtally.sources.inputs import Source, open_inputs
-from airtally.sources.scratch import materialize, scratch_path
+from airtally.sources.scratch import materialize, materialize_counted, scratch_path
 from airtally.sources.tables import StoredTable, store
 
 _PAIR = ["channel_id", "game_id"]
-_FAVOURITES_PER_CHANNEL = 5
-_COMPANIONS_PER_FAVOURITE = 50
 
-# General popularity counts as much as this many channels with the favourite.
+# Up to this many pairs of games, some 100 MB, are broadcast. A larger model is joined by shuffle.
+_MAX_BROADCAST_PAIRS = 2_000_000
+
+# General popularity counts as much as this many channels with the game.
 _SHRINKAGE = 5.0
 
 
@@ -34,39 +37,27 @@ class Recommender:
     """The fitted model: two tables whose size is bounded by the number of games."""
 
     games: DataFrame
-    companions: DataFrame
+    pairs: DataFrame
 
     @classmethod
     def fit(cls, history: DataFrame, output: str) -> "Recommender":
         """Learn from the ``samples`` per channel and game, and store the model."""
-        favourites = _favourites(history)
-        fans = favourites.groupBy("favourite").count().toDF("game_id", "fans")
         reach = materialize(history.groupBy("game_id").agg(F.count("*").alias("channels")))
         among_ties = F.row_number().over(Window.partitionBy("channels").orderBy("game_id"))
         all_channels = history.agg(F.count_distinct("channel_id")).scalar()
         games = with_standing(reach, [], "channels", descending=True).select(
             "game_id",
+            "channels",
             (F.col("channels") / all_channels).alias("popularity"),
             (F.col("standing.rows_before") + among_ties).alias("popularity_rank"),
         )
-        together = (
-            favourites.join(history, "channel_id")
-            .where(F.col("favourite") != F.col("game_id"))
-            .groupBy("favourite", "game_id")
-            .agg(F.count("*").alias("together"))
-            .join(reach, "game_id")
-        )
-        by_evidence = [F.desc("together"), F.desc("channels"), "game_id"]
-        companions = top_rows(together, ["favourite"], by_evidence, _COMPANIONS_PER_FAVOURITE)
-        return cls(
-            store(games.join(fans, "game_id", "left"), f"{output}/model/games"),
-            store(companions.drop("channels", "place"), f"{output}/model/companions"),
-        )
+        pairs = shared_group_counts(history.select(*_PAIR), "channel_id", "game_id")
+        return cls(store(games, f"{output}/model/games"), store(pairs, f"{output}/model/pairs"))
 
     @classmethod
     def load(cls, spark: SparkSession, output: str) -> "Recommender":
         """The model that a job stored in ``output``."""
-        tables = (StoredTable(spark, f"{output}/model/{name}") for name in ("games", "companions"))
+        tables = (StoredTable(spark, f"{output}/model/{name}") for name in ("games", "pairs"))
         return cls(*(table.read() for table in tables))
 
     def popular(self, history: DataFrame, count: int) -> DataFrame:
@@ -83,30 +74,44 @@ class Recommender:
 
     def recommend(self, history: DataFrame, count: int) -> DataFrame:
         """For each channel, the ``count`` best games that it has not aired, with ``place``."""
-        fans = self.games.select(F.col("game_id").alias("favourite"), "fans")
-        favourites = materialize(
-            _favourites(history)
-            .join(fans, "favourite", "left")
-            .withColumn("weight", 1 / (F.coalesce("fans", F.lit(0)) + _SHRINKAGE))
-        )
-        companions = (
-            favourites.join(self.companions, "favourite")
-            .join(history, _PAIR, "anti")
-            .select(*_PAIR, (F.col("together") * F.col("weight")).alias("evidence"))
-        )
-        doubt = favourites.groupBy("channel_id").agg((F.sum("weight") * _SHRINKAGE).alias("doubt"))
+        reach = self.games.select("game_id", "channels")
+        weight = F.log1p("samples") / (F.coalesce("channels", F.lit(0)) + _SHRINKAGE)
+        aired = history.join(reach, "game_id", "left").select(*_PAIR, weight.alias("weight"))
+        # A game without any evidence can only place if it is among the popular ones.
+        starts = aired.unionByName(self.popular(history, count), allowMissingColumns=True)
+        partitions = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_start, is_aired = F.col("game_id") == F.col("start_id"), F.col("weight").isNotNull()
+        doubt = _SHRINKAGE * F.sum("weight").over(Window.partitionBy("channel_id"))
+        # Dealt out by channel beforehand, the candidates are added up and ranked where they arise.
         candidates = (
-            companions.union(self.popular(history, count).withColumn("evidence", F.lit(0.0)))
-            .groupBy(*_PAIR)
-            .agg(F.sum("evidence").alias("evidence"))
-            .join(self.games, "game_id")
-            .join(doubt, "channel_id")
+            starts.withColumnRenamed("game_id", "start_id")
+            .repartition(partitions, "channel_id")
+            .withColumn("doubt", doubt)
+            .join(self._companions(), "start_id")
+            .where(is_aired | is_start)
+            .groupBy(*_PAIR, "popularity_rank")
+            .agg(
+                sum_or_zero(F.col("shared") * F.col("weight")).alias("evidence"),
+                F.max(F.col("doubt") * F.col("popularity")).alias("prior"),
+                F.bool_or(is_aired & is_start).alias("aired"),
+            )
+            .where(~F.col("aired"))
         )
         # Rounded so that the order of the additions cannot break a tie.
-        score = F.round(F.col("evidence") + F.col("doubt") * F.col("popularity"), 10)
+        score = F.rint((F.col("evidence") + F.col("prior")) * 1e10)
         best = top_rows(candidates, ["channel_id"], [score.desc(), "popularity_rank"], count)
         return best.select("channel_id", "place", "game_id")
 
+    def _companions(self) -> DataFrame:
+        """For each ``start_id``, itself and every game with which it has ``shared`` channels."""
+        companions, size = materialize_counted(
+            self.pairs.toDF("start_id", "game_id", "shared")
+            .union(self.pairs.select("item_b", "item_a", "shared"))
+            .union(self.games.select("game_id", "game_id", "channels"))
+            .join(self.games.drop("channels"), "game_id")
+        )
+        return F.broadcast(companions) if size <= _MAX_BROADCAST_PAIRS else companions
+
 
 def game_recommendations(
     spark: SparkSession,
@@ -143,9 +148,3 @@ def game_recommendations(
     rates = {f"{hit}_rate": F.avg(F.col(hit).cast("int")) for hit in ("hit", "popular_hit")}
     report_quality(outcomes, {"rows": F.count("*"), **rates}, output)
     return suggested
-
-
-def _favourites(history: DataFrame) -> DataFrame:
-    most_aired = [F.desc("samples"), "game_id"]
-    favourites = top_rows(history, ["channel_id"], most_aired, _FAVOURITES_PER_CHANNEL)
-    return favourites.select("channel_id", F.col("game_id").alias("favourite"))

@@ -7,10 +7,11 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.operators.ranking import with_standing
+from airtally.sources.files import Folder, OwnFolder
 from airtally.sources.tables import store
 
 log = logging.getLogger(__name__)
@@ -21,18 +22,28 @@ def fit(
 ) -> PipelineModel:
     """Fit the stages on a ``features`` vector of the named columns, and store the model.
 
-    With no rows to learn from, the model always predicts ``prior``.
+    With no rows to learn from, the model always predicts ``prior``, which the log and the quality
+    report say. Each fit is stored as a new numbered version.
     """
     if rows.isEmpty():
+        log.warning("Nothing to learn from: the model in %s always predicts %s", output, prior)
         constant = f"SELECT *, DOUBLE({prior}) AS prediction FROM __THIS__"
         model = PipelineModel([SQLTransformer(statement=constant)])
     else:
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         model = Pipeline(stages=[assembler, *stages]).fit(rows)
-    model.save(f"{output}/model")
+    versions = Folder(rows.sparkSession, f"{output}/model")
+    draft = OwnFolder(rows.sparkSession, versions.path, "_draft-")
+    model.save(draft.path)
+    draft.publish_as(f"{max(map(int, versions.names()), default=0) + 1:06}")
     return model
 
 
+def is_learned(model: PipelineModel) -> bool:
+    """Whether ``fit`` had any rows for the model."""
+    return not isinstance(model.stages[0], SQLTransformer)
+
+
 def fit_classifier(
     rows: DataFrame, features: Sequence[str], label: str, output: str
 ) -> PipelineModel:
@@ -43,8 +54,11 @@ def fit_classifier(
 
 
 def load_model(output: str) -> PipelineModel:
-    """The model that a job stored in ``output``."""
-    return PipelineModel.load(f"{output}/model")
+    """The model that a job last stored in ``output``."""
+    versions = Folder(SparkSession.active(), f"{output}/model")
+    if not (names := versions.names()):
+        raise FileNotFoundError(f"no model is stored in {output}")
+    return PipelineModel.load(f"{versions.path}/{names[-1]}")
 
 
 def with_prediction(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
@@ -61,7 +75,9 @@ def report_quality(rows: DataFrame, measures: Mapping[str, Column], output: str)
     log.info("Model in %s: %s", output, store(quality, f"{output}/quality").first().asDict())
 
 
-def report_classifier_quality(rows: DataFrame, label: str, probability: str, output: str) -> None:
+def report_classifier_quality(
+    model: PipelineModel, rows: DataFrame, label: str, probability: str, output: str
+) -> None:
     """Report the area under the ROC curve and the calibration of materialized predictions."""
     is_true = F.col(label)
     ranked = with_standing(
@@ -76,5 +92,6 @@ def report_classifier_quality(rows: DataFrame, label: str, probability: str, out
         "roc_area": F.avg(F.when(is_true, F.try_divide(outranked, "standing.negatives_total"))),
         "mean_probability": F.avg(probability),
         "true_fraction": F.avg(is_true.cast("int")),
+        "is_learned": F.lit(is_learned(model)),
     }
     report_quality(ranked, measures, output)

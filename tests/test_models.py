@@ -113,7 +113,7 @@ def test_acv_forecast_beats_assuming_no_change(spark, large, tmp_path):
         for column in ("forecast_acv", "previous_acv")
     )
     assert error < baseline
-    assert quality(spark, tmp_path)[1:] == approx((error, baseline))
+    assert quality(spark, tmp_path)[1:] == approx((error, baseline, True))
 
 
 @pytest.mark.parametrize(
@@ -171,6 +171,27 @@ def test_every_channel_gets_ten_new_games_or_all_there_are(spark, awkward, tmp_p
     assert_same_rows(Recommender.load(spark, tmp_path).recommend(aired, 10), result)
 
 
+def test_a_channels_sixth_game_can_change_its_list(spark, tmp_path):
+    usual = [(channel_id, game_id, 50) for channel_id in (1, 2) for game_id in range(5)]
+    others = [(1, 10, 1), (2, 20, 1), (3, 10, 9), (3, 11, 9), (4, 20, 9), (4, 21, 9)]
+    history = spark.createDataFrame(usual + others, "channel_id long, game_id long, samples long")
+    suggested = sorted(Recommender.fit(history, tmp_path).recommend(history, 3).collect())
+    lists = {own: [row.game_id for row in suggested if row.channel_id == own] for own in (1, 2)}
+    assert lists == {1: [20, 11, 21], 2: [10, 21, 11]}
+
+
+def test_a_short_history_is_learned_from_and_none_is_reported(spark, typical, tmp_path, caplog):
+    inputs = Inputs.from_folder(spark, typical)
+    for first_day, learned in [("2024-03-14", False), ("2024-02-26", True)]:
+        recent = inputs.samples.where(F.col("pulled_at") >= at(first_day))
+        rows = forecasts.acv_forecast(spark, inputs.replacing(stream_peeks=recent), output=tmp_path)
+        copies = [row.forecast_acv == approx(row.previous_acv) for row in rows.collect()]
+        assert (sum(copies) < len(copies) / 10) == learned
+        assert quality(spark, tmp_path).is_learned == learned
+        assert training.is_learned(training.load_model(tmp_path)) == learned
+    assert caplog.text.count("Nothing to learn from") == 1
+
+
 def test_genres_of_held_out_titles_are_mostly_right(spark, large, tmp_path):
     rows = genre_prediction(spark, large, tmp_path).toPandas()
     accuracy = (rows.predicted_genre == rows.known_genre)[rows.held_out].mean()
