@@ -1,20 +1,25 @@
-"""Nearest neighbours by cosine among sparse vectors, with an accuracy that each run proves.
+"""Nearest neighbours by cosine among sparse vectors, with a fixed number of candidates per pass.
 
-A vector is compared with the heaviest holders of each of its features, and with the vectors next
-to it when all are sorted by their leading features. Every vector it was not compared with is
-lighter in each shared feature than the holders that were, which bounds what can have been missed
-(the threshold algorithm of Fagin, Lotem and Naor). If the bound is too loose, the vectors in doubt
-look deeper, down to a full search if need be.
+A vector is first compared with the heaviest holders of each of its features, and with the vectors
+next to it when all are sorted by their leading features. Every vector it was not compared with is
+lighter in each shared feature than those holders, which bounds what can have been missed (Fagin,
+Lotem and Naor). Where that leaves doubt, vectors go on to try their neighbours' neighbours (Dong,
+Charikar and Li, 2011) until this no longer helps.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.measures import square, sum_or_zero, sum_where
+from airtally.functions.measures import square, sum_or_zero
 from airtally.operators.groups import top_rows, with_group_totals
 from airtally.sources.scratch import materialize, materialize_measured
 
-_DEEPENING = 4
+# Lists this many times longer than wanted are kept while searching.
+_SEARCH_BREADTH = 2
+
+# The search ends when a pass gains less than this part of the error that is allowed.
+_NEGLIGIBLE_GAIN = 0.1
+
 _VECTORS_PER_SORTED_BLOCK = 10_000
 
 
@@ -22,38 +27,51 @@ def nearest_neighbours(amounts: DataFrame, count: int, accuracy: float) -> DataF
     """Up to ``count`` rows of ``id``, ``neighbour``, exact ``similarity`` and ``place`` per vector.
 
     ``amounts`` has a positive ``amount`` per ``id`` and ``feature``, and should be materialized.
-    The returned similarities sum to at least ``accuracy`` times those of the true neighbours.
+    The aim is for the similarities to sum to ``accuracy`` times those of the true neighbours. The
+    search ends when that is proven, or when a pass gains almost nothing.
     """
     entries = materialize(
         with_group_totals(
             amounts, ["id"], norm=F.sqrt(F.sum(square("amount"))), width=F.count("*")
         ).select("id", "width", "feature", (F.col("amount") / F.col("norm")).alias("weight"))
     )
-    in_doubt, depth, surplus = entries, 2 * count + 2, 0.0
-    falls_short = F.col("shortfall") > 0
-    candidates = _sorted_neighbours(entries, count)
+    breadth, depth = _SEARCH_BREADTH * count, 2 * count + 2
+    holders = materialize(top_rows(entries, ["feature"], [F.desc("weight"), "id"], depth + 1))
+    compared = holders.where(F.col("place") <= depth).select(
+        "feature", F.struct("width", "id").alias("other")
+    )
+    candidates = _sorted_neighbours(entries, count).union(
+        entries.join(compared, "feature").select(F.struct("width", "id"), "other")
+    )
+    first_unseen, found_before = holders.where(F.col("place") > depth), 0.0
     while True:
-        holders = materialize(top_rows(entries, ["feature"], [F.desc("weight"), "id"], depth + 1))
-        compared = holders.where(F.col("place") <= depth).select(
-            "feature", F.struct("width", "id").alias("other")
-        )
-        candidates = candidates.union(
-            in_doubt.join(compared, "feature").select(F.struct("width", "id"), "other")
-        )
-        best = materialize(_best_of(candidates, entries, count))
-
-        first_unseen = holders.where(F.col("place") > depth)
+        lists = materialize(_best_of(candidates, entries, breadth))
+        best = lists.where(F.col("place") <= count)
         shortfalls, total = materialize_measured(
-            _shortfalls(in_doubt, first_unseen, best, count, accuracy),
-            shortfall=sum_where(falls_short, "shortfall"),
-            surplus=-sum_where(~falls_short, "shortfall"),
+            _shortfalls(entries, first_unseen, best, count, accuracy),
+            shortfall=sum_or_zero("shortfall"),
+            found=sum_or_zero("found"),
         )
-        surplus += total["surplus"]
-        if total["shortfall"] <= surplus:
+        negligible = max(_NEGLIGIBLE_GAIN * (1 - accuracy), 1e-12) * total["found"]
+        if total["shortfall"] <= 0 or total["found"] - found_before <= negligible:
             neighbour = F.col("other.id").alias("neighbour")
             return best.select("one.id", neighbour, "similarity", "place")
-        in_doubt = entries.join(shortfalls.where(falls_short), "id", "semi")
-        candidates, depth = best.select("one", "other"), depth * _DEEPENING
+        in_doubt = shortfalls.where(F.col("shortfall") > 0).select("id")
+        candidates = lists.select("one", "other").union(_two_steps_away(lists, in_doubt, breadth))
+        found_before = total["found"]
+
+
+def _two_steps_away(lists: DataFrame, in_doubt: DataFrame, breadth: int) -> DataFrame:
+    """For the vectors in doubt, those that a neighbour lists or that list it most closely."""
+    turned = lists.selectExpr("other AS one", "one AS other", "similarity")
+    listed_by = top_rows(turned, ["one"], [F.desc("similarity"), "other"], breadth)
+    onward = lists.unionByName(listed_by).selectExpr("one.id AS via", "other").distinct()
+    return (
+        lists.selectExpr("one.id", "one", "other.id AS via")
+        .join(in_doubt, "id", "semi")
+        .join(materialize(onward), "via")
+        .select("one", "other")
+    )
 
 
 def _sorted_neighbours(entries: DataFrame, count: int) -> DataFrame:
@@ -115,5 +133,5 @@ def _shortfalls(
     return (
         bounds.join(best.select("one.id", similarity), "id", "left")
         .groupBy("id", "missable")
-        .agg((accuracy * (found + room) - found).alias("shortfall"))
+        .agg((accuracy * (found + room) - found).alias("shortfall"), found.alias("found"))
     )
