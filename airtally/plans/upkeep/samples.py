@@ -1,15 +1,15 @@
 """Taking in, compacting and rolling up samples."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import audience_totals, merged_audience_totals, sum_or_zero
 from airtally.functions.nulls import not_null
-from airtally.functions.periods import DAY, MICROSECOND, interval_start, midnight, utc_day
+from airtally.functions.periods import DAY, SECOND, TimeRange, interval_start, midnight, utc_day
 from airtally.operators.groups import greatest_row
 from airtally.plans.scoring.activity import rollup_days
 from airtally.plans.scoring.jobs import profiles
@@ -18,10 +18,12 @@ from airtally.sources.sample_export import FIELDS, parse_export_lines
 from airtally.sources.scratch import materialize, scratch_path
 from airtally.sources.tables import Change, StoredTable, store
 
-_EPOCH = datetime.fromtimestamp(0, UTC)
 _POLL_KEY = ["channel_id", "pulled_at"]
 _ROLLUP_KEY = ["pulled_day", "channel_id", "game_id"]
-_LOADED_BEFORE = "loaded before, in microseconds"
+
+# How far a rollup has got, as one rising number: an instant in microseconds, then a count of rows.
+_LOADED_THROUGH = "loaded through"
+_ROWS_PER_INSTANT = 10**15
 
 
 def sample_export_ingest(
@@ -82,18 +84,51 @@ def sample_slot_compaction(
     """
     output = output or scratch_path(spark, "compaction")
     samples = open_inputs(spark, source).samples
-    unplaceable = F.col("channel_id").isNull() | F.col("pulled_at").isNull()
-    compacted = greatest_row(
-        samples.where(~unplaceable).withColumn(
-            "slot_start", interval_start("pulled_at", config.slot)
-        ),
-        ["channel_id", "slot_start"],
-        ["loaded_at", "pulled_at", "viewers", "game_id"],
-        F.count("*").alias("copies"),
-    ).select("channel_id", "slot_start", "game_id", "viewers", "pulled_at", "copies")
-    store(samples.where(unplaceable), f"{output}/quarantine")
-    by_day = compacted.withColumn("pulled_day", utc_day("slot_start"))
-    return store(by_day, f"{output}/samples", "pulled_day").drop("pulled_day")
+    store(samples.where(~not_null(*_POLL_KEY)), f"{output}/quarantine")
+    return _stored_by_day(_one_per_slot(samples, config), f"{output}/samples")
+
+
+def sample_gap_repair(
+    spark: SparkSession, source: Source, config: Config = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Fill missed and failed polls inside broadcasts, which understate airtime and hours watched.
+
+    Starting from one sample per slot, the viewers between two good polls of one broadcast are
+    interpolated. ``origin`` tells an ``observed`` count from one ``repaired`` for a failed poll
+    or ``inserted`` for a missed one. A failed poll outside such a gap stays ``unknown``.
+    """
+    slot_seconds = config.slot // SECOND
+    slot, is_good = F.col("slot"), F.col("viewers") >= 0
+    good = F.when(is_good, F.struct("slot", "viewers"))
+    # With one row per slot, a channel's timeline is no longer than the time span.
+    channel = Window.partitionBy("channel_id")
+    forwards = channel.orderBy(slot)
+    later = channel.orderBy(slot.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    timeline = (
+        _one_per_slot(open_inputs(spark, source).samples, config)
+        .withColumn("slot", (F.unix_seconds("slot_start") / slot_seconds).cast("long"))
+        .withColumn("next_slot", F.lead(slot).over(forwards))
+        .withColumn("before", F.last(good, ignorenulls=True).over(forwards))
+        .withColumn("after", F.last(good, ignorenulls=True).over(later))
+    )
+    width = F.col("after.slot") - F.col("before.slot")
+    in_gap = width <= config.broadcast_gap // config.slot
+    last_slot = F.when(in_gap, F.col("next_slot") - 1).otherwise(slot)
+    filled, had_row = F.col("filled"), F.col("filled") == slot
+    rise = F.col("after.viewers") - F.col("before.viewers")
+    between = F.col("before.viewers") + rise * ((filled - F.col("before.slot")) / width)
+    repaired = timeline.withColumn("filled", F.explode(F.sequence(slot, last_slot))).select(
+        "channel_id",
+        F.timestamp_seconds(filled * slot_seconds).alias("slot_start"),
+        "game_id",
+        F.when(had_row & is_good, F.col("viewers")).when(in_gap, between).alias("viewers"),
+        F.when(~had_row, "inserted")
+        .when(is_good, "observed")
+        .when(in_gap, "repaired")
+        .otherwise("unknown")
+        .alias("origin"),
+    )
+    return _stored_by_day(repaired, output or scratch_path(spark, "repaired"))
 
 
 def daily_rollup_merge(
@@ -133,23 +168,57 @@ def rollup_channel_profile(
 def merge_load(rollup: StoredTable, samples: DataFrame, before: datetime | None = None) -> None:
     """Add the samples loaded since the last load, up to ``before`` or else all of them.
 
-    A late sample adds to the day it was pulled, and only the days in the load are rewritten.
+    A late sample adds to the day it was pulled, and only the days in the load are rewritten. The
+    rollup records the newest ``loaded_at`` that it has seen, never the cut, and how many rows bore
+    it. If more of those turn up later, their days are rolled up afresh.
     """
-    loaded_at = F.col("loaded_at")
-    if (reached := rollup.last_applied(_LOADED_BEFORE)) is not None:
-        samples = samples.where(loaded_at >= F.timestamp_micros(F.lit(reached)))
-    if before is None:
-        end = samples.agg(F.max(F.unix_micros(loaded_at)) + 1).first()[0] or reached or 0
-    else:
-        end = (before - _EPOCH) // MICROSECOND
-    totals = (
-        samples.where(loaded_at < F.timestamp_micros(F.lit(end)))
-        .where(not_null(*_POLL_KEY))
-        .withColumn("pulled_day", utc_day("pulled_at"))
-        .groupBy(*_ROLLUP_KEY)
-        .agg(*audience_totals())
+    polls = samples.where(not_null(*_POLL_KEY)).withColumn("pulled_day", utc_day("pulled_at"))
+    loaded_at, reached = F.col("loaded_at"), rollup.last_applied(_LOADED_THROUGH)
+    mark, rows_on_mark = divmod(reached or 0, _ROWS_PER_INSTANT)
+    on_mark = loaded_at == _instant(mark) if reached else F.lit(False)
+    after_mark = loaded_at > _instant(mark) if reached else F.lit(True)
+
+    load = polls.where(on_mark | after_mark).where(TimeRange(end=before).holds("loaded_at"))
+    if (newest := load.agg(F.max(F.unix_micros(loaded_at))).first()[0]) is None:
+        if not rollup.exists():
+            rollup.replace(_rolled_up(load))
+        return
+    on_newest = loaded_at == _instant(newest)
+    edges = polls.where(on_mark | on_newest).agg(
+        F.count_if(on_mark).alias("on_mark"),
+        F.collect_set(F.when(on_mark, F.col("pulled_day"))).alias("days_on_mark"),
+        F.count_if(on_newest).alias("on_newest"),
     )
-    rollup.accumulate(totals, _added_up, Change(_LOADED_BEFORE, end))
+    found = edges.first()
+    redone = F.col("pulled_day").isin(found.days_on_mark if found.on_mark > rows_on_mark else [])
+    rollup.merge(
+        _rolled_up(polls.where((after_mark | redone) & (loaded_at <= _instant(newest)))),
+        lambda stored, loaded: _added_up(stored.where(~redone).unionByName(loaded)),
+        Change(_LOADED_THROUGH, newest * _ROWS_PER_INSTANT + found.on_newest),
+    )
+
+
+def _one_per_slot(samples: DataFrame, config: Config) -> DataFrame:
+    slot_start = interval_start("pulled_at", config.slot)
+    return greatest_row(
+        samples.where(not_null(*_POLL_KEY)).withColumn("slot_start", slot_start),
+        ["channel_id", "slot_start"],
+        ["loaded_at", "pulled_at", "viewers", "game_id"],
+        F.count("*").alias("copies"),
+    ).select("channel_id", "slot_start", "game_id", "viewers", "pulled_at", "copies")
+
+
+def _stored_by_day(slots: DataFrame, path: str) -> DataFrame:
+    by_day = slots.withColumn("pulled_day", utc_day("slot_start"))
+    return store(by_day, path, "pulled_day").drop("pulled_day")
+
+
+def _instant(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
+
+
+def _rolled_up(polls: DataFrame) -> DataFrame:
+    return polls.groupBy(*_ROLLUP_KEY).agg(*audience_totals())
 
 
 def _added_up(totals: DataFrame) -> DataFrame:

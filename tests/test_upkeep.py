@@ -1,17 +1,18 @@
 """What the upkeep jobs store, and that repeating or reordering their work changes nothing."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from airtally import Inputs, StoredTable
+from airtally import Config, Inputs, StoredTable
 from airtally.plans.quality.inputs import collector_outages, input_quality_report
-from airtally.plans.upkeep import channels, genres, samples
+from airtally.plans.upkeep import channels, genres, retention, samples
 from airtally.sources.genre_file import read_genre_file
 from airtally.sources.schemas import SchemaError, check_schema
 from tests.compare import assert_matches_definition, assert_same_rows
-from tests.worlds import MINUTE, World, at
+from tests.worlds import MINUTE, World, at, worked_example
 
 
 def stored(spark, path):
@@ -55,6 +56,7 @@ def test_compaction_accounts_for_every_row_and_a_rerun_replaces(spark, example,
     used = compacted.agg(F.sum("copies")).first()[0]
     set_aside = stored(spark, tmp_path / "quarantine").count()
     assert used + set_aside == Inputs.from_folder(spark, awkward).samples.count()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/samples").drop("pulled_day"), compacted)
 
 
 def test_the_rollup_is_the_same_wherever_loads_are_cut_or_repeated(spark, awkward, tmp_path):
@@ -72,6 +74,55 @@ def test_the_rollup_is_the_same_wherever_loads_are_cut_or_repeated(spark, awkwar
     assert days_of(rewritten) == {"2024-03-01"}
 
 
+def test_a_rollup_at_midday_still_takes_the_rest_of_the_day(spark, tmp_path):
+    world, six = worked_example(), at("2024-04-01 06:00")
+    world.poll(1, 1, 7, six - 5 * MINUTE)
+    samples.daily_rollup_merge(spark, world.write(tmp_path / "early"), output=tmp_path / "rollup")
+
+    world.poll(1, 1, 7, six - 5 * MINUTE)
+    world.poll(2, 3, 9, at("2024-03-01"), delay=six - at("2024-03-01"))
+    world.poll(1, 1, 8, at("2024-04-01 18:00"))
+    later, output = world.write(tmp_path / "later"), tmp_path / "rollup"
+    for job in (samples.rollup_channel_profile, samples.daily_rollup_merge):
+        assert_matches_definition(job(spark, later, output=output), later, job.__name__)
+
+
+def test_a_purge_stopped_between_its_tables_loses_and_doubles_nothing(
+    spark, tmp_path, monkeypatch, caplog
+):
+    world, first, output = World(), at("2024-01-02"), tmp_path / "store"
+    world.rows["channel_updates"] = [
+        *((1, 1, "upsert", "a", "en", first), (2, 1, "delete", None, None, first)),
+        *((4, 2, "delete", None, None, first), (3, 2, "upsert", "b", "en", first + MINUTE)),
+    ]
+    for channel_id in (1, 2, 2, None):
+        for time in (first - MINUTE, first, None):
+            world.poll(channel_id, 1, 5, time)
+    world.poll(2, 1, None, at("2024-03-01"))
+    source, commit = world.write(tmp_path / "in"), StoredTable._commit
+
+    def commit_then_stop(table, manifest, change):
+        commit(table, manifest, change)
+        if change:
+            raise InterruptedError("made-up stop")
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "_commit", commit_then_stop)
+        retention.sample_store_purge(spark, source, output=output)
+    assert set(retention.sample_store_purge(spark, source, output=output).collect()) == {
+        (date(2024, 1, 1), 0, 3, 0, 15, 0),
+        (date(2024, 1, 2), 0, 0, 3, 0, 15),
+        (date(2024, 3, 1), 0, 0, 1, 0, 0),
+        (None, 0, 0, 3, 0, 15),
+    }
+    assert "Remove these folders" in caplog.text
+
+    files = sorted(output.rglob("pulled_day=*/*.parquet"))
+    assert spark.read.parquet(*map(str, files)).where("channel_id = 1").isEmpty()
+    retention.sample_store_purge(spark, source, Config(), output)
+    assert sorted(output.rglob("pulled_day=*/*.parquet")) == files
+
+
 def test_channel_updates_may_arrive_in_any_order_and_twice(spark, awkward, tmp_path):
     inputs, register = Inputs.from_folder(spark, awkward), StoredTable(spark, tmp_path)
     register.replace(inputs.channels)
@@ -109,7 +160,8 @@ def test_genre_lines_become_entries_or_go_to_quarantine(spark, awkward, tmp_path
     assert {('A, "B"', " C "), ('"', '""')} < set(stored(spark, tmp_path / "lookup").collect())
 
 
-def test_the_merged_lookup_is_written_as_a_genre_file(spark, awkward, tmp_path):
+def test_the_merged_lookup_replaces_an_earlier_genre_file(spark, example, awkward, tmp_path):
+    genres.genre_lookup_merge(spark, example, output=tmp_path / "genres")
     merged = genres.genre_lookup_merge(spark, awkward, output=tmp_path / "genres")
     assert_same_rows(read_genre_file(spark, tmp_path / "genres"), merged.select("title", "genre"))
 
