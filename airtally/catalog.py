@@ -3,7 +3,7 @@
 from airtally.plans.estimates import distinct, quantiles
 from airtally.plans.graphs import channels as channel_graphs
 from airtally.plans.graphs import games as game_graphs
-from airtally.plans.insights import broadcasts, loyalty, markets, outliers, scorecards
+from airtally.plans.insights import backtest, broadcasts, loyalty, markets, outliers, scorecards
 from airtally.plans.insights import channels as channel_insights
 from airtally.plans.models import early_loyalty, forecasts, inflation, recommendations, segments
 from airtally.plans.models import genres as genre_model
@@ -13,9 +13,10 @@ from airtally.plans.quality import inputs as input_quality
 from airtally.plans.scoring import jobs as scoring
 from airtally.plans.upkeep import channels as channel_upkeep
 from airtally.plans.upkeep import genres as genre_upkeep
+from airtally.plans.upkeep import retention
 from airtally.plans.upkeep import samples as sample_upkeep
 from airtally.streaming import channels as live_channels
-from airtally.streaming import events, scores, windows
+from airtally.streaming import events, rolling, scores, windows
 
 # Each takes a session and a source of inputs, and returns a DataFrame.
 BATCH_JOBS = {
@@ -43,6 +44,8 @@ BATCH_JOBS = {
         sample_upkeep.sample_export_ingest,
         sample_upkeep.sample_export_merge,
         sample_upkeep.sample_slot_compaction,
+        sample_upkeep.sample_gap_repair,
+        retention.sample_store_purge,
         sample_upkeep.daily_rollup_merge,
         sample_upkeep.rollup_channel_profile,
         channel_upkeep.channel_upsert,
@@ -60,6 +63,7 @@ BATCH_JOBS = {
         loyalty.loyalty_tiers_by_language,
         loyalty.loyalty_calibration,
         loyalty.loyalty_sensitivity,
+        backtest.loyalty_backtest,
         loyalty.genre_loyalty,
         loyalty.game_audience_lift,
         scorecards.scorecard_segments,
@@ -106,6 +110,7 @@ BATCH_JOBS = {
 
 STREAMING_JOBS = {
     "scorecard": scores.ScorecardJob,
+    "rolling_scorecard": rolling.RollingScorecardJob,
     "game_variety": scores.GameVarietyJob,
     "content_mix": live_channels.ContentMixJob,
     "live_status": live_channels.LiveStatusJob,

@@ -17,6 +17,7 @@ from airtally.settings import Settings
 from airtally.sources.inputs import Inputs
 from airtally.sources.scratch import materialize, scratch_scope
 from airtally.streaming.feed import read_feed
+from airtally.streaming.rolling import RollingScorecardJob
 
 Command = Callable[[SparkSession, Settings, Namespace], None]
 
@@ -44,6 +45,7 @@ def _refresh(spark: SparkSession, settings: Settings, options: Namespace) -> Non
         targets={address: settings.target(spark, address) for address in options.targets},
         genre_file=options.genre_file,
         journal=options.journal,
+        new_run=options.new_run,
     )
 
 
@@ -83,7 +85,11 @@ def _stream(spark: SparkSession, settings: Settings, options: Namespace) -> None
         settings.config_for(options.run_date),
         options.output,
     )
-    job.start(read_feed(spark, options.feed), options.every).awaitTermination()
+    feed = read_feed(spark, options.feed)
+    if options.every and isinstance(job, RollingScorecardJob):
+        job.follow(feed, options.every)
+    else:
+        job.start(feed, options.every).awaitTermination()
 
 
 def _query(spark: SparkSession, settings: Settings, options: Namespace) -> None:
@@ -124,6 +130,9 @@ def _parser() -> ArgumentParser:
     refresh = add("refresh", _refresh)
     refresh.add_argument("targets", nargs="+", help="folder or db:NAME:TABLE, in order")
     refresh.add_argument("--journal", help="folder that lets a stopped refresh be completed")
+    refresh.add_argument(
+        "--new-run", action="store_true", help="score afresh although the journal has this date"
+    )
 
     backfill = add("backfill", _backfill, dated=False)
     backfill.add_argument("run_dates", nargs="+", type=date.fromisoformat)

@@ -2,6 +2,5 @@
 
 Samples arrive up to days late and none may be lost, so no job sets a watermark. Spark's state store
 would then never let go of a time window, so only state bounded by the number of channels is kept
-there. State that grows with time lives in the stored table itself, divided by day, and a batch
-rewrites only the days it touches.
+there. State that grows with time lives in the stored tables, to which a batch adds what it changes.
 """

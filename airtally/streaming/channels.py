@@ -1,17 +1,16 @@
 """One current row per channel, upserted after each batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import audience_totals, average_viewers, merged_audience_totals
 from airtally.functions.nulls import not_null
 from airtally.operators.groups import greatest_row
 from airtally.plans.scoring.activity import with_game_flags
-from airtally.sources.inputs import Source
 from airtally.sources.scratch import materialize
 from airtally.sources.tables import Change
 from airtally.streaming.feed import FeedJob
+from airtally.streaming.upserts import BUCKET, KeyedTable, channel_bucket
 
 
 class ContentMixJob(FeedJob):
@@ -27,26 +26,31 @@ class ContentMixJob(FeedJob):
             for name in self._LISTS
         }
         flagged = with_game_flags(by_game, self.inputs.games, self.inputs.title_lists)
-        totals = self.table("totals")
-        totals.accumulate(flagged.withColumns(listed), self._totalled, change)
-        self.table("channels").replace(self._mix(totals.read()), change)
+        totals = self._totalled(flagged.withColumns(listed))
+        if self._channels.table.exists():
+            news = materialize(totals)
+            totals = self._totalled(news.union(self._channels.lookup(news).select(*news.columns)))
+        self._channels.upsert(totals.withColumns(self._mix()), change)
 
     def result(self) -> DataFrame:
-        return self.table("channels").read()
+        return self._channels.read().select("channel_id", *self._mix())
+
+    @property
+    def _channels(self) -> KeyedTable:
+        return KeyedTable(self.table("channels", BUCKET, ["channel_id"]), ["channel_id"])
 
     def _totalled(self, rows: DataFrame) -> DataFrame:
         listed = (F.sum(f"{name}_samples").alias(f"{name}_samples") for name in self._LISTS)
-        return rows.groupBy("channel_id").agg(*merged_audience_totals(), *listed)
+        return rows.groupBy("channel_id").agg(*merged_audience_totals(), *listed, channel_bucket())
 
-    def _mix(self, totals: DataFrame) -> DataFrame:
+    def _mix(self) -> dict[str, Column]:
         samples, config = F.col("samples"), self.config
-        return totals.select(
-            "channel_id",
-            (samples / config.samples_per_hour).alias("airtime"),
-            average_viewers().alias("acv"),
-            *((F.col(f"{n}_samples") / samples).alias(f"pct_{n}_airtime") for n in self._LISTS),
-            (samples > config.min_samples).alias(f"over_{config.min_airtime_hours}_hours"),
-        )
+        return {
+            "airtime": samples / config.samples_per_hour,
+            "acv": average_viewers(),
+            **{f"pct_{name}_airtime": F.col(f"{name}_samples") / samples for name in self._LISTS},
+            f"over_{config.min_airtime_hours}_hours": samples > config.min_samples,
+        }
 
 
 class LiveStatusJob(FeedJob):
@@ -71,25 +75,11 @@ class LiveStatusJob(FeedJob):
             .join(self.inputs.games, "game_id", "left")
             .select("channel_id", "name", "first_seen", "last_seen", "game_id", "title", "viewers")
         )
-        self.table("channels").merge(changed, _upserted, change)
+        self._channels.upsert(changed, change)
 
     def result(self) -> DataFrame:
-        return self.table("channels").read()
-
-
-def stream_content_mix(
-    spark: SparkSession, source: Source, config: Config = DEFAULTS, output: str | None = None
-) -> DataFrame:
-    """Each channel's running content mix, after the stored samples are replayed as a feed."""
-    return ContentMixJob(spark, source, config, output).replay()
-
-
-def stream_live_status(
-    spark: SparkSession, source: Source, config: Config = DEFAULTS, output: str | None = None
-) -> DataFrame:
-    """Each channel's latest game and viewers, after the stored samples are replayed as a feed."""
-    return LiveStatusJob(spark, source, config, output).replay()
-
+        return self._channels.read()
 
-def _upserted(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    return stored.join(changed, "channel_id", "anti").unionByName(changed)
+    @property
+    def _channels(self) -> KeyedTable:
+        return KeyedTable(self.table("channels"), ["channel_id"])

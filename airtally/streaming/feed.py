@@ -1,18 +1,21 @@
 """The feed of samples, and the frame that every streaming job runs in."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.config import DEFAULTS, Config
-from airtally.functions.periods import cut_at
-from airtally.sources.files import Folder, OwnFolder
+from airtally.sources.files import Folder
 from airtally.sources.inputs import Source, open_inputs
 from airtally.sources.schemas import SCHEMAS, conform
 from airtally.sources.scratch import scratch_path, scratch_scope
 from airtally.sources.tables import Change, StoredTable
 
+BATCH = "batch"
+
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The samples that the collector drops into a folder as Parquet files, as a stream."""
@@ -40,6 +43,7 @@ class FeedJob(ABC):
         self.inputs = open_inputs(spark, source)
         self.config = config
         self.output = str(output or scratch_path(spark, "stream"))
+        self.writing = Lock()
         self._tables: dict[str, StoredTable] = {}
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -54,10 +58,13 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """The job's result over everything received so far."""
 
-    def table(self, name: str, partition_by: str | None = None) -> StoredTable:
+    def table(
+        self, name: str, partition_by: str | None = None, sort_by: Sequence[str] = ()
+    ) -> StoredTable:
         """One of the job's tables."""
         if name not in self._tables:
-            self._tables[name] = StoredTable(self.spark, f"{self.output}/{name}", partition_by)
+            path = f"{self.output}/{name}"
+            self._tables[name] = StoredTable(self.spark, path, partition_by, sort_by)
         return self._tables[name]
 
     def hold_run_date(self) -> None:
@@ -72,10 +79,10 @@ class FeedJob(ABC):
         """Start or resume the job, with a batch ``every`` interval or else until it catches up."""
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope():
-                self.apply(batch, Change("batch", batch_id))
-            for table in self._tables.values():
-                table.compact()
+            with self.writing, scratch_scope():
+                self.apply(batch, Change(BATCH, batch_id))
+                for table in self._tables.values():
+                    table.compact()
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
@@ -90,19 +97,3 @@ class FeedJob(ABC):
     def catch_up(self, feed: DataFrame) -> None:
         """Process what the feed holds beyond the checkpoint, then stop."""
         self.start(feed).awaitTermination()
-
-    def replay(self) -> DataFrame:
-        """Run the stored samples through the job as they were loaded, and return its result.
-
-        Those loaded before the run date are delivered first. The job is then stopped, and resumed
-        from its checkpoint for the rest, which includes late samples of earlier days.
-        """
-        self.hold_run_date()
-        feed = Folder(self.spark, f"{self.output}/feed")
-        for number, delivery in enumerate(cut_at([self.config.run_date])):
-            if not feed.has(name := f"delivery-{number}"):
-                draft = OwnFolder(self.spark, feed.path, "draft-")
-                self.inputs.samples.where(delivery.holds("loaded_at")).write.parquet(draft.path)
-                draft.publish_as(name)
-            self.catch_up(read_feed(self.spark, f"{feed.path}/delivery-*"))
-        return self.result()

@@ -1,9 +1,8 @@
 """Scores kept current from the feed. Each batch adds to stored totals, never rereading samples."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import diversity, sum_or_zero, whole_hours
 from airtally.functions.nulls import not_null
 from airtally.functions.periods import utc_day
@@ -11,10 +10,10 @@ from airtally.operators.groups import join_per_group
 from airtally.plans.scoring.activity import audience_cells, merge_cells
 from airtally.plans.scoring.loyalty import with_loyalty_category
 from airtally.plans.scoring.run import SCORECARD_COLUMNS, ScoringRun
-from airtally.sources.inputs import Source
 from airtally.sources.scratch import materialize
-from airtally.sources.tables import Change
+from airtally.sources.tables import Change, StoredTable
 from airtally.streaming.feed import FeedJob
+from airtally.streaming.upserts import BUCKET, KeyedTable, channel_bucket
 
 
 class ScorecardJob(FeedJob):
@@ -29,43 +28,56 @@ class ScorecardJob(FeedJob):
         return feed
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        cells, scorecard, config = self.table("cells"), self.table("scorecard"), self.config
+        cells, scorecard, config = self.cells, self.table("scorecard"), self.config
         news = materialize(audience_cells(batch, config, [config.run_date]))
-        cells.append(news, change)
-        cells.compact(merge_cells)
+        cells.append(news.select("*", channel_bucket()), change)
+        cells.compact(lambda rows: merge_cells(rows).select("*", channel_bucket()))
 
         touched = self._channels_pooled_with(news)
-        their_cells = materialize(cells.read().join(touched, "channel_id", "semi"))
-        run = ScoringRun(their_cells, self.inputs, config)
-        untiered = [name for name in SCORECARD_COLUMNS if name != "loyalty_category"]
-        rows = run.rated(run.mix, tiered=False).select(*untiered)
+        buckets = cells.partitions_of(touched.select(channel_bucket()))
+        if scorecard.exists() and not buckets:
+            return
+        rows = self.scored(materialize(cells.read(buckets).join(touched, "channel_id", "semi")))
         if scorecard.exists():
             unchanged = scorecard.read().join(touched, "channel_id", "anti")
-            rows = rows.union(unchanged.select(*untiered))
-        scorecard.replace(self._tiered(materialize(rows)), change)
+            rows = rows.union(unchanged.select(*rows.columns))
+        scorecard.replace(self.tiered(rows), change)
 
     def result(self) -> DataFrame:
         return self.table("scorecard").read()
 
+    @property
+    def cells(self) -> StoredTable:
+        """The audience cells in the run date's windows, laid out by channel."""
+        return self.table("cells", BUCKET, ["channel_id"])
+
+    def scored(self, cells: DataFrame) -> DataFrame:
+        """The scorecard's rows, without their tiers, for all the cells of some entities."""
+        run = ScoringRun(cells.drop(BUCKET), self.inputs, self.config)
+        untiered = [name for name in SCORECARD_COLUMNS if name != "loyalty_category"]
+        return run.rated(run.mix, tiered=False).select(*untiered)
+
+    def tiered(self, rows: DataFrame) -> DataFrame:
+        """The scorecard, from the ``scored`` rows of all entities."""
+        rows, entity, score = materialize(rows), self.config.entity_key, "final_loyalty_score"
+        tiers = with_loyalty_category(rows.select(entity, score).distinct(), [], self.config)
+        return rows.join(tiers.drop(score), entity).select(*SCORECARD_COLUMNS)
+
     def _channels_pooled_with(self, cells: DataFrame) -> DataFrame:
         channels, entity = self.inputs.channels, self.config.entity_key
         live = channels.join(cells.select("channel_id").distinct(), "channel_id", "semi")
         pooled = join_per_group(channels, live.select(entity).distinct(), [entity], "semi")
         return materialize(pooled.select("channel_id"))
 
-    def _tiered(self, rows: DataFrame) -> DataFrame:
-        entity, score = self.config.entity_key, "final_loyalty_score"
-        tiers = with_loyalty_category(rows.select(entity, score).distinct(), [], self.config)
-        return rows.join(tiers.drop(score), entity).select(*SCORECARD_COLUMNS)
-
 
 class GameVarietyJob(FeedJob):
     """Each channel's game variety and most watched game per UTC month."""
 
-    _GAME_MONTH = ["month_start", "channel_id", "game_id"]
+    _MONTH = ["month_start", "channel_id"]
+    _GAME_MONTH = [*_MONTH, "game_id"]
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        totals, scores = self.table("totals", "month_start"), self.table("scores", "month_start")
+        totals = self.table("totals", "month_start", ["channel_id"])
         polls = (
             batch.where(not_null("channel_id", "pulled_at"))
             .withColumn("month_start", F.trunc(utc_day("pulled_at"), "month"))
@@ -73,11 +85,12 @@ class GameVarietyJob(FeedJob):
         )
         titled = self.inputs.games.where(not_null("title"))
         news = materialize(self._totalled(polls).join(titled, "game_id", "semi"))
-        totals.accumulate(news, self._totalled, change)
+        totals.append(news, change)
+        totals.compact(self._totalled)
 
-        months = totals.partitions_of(news)
+        touched = totals.read(totals.partitions_of(news)).join(news, self._MONTH, "semi")
         monthly = (
-            totals.read(months)
+            self._totalled(touched)
             .withColumn("hours", whole_hours("viewer_sum", self.config.samples_per_hour))
             .groupBy("channel_id", "month_start")
             .agg(
@@ -87,24 +100,14 @@ class GameVarietyJob(FeedJob):
                 F.min_by("game_id", F.struct(-F.col("hours"), "game_id")).alias("top_game_id"),
             )
         )
-        scores.replace_partitions(monthly, months, change)
+        self._scores.upsert(monthly, change)
 
     def result(self) -> DataFrame:
-        return self.table("scores", "month_start").read()
+        return self._scores.read()
+
+    @property
+    def _scores(self) -> KeyedTable:
+        return KeyedTable(self.table("scores", "month_start"), self._MONTH)
 
     def _totalled(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._GAME_MONTH).agg(sum_or_zero("viewer_sum").alias("viewer_sum"))
-
-
-def stream_scorecard(
-    spark: SparkSession, source: Source, config: Config = DEFAULTS, output: str | None = None
-) -> DataFrame:
-    """The continuously updated scorecard, after the stored samples are replayed as a feed."""
-    return ScorecardJob(spark, source, config, output).replay()
-
-
-def stream_game_variety(
-    spark: SparkSession, source: Source, config: Config = DEFAULTS, output: str | None = None
-) -> DataFrame:
-    """Each channel's monthly game variety, after the stored samples are replayed as a feed."""
-    return GameVarietyJob(spark, source, config, output).replay()

@@ -1,23 +1,14 @@
 """Results per hour, week or broadcast, which late samples correct however late they come."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import audience_totals, average_viewers, merged_audience_totals
 from airtally.functions.nulls import not_null
-from airtally.functions.periods import (
-    HOUR,
-    interval_number,
-    interval_start,
-    shifted,
-    utc_day,
-    utc_midnight,
-)
+from airtally.functions.periods import HOUR, interval_number, interval_start, utc_day, utc_midnight
 from airtally.operators.sequences import with_session_number
 from airtally.plans.insights.broadcasts import time_span
-from airtally.sources.inputs import Source
-from airtally.sources.scratch import materialize, materialize_measured
+from airtally.sources.scratch import materialize
 from airtally.sources.tables import Change
 from airtally.streaming.feed import FeedJob
 
@@ -103,59 +94,36 @@ class SlidingChannelAcvJob(FeedJob):
 
 
 class BroadcastSessionsJob(FeedJob):
-    """Broadcasts assembled from the feed. A late sample that closes a gap merges two of them."""
+    """Broadcasts assembled from the feed. A late sample that closes a gap merges two of them.
+
+    A batch only appends the stretches that its own samples form, however old they are. Stretches
+    that touch are joined when read, and for good when their day is compacted.
+    """
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        table, gap = self.table("broadcasts", "end_day"), self.config.broadcast_gap
-        if table.has(change):
-            return
-        # No gap fits inside an interval of its own length, so each interval is one span.
-        spans, batch_reach = materialize_measured(
+        table, gap = self.table("stretches", "end_day"), self.config.broadcast_gap
+        # No gap fits inside an interval of its own length, so each interval is one stretch.
+        stretches = (
             batch.where(not_null("channel_id", "pulled_at"))
-            .groupBy("channel_id", interval_number("pulled_at", gap).alias("interval"))
+            .groupBy("channel_id", interval_number("pulled_at", gap))
             .agg(*time_span("pulled_at", "pulled_at"), *audience_totals())
-            .drop("interval"),
-            first_day=utc_day(shifted(F.min("started_at"), -gap)).cast("string"),
-        )
-        # A broadcast that ended more than a gap before the batch's first sample cannot change.
-        first_day = batch_reach["first_day"]
-        reopened = [day for day in table.partitions() if first_day and day >= first_day]
-        if reopened:
-            spans = spans.unionByName(table.read(reopened).drop("end_day"))
-        broadcasts = (
-            with_session_number(spans, ["channel_id"], "started_at", "ended_at", gap)
-            .groupBy("channel_id", "session_no")
-            .agg(*time_span(), *merged_audience_totals())
-            .withColumn("end_day", utc_day("ended_at"))
-            .drop("session_no")
         )
-        table.replace_partitions(broadcasts, reopened, change)
+        table.append(self._joined(stretches), change)
+        table.compact(self._joined)
 
     def result(self) -> DataFrame:
         return (
-            self.table("broadcasts", "end_day")
-            .read()
+            self._joined(self.table("stretches", "end_day").read())
             .withColumn("acv", average_viewers())
             .select("channel_id", "started_at", "ended_at", "samples", "acv", "peak_viewers")
         )
 
-
-def stream_hourly_game_audience(
-    spark: SparkSession, source: Source, config: Config = DEFAULTS, output: str | None = None
-) -> DataFrame:
-    """Each game's hourly audience, after the stored samples are replayed as a feed."""
-    return HourlyGameAudienceJob(spark, source, config, output).replay()
-
-
-def stream_sliding_channel_acv(
-    spark: SparkSession, source: Source, config: Config = DEFAULTS, output: str | None = None
-) -> DataFrame:
-    """Each channel's seven-day average viewers, after the stored samples are replayed as a feed."""
-    return SlidingChannelAcvJob(spark, source, config, output).replay()
-
-
-def stream_broadcast_sessions(
-    spark: SparkSession, source: Source, config: Config = DEFAULTS, output: str | None = None
-) -> DataFrame:
-    """All broadcasts, open ones included, after the stored samples are replayed as a feed."""
-    return BroadcastSessionsJob(spark, source, config, output).replay()
+    def _joined(self, stretches: DataFrame) -> DataFrame:
+        gap = self.config.broadcast_gap
+        return (
+            with_session_number(stretches, ["channel_id"], "started_at", "ended_at", gap)
+            .groupBy("channel_id", "session_no")
+            .agg(*time_span(), *merged_audience_totals())
+            .withColumn("end_day", utc_day("ended_at"))
+            .drop("session_no")
+        )

@@ -23,15 +23,15 @@ def test_list_describes_every_job(capsys):
     assert len(capsys.readouterr().out.splitlines()) == 2 * (len(BATCH_JOBS) + len(STREAMING_JOBS))
 
 
-def test_refresh_to_a_folder_and_a_database_then_query_it(
+def test_refresh_under_other_column_names_then_query_the_database(
     spark, command, awkward, database, tmp_path
 ):
     execute(
         spark,
         database,
         """CREATE TABLE cards (
-               channel_id BIGINT, name CLOB, lang CLOB, acv DOUBLE, pct_shooter_airtime DOUBLE,
-               genre_rank_1 CLOB, game_rank_1 CLOB, variety_game_score DOUBLE,
+               caster BIGINT, name CLOB, lang CLOB, acv DOUBLE, pct_shooter_airtime DOUBLE,
+               genre_rank_1 VARCHAR(99), game_rank_1 CLOB, variety_game_score DOUBLE,
                final_loyalty_score DOUBLE, variety_cat VARCHAR(30), loyalty_category VARCHAR(30)
            )""",
     )
@@ -45,13 +45,24 @@ def test_refresh_to_a_folder_and_a_database_then_query_it(
         [databases.shop]
         url = "{database.url}"
         stores_infinity = false
+
+        [input_columns]
+        stream_peeks = {{ channel_id = "caster", loaded_at = "pulled_at" }}
+        channels = {{ channel_id = "caster" }}
+
+        [target_columns]
+        "db:shop:cards" = {{ channel_id = "caster" }}
         """
     )
+    for table in ("stream_peeks", "channels", "games", "game_genres", "title_lists"):
+        rows = Inputs.from_folder(spark, awkward).table(table).drop("loaded_at")
+        rows.withColumnRenamed("channel_id", "caster").write.parquet(f"{tmp_path}/{table}.parquet")
     common = ["--settings", tmp_path / "settings.toml", "--run-date", "2024-04-01"]
-    command("refresh", tmp_path / "cards", "db:shop:cards", "--source", awkward, *common)
+    command("refresh", tmp_path / "cards", "db:shop:cards", "--source", tmp_path, *common)
     published = StoredTable(spark, tmp_path / "cards").read()
     assert_matches_definition(published, awkward, "scorecard_by_channel_id")
-    assert_same_rows(DatabaseTable(spark, database, "cards").read(), published)
+    cards = DatabaseTable(spark, database, "cards", {"channel_id": "caster"})
+    assert_same_rows(cards.read(), published)
 
     command("query", "shop", "SELECT name FROM cards", "--output", tmp_path / "names", *common)
     assert_same_rows(StoredTable(spark, tmp_path / "names").read(), published.select("name"))
@@ -78,7 +89,7 @@ def test_stream_catches_up_and_stops(spark, command, example, tmp_path):
     Inputs.from_folder(spark, example).samples.write.parquet(str(tmp_path / "feed"))
     folders = ["--source", example, "--feed", tmp_path / "feed", "--output", tmp_path / "job"]
     command("stream", "content_mix", *folders)
-    mix = StoredTable(spark, tmp_path / "job" / "channels").read()
+    mix = STREAMING_JOBS["content_mix"](spark, example, output=tmp_path / "job").result()
     assert_matches_definition(mix, example, "stream_content_mix")
 
 

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from airtally import Config, Inputs, StoredTable
 from airtally.catalog import STREAMING_JOBS
 from airtally.plans.scoring.activity import merge_cells
-from airtally.streaming import channels, events, scores, windows
+from airtally.streaming import channels, events, rolling, scores, windows
 from airtally.streaming.feed import read_feed
 from tests.compare import assert_matches_definition, query
 from tests.worlds import MINUTE, World, at
@@ -19,6 +20,15 @@ def deliver(samples, folder):
     samples.coalesce(1).write.mode("append").parquet(str(folder))
 
 
+def feed_to(job, samples):
+    deliver(samples, f"{job.output}/feed")
+    job.catch_up(read_feed(job.spark, f"{job.output}/feed"))
+
+
+def definition_of(name):
+    return "scorecard" if name.endswith("scorecard") else f"stream_{name}"
+
+
 @pytest.mark.parametrize("name", STREAMING_JOBS)
 def test_shuffled_batches_with_a_stop_in_the_middle_of_one(
     spark, awkward, tmp_path, monkeypatch, name
@@ -42,38 +52,66 @@ def test_shuffled_batches_with_a_stop_in_the_middle_of_one(
         patch.setattr(StoredTable, "_commit", commit_then_stop)
         run()
     deliver(samples.limit(0), feed)
-    assert_matches_definition(run(), awkward, name if name == "scorecard" else f"stream_{name}")
+    assert_matches_definition(run().drop("run_date"), awkward, definition_of(name))
 
 
 @pytest.mark.parametrize(
-    "job",
-    [
-        channels.stream_content_mix,
-        channels.stream_live_status,
-        events.stream_sample_dedup,
-        events.stream_spike_alerts,
-        scores.stream_game_variety,
-        scores.stream_scorecard,
-        windows.stream_broadcast_sessions,
-        windows.stream_hourly_game_audience,
-        windows.stream_sliding_channel_acv,
-    ],
+    "name", ["content_mix", "live_status", "game_variety", "broadcast_sessions", "scorecard"]
 )
-def test_a_replay_whose_second_delivery_is_empty(spark, example, job):
-    name = "scorecard" if job is scores.stream_scorecard else job.__name__
-    assert_matches_definition(job(spark, example), example, name)
-
-
-def test_replaying_into_the_same_folder_changes_nothing(spark, typical, tmp_path):
-    first = channels.stream_live_status(spark, typical, output=tmp_path)
-    second = channels.stream_live_status(spark, typical, output=tmp_path)
-    assert_matches_definition(second, typical, "stream_live_status")
-    assert first.inputFiles() == second.inputFiles()
+def test_one_channels_old_samples_leave_the_stored_state_as_it_is(spark, awkward, tmp_path, name):
+    def state_files():
+        paths = (path.relative_to(tmp_path) for path in tmp_path.rglob("*.parquet"))
+        return {path for path in paths if path.parts[0] not in ("feed", "scorecard")}
+
+    job = STREAMING_JOBS[name](spark, awkward, output=tmp_path)
+    samples = job.inputs.samples
+    recent = samples.where(job.config.local_window.holds()).dropna()
+    oldest = recent.join(job.inputs.games.dropna(), "game_id").orderBy("pulled_at").first()
+    is_late = F.col("channel_id").eqNullSafe(oldest.channel_id)
+    is_late &= F.col("pulled_at").eqNullSafe(oldest.pulled_at)
+    feed_to(job, samples.where(~is_late))
+    before = state_files()
+    feed_to(job, samples.where(is_late))
+
+    assert before < state_files()
+    written = sum(pq.read_metadata(tmp_path / path).num_rows for path in state_files() - before)
+    assert written <= 2 * samples.where(is_late).count()
+    assert_matches_definition(job.result(), awkward, definition_of(name))
+
+
+def test_a_restart_without_new_samples_changes_nothing(spark, typical, tmp_path):
+    first, second = (channels.LiveStatusJob(spark, typical, output=tmp_path) for _ in range(2))
+    feed_to(first, first.inputs.samples)
+    files = first.result().inputFiles()
+    second.catch_up(read_feed(spark, tmp_path / "feed"))
+    assert_matches_definition(second.result(), typical, "stream_live_status")
+    assert second.result().inputFiles() == files
+
+
+def test_the_run_date_moves_without_samples_and_after_a_stop(spark, awkward, tmp_path, monkeypatch):
+    first, *later = Config().latest_runs(3)
+    samples = Inputs.from_folder(spark, awkward).samples
+    registers = Inputs.from_folder(spark, awkward).replacing(stream_peeks=samples.limit(0))
+
+    def restarted():
+        return rolling.RollingScorecardJob(spark, registers, Config(run_date=first), tmp_path)
+
+    def stop(*_):
+        raise InterruptedError("made-up stop")
+
+    feed_to(restarted(), samples)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(rolling.RollingScorecardJob, "scored", stop)
+        restarted().move_to(later[0])
+    job = restarted()
+    job.catch_up(read_feed(spark, tmp_path / "feed"))
+    job.move_to(later[1])
+    assert_matches_definition(job.result(), awkward, "scorecard_backfill")
 
 
 def test_unusable_samples_are_quarantined_with_a_reason(spark, awkward):
     job = events.SampleDedupJob(spark, awkward)
-    job.replay()
+    feed_to(job, job.inputs.samples)
     [expected] = query(
         awkward,
         """SELECT count(*) FILTER (channel_id IS NULL),
