@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import pandas as pd
@@ -9,15 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.corpus import Corpus
-
-# A million rules make a trie of a few hundred megabytes in each Python worker.
-MAX_RULES = 1_000_000
+from airtally.llm.staging import stage
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _USER_PORT_OR_ROOT_DOT = re.compile(r"^.*@|\.?:[0-9]*\Z|\.\Z", re.DOTALL)
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _VERDICTS = ("allow", "block")
 
+# The fields are in order of precedence, and "block" sorts after "allow".
+_MATCH = "struct<as_written: boolean, length: int, verdict: string, rule: string>"
+
 # A node is a dict of its children. No label or segment equals these keys, under which a host's
 # node holds the trie of its paths, and a path's node its rules by the start of the next segment.
 _PATHS, _RULES = 0, 1
@@ -32,15 +34,21 @@ class Rule(NamedTuple):
 
 
 def filter_urls(
-    pages: DataFrame, rules: Iterable[Rule], default: str = "allow", url_col: str = "url"
+    pages: DataFrame,
+    rules: Iterable[Rule],
+    default: str = "allow",
+    rules_per_trie: int = 250_000,
+    url_col: str = "url",
 ) -> DataFrame:
     """Judge each URL by the longest rule that fits it. Of equally long ones, a block wins.
 
     The host runs from the first ``://`` to ``/``, ``?``, ``#`` or the end, with A-Z in lower
     case, and the path from there to ``?``, ``#`` or the end. If no rule fits the host as written,
     the verdict is that for the host without user name, port and final dot, so that these cannot
-    evade a block. Failing that it is ``default``. The trie of up to ``MAX_RULES`` rules is
-    broadcast, so nothing is shuffled and a host's share of the pages does not matter.
+    evade a block. Failing that it is ``default``.
+
+    The trie is broadcast, so nothing is shuffled and a host's share of the pages does not matter.
+    It holds at most ``rules_per_trie`` rules of about 1 KB each. More take further passes.
 
     Returns every row, repeated or not, with ``host``, ``path``, ``rule`` (host and path of the
     rule that fits as written, else null) and ``verdict``. A null URL or one without ``://`` has
@@ -48,34 +56,38 @@ def filter_urls(
     """
     if default not in _VERDICTS:
         raise ValueError("default must be allow or block")
-    trie = pages.sparkSession.sparkContext.broadcast(_build_trie(rules))
-
-    @F.pandas_udf("rule string, verdict string")
-    def judge(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
-        found = [_judge(trie.value, host, path) for host, path in zip(hosts, paths)]
-        return pd.DataFrame(found, columns=["rule", "verdict"])
-
     corpus = Corpus.of(pages, url=url_col)
     url = F.coalesce("url", F.lit(""))
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), _UPPER_CASE, _UPPER_CASE.lower())
     path = F.regexp_extract(url, _HOST_AND_PATH, 2)
-    split = corpus.rows.withColumns({"host": host, "path": path})
+    rows = corpus.rows.withColumns({"host": host, "path": path, "best": F.lit(None).cast(_MATCH)})
+    for passes, some in enumerate(batched(rules, rules_per_trie)):
+        rows = _with_best_match(stage(rows) if passes else rows, _build_trie(some))
     return corpus.result(
-        split.withColumn("found", judge("host", "path")),
+        rows,
         {
             "host": F.col("host"),
             "path": F.col("path"),
-            "rule": F.col("found.rule"),
-            "verdict": F.coalesce("found.verdict", F.lit(default)),
+            "rule": F.when(F.col("best.as_written"), F.col("best.rule")),
+            "verdict": F.coalesce("best.verdict", F.lit(default)),
         },
     )
 
 
+def _with_best_match(rows: DataFrame, trie: dict) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(trie)
+
+    @F.pandas_udf(_MATCH)
+    def match(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
+        found = [_match(shared.value, host, path) for host, path in zip(hosts, paths)]
+        return pd.DataFrame(found, columns=["as_written", "length", "verdict", "rule"])
+
+    return rows.withColumn("best", F.greatest("best", match("host", "path")))
+
+
 def _build_trie(rules: Iterable[Rule]) -> dict:
     root: dict = {}
-    for count, (verdict, host, path) in enumerate(rules, start=1):
-        if count > MAX_RULES:
-            raise ValueError(f"more than {MAX_RULES:,} rules are too many to broadcast")
+    for verdict, host, path in rules:
         if verdict not in _VERDICTS or not host or path[:1] not in ("", "/"):
             raise ValueError(f"not a usable rule: {verdict} {host} {path}")
         host = host.encode().lower().decode()
@@ -83,17 +95,16 @@ def _build_trie(rules: Iterable[Rule]) -> dict:
         node = root
         for step in (*reversed(host.split(".")), _PATHS, *segments, _RULES):
             node = node.setdefault(step, {})
-        # Rules compare by precedence: first by length, and then "block" sorts after "allow".
         entry = (len(host + path), verdict, host + path)
         node[rest] = max(entry, node.get(rest, entry))
     return root
 
 
-def _judge(trie: dict, host: str, path: str) -> tuple[str | None, str | None]:
-    _, verdict, rule = max(_fitting_rules(trie, host, path), default=(0, None, None))
-    if rule is None and (bare := _USER_PORT_OR_ROOT_DOT.sub("", host)) != host:
-        _, verdict, _ = max(_fitting_rules(trie, bare, path), default=(0, None, None))
-    return rule, verdict
+def _match(trie: dict, host: str, path: str) -> tuple[bool, int, str | None, str | None]:
+    if found := max(_fitting_rules(trie, host, path), default=None):
+        return True, *found
+    bare = _USER_PORT_OR_ROOT_DOT.sub("", host)
+    return False, *max(_fitting_rules(trie, bare, path), default=(0, None, None))
 
 
 def _fitting_rules(trie: dict, host: str, path: str) -> Iterator[tuple[int, str, str]]:

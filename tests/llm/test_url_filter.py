@@ -1,11 +1,8 @@
-import duckdb
-import pyarrow as pa
 import pytest
 
-from airtally.definitions import definition
 from airtally.llm.queries import URL_RULES, url_verdicts
 from airtally.llm.url_filter import Rule, filter_urls
-from tests.compare import assert_same_table
+from tests.compare import assert_matches_definition
 from tests.llm.samples import odd_documents, odd_results
 
 # Made-up addresses, with the rule and the verdict that each must get.
@@ -36,8 +33,10 @@ def pages(spark, urls):
     return spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
 
 
-def test_the_longest_fitting_rule_decides(spark):
-    rows = {row.url: row for row in filter_urls(pages(spark, CASES), URL_RULES).collect()}
+@pytest.mark.parametrize("rules_per_trie", [100, 2])
+def test_the_longest_fitting_rule_decides(spark, rules_per_trie):
+    judged = filter_urls(pages(spark, CASES), URL_RULES, rules_per_trie=rules_per_trie)
+    rows = {row.url: row for row in judged.collect()}
     assert {url: (row.rule, row.verdict) for url, row in rows.items()} == CASES
     assert rows["http://É.net/fr/\n"][2:4] == ("É.net", "/fr/\n")
     assert rows[None][2:4] == rows["example.com/en/"][2:4] == ("", "")
@@ -60,7 +59,4 @@ def test_odd_rows(spark):
 def test_the_query_equals_its_definition(spark, typical, tmp_path):
     pages(spark, CASES).toPandas().to_parquet(tmp_path / "pages.parquet")
     for folder in (typical, tmp_path):
-        with duckdb.connect() as connection:
-            connection.execute(f"CREATE VIEW pages AS FROM '{folder}/pages.parquet'")
-            expected = pa.table(connection.sql(definition("url_verdicts")))
-        assert_same_table(url_verdicts(spark, folder).toArrow(), expected)
+        assert_matches_definition(url_verdicts(spark, folder), folder, "url_verdicts")
