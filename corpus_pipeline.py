@@ -6,8 +6,6 @@ given, whatever their names, and no rows for no rows. Null ids, languages and so
 Where a stage must choose among equal documents or lines, the smallest id wins, nulls last.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,12 +70,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = _apply(docs, step, sf_dir)
-    return docs
+    return _through(read_table(spark, sf_dir, "documents"), len(STAGES), sf_dir)
 
 
 @staged
-def _apply(docs: DataFrame, step: Callable[..., DataFrame], sf_dir: str) -> DataFrame:
-    return step(docs.sparkSession, docs, sf_dir)
+def _through(docs: DataFrame, stages: int, sf_dir: str) -> DataFrame:
+    """The stored result of the first stages. Each one's input goes once its own result is safe."""
+    _, step = STAGES[stages - 1]
+    given = _through(docs, stages - 1, sf_dir) if stages > 1 else docs
+    return step(docs.sparkSession, given, sf_dir)
