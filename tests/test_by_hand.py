@@ -264,3 +264,165 @@ def test_only_switches_after_the_scored_days_test_a_tier(world, result):
         ("High", 1, 1, 2, 1.25, 0.75, 0.75, 0.75),
         ("Low", 1, 0, 0, None, None, None, None),
     ]
+
+
+def test_scorecard_segments(result):
+    rows = {row[:4]: row[4:] for row in result("scorecard_segments", source=worked_example())}
+    spike = 58_200 / 216
+    assert rows[7, None, None, None] == (5, spike + 149, 50.0, (13 / 18 + 0.3) / 5)
+    assert rows[6, None, None, "Medium"] == (2, 79.0, 39.5, 0.15)
+    assert rows[0, "fr", "Unknown", "High"] == (1, 50.0, 50.0, 0.0)
+
+
+def test_the_shortlist_takes_ten_and_breaks_ties_by_id(world, result):
+    world.game(1, "A", "RPG")
+    world.game(2, "B")
+    for channel_id in range(11):
+        world.channel(channel_id, f"name {channel_id}")
+        for game_id in (1, 2):
+            world.air(channel_id, game_id, [9 if channel_id == 10 else 5] * 91)
+    assert result("sponsor_shortlist", "place", "channel_id") == list(enumerate([10, *range(9)], 1))
+
+
+def test_a_newcomer_moves_the_tier_edges(result):
+    example = worked_example()
+    example.poll(6, 3, 50, at("2024-03-19"))
+    assert result("tier_migration", source=example)[:5] == [
+        ("loyalty", "High", "High", 2, 1.0),
+        ("loyalty", "Low", "Low", 1, 1.0),
+        ("loyalty", "Medium", "Low", 1, 0.5),
+        ("loyalty", "Medium", "Medium", 1, 0.5),
+        ("loyalty", "Unscored", "High", 1, 1.0),
+    ]
+
+
+def test_score_correlations_leave_out_incomplete_rows(result):
+    rows = result("score_correlations", source=worked_example())
+    assert [row[2:] for row in rows] == [(4, value) for value in (1, 0.8, -0.2, 0.8, -0.2, -0.4)]
+
+
+def test_genre_loyalty(result):
+    assert result("genre_loyalty", source=worked_example()) == [
+        ("pair", 2, 20 / 200**0.5, "Racing", "RPG"),
+        ("spike", 2, 110 / 200**0.5, "Non-Gaming", "FPS"),
+        ("tied", 4, 31.25 / 406.25**0.5, "RPG", "Racing"),
+        ("wide", 4, 25 / (500 / 3) ** 0.5, "Racing", "FPS"),
+    ]
+
+
+def test_a_channels_only_title_has_no_lift(result):
+    rows = {row[0]: row[1:] for row in result("game_audience_lift", source=worked_example())}
+    low, middle, high = 10 / 30, 30 / (520 / 9), 60 / (65 / 3)
+    assert rows["Quest"] == (3, (low + middle) / 2, middle, (middle + high) / 2)
+
+
+def test_loyalty_calibration(result):
+    rows, root, tied = result("loyalty_calibration", source=worked_example()), 2**0.5, 1.5504342
+    assert [row[:2] for row in rows] == [("2", 3), ("3-4", 1), ("5+", 1), ("all", 5)]
+    assert rows[0][2:] == (0, 2, 3 * root, 10.5**0.5, 2.5 * root, 2.25 * root)
+    assert rows[1][2:] == (0, 0, tied, None, tied, 0.0)
+
+
+def test_a_languages_lone_score_is_low(result):
+    columns = ["lang", "name", "tier_count", "language_category"]
+    assert result("loyalty_tiers_by_language", *columns, source=worked_example()) == [
+        ("de", "pair", 2, "Low"),
+        ("en", "spike", 2, "High"),
+        ("en", "tied", 2, "Low"),
+        ("es", "wide", 2, "Low"),
+        ("fr", "unmapped", 2, "Low"),
+    ]
+
+
+def test_a_trend_includes_silent_periods(world, result):
+    turn = at("2024-03-15 07:00")
+    for game_id, viewers, time in [(None, 6, turn), (1, 4, turn - TICK), (1, 0, at("2024-02-20"))]:
+        world.poll(1, game_id, viewers, time)
+    assert result("period_channel_trend") == [
+        (1, 0, 1 / 6, 6.0, 0, 1.5),
+        (1, 1, 1 / 6, 4.0, 1, None),
+        (1, 2, 1 / 6, 0.0, 1, None),
+        (1, 3, 0.0, None, 0, None),
+        (1, 4, 0.0, None, 0, None),
+    ]
+
+
+def test_games_roll_out_of_the_variety_window(world, result):
+    world.channel(1, None)
+    for game_id, (viewers, day) in enumerate([(18, 20), (11, 21), (5, 22)]):
+        world.game(game_id, "same title")
+        world.poll(1, game_id, viewers, at(f"2023-12-{day}"))
+    assert result("rolling_game_variety") == [
+        (date(2024, 3, 19), 1, 3, 4, 0.375),
+        (date(2024, 3, 20), 1, 2, 1, 0.0),
+        (date(2024, 3, 21), 1, 1, 0, 1.0),
+    ]
+
+
+def test_a_level_shift_needs_fourteen_days_and_five_on_each_side(world, result):
+    for channel_id, levels in enumerate([[1] * 10 + [6] * 4, [3] * 14, [1] * 7 + [9] * 6]):
+        for day, viewers in enumerate(levels, start=1):
+            world.poll(channel_id, 1, viewers, at(f"2024-01-{day:02}"))
+    assert result("audience_level_shift") == [
+        (0, 14, date(2024, 1, 10), 1.0, 5.0),
+        (1, 14, date(2024, 1, 6), 3.0, 3.0),
+    ]
+
+
+def test_a_game_counts_in_full_toward_each_of_its_genres(world, result):
+    world.game(1, "A", "RPG", "RPG", "FPS")
+    world.game(2, "B", "RPG")
+    for game_id, viewers, day in [(1, 3, "03"), (2, 9, "04"), (2, 0, "18")]:
+        world.poll(None, game_id, viewers, at(f"2024-03-{day}"))
+    assert result("genre_weekly_share") == [
+        (date(2024, 2, 26), "FPS", 0.5, 0.5, None),
+        (date(2024, 2, 26), "RPG", 0.5, 0.5, None),
+        (date(2024, 3, 4), "RPG", 1.5, 1.0, 3.0),
+        (date(2024, 3, 18), "RPG", 0.0, None, None),
+    ]
+
+
+def test_channels_tied_in_a_market_are_both_first(world, result):
+    for channel_id, language in enumerate(["en", "en", "EN"]):
+        world.channel(channel_id, "a", language)
+    for channel_id, viewers, at_minute in [(0, 1, 0), (0, 4, 9), (1, 4, 5), (2, 0, 5), (0, 2, 10)]:
+        world.poll(channel_id, 1, viewers, minute(at_minute))
+    assert result("channel_audience_share") == [
+        (0, 2, 0.5, 2, 0.6),
+        (1, 1, 1.0, 1, 0.5),
+        (2, 1, 0.0, 1, None),
+    ]
+
+
+def test_trimming_one_outlier_can_expose_the_next(world, result):
+    world.air(1, 1, [1, 1, 1, 1, 2, 100, None])
+    assert result("repeated_outlier_trim") == [(1, 6, 4, 2, 1.0, 1)]
+
+
+def test_titles_match_within_two_edits_after_folding(world, result):
+    world.rows["game_genres"] = [("quests", "A"), ("Quest", "C"), ("Quest", "B"), ("!", "D")]
+    for game_id, title in enumerate(["QUEST: 12", "Quest 1234", "?"]):
+        world.game(game_id, title)
+        world.air(None, game_id, [None])
+    assert result("title_match_suggestions") == [("QUEST: 12", "Quest", "B", 2, 1)]
+
+
+def test_families_chain_through_pairs_with_two_channels(world, result):
+    for channel_id, games in enumerate([(3, 2), (3, 2), (2, 1), (2, 1), (3, 4)]):
+        for game_id in games:
+            world.air(channel_id, game_id, [1] * 19)
+    assert result("game_families") == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1)]
+
+
+def test_reused_names_chain_but_empty_ones_link_nothing(world, result):
+    for channel_id, name in enumerate(["a", "b", "", "", "A"]):
+        world.channel(channel_id, name)
+    world.rows["channel_updates"] = [
+        (1, 9, "upsert", "a", "en", NOON),
+        (2, 9, "upsert", "b", "en", NOON),
+        (3, 9, "delete", None, None, NOON),
+    ]
+    assert result("name_reuse_groups") == [
+        *((0, 0, 3, 2), (1, 0, 3, 2)),
+        *((2, 2, 1, 0), (3, 3, 1, 0), (4, 4, 1, 1), (9, 0, 3, 2)),
+    ]
