@@ -58,7 +58,8 @@ def remove_repeated_spans(
     corpus = Corpus.of(docs, id=id_col, text=text_col).numbered()
     data = F.coalesce("text", F.lit("")).cast("binary")
     texts = corpus.rows.select("row", F.lit(1), data).toDF("key", "copies", "data")
-    rows = join_some(corpus.rows, _removed_runs(texts, min_bytes, shard_pieces), "row", "left")
+    runs = _repeated_runs(texts, min_bytes, min_bytes - min_bytes // 4, shard_pieces)
+    rows = join_some(corpus.rows, runs.toDF("row", "removed"), "row", "left")
 
     removed = F.coalesce("removed", F.array())
     gaps = gaps_between(
@@ -78,13 +79,6 @@ def remove_repeated_spans(
     )
 
 
-@staged
-def _removed_runs(texts: DataFrame, window: int, shard_pieces: int) -> DataFrame:
-    spans = _repeated_spans(texts, window, window - window // 4, shard_pieces)
-    ordered = F.sort_array(F.collect_list(F.struct("start", "end")))
-    return spans.groupBy(F.col("key").alias("row")).agg(let(ordered, _merged).alias("removed"))
-
-
 def _merged(spans: Column) -> Column:
     """Maximal runs of sorted spans whose ends rise with their starts."""
 
@@ -98,8 +92,9 @@ def _merged(spans: Column) -> Column:
     )
 
 
-def _repeated_spans(texts: DataFrame, window: int, choices: int, shard_pieces: int) -> DataFrame:
-    """``key``, ``start`` and ``end`` of each run of repeated windows in the texts' ``data``.
+@staged
+def _repeated_runs(texts: DataFrame, window: int, choices: int, shard_pieces: int) -> DataFrame:
+    """Per ``key``, the maximal ``runs`` of bytes that repeated windows cover in its ``data``.
 
     A text stands for ``copies`` equal ones. An anchor is the lowest of ``choices`` substrings.
     """
@@ -116,9 +111,13 @@ def _repeated_spans(texts: DataFrame, window: int, choices: int, shard_pieces: i
     left_over = pieces.where(crowded).select(F.col("digest").alias("key"), "copies", "data")
     if not left_over.isEmpty():
         fewer = max(choices // _NARROWING, 1)
-        found = found.union(_repeated_spans(left_over, window, fewer, shard_pieces))
-    return places.join(stage(found.toDF("digest", "start", "end")), "digest").selectExpr(
-        "key", "offset + start AS start", "offset + end AS end"
+        deeper = _repeated_runs(left_over, window, fewer, shard_pieces)
+        found = found.union(deeper.select("key", F.inline("runs")))
+    span = F.expr("struct(offset + start AS start, offset + end AS end)")
+    return (
+        places.join(stage(found.toDF("digest", "start", "end")), "digest")
+        .groupBy("key")
+        .agg(let(F.sort_array(F.collect_list(span)), _merged).alias("runs"))
     )
 
 
