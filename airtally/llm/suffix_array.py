@@ -6,7 +6,9 @@ Suffixes are ordered by their first ``depth`` bytes, with zeros beyond the end o
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-_FIRST_COMPARISON, _LATER_COMPARISONS = 16, 64
+# Most suffixes differ within their head, which is compared as one number, and the rest in strides.
+_HEAD, _STRIDE = 8, 64
+_BYTE_VALUES = 256 ** np.arange(_HEAD, dtype=np.uint64)
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -16,8 +18,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     bucket, and one scan over the buckets puts each of the others in place from its successor.
     """
     smaller = _smaller_than_successor(text)
-    chosen = np.flatnonzero(smaller)
-    chosen = chosen[_prefixes(text, depth)[chosen].view(f"S{depth}").ravel().argsort(kind="stable")]
+    chosen = _sort_directly(text, np.flatnonzero(smaller), depth)
 
     sizes = np.bincount(text, minlength=256)
     ends = np.cumsum(sizes)
@@ -27,14 +28,14 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 
     def induce(successors: np.ndarray) -> None:
         before = successors[successors > 0] - 1
-        _append_to_buckets(order, heads, before[~smaller[before]], text)
+        _append_to_buckets(order, free, before[~smaller[before]], text)
 
-    heads = ends - sizes
+    free = ends - sizes
     induce(np.array([len(text)]))
     for byte in np.flatnonzero(sizes):
         scanned = ends[byte] - sizes[byte]
         # A run of one byte adds to the very bucket that is being scanned.
-        while scanned < (filled := heads[byte]):
+        while scanned < (filled := free[byte]):
             induce(order[scanned:filled])
             scanned = filled
         induce(order[middles[byte] : ends[byte]])
@@ -43,17 +44,27 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 
 def adjacent_common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
     """How many bytes, up to ``depth``, each suffix in ``order`` shares with the one before it."""
-    prefixes = _prefixes(text, depth)
-    common = np.zeros(len(order), np.int64)
-    tied = np.arange(1, len(order))
-    edges = [0, *range(_FIRST_COMPARISON, depth, _LATER_COMPARISONS), depth]
+    prefixes, heads = _prefixes(text, depth), _heads(text)[order]
+    common = np.append(0, _HEAD - _BYTE_VALUES.searchsorted(heads[1:] ^ heads[:-1], "right"))
+    tied = np.flatnonzero(common == _HEAD)
+    edges = [*range(_HEAD, depth, _STRIDE), depth]
     for start, end in zip(edges, edges[1:]):
         differs = prefixes[order[tied], start:end] != prefixes[order[tied - 1], start:end]
         first = differs.argmax(axis=1)
         same = (first == 0) & ~differs[:, 0]
         common[tied] = np.where(same, end, start + first)
         tied = tied[same]
-    return common
+    return np.minimum(common, depth)
+
+
+def _sort_directly(text: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
+    heads = _heads(text)
+    suffixes = suffixes[heads[suffixes].argsort()]
+    same = np.diff(heads[suffixes]) == 0
+    tied = np.flatnonzero(np.append(same, False) | np.append(False, same))
+    strings = _prefixes(text, depth)[suffixes[tied]].view(f"S{depth}").ravel()
+    suffixes[tied] = suffixes[tied[strings.argsort(kind="stable")]]
+    return suffixes
 
 
 def _smaller_than_successor(text: np.ndarray) -> np.ndarray:
@@ -67,11 +78,15 @@ def _prefixes(text: np.ndarray, depth: int) -> np.ndarray:
     return sliding_window_view(np.concatenate([text, np.zeros(depth - 1, np.uint8)]), depth)
 
 
+def _heads(text: np.ndarray) -> np.ndarray:
+    return _prefixes(text, _HEAD).view(">u8")[:, 0].astype(np.uint64)
+
+
 def _append_to_buckets(
-    order: np.ndarray, heads: np.ndarray, suffixes: np.ndarray, text: np.ndarray
+    order: np.ndarray, free: np.ndarray, suffixes: np.ndarray, text: np.ndarray
 ) -> None:
-    """Write the suffixes, in their given order, at the moving heads of their buckets."""
+    """Write the suffixes, in their given order, to the next ``free`` places of their buckets."""
     suffixes = suffixes[text[suffixes].argsort(kind="stable")]
     counts = np.bincount(text[suffixes], minlength=256)
-    heads += counts
-    order[np.repeat(heads - np.cumsum(counts), counts) + np.arange(len(suffixes))] = suffixes
+    free += counts
+    order[np.repeat(free - np.cumsum(counts), counts) + np.arange(len(suffixes))] = suffixes

@@ -28,7 +28,7 @@ from airtally.llm.tasks import MIXER, expand
 from airtally.operators.groups import with_group_totals
 
 _WINDOWS_AT_ONCE = 1 << 17
-_SHARD_BYTES = 1 << 15
+_SHARD_BYTES = 1 << 17
 
 # From one deal to the next, a window has this many times fewer substrings to choose from.
 _NARROWING = 18
