@@ -179,23 +179,25 @@ def merge_load(rollup: StoredTable, samples: DataFrame, before: datetime | None
     after_mark = loaded_at > _instant(mark) if reached else F.lit(True)
 
     load = polls.where(on_mark | after_mark).where(TimeRange(end=before).holds("loaded_at"))
-    if (newest := load.agg(F.max(F.unix_micros(loaded_at))).first()[0]) is None:
+    found = load.agg(
+        F.max(F.unix_micros(loaded_at)).alias("newest"),
+        F.count_if(on_mark).alias("rows_on_mark"),
+        F.collect_set(F.when(on_mark, F.col("pulled_day"))).alias("days_on_mark"),
+        F.collect_set(F.when(after_mark, F.col("pulled_day"))).alias("days"),
+    ).first()
+    if found.newest is None:
         if not rollup.exists():
             rollup.replace(_rolled_up(load))
         return
-    on_newest = loaded_at == _instant(newest)
-    edges = polls.where(on_mark | on_newest).agg(
-        F.count_if(on_mark).alias("on_mark"),
-        F.collect_set(F.when(on_mark, F.col("pulled_day"))).alias("days_on_mark"),
-        F.count_if(on_newest).alias("on_newest"),
-    )
-    found = edges.first()
-    redone = F.col("pulled_day").isin(found.days_on_mark if found.on_mark > rows_on_mark else [])
-    rollup.merge(
-        _rolled_up(polls.where((after_mark | redone) & (loaded_at <= _instant(newest)))),
-        lambda stored, loaded: _added_up(stored.where(~redone).unionByName(loaded)),
-        Change(_LOADED_THROUGH, newest * _ROWS_PER_INSTANT + found.on_newest),
-    )
+    newest = _instant(found.newest)
+    reaches = found.newest * _ROWS_PER_INSTANT + polls.where(loaded_at == newest).count()
+
+    redone_days = found.days_on_mark if found.rows_on_mark > rows_on_mark else []
+    redone, days = F.col("pulled_day").isin(redone_days), [*redone_days, *found.days]
+    totals = _rolled_up(polls.where((after_mark | redone) & (loaded_at <= newest)))
+    if rollup.exists():
+        totals = _added_up(rollup.read(days).where(~redone).unionByName(totals))
+    rollup.replace_partitions(totals, days, Change(_LOADED_THROUGH, reaches))
 
 
 def _one_per_slot(samples: DataFrame, config: Config) -> DataFrame:

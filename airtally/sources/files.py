@@ -12,7 +12,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._storage = self._entry().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -23,9 +24,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the entries that Spark's readers see; none if there is no folder."""
-        if not self.exists():
+        if not self.exists() or not len(entries := self._storage.listStatus(self._entry())):
             return []
-        names = (entry.getPath().getName() for entry in self._storage.listStatus(self._entry()))
+        # Fetched as one text, "{path,path}", any number of entries costs a few calls to the JVM.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        parent = paths[0].toString().rpartition("/")[0]
+        names = f",{listed[1:-1]}".split(f",{parent}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def exists(self) -> bool:
