@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm.corpus import Corpus
+from airtally.llm.corpus import Corpus, join_some
 from airtally.llm.edit_distance import MAX_EDITS, within_edits
 from airtally.llm.expressions import indexes, with_columns_once
 from airtally.llm.staging import stage, staged
@@ -94,7 +94,7 @@ def _members_of_shared_buckets(lines: DataFrame, max_edits: int) -> DataFrame:
         .groupBy("line_id")
         .agg(F.collect_set("bucket").alias("shared"))
     )
-    members = _first_cut(lines.join(stage(shared), "line_id"), max_edits)
+    members = _first_cut(join_some(lines, stage(shared), "line_id"), max_edits)
     return members.where(F.array_contains("shared", F.col("bucket"))).drop("shared")
 
 
