@@ -10,11 +10,11 @@ import string
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from airtally.llm.corpus import Corpus
-from airtally.llm.expressions import let, plain_spaces, with_columns_once, words
+from airtally.llm.expressions import let, with_columns_once, words
 from airtally.llm.staging import stage
 from airtally.operators.groups import top_rows
 from airtally.sources.scratch import scratch_scope
@@ -66,20 +66,27 @@ def language_profiles(
 ) -> list[LanguageProfile]:
     """A profile of every language that has ``min_words`` words, counted over all its documents.
 
-    A class's share is its median over the documents, which the junk among them hardly moves.
+    A marked class's share is its median over the documents, which junk among them hardly moves.
     Rows without a language or text add nothing. More than ``max_languages`` such languages
     mean that the column holds something else, and raise an error.
     """
     labelled = Corpus.of(docs, text=text_col, lang=lang_col).rows.select("lang", "text").dropna()
     text = F.col("text")
-    measured = with_columns_once(labelled.where(text != ""), marks=_marks(text))
+    measured = with_columns_once(
+        labelled.where(text != ""), marks=_marks(text), chars=F.length(text)
+    )
     # Rounding leaves a median at most a thousand different values to hold.
-    shares = (F.round(count / F.length(text), 3) for count in _class_counts(text, F.col("marks")))
-    characters = measured.groupBy("lang").agg(F.array(*map(F.median, shares)).alias("classes"))
+    shares = (F.round(count / F.col("chars"), 3) for count in _marked_counts(F.col("marks")))
+    characters = measured.groupBy("lang").agg(
+        F.array(*map(F.median, shares)).alias("marked"), F.sum("chars").alias("chars")
+    )
     with scratch_scope():
         occurrences = labelled.select("lang", F.explode(words(text)).alias("word"))
         vocabulary = stage(occurrences.groupBy("lang", "word").count())
-        totals = vocabulary.groupBy("lang").agg(F.sum("count").alias("words"))
+        totals = vocabulary.groupBy("lang").agg(
+            F.sum("count").alias("words"),
+            F.sum(F.col("count") * F.length("word")).alias("word_chars"),
+        )
         spelt = vocabulary.where(F.col("word").rlike(r"\p{L}"))
         commonest = (
             top_rows(spelt, ["lang"], [F.desc("count"), "word"], common_words)
@@ -95,7 +102,7 @@ def language_profiles(
         )
     if len(found) > max_languages:
         raise ValueError(f"{lang_col} holds more than {max_languages} languages")
-    return [_profile(row.lang, row.classes, dict(row.common), row.words) for row in found]
+    return [_profile(row) for row in found]
 
 
 def judge_quality(
@@ -123,14 +130,20 @@ def judge_quality(
     corpus = Corpus.of(docs, text=text_col, lang=lang_col)
     text = F.coalesce("text", F.lit(""))
     rows = with_columns_once(corpus.rows, words=words(text), marks=_marks(text))
+    rows = with_columns_once(rows, windows=_sorted_windows(F.col("words")))
     rows = with_columns_once(
         rows,
-        base=_base_measures(text, F.col("words"), F.col("marks")),
-        by_class=F.array(*_class_counts(text, F.col("marks"))),
+        base=_base_measures(text, F.col("words"), F.col("marks"), F.col("windows")),
+        marked=F.array(*_marked_counts(F.col("marks"))),
         by_word=_common_word_counts(F.col("words"), profiles),
     )
+    chars, word_chars, marked = F.length(text), F.col("base.word_chars"), F.col("marked")
+    by_class = F.concat(F.array(chars - word_chars, word_chars - _total(marked)), marked)
     histograms = F.struct(
-        F.length(text).alias("chars"), F.col("base.n_words").alias("words"), "by_class", "by_word"
+        chars.alias("chars"),
+        by_class.alias("by_class"),
+        F.col("base.n_words").alias("words"),
+        "by_word",
     )
     rows = with_columns_once(rows, nearest=_nearest_profile(histograms, profiles, rules))
 
@@ -165,15 +178,15 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     return F.sqrt(F.greatest(_total(terms), F.lit(0.0)))
 
 
-def _profile(
-    language: str, classes: Sequence[float], common: dict[str, int], all_words: int
-) -> LanguageProfile:
-    word_counts = (*common.values(), all_words - sum(common.values()))
+def _profile(counts: Row) -> LanguageProfile:
+    common, in_words = dict(counts.common), counts.word_chars / counts.chars
+    classes = (1 - in_words, max(in_words - sum(counts.marked), 0), *counts.marked)
+    word_counts = (*common.values(), counts.words - sum(common.values()))
     return LanguageProfile(
-        language,
-        class_shares=tuple(share / (sum(classes) or 1) for share in classes),
+        counts.lang,
+        class_shares=tuple(share / sum(classes) for share in classes),
         common_words=tuple(common),
-        word_shares=tuple(count / all_words for count in word_counts),
+        word_shares=tuple(count / counts.words for count in word_counts),
     )
 
 
@@ -182,54 +195,59 @@ def _marks(text: Column) -> Column:
     return F.regexp_replace(text, _PLAIN_RUN, "")
 
 
-def _class_counts(text: Column, marks: Column) -> list[Column]:
-    spaces = F.octet_length(text) - F.octet_length(F.replace(plain_spaces(text), F.lit(" ")))
-    marked = [F.regexp_count(marks, F.lit(pattern)) for pattern in MARKED_CLASSES]
-    return [spaces, F.length(text) - spaces - sum(marked), *marked]
+def _marked_counts(marks: Column) -> list[Column]:
+    return [F.regexp_count(marks, F.lit(pattern)) for pattern in MARKED_CLASSES]
 
 
-def _base_measures(text: Column, found: Column, marks: Column) -> Column:
+def _base_measures(text: Column, found: Column, marks: Column, windows: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     measures = {
         "n_words": F.size(found),
         "word_chars": F.length(F.array_join(found, "")),
         "n_symbols": F.regexp_count(marks, F.lit(_SYMBOL)),
         "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
-        "n_repeat_words": _words_in_repeated_windows(found),
+        "n_repeat_words": _words_in_repeated_windows(found, windows),
     }
     return F.struct(*(measure.cast("long").alias(name) for name, measure in measures.items()))
 
 
-def _words_in_repeated_windows(found: Column) -> Column:
-    """Sorting brings equal windows together: first all by hash, then the hits by their words."""
-
-    def window(at: Column) -> list[Column]:
-        return [found[at], *(found[at + offset] for offset in range(1, _WINDOW))]
+def _sorted_windows(found: Column) -> Column:
+    """One long per window, with half of its hash above its start. Equal windows come together."""
+    count = F.greatest(F.size(found) - _WINDOW + 1, F.lit(0))
+    windows = F.arrays_zip(*(F.slice(found, offset + 1, count) for offset in range(_WINDOW)))
+    return F.sort_array(
+        F.transform(windows, lambda own, at: F.shiftleft(F.xxhash64(own), 32).bitwiseOR(at))
+    )
 
-    def hash_and_start(_: Column, at: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*window(at)), 32).bitwiseOR(at)
 
-    def phrase_and_start(packed: Column) -> Column:
-        at = packed.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", *window(at)).alias("phrase"), at.alias("at"))
+def _words_in_repeated_windows(found: Column, windows: Column) -> Column:
+    """The windows whose hashes recur are sorted once more, by their words, for an exact count."""
 
-    first_words = F.slice(found, 1, F.greatest(F.size(found) - _WINDOW + 1, F.lit(0)))
-    hits = _recurring(F.transform(first_words, hash_and_start), lambda own: F.shiftright(own, 32))
-    starts = _recurring(F.transform(hits, phrase_and_start), lambda own: own["phrase"])["at"]
-    positions = F.transform(starts, lambda at: F.sequence(at, at + _WINDOW - 1))
-    return F.size(F.array_distinct(F.flatten(positions)))
+    def start(packed: Column) -> Column:
+        return packed.bitwiseAND(0xFFFFFFFF).cast("int")
 
+    def spelt_out(at: Column) -> Column:
+        phrase = F.concat_ws(" ", *(found[at + offset] for offset in range(_WINDOW)))
+        return F.struct(phrase.alias("phrase"), at.alias("at"))
 
-def _recurring(values: Column, key: Callable[[Column], Column]) -> Column:
-    """The values whose key, which must lead their sort order, is also another's."""
+    def covered(starts: Column) -> Column:
+        positions = starts
+        for _ in range(_WINDOW - 1):
+            positions = F.array_union(starts, F.transform(positions, lambda at: at + 1))
+        return F.size(positions)
 
-    def among(ordered: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            return key(own).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+    alike = _equal_neighbours(windows, lambda packed: F.shiftright(packed, 32))
+    suspects = let(alike, lambda pairs: F.array_union(pairs["own"], pairs["next"]))
+    phrases = F.sort_array(F.transform(F.transform(suspects, start), spelt_out))
+    equal = let(phrases, lambda ordered: _equal_neighbours(ordered, lambda own: own["phrase"]))
+    repeated = let(equal, lambda pairs: F.array_union(pairs["own"]["at"], pairs["next"]["at"]))
+    return let(repeated, covered)
 
-        return F.filter(ordered, has_twin)
 
-    return let(F.sort_array(values), among)
+def _equal_neighbours(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    following = F.slice(ordered, 2, F.size(ordered))
+    pairs = F.arrays_zip(ordered.alias("own"), following.alias("next"))
+    return F.filter(pairs, lambda pair: key(pair["own"]) == key(pair["next"]))
 
 
 def _common_word_counts(found: Column, profiles: Sequence[LanguageProfile]) -> Column:
