@@ -40,8 +40,11 @@ def remove_repeated_units(
 ) -> DataFrame:
     """Keep only the earliest occurrence of every line or paragraph, and of its ``sentences``.
 
-    Units are equal if they are the same in lower case without ASCII punctuation and white space.
-    Those under ``min_bytes`` in that form recur by chance, and go only as part of a longer unit.
+    Units are equal if they are the same in lower case without ASCII punctuation and white space;
+    those of punctuation alone must have the same marks. Whole lines and paragraphs are compared at
+    any length, and blank ones stay. Sentences under ``min_bytes`` in that form recur by chance, and
+    go only as part of a longer unit.
+
     Occurrences are ranked by ``rank_col`` (if given), id, text and position. A null rank or id
     comes last, and of repeated rows exactly one keeps its units.
 
@@ -79,7 +82,8 @@ def _units(text: pa.Scalar, pattern: re.Pattern, sentences: bool, least: int) ->
         body = whole[0].rstrip("\r\n")
         parts = _SENTENCE.findall(body)[:-1] if sentences else [body]
         forms = [part.lower().encode().translate(None, _IGNORED) for part in parts]
-        if len(form := b"".join(forms)) < least:
+        form = b"".join(forms) or b"".join(body.encode().split())
+        if not form:
             continue
         yield *whole.span(), xxh3_128_digest(form)
 

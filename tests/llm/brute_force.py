@@ -47,7 +47,7 @@ def without_repeated_units(texts, min_bytes=30):
         removed = [(0, 0)]
         for line in re.finditer(r"[^\n]+\n?", text or ""):
             for start, end in units(line):
-                if len(own := form(start, end)) >= min_bytes:
+                if own := form(start, end) or "".join(words(text[start:end])).encode():
                     is_later = earliest.setdefault(own, (number, start)) != (number, start)
                     if is_later and start >= removed[-1][1]:
                         removed.append((start, end))

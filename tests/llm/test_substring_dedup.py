@@ -1,3 +1,5 @@
+import pytest
+
 from airtally.llm.queries import read_table, repeated_lines
 from airtally.llm.substring_dedup import remove_repeated_units
 from tests.llm.brute_force import without_repeated_units
@@ -15,8 +17,24 @@ def test_the_earliest_occurrence_stays_and_offsets_refer_to_the_original(spark):
     texts = [f"😀\n{LINE}\nshort\n{LINE}", f"😀😀\n\n{shouted}\n\ufeffshort\nshort"]
     first, second = by_id(remove_repeated_units(documents(spark, texts)))
     assert (first.text, first.removed) == (f"😀\n{LINE}\nshort\n", [(50, 91, 0, 2)])
-    assert (second.text, second.removed) == ("😀😀\n\n\ufeffshort\nshort", [(4, 56, 0, 2)])
-    assert (first.removed_chars, second.removed_chars) == (41, 52)
+    assert second.text == "😀😀\n\n\ufeffshort\n"
+    assert second.removed == [(4, 56, 0, 2), (63, 68, 0, 44)]
+    assert (first.removed_chars, second.removed_chars) == (41, 57)
+
+
+@pytest.mark.parametrize("unit, gap", [("line", "\n"), ("paragraph", "\n\n")])
+def test_a_short_licence_line_goes_from_the_later_document(spark, unit, gap):
+    licence = "All rights reserved."
+    texts = [f"One{gap}{licence}", f"{licence}{gap}Two", f"Three. {licence}"]
+    rows = by_id(remove_repeated_units(documents(spark, texts), unit))
+    assert [row.text for row in rows] == [texts[0], "Two", texts[2]]
+    assert rows[1].removed == [(0, len(licence + gap), 0, len("One" + gap))]
+
+
+def test_bare_punctuation_equals_only_the_same_marks_and_blank_lines_stay(spark):
+    texts = ["* * *\n \t\n\r\n---", "}\n \t\n***\r\n\r\n---"]
+    rows = by_id(remove_repeated_units(documents(spark, texts)))
+    assert [row.text for row in rows] == [texts[0], "}\n \t\n\r\n"]
 
 
 def test_paragraphs_match_however_they_are_wrapped_and_rank_goes_before_id(spark):
