@@ -36,8 +36,9 @@ def remove_similar_lines(
 
     Lines end at line feeds and are ordered by id (nulls last), text and position, so of repeated
     rows exactly one keeps its lines. Lines of fewer than ``min_chars`` code points resemble each
-    other by chance; they are not compared and always stay. ``tile_lines`` is the size of bucket
-    that one task compares and does not affect the result.
+    other by chance, so they go only if identical to an earlier line, and never if blank (nothing
+    but ASCII white space). ``tile_lines`` is the size of bucket that one task compares and does
+    not affect the result.
 
     Returns every row with its remaining lines as text, ``n_lines`` (those compared) and
     ``removed_lines`` (line numbers from 0). Null and empty texts pass unchanged, as do other
@@ -51,7 +52,7 @@ def remove_similar_lines(
     lines = F.col("lines")
     rows = corpus.rows.join(originals, "row", "left")
     rows = with_columns_once(rows, lines=F.split("text", "\n"))
-    compared = F.filter(indexes(lines), lambda number: F.length(lines[number]) >= min_chars)
+    compared = F.filter(indexes(lines), lambda number: _is_compared(lines[number], min_chars))
     rows = with_columns_once(rows, compared=F.coalesce(compared, F.array()))
     removed = F.array_except("compared", F.coalesce("originals", F.array()))
     remaining = F.transform(F.array_except(indexes(lines), removed), lambda number: lines[number])
@@ -65,17 +66,22 @@ def remove_similar_lines(
     )
 
 
+def _is_compared(line: Column, min_chars: int) -> Column:
+    return (F.length(line) >= min_chars) | line.rlike(r"\S")
+
+
 @staged
 def _original_lines(rows: DataFrame, max_edits: int, min_chars: int, tile_lines: int) -> DataFrame:
     """Per row, the numbers of the compared lines that resemble no earlier one."""
     lines = stage(
         rows.select("row", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(F.length("line") >= min_chars)
+        .where(_is_compared(F.col("line"), min_chars))
         .groupBy("line")
         .agg(F.min(F.struct("row", "number")).alias("place"))
         .withColumns({"length": F.length("line"), "line_id": F.monotonically_increasing_id()})
     )
-    members = _thin_out(_members_of_shared_buckets(lines, max_edits), max_edits, tile_lines)
+    long = lines.where(F.col("length") >= min_chars)
+    members = _thin_out(_members_of_shared_buckets(long, max_edits), max_edits, tile_lines)
     return (
         lines.join(_echoes(members, max_edits, tile_lines), "line_id", "left_anti")
         .groupBy(F.col("place.row").alias("row"))

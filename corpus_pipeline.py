@@ -27,8 +27,8 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_similar_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out lines within two edits of an earlier one, and recount a changed text's ``n_chars``.
 
-    A document goes if it loses all its lines that are long enough to compare, as the later of
-    two repeated rows does. Null and empty texts pass.
+    Short lines are cut only where they repeat exactly. A document goes if it loses all its lines
+    but blank ones, as the later of two repeated rows does. Null and empty texts pass.
     """
     corpus = Corpus.of(docs, doc_id="doc_id", text="text", n_chars="n_chars")
     removed = F.size("removed_lines")

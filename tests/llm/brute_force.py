@@ -101,8 +101,8 @@ def edit_distance(first, second):
 
 
 def similar_line_numbers(texts, max_edits, min_chars):
-    """Per text, the numbers of the lines near an earlier one."""
-    earlier, results = set(), []
+    """Per text, the numbers of the lines near an earlier one or, if short, equal to one."""
+    earlier, short, results = set(), set(), []
     for text in texts:
         results.append([])
         for number, line in enumerate((text or "").split("\n")):
@@ -111,6 +111,10 @@ def similar_line_numbers(texts, max_edits, min_chars):
                 if line in earlier or any(edit_distance(line, o) <= max_edits for o in close):
                     results[-1].append(number)
                 earlier.add(line)
+            elif words(line):
+                if line in short:
+                    results[-1].append(number)
+                short.add(line)
     return results
 
 

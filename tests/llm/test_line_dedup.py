@@ -29,8 +29,15 @@ def test_a_line_goes_if_any_earlier_one_is_near_even_a_removed_one(spark):
     three_edits = "There is a line of some len"
     texts = [f"{first}\nshort\n\n{two_edits}", f"short\n{four_edits}\n{three_edits}\n", first]
     rows = by_id(remove_similar_lines(documents(spark, texts)))
-    assert [row.text for row in rows] == [f"{first}\nshort\n", f"short\n{three_edits}\n", ""]
-    assert [(row.n_lines, row.removed_lines) for row in rows] == [(2, [3]), (2, [1]), (1, [0])]
+    assert [row.text for row in rows] == [f"{first}\nshort\n", f"{three_edits}\n", ""]
+    assert [(row.n_lines, row.removed_lines) for row in rows] == [(3, [3]), (3, [0, 1]), (1, [0])]
+
+
+def test_a_short_line_goes_only_if_it_equals_an_earlier_one(spark):
+    texts = ["Read more\n\n \nPage 1\nRead more\n*", "Read more\n\n \nPage 2\n*"]
+    rows = by_id(remove_similar_lines(documents(spark, texts)))
+    assert [row.text for row in rows] == ["Read more\n\n \nPage 1\n*", "\n \nPage 2"]
+    assert [(row.n_lines, row.removed_lines) for row in rows] == [(4, [4]), (3, [0, 4])]
 
 
 @pytest.mark.parametrize("max_edits, tile_lines", [(0, 256), (1, 3), (2, 256), (2, 4), (3, 256)])
@@ -65,9 +72,12 @@ def test_the_query_equals_a_comparison_of_all_lines(spark, typical):
     lines = (
         read_table(spark, folder, "documents")
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(F.length("line") >= 20)
+        .where((F.length("line") >= 20) | F.col("line").rlike(r"\S"))
     )
-    near = "(b.doc_id, b.number) < (a.doc_id, a.number) AND levenshtein(a.line, b.line, 2) >= 0"
+    near = """(b.doc_id, b.number) < (a.doc_id, a.number) AND (
+        a.line = b.line
+        OR least(length(a.line), length(b.line)) >= 20 AND levenshtein(a.line, b.line, 2) >= 0
+    )"""
     expected = lines.alias("a").join(lines.alias("b"), F.expr(near), "semi").drop("line")
     found = similar_lines(spark, folder).select("doc_id", F.explode("removed_lines"))
     assert sorted(found.collect()) == sorted(expected.collect())

@@ -39,6 +39,12 @@ def test_each_stage_drops_only_its_own_case(spark, folder):
     assert by_id(docs)[-1] == (21, prose(21, 150), "en", "web", len(prose(21, 150)))
 
 
+def test_short_repeats_are_cut_and_a_document_goes_only_with_its_last_line(spark, folder):
+    docs = documents(spark, [f"Share\n{FOOTER}", "Hello\nShare", "Share\n", f"Bye\n{FOOTER}"])
+    rows = by_id(corpus_pipeline.drop_similar_lines(spark, docs, folder))
+    assert [(r.doc_id, r.text, r.n_chars) for r in rows[1:]] == [(1, "Hello", 5), (3, "Bye", 3)]
+
+
 def test_a_run_repeats_half_of_what_is_left(spark, folder):
     rows = corpus_pipeline.run(spark, folder).collect()
     assert sorted(row.doc_id for row in rows if row.epoch == 1) == [*range(20), 21]
