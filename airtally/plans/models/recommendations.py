@@ -11,22 +11,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.config import DEFAULTS, Config
-from airtally.functions.measures import sum_or_zero
 from airtally.functions.nulls import not_null
 from airtally.functions.periods import TimeRange, midnight
 from airtally.operators.cooccurrence import shared_group_counts
 from airtally.operators.groups import top_rows
+from airtally.operators.products import best_new_items
 from airtally.operators.ranking import with_standing
 from airtally.plans.models.forecasts import forecast_cutoff
 from airtally.plans.models.training import report_quality
 from airtally.sources.inputs import Source, open_inputs
-from airtally.sources.scratch import materialize, materialize_counted, scratch_path
+from airtally.sources.scratch import materialize, scratch_path
 from airtally.sources.tables import StoredTable, store
 
 _PAIR = ["channel_id", "game_id"]
 
-# Up to this many pairs of games, some 100 MB, are broadcast. A larger model is joined by shuffle.
-_MAX_BROADCAST_PAIRS = 2_000_000
+# A popularity rank that no game has. It stands for general popularity, and leads to every game.
+_ANY_GAME = 0
 
 # General popularity counts as much as this many channels with the game.
 _SHRINKAGE = 5.0
@@ -74,43 +74,32 @@ class Recommender:
 
     def recommend(self, history: DataFrame, count: int) -> DataFrame:
         """For each channel, the ``count`` best games that it has not aired, with ``place``."""
-        reach = self.games.select("game_id", "channels")
         weight = F.log1p("samples") / (F.coalesce("channels", F.lit(0)) + _SHRINKAGE)
-        aired = history.join(reach, "game_id", "left").select(*_PAIR, weight.alias("weight"))
-        # A game without any evidence can only place if it is among the popular ones.
-        starts = aired.unionByName(self.popular(history, count), allowMissingColumns=True)
-        partitions = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        is_start, is_aired = F.col("game_id") == F.col("start_id"), F.col("weight").isNotNull()
-        doubt = _SHRINKAGE * F.sum("weight").over(Window.partitionBy("channel_id"))
-        # Dealt out by channel beforehand, the candidates are added up and ranked where they arise.
-        candidates = (
-            starts.withColumnRenamed("game_id", "start_id")
-            .repartition(partitions, "channel_id")
-            .withColumn("doubt", doubt)
-            .join(self._companions(), "start_id")
-            .where(is_aired | is_start)
-            .groupBy(*_PAIR, "popularity_rank")
-            .agg(
-                sum_or_zero(F.col("shared") * F.col("weight")).alias("evidence"),
-                F.max(F.col("doubt") * F.col("popularity")).alias("prior"),
-                F.bool_or(is_aired & is_start).alias("aired"),
-            )
-            .where(~F.col("aired"))
+        aired = F.struct(F.col("popularity_rank").alias("item"), weight.alias("weight"))
+        doubt = _SHRINKAGE * F.sum(weight)
+        prior = F.struct(F.lit(_ANY_GAME).cast("long").alias("item"), doubt.alias("weight"))
+        tastes = (
+            history.join(self.games, "game_id", "left")
+            .where(weight.isNotNull())
+            .groupBy("channel_id")
+            .agg(F.array_append(F.sort_array(F.collect_list(aired)), prior).alias("items"))
         )
-        # Rounded so that the order of the additions cannot break a tie.
-        score = F.rint((F.col("evidence") + F.col("prior")) * 1e10)
-        best = top_rows(candidates, ["channel_id"], [score.desc(), "popularity_rank"], count)
-        return best.select("channel_id", "place", "game_id")
+        best = best_new_items(tastes, "channel_id", self._companions(), count)
+        named = best.join(self._ranks("game_id", "item"), "item")
+        return named.select("channel_id", "place", "game_id")
 
     def _companions(self) -> DataFrame:
-        """For each ``start_id``, itself and every game with which it has ``shared`` channels."""
-        companions, size = materialize_counted(
-            self.pairs.toDF("start_id", "game_id", "shared")
-            .union(self.pairs.select("item_b", "item_a", "shared"))
-            .union(self.games.select("game_id", "game_id", "channels"))
-            .join(self.games.drop("channels"), "game_id")
+        """By popularity rank, the channels that each two games share, and each one's popularity."""
+        shared = (
+            self.pairs.join(self._ranks("item_a", "item"), "item_a")
+            .join(self._ranks("item_b", "other"), "item_b")
+            .select("item", "other", F.col("shared").cast("double").alias("value"))
         )
-        return F.broadcast(companions) if size <= _MAX_BROADCAST_PAIRS else companions
+        popularity = self.games.select(F.lit(_ANY_GAME), "popularity_rank", "popularity")
+        return shared.union(shared.select("other", "item", "value")).union(popularity)
+
+    def _ranks(self, game: str, rank: str) -> DataFrame:
+        return self.games.select("game_id", "popularity_rank").toDF(game, rank)
 
 
 def game_recommendations(
