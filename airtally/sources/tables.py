@@ -65,7 +65,11 @@ def _data_entries(folder: Folder) -> set[str]:
 
 
 class StoredTable:
-    """A table in a folder, optionally divided by one date or integer column."""
+    """A table in a folder, optionally divided by one date or integer column.
+
+    A write shuffles the rows by that column, unless it is told that they are ``gathered``: that
+    each partition's rows are already in as few tasks as can hold them.
+    """
 
     def __init__(
         self,
@@ -119,9 +123,9 @@ class StoredTable:
         replaced = self._folder_names(partitions)
         self._write(rows, change, replaces=lambda name: name in replaced)
 
-    def append(self, rows: DataFrame, change: Change | None = None) -> None:
+    def append(self, rows: DataFrame, change: Change | None = None, gathered: bool = False) -> None:
         """Add the rows without rewriting any stored file."""
-        self._write(rows, change, replaces=lambda name: False)
+        self._write(rows, change, replaces=lambda name: False, gathered=gathered)
 
     def merge(
         self,
@@ -165,10 +169,20 @@ class StoredTable:
         # With the semi join first, a small batch is broadcast and the stored rows are not shuffled.
         return rows.join(stored.join(rows, same_key, "semi").distinct(), same_key, "anti")
 
-    def insert_new(self, rows: DataFrame, key: Sequence[str], change: Change | None = None) -> None:
+    def insert_new(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        change: Change | None = None,
+        gathered: bool = False,
+    ) -> None:
         """Append the rows that are ``unseen``, leaving every stored row as it is."""
-        if not self._settled_manifest().has(change):
-            self.append(self.unseen(materialize(rows), key) if self.exists() else rows, change)
+        if self._settled_manifest().has(change):
+            return
+        if self.exists():
+            self.append(self.unseen(materialize(rows), key), change)
+        else:
+            self.append(rows, change, gathered)
 
     def compact(
         self, shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows, max_writes: int = 50
@@ -230,7 +244,11 @@ class StoredTable:
         return reduce(DataFrame.union, parts).select(*schema.names)
 
     def _write(
-        self, rows: DataFrame, change: Change | None, replaces: Callable[[str], bool]
+        self,
+        rows: DataFrame,
+        change: Change | None,
+        replaces: Callable[[str], bool],
+        gathered: bool = False,
     ) -> None:
         manifest, present = self._settled_manifest(), _data_entries(self._folder)
         if manifest.has(change):
@@ -245,7 +263,7 @@ class StoredTable:
         manifest.schema, manifest.last_write = rows.schema.jsonValue(), staging.name
         manifest.last_replaced = sorted(e for e in present if _partition_of(e) in replaced)
         swap = Swap(self._folder, staging.name, manifest.last_replaced)
-        self._write_files(rows, swap.incoming.path)
+        self._write_files(rows, swap.incoming.path, gathered)
         for name in set(map(_partition_of, _data_entries(swap.incoming))):
             stored.setdefault(name, []).append(staging.name)
         self._commit(manifest, change)
@@ -258,12 +276,12 @@ class StoredTable:
             swap.retire()
         self._own_writes.add(staging.name)
 
-    def _write_files(self, rows: DataFrame, path: str) -> None:
+    def _write_files(self, rows: DataFrame, path: str, gathered: bool) -> None:
         if self.partition_by is None:
             rows.write.parquet(path)
             return
         # Rebalancing gathers a small partition into one file and spreads a hot one over many tasks.
-        laid_out = rows.hint("rebalance", self.partition_by)
+        laid_out = rows if gathered else rows.hint("rebalance", self.partition_by)
         laid_out = laid_out.sortWithinPartitions(self.partition_by, *self.sort_by)
         laid_out.write.partitionBy(self.partition_by).parquet(path)
 

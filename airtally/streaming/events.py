@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airtally.functions.measures import fences
 from airtally.functions.nulls import not_null
 from airtally.functions.periods import cut_at, utc_day
+from airtally.operators.dealing import combine_in_tasks
 from airtally.operators.quantiles import viewer_quartiles
 from airtally.operators.salting import salted_join
 from airtally.sources.tables import Change
@@ -29,10 +30,11 @@ class SampleDedupJob(FeedJob):
         return feed.withColumn("reason", reason)
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        is_usable = F.col("reason").isNull()
-        observations = batch.where(is_usable).select(*self._OBSERVATION).distinct()
+        is_usable, key, day = F.col("reason").isNull(), self._OBSERVATION, utc_day("pulled_at")
+        usable = batch.where(is_usable).select(*key)
+        observations = combine_in_tasks(usable, key, lambda rows: rows.distinct(), day)
         self.table("samples", "pulled_day").insert_new(
-            observations.withColumn("pulled_day", utc_day("pulled_at")), self._OBSERVATION, change
+            observations.select(*key, day.alias("pulled_day")), key, change, gathered=True
         )
         self.table("quarantine").append(batch.where(~is_usable), change)
 

@@ -16,6 +16,8 @@ from airtally.plans.publishing.history import scorecard_backfill
 from airtally.plans.publishing.refresh import scorecard_refresh
 from airtally.plans.scoring.jobs import channel_acv, clean_samples, viewer_fences
 from airtally.sources.scratch import materialize
+from airtally.sources.tables import Change
+from airtally.streaming.events import SampleDedupJob
 from tests.compare import assert_same_rows
 
 # As on a cluster, where the registers are too large to broadcast and partitions are full.
@@ -133,3 +135,17 @@ def test_spark_can_split_a_hot_key_joined_to_its_own_aggregate(spark_settings, l
         joined = join_per_group(rows, rows.groupBy("key").count(), ["key"])
         joined.collect()
         assert "skew=true" in plan_of(joined)
+
+
+def shuffles_before_the_write_by_day(plans):
+    [plan] = [plan for plan in plans if "pulled_day" in plan]
+    tree = plan.partition("\n\n")[0]
+    *later, while_reading = re.split(r"\bExchange\b", tree)
+    assert not re.search("Aggregate|Sort", while_reading)
+    return len(later)
+
+
+def test_a_feed_is_dealt_out_once_before_repeats_are_dropped(spark, example, written_plans):
+    job = SampleDedupJob(spark, example)
+    job.apply(job.prepare(job.inputs.samples), Change("batch"))
+    assert shuffles_before_the_write_by_day(written_plans) == 1
