@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.measures import audience_totals, average_viewers, merged_audience_totals
 from airtally.functions.nulls import not_null
+from airtally.operators.extremes import without_rows_between
 from airtally.operators.groups import greatest_row
 from airtally.plans.scoring.activity import with_game_flags
 from airtally.sources.scratch import materialize
@@ -59,8 +60,9 @@ class LiveStatusJob(FeedJob):
     output_mode = "update"
 
     def prepare(self, feed: DataFrame) -> DataFrame:
+        polls = feed.where(not_null("channel_id", "pulled_at"))
         return greatest_row(
-            feed.where(not_null("channel_id", "pulled_at")),
+            without_rows_between(polls, "channel_id", "pulled_at"),
             ["channel_id"],
             ["pulled_at", "loaded_at", "viewers", "game_id"],
             F.min("pulled_at").alias("first_seen"),
