@@ -41,6 +41,15 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return rows.join(materialize(per_group), list(keys))
 
 
+def joined_by_shuffle(rows: DataFrame) -> DataFrame:
+    """Mark the rows so that their next join broadcasts neither side.
+
+    A broadcast passes through the driver. Spark limits each one by its compressed size, but not
+    their sum, which matters to a job that joins growing tables again in every batch.
+    """
+    return rows.hint("merge")
+
+
 def join_per_group(
     rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,12 +1,14 @@
 """Scores kept current from the feed. Each batch adds to stored totals, never rereading samples."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.measures import diversity, sum_or_zero, whole_hours
 from airtally.functions.nulls import not_null
 from airtally.functions.periods import utc_day
-from airtally.operators.groups import join_per_group
+from airtally.operators.groups import join_per_group, joined_by_shuffle
 from airtally.plans.scoring.activity import audience_cells, merge_cells
 from airtally.plans.scoring.loyalty import with_loyalty_category
 from airtally.plans.scoring.run import SCORECARD_COLUMNS, ScoringRun
@@ -16,11 +18,25 @@ from airtally.streaming.feed import FeedJob
 from airtally.streaming.upserts import BUCKET, KeyedTable, channel_bucket
 
 
+class _ShuffledRun(ScoringRun):
+    """A scoring run that joins its results per channel to each other without a broadcast."""
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return joined_by_shuffle(super().scores)
+
+    @cached_property
+    def mix(self) -> DataFrame:
+        return joined_by_shuffle(super().mix)
+
+
 class ScorecardJob(FeedJob):
     """The scorecard of the configured run date over all samples received so far.
 
     A batch is added to the stored audience cells, and the entities that it touches are scored again
-    from theirs. A new score can move the tier edges, so all rows are then tiered afresh.
+    from theirs. A new score can move the tier edges, so all rows are then tiered afresh. As this
+    is repeated for every batch, channels may be broadcast only where that spares the far larger
+    cells a shuffle. The register and the scores never are.
     """
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -53,18 +69,20 @@ class ScorecardJob(FeedJob):
 
     def scored(self, cells: DataFrame) -> DataFrame:
         """The scorecard's rows, without their tiers, for all the cells of some entities."""
-        run = ScoringRun(cells.drop(BUCKET), self.inputs, self.config)
+        inputs = self.inputs.replacing(channels=joined_by_shuffle(self.inputs.channels))
+        run = _ShuffledRun(cells.drop(BUCKET), inputs, self.config)
         untiered = [name for name in SCORECARD_COLUMNS if name != "loyalty_category"]
         return run.rated(run.mix, tiered=False).select(*untiered)
 
     def tiered(self, rows: DataFrame) -> DataFrame:
         """The scorecard, from the ``scored`` rows of all entities."""
-        rows, entity, score = materialize(rows), self.config.entity_key, "final_loyalty_score"
+        rows = joined_by_shuffle(materialize(rows))
+        entity, score = self.config.entity_key, "final_loyalty_score"
         tiers = with_loyalty_category(rows.select(entity, score).distinct(), [], self.config)
         return rows.join(tiers.drop(score), entity).select(*SCORECARD_COLUMNS)
 
     def _channels_pooled_with(self, cells: DataFrame) -> DataFrame:
-        channels, entity = self.inputs.channels, self.config.entity_key
+        channels, entity = joined_by_shuffle(self.inputs.channels), self.config.entity_key
         live = channels.join(cells.select("channel_id").distinct(), "channel_id", "semi")
         pooled = join_per_group(channels, live.select(entity).distinct(), [entity], "semi")
         return materialize(pooled.select("channel_id"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from airtally import StoredTable
+from airtally.functions.periods import DAY
 from airtally.operators.groups import join_per_group
 from airtally.operators.ranking import even_bands
 from airtally.operators.salting import salted_join, salted_star_join
@@ -18,6 +19,7 @@ from airtally.plans.scoring.jobs import channel_acv, clean_samples, viewer_fence
 from airtally.sources.scratch import materialize
 from airtally.sources.tables import Change
 from airtally.streaming.events import SampleDedupJob
+from airtally.streaming.rolling import RollingScorecardJob
 from tests.compare import assert_same_rows
 
 # As on a cluster, where the registers are too large to broadcast and partitions are full.
@@ -149,3 +151,14 @@ def test_a_feed_is_dealt_out_once_before_repeats_are_dropped(spark, example, wri
     job = SampleDedupJob(spark, example)
     job.apply(job.prepare(job.inputs.samples), Change("batch"))
     assert shuffles_before_the_write_by_day(written_plans) == 1
+
+
+def test_the_live_scorecard_broadcasts_no_register_or_scores(spark, example, written_plans):
+    job = RollingScorecardJob(spark, example)
+    samples = job.prepare(job.inputs.samples)
+    for number in range(2):
+        job.apply(samples, Change("batch", number))
+    job.move_to(job.config.run_date + DAY)
+    broadcast = re.findall(r"\) BroadcastExchange\nInput .*", "\n".join(written_plans))
+    assert broadcast
+    assert not re.search(r"\b(lang|language|acv|\w+_score)#", "\n".join(broadcast))
