@@ -10,6 +10,7 @@ from airtally.config import DEFAULTS, Config
 from airtally.functions.measures import audience_totals, merged_audience_totals, sum_or_zero
 from airtally.functions.nulls import not_null
 from airtally.functions.periods import DAY, SECOND, TimeRange, interval_start, midnight, utc_day
+from airtally.operators.dealing import TASK, combine_in_tasks
 from airtally.operators.groups import greatest_row
 from airtally.plans.scoring.activity import rollup_days
 from airtally.plans.scoring.jobs import profiles
@@ -85,7 +86,8 @@ def sample_slot_compaction(
     output = output or scratch_path(spark, "compaction")
     samples = open_inputs(spark, source).samples
     store(samples.where(~not_null(*_POLL_KEY)), f"{output}/quarantine")
-    return _stored_by_day(_one_per_slot(samples, config), f"{output}/samples")
+    slots = _one_per_slot(samples, config, by_day=True).drop(TASK)
+    return _stored_by_day(slots, f"{output}/samples", gathered=True)
 
 
 def sample_gap_repair(
@@ -101,11 +103,11 @@ def sample_gap_repair(
     slot, is_good = F.col("slot"), F.col("viewers") >= 0
     good = F.when(is_good, F.struct("slot", "viewers"))
     # With one row per slot, a channel's timeline is no longer than the time span.
-    channel = Window.partitionBy("channel_id")
+    channel = Window.partitionBy(TASK, "channel_id")
     forwards = channel.orderBy(slot)
     later = channel.orderBy(slot.desc()).rowsBetween(Window.unboundedPreceding, -1)
     timeline = (
-        _one_per_slot(open_inputs(spark, source).samples, config)
+        _one_per_slot(open_inputs(spark, source).samples, config, by_day=False)
         .withColumn("slot", (F.unix_seconds("slot_start") / slot_seconds).cast("long"))
         .withColumn("next_slot", F.lead(slot).over(forwards))
         .withColumn("before", F.last(good, ignorenulls=True).over(forwards))
@@ -200,19 +202,30 @@ def merge_load(rollup: StoredTable, samples: DataFrame, before: datetime | None
     rollup.replace_partitions(totals, days, Change(_LOADED_THROUGH, reaches))
 
 
-def _one_per_slot(samples: DataFrame, config: Config) -> DataFrame:
+def _one_per_slot(samples: DataFrame, config: Config, by_day: bool) -> DataFrame:
+    """Each slot's winning sample with its ``TASK``, gathered by UTC day or else by channel."""
     slot_start = interval_start("pulled_at", config.slot)
-    return greatest_row(
-        samples.where(not_null(*_POLL_KEY)).withColumn("slot_start", slot_start),
-        ["channel_id", "slot_start"],
-        ["loaded_at", "pulled_at", "viewers", "game_id"],
-        F.count("*").alias("copies"),
-    ).select("channel_id", "slot_start", "game_id", "viewers", "pulled_at", "copies")
+
+    def winners(polls: DataFrame) -> DataFrame:
+        return greatest_row(
+            polls.withColumn("slot_start", slot_start),
+            [TASK, "channel_id", "slot_start"],
+            ["loaded_at", "pulled_at", "viewers", "game_id"],
+            F.sum("copies").alias("copies"),
+        )
+
+    polls = samples.where(not_null(*_POLL_KEY)).withColumn("copies", F.lit(1))
+    if by_day:
+        slots = combine_in_tasks(polls, ["channel_id", slot_start], winners, utc_day(slot_start))
+    else:
+        slots = combine_in_tasks(polls, ["channel_id"], winners)
+    values = ["game_id", "viewers", "pulled_at", "copies"]
+    return slots.select(TASK, "channel_id", "slot_start", *values)
 
 
-def _stored_by_day(slots: DataFrame, path: str) -> DataFrame:
+def _stored_by_day(slots: DataFrame, path: str, gathered: bool = False) -> DataFrame:
     by_day = slots.withColumn("pulled_day", utc_day("slot_start"))
-    return store(by_day, path, "pulled_day").drop("pulled_day")
+    return store(by_day, path, "pulled_day", gathered).drop("pulled_day")
 
 
 def _instant(micros: int) -> Column:

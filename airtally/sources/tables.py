@@ -112,9 +112,11 @@ class StoredTable:
         """The current rows, of the given partitions only if any are named."""
         return self._read_folders(None if partitions is None else self._folder_names(partitions))
 
-    def replace(self, rows: DataFrame, change: Change | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, change: Change | None = None, gathered: bool = False
+    ) -> None:
         """Make the rows the table's whole content."""
-        self._write(rows, change, replaces=lambda name: True)
+        self._write(rows, change, replaces=lambda name: True, gathered=gathered)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[object], change: Change | None = None
@@ -296,8 +298,10 @@ class StoredTable:
             self._own_manifests.pop(0).remove()
 
 
-def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def store(
+    rows: DataFrame, path: str, partition_by: str | None = None, gathered: bool = False
+) -> DataFrame:
     """Replace the table at ``path`` with the rows and return them as read back."""
     table = StoredTable(rows.sparkSession, path, partition_by)
-    table.replace(rows)
+    table.replace(rows, gathered=gathered)
     return table.read()

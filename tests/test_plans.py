@@ -16,6 +16,7 @@ from airtally.plans.estimates.quantiles import approx_outlier_filter
 from airtally.plans.publishing.history import scorecard_backfill
 from airtally.plans.publishing.refresh import scorecard_refresh
 from airtally.plans.scoring.jobs import channel_acv, clean_samples, viewer_fences
+from airtally.plans.upkeep.samples import sample_gap_repair, sample_slot_compaction
 from airtally.sources.scratch import materialize
 from airtally.sources.tables import Change
 from airtally.streaming.events import SampleDedupJob
@@ -162,3 +163,9 @@ def test_the_live_scorecard_broadcasts_no_register_or_scores(spark, example, wri
     broadcast = re.findall(r"\) BroadcastExchange\nInput .*", "\n".join(written_plans))
     assert broadcast
     assert not re.search(r"\b(lang|language|acv|\w+_score)#", "\n".join(broadcast))
+
+
+@pytest.mark.parametrize("job, shuffles", [(sample_slot_compaction, 1), (sample_gap_repair, 2)])
+def test_slots_need_no_shuffle_of_their_own(spark, example, written_plans, job, shuffles):
+    job(spark, example)
+    assert shuffles_before_the_write_by_day(written_plans) == shuffles
