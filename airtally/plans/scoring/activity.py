@@ -56,9 +56,13 @@ def audience_cells(samples: DataFrame, config: Config, run_dates: Sequence[date]
 
 
 def merge_cells(cells: DataFrame) -> DataFrame:
-    """One row per cell. This only saves space: every scoring step adds up repeated cells itself."""
-    counts = (F.sum(name).alias(name) for name in ("trailing_samples", "local_samples"))
-    return cells.groupBy(*CHANNEL_KEYS, "game_id", "viewers").agg(*counts)
+    """One row per cell. This only saves space: every scoring step adds up repeated cells itself.
+
+    Further columns that the cell decides, such as a stored table's partition, are kept.
+    """
+    counts = ("trailing_samples", "local_samples")
+    cell = (name for name in cells.columns if name not in counts)
+    return cells.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in counts))
 
 
 def daily_cells(samples: DataFrame, config: Config) -> DataFrame:
