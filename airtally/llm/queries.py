@@ -23,6 +23,7 @@ URL_RULES = (
 )
 SOURCE_WEIGHT_CYCLE = (3, 1, 2)
 MIX_BUDGET_SHARE = 1.5
+PASSAGE_WORDS = 51
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,13 +47,22 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, what goes and what stays when every repeated 400-byte string is removed."""
-    return remove_repeated_spans(read_table(spark, folder, "documents")).select(
+    """Per document, what goes and what stays when every repeated 400-byte string is removed.
+
+    The last two columns count its repeated passages of over 50 words, whether they go or stay.
+    """
+    docs = read_table(spark, folder, "documents")
+    passage_bytes = F.aggregate(
+        "passages", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
+    )
+    return remove_repeated_spans(docs, passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
         _count("removed").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        _count("passages").alias("n_passages"),
+        passage_bytes.alias("n_passage_bytes"),
     )
 
 

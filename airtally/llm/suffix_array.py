@@ -9,6 +9,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 # Most suffixes differ within their head, which is compared as one number, and the rest in strides.
 _HEAD, _STRIDE = 8, 64
 _BYTE_VALUES = 256 ** np.arange(_HEAD, dtype=np.uint64)
+_TIES_AT_ONCE = 512
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -62,8 +63,11 @@ def _sort_directly(text: np.ndarray, suffixes: np.ndarray, depth: int) -> np.nda
     suffixes = suffixes[heads[suffixes].argsort()]
     same = np.diff(heads[suffixes]) == 0
     tied = np.flatnonzero(np.append(same, False) | np.append(False, same))
-    strings = _prefixes(text, depth)[suffixes[tied]].view(f"S{depth}").ravel()
-    suffixes[tied] = suffixes[tied[strings.argsort(kind="stable")]]
+    # A few heads at a time, so that the copied prefixes stay in the processor's cache.
+    prefixes, shared = _prefixes(text, depth), heads[suffixes[tied]]
+    for block in np.split(tied, shared.searchsorted(shared[_TIES_AT_ONCE::_TIES_AT_ONCE])):
+        strings = prefixes[suffixes[block]].view(f"S{depth}").ravel()
+        suffixes[block] = suffixes[block[strings.argsort(kind="stable")]]
     return suffixes
 
 
@@ -86,7 +90,10 @@ def _append_to_buckets(
     order: np.ndarray, free: np.ndarray, suffixes: np.ndarray, text: np.ndarray
 ) -> None:
     """Write the suffixes, in their given order, to the next ``free`` places of their buckets."""
-    suffixes = suffixes[text[suffixes].argsort(kind="stable")]
-    counts = np.bincount(text[suffixes], minlength=256)
+    if not len(suffixes):
+        return
+    firsts = text[suffixes]
+    counts = np.bincount(firsts, minlength=256)
     free += counts
-    order[np.repeat(free - np.cumsum(counts), counts) + np.arange(len(suffixes))] = suffixes
+    places = (free - counts.cumsum()).repeat(counts) + np.arange(len(suffixes))
+    order[places] = suffixes[firsts.argsort(kind="stable")]

@@ -8,10 +8,13 @@ pieces are sorted once, weighted by their number.
 
 An anchor with too many different pieces for one shard is dealt again by longer anchors. The last
 are whole windows, which only identical pieces share, so every shard is bounded.
+
+Repeated passages of so many words are found by the same search, over symbols made of words.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,19 @@ _SHARD_BYTES = 1 << 17
 # From one deal to the next, a window has this many times fewer substrings to choose from.
 _NARROWING = 18
 
+_IS_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
+
+
+class _Symbols(NamedTuple):
+    """A text as the units that windows are counted in, with the bytes that each one spans."""
+
+    codes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+_Split = Callable[[bytes], _Symbols]
+
 
 def remove_repeated_spans(
     docs: DataFrame,
@@ -40,6 +56,7 @@ def remove_repeated_spans(
     shard_pieces: int = 256,
     id_col: str = "doc_id",
     text_col: str = "text",
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte of a string of ``min_bytes`` that also starts anywhere else in the input.
 
@@ -52,14 +69,29 @@ def remove_repeated_spans(
     bytes), ``kept_bytes``, and as text those bytes without characters that were cut in two. A
     null text counts as empty and stays null. Other columns pass unless they bear a result's
     name, and no rows in gives no rows out.
+
+    A copied passage of short words can be long and still have under ``min_bytes``. With
+    ``passage_words``, the column ``passages`` gives the maximal runs of the input's bytes that lie
+    in a string of that many whole words which also stands, byte for byte, anywhere else. Words
+    are parted by ASCII white space. These runs do not change what is removed.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
+    if passage_words is not None and passage_words < 2:
+        raise ValueError("passage_words must be at least 2")
     corpus = Corpus.of(docs, id=id_col, text=text_col).numbered()
     data = F.coalesce("text", F.lit("")).cast("binary")
     texts = corpus.rows.select("row", F.lit(1), data).toDF("key", "copies", "data")
-    runs = _repeated_runs(texts, min_bytes, min_bytes - min_bytes // 4, shard_pieces)
-    rows = join_some(corpus.rows, runs.toDF("row", "removed"), "row", "left")
+
+    def search(split: _Split, window: int, name: str) -> DataFrame:
+        choices = window - window // 4
+        return _repeated_runs(texts, split, window, choices, shard_pieces).toDF("row", name)
+
+    runs, reported = search(_single_bytes, min_bytes, "removed"), {}
+    if passage_words is not None:
+        runs = stage(runs.join(search(_word_pairs, passage_words - 1, "passages"), "row", "full"))
+        reported["passages"] = F.coalesce("passages", F.array())
+    rows = join_some(corpus.rows, runs, "row", "left")
 
     removed = F.coalesce("removed", F.array())
     gaps = gaps_between(
@@ -75,10 +107,33 @@ def remove_repeated_spans(
             "n_bytes": F.length("data").cast("long"),
             "removed": removed,
             "kept_bytes": F.array_join(gaps, "").cast("binary"),
+            **reported,
         },
     )
 
 
+def _single_bytes(data: bytes) -> _Symbols:
+    edges = np.arange(len(data) + 1, dtype=np.int32)
+    return _Symbols(np.frombuffer(data, np.uint8), edges[:-1], edges[1:])
+
+
+def _word_pairs(data: bytes) -> _Symbols:
+    """A 64-bit hash of each two neighbouring words, with the white space between them."""
+    in_word = np.frombuffer((b" " + data + b" ").translate(_IS_IN_WORD), np.uint8)
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    starts, ends = edges[:-2:2], edges[3::2]
+    if not len(starts):
+        return _Symbols(np.empty(0, np.uint64), starts, ends)
+    # A word or gap hashes to the sum over its bytes, each mixed with its place in that word or gap.
+    places = np.arange(edges[0], edges[-1]) - edges[:-1].repeat(edges[1:] - edges[:-1])
+    mixed = ((places + 1) << 8 | np.frombuffer(data, np.uint8)[edges[0] : edges[-1]]).view("u8")
+    for shift in (32, 29, 32):
+        mixed *= MIXER
+        mixed ^= mixed >> shift
+    hashes = np.add.reduceat(mixed, edges[:-1] - edges[0])
+    return _Symbols(_chain(_chain(hashes[:-2:2], hashes[1::2]), hashes[2::2]), starts, ends)
+
+
 def _merged(spans: Column) -> Column:
     """Maximal runs of sorted spans whose ends rise with their starts."""
 
@@ -93,25 +148,29 @@ def _merged(spans: Column) -> Column:
 
 
 @staged
-def _repeated_runs(texts: DataFrame, window: int, choices: int, shard_pieces: int) -> DataFrame:
+def _repeated_runs(
+    texts: DataFrame, split: _Split, window: int, choices: int, shard_pieces: int
+) -> DataFrame:
     """Per ``key``, the maximal ``runs`` of bytes that repeated windows cover in its ``data``.
 
-    A text stands for ``copies`` equal ones. An anchor is the lowest of ``choices`` substrings.
+    A text stands for ``copies`` equal ones. A window is that many of the symbols that ``split``
+    makes, and its anchor is the lowest of ``choices`` substrings.
     """
-    places = _pieces_with_shared_anchors(texts, window, choices)
+    places = _pieces_with_shared_anchors(texts, split, window, choices)
     pieces = _distinct_pieces(places, texts)
     crowded = (F.col("crowd") > shard_pieces) & F.lit(choices > 1)
+    search = partial(_search_shards, split=split, window=window)
     found = (
         pieces.where(~crowded)
         .groupBy("anchor")
         .agg(F.collect_list(F.struct("digest", "copies", "data")).alias("pieces"))
         .select("pieces")
-        .mapInArrow(partial(_search_shards, window=window), "key binary, start int, end int")
+        .mapInArrow(search, "key binary, start int, end int")
     )
     left_over = pieces.where(crowded).select(F.col("digest").alias("key"), "copies", "data")
     if not left_over.isEmpty():
         fewer = max(choices // _NARROWING, 1)
-        deeper = _repeated_runs(left_over, window, fewer, shard_pieces)
+        deeper = _repeated_runs(left_over, split, window, fewer, shard_pieces)
         found = found.union(deeper.select("key", F.inline("runs")))
     span = F.expr("struct(offset + start AS start, offset + end AS end)")
     return (
@@ -122,8 +181,10 @@ def _repeated_runs(texts: DataFrame, window: int, choices: int, shard_pieces: in
 
 
 @staged
-def _pieces_with_shared_anchors(texts: DataFrame, window: int, choices: int) -> DataFrame:
-    cut = partial(_cut_into_pieces, window=window, choices=choices)
+def _pieces_with_shared_anchors(
+    texts: DataFrame, split: _Split, window: int, choices: int
+) -> DataFrame:
+    cut = partial(_cut_into_pieces, split=split, window=window, choices=choices)
     fields = "offset int, length int, anchor long, recurs boolean, digest binary"
     places = stage(expand(texts, cut, fields))
     shared = (
@@ -153,12 +214,12 @@ def _distinct_pieces(places: DataFrame, texts: DataFrame) -> DataFrame:
     return join_some(texts, stage(wanted), "key").select(F.inline(filled))
 
 
-def _cut_into_pieces(text: pa.Scalar, window: int, choices: int) -> Iterator[tuple]:
+def _cut_into_pieces(text: pa.Scalar, split: _Split, window: int, choices: int) -> Iterator[tuple]:
     """Runs of up to ``choices`` windows with one anchor, and whether that recurs nearby."""
     data = text.as_py()
-    for origin in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
-        part = data[origin : origin + _WINDOWS_AT_ONCE + window - 1]
-        codes = np.frombuffer(part, np.uint8).astype(np.uint64)
+    symbols = split(data)
+    for origin in range(0, len(symbols.codes) - window + 1, _WINDOWS_AT_ONCE):
+        codes = symbols.codes[origin : origin + _WINDOWS_AT_ONCE + window - 1].astype(np.uint64)
         hashes = (_slide(codes, window - choices + 1, _chain) * MIXER).view(np.int64)
         lowest = _slide(hashes, choices, np.minimum)
         starts = [0, *(np.flatnonzero(lowest[1:] != lowest[:-1]) + 1).tolist()]
@@ -168,8 +229,9 @@ def _cut_into_pieces(text: pa.Scalar, window: int, choices: int) -> Iterator[tup
         runs = zip(starts, [*starts[1:], len(lowest)], anchors.tolist(), recurring.tolist())
         for start, end, anchor, recurs in runs:
             for first in range(start, end, choices):
-                piece = part[first : min(first + choices, end) + window - 1]
-                yield origin + first, len(piece), anchor, recurs, xxh3_128_digest(piece)
+                offset, last = symbols.starts.item(origin + first), min(first + choices, end) - 1
+                piece = data[offset : symbols.ends.item(origin + last + window - 1)]
+                yield offset, len(piece), anchor, recurs, xxh3_128_digest(piece)
 
 
 def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
@@ -189,7 +251,9 @@ def _chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _search_shards(
+    batches: Iterator[pa.RecordBatch], split: _Split, window: int
+) -> Iterator[pa.RecordBatch]:
     """Pack whole anchors' pieces into shards that fit the processor's cache, and search each."""
     for batch in batches:
         groups = batch["pieces"]
@@ -199,31 +263,46 @@ def _search_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         shards = (np.cumsum(sizes) - sizes)[firsts] // _SHARD_BYTES
         starts = firsts[np.flatnonzero(np.diff(shards, prepend=-1))].tolist()
         found = [
-            _search_shard(pieces[start:end], sizes[start:end], window)
+            _search_shard(pieces[start:end], split, window)
             for start, end in zip(starts, [*starts[1:], len(pieces)])
         ]
         yield pa.concat_batches(found)
 
 
-def _search_shard(pieces: pa.StructArray, sizes: np.ndarray, window: int) -> pa.RecordBatch:
-    text = np.frombuffer(b"".join(pieces.field("data").to_pylist()), np.uint8)
-    owners = np.repeat(np.arange(len(pieces)), sizes)
-    offsets = np.arange(len(text)) - (np.cumsum(sizes) - sizes)[owners]
-    # A suffix whose window would run into the next piece weighs nothing.
-    weights = pieces.field("copies").to_numpy()[owners] * (offsets + window <= sizes[owners])
+def _search_shard(pieces: pa.StructArray, split: _Split, window: int) -> pa.RecordBatch:
+    codes, starts, ends = split(b" ".join(pieces.field("data").to_pylist()))
+    sizes = pc.binary_length(pieces.field("data")).to_numpy()
+    origins = np.cumsum(sizes + 1) - sizes - 1
+    # Only the windows that lie within one piece count.
+    heads = starts.searchsorted(origins)
+    counts = ends.searchsorted(origins + sizes, "right") - heads - window + 1
+    owners = np.repeat(np.arange(len(pieces)), counts)
+    windows = np.arange(len(owners)) + (heads - np.cumsum(counts) + counts)[owners]
 
-    order = suffix_array(text, window)
-    strings = np.empty_like(order)
-    strings[order] = np.cumsum(adjacent_common_prefixes(text, order, window) < window)
-    repeated = (weights > 0) & (np.bincount(strings, weights)[strings] > 1)
+    strings = _number_windows(codes, windows, window)
+    repeated = np.bincount(strings, pieces.field("copies").to_numpy()[owners])[strings] > 1
 
-    continues = repeated[:-1] & repeated[1:] & (offsets[1:] > 0)
+    continues = repeated[:-1] & repeated[1:] & (owners[:-1] == owners[1:])
     firsts = np.flatnonzero(repeated & ~np.append(False, continues))
     lasts = np.flatnonzero(repeated & ~np.append(continues, False))
     return pa.record_batch(
         {
             "key": pieces.field("digest").take(owners[firsts]),
-            "start": offsets[firsts].astype(np.int32),
-            "end": (offsets[lasts] + window).astype(np.int32),
+            "start": (starts[windows[firsts]] - origins[owners[firsts]]).astype(np.int32),
+            "end": (ends[windows[lasts] + window - 1] - origins[owners[lasts]]).astype(np.int32),
         }
     )
+
+
+def _number_windows(codes: np.ndarray, windows: np.ndarray, window: int) -> np.ndarray:
+    """For the windows that start at these symbols, a number that only equal ones share."""
+    if codes.itemsize > 1:
+        # A shard has few different symbols, so their ranks leave fewer bytes to sort.
+        distinct, ranks = np.unique(codes, return_inverse=True)
+        codes = ranks.astype(np.min_scalar_type(len(distinct)))
+    text, suffixes, depth = codes.view(np.uint8), windows * codes.itemsize, window * codes.itemsize
+    order = suffix_array(text, depth)
+    order = order[np.isin(order, suffixes, kind="table")]
+    strings = np.empty(len(text), np.int64)
+    strings[order] = np.cumsum(adjacent_common_prefixes(text, order, depth) < depth)
+    return strings[suffixes]

@@ -90,6 +90,25 @@ def without_repeated_bytes(texts, window):
     return results
 
 
+def repeated_passages(texts, width):
+    """Each text's maximal runs of bytes within strings of that many words that occur twice."""
+    strings = []
+    for own in ((text or "").encode() for text in texts):
+        found = list(re.finditer(rb"\S+", own))
+        ends = zip(found, found[width - 1 :])
+        strings.append([(a.start(), own[a.start() : b.end()]) for a, b in ends])
+    counts = Counter(string for own in strings for _, string in own)
+    results = []
+    for own in strings:
+        runs = []
+        for at, string in own:
+            if counts[string] > 1:
+                start = runs.pop()[0] if runs and runs[-1][1] >= at else at
+                runs.append((start, at + len(string)))
+        results.append(runs)
+    return results
+
+
 def edit_distance(first, second):
     row = range(len(second) + 1)
     for down, character in enumerate(first, start=1):

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from airtally.llm.queries import read_table, repeated_spans
 from airtally.llm.suffix_array import adjacent_common_prefixes, suffix_array
 from airtally.llm.suffix_dedup import remove_repeated_spans
-from tests.llm.brute_force import without_repeated_bytes
+from tests.llm.brute_force import repeated_passages, without_repeated_bytes
 from tests.llm.samples import (
     ODD_TEXTS,
     by_id,
@@ -73,6 +73,32 @@ def test_odd_rows(spark):
     assert rows[4].text == rows[5].text == ""
 
 
+def test_a_passage_of_over_fifty_short_words_is_reported_and_stays(spark, tmp_path):
+    over, at_most = (" ".join(f"{mark}{n}" for n in range(51 - (mark == "b"))) for mark in "äb")
+    texts = [f"one {over} two", f"{over}\nthree", f"one {at_most} two", f"four {at_most} five"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(repeated_spans(spark, tmp_path))
+    size = len(over.encode())
+    assert [(row.n_passages, row.n_passage_bytes) for row in rows] == [(1, size)] * 2 + [(0, 0)] * 2
+    assert [row.kept_sha256 for row in rows] == [sha256(t.encode()).hexdigest() for t in texts]
+
+
+@pytest.mark.parametrize("width, shard_pieces", [(2, 256), (12, 2)])
+def test_passages_equal_brute_force_also_in_crowded_shards(spark, width, shard_pieces):
+    rng, passage = random.Random(width), prose("shared", 70, "ru").split()
+    long = prose("long", 140_000)
+    texts = [
+        *(" ".join(edited(rng, passage, rng.randint(0, 4), ["x", "", "\n"])) for _ in range(30)),
+        *(f"{prose(period, period, 'fr')}\t" * (2 + 20 // period) for period in range(1, 20, 2)),
+        *("".join(rng.choices("ab  \v", k=size)) for size in range(0, 90, 5)),
+        *(long, long[-300:], None, " \r\n", "alone", "alone"),
+    ]
+    docs = documents(spark, texts)
+    rows = by_id(remove_repeated_spans(docs, shard_pieces=shard_pieces, passage_words=width))
+    assert [row.passages for row in rows] == repeated_passages(texts, width)
+    assert outcomes(rows) == without_repeated_bytes(texts, 400)
+
+
 def test_the_query_equals_brute_force(spark, typical):
     folder = typical.with_name("sf0.001")
     docs = by_id(read_table(spark, folder, "documents"))
@@ -81,4 +107,8 @@ def test_the_query_equals_brute_force(spark, typical):
         for doc, (kept, runs) in zip(docs, without_repeated_bytes([d.text for d in docs], 400))
         for size in [len(doc.text.encode())]
     ]
+    expected = [
+        (*row, len(runs), sum(end - start for start, end in runs))
+        for row, runs in zip(expected, repeated_passages([d.text for d in docs], 51))
+    ]
     assert by_id(repeated_spans(spark, folder)) == expected
