stream_rolling_scorecard: reuse stored cells instead of recounting

Symptom: The job counted the same samples again and again: the first batch, which holds the history, was scanned twice, and each move of the run date added up all 92 stored days anew.
Evidence: On 12.8 million samples it read 83.7 million rows, of which 12.6 million were the second scan of the first batch and 5.3 million each of the two moves.
Fix: The window's cells now come from what is already stored. The first batch is scored from its daily cells, and a move only adds and takes off the six days at the windows' edges. A long move, or one after an interrupted batch, still adds up all days.
Effect: at 1 GB of input CPU 3307 -> 2336 s, shuffle 9.35 -> 8.41 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 4.95 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 10336 -> 9606 s, shuffle 68.65 -> 60.81 GB, spill 8.11 -> 7.26 GB, read 45.80 -> 32.02 GB, longest task 34 -> 38 s, peak JVM execution memory of a task 1275 -> 1242 MB; with hot keys, at 1 GB of input CPU 2868 -> 2120 s, shuffle 9.85 -> 8.86 GB, spill 0.00 -> 0.00 GB, read 7.28 -> 5.10 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -78,19 +78,40 @@ def daily_cells(samples: DataFrame, config: Config) -> DataFrame:
 
 def window_cells(days: DataFrame, config: Config) -> DataFrame:
     """The run date's ``audience_cells``, from ``daily_cells``."""
+    return _added_up(days.withColumns(_samples_in_windows(config)), config.run_date)
+
+
+def moved_cells(cells: DataFrame, days: DataFrame, earlier: date, config: Config) -> DataFrame:
+    """The run date's ``audience_cells``, from those of an ``earlier`` run date.
+
+    ``days`` must hold the ``daily_cells`` that enter or leave a window between the two dates.
+    Any others change nothing.
+    """
+    before, after = _samples_in_windows(config.on(earlier)), _samples_in_windows(config)
+    gains = days.withColumns({name: after[name] - before[name] for name in after})
+    gains = gains.where((F.col("trailing_samples") != 0) | (F.col("local_samples") != 0))
+    return _added_up(cells.unionByName(gains, allowMissingColumns=True), config.run_date)
+
+
+def _samples_in_windows(config: Config) -> dict[str, Column]:
+    """What a daily cell counts in each of the run date's windows: all its samples, or 0."""
 
     def within(day: str, days_back: int) -> Column:
-        first_day = config.days_back(days_back)
-        return sum_where(F.col(day).between(first_day, config.run_date), "samples")
+        is_inside = F.col(day).between(config.days_back(days_back), config.run_date)
+        return F.when(is_inside, F.col("samples")).otherwise(0)
+
+    return {
+        "trailing_samples": within("pulled_day", config.lookback_days),
+        "local_samples": within("local_day", config.lookback_days - 1),
+    }
+
 
+def _added_up(rows: DataFrame, run_date: date) -> DataFrame:
+    cell, counts = ["channel_id", "game_id", "viewers"], ["trailing_samples", "local_samples"]
     return (
-        days.groupBy("channel_id", "game_id", "viewers")
-        .agg(
-            F.lit(config.run_date).alias("run_date"),
-            within("pulled_day", config.lookback_days).alias("trailing_samples"),
-            within("local_day", config.lookback_days - 1).alias("local_samples"),
-        )
+        merge_cells(rows.select(*cell, *counts))
         .where((F.col("trailing_samples") > 0) | (F.col("local_samples") > 0))
+        .select(*cell, F.lit(run_date).alias("run_date"), *counts)
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.periods import DAY
-from airtally.plans.scoring.activity import daily_cells, window_cells
+from airtally.plans.scoring.activity import daily_cells, moved_cells, window_cells
 from airtally.sources.scratch import scratch_scope
 from airtally.sources.tables import Change, StoredTable
 from airtally.streaming.feed import BATCH
@@ -20,8 +20,9 @@ _RUN_DATE = "run date"
 class RollingScorecardJob(ScorecardJob):
     """The live scorecard of a run date that moves on, and each earlier date's closing scorecard.
 
-    Each batch is also kept as audience cells per day. A move adds up the days in the new date's
-    windows and scores all channels from them, so no sample is ever read twice.
+    Each batch is also kept as audience cells per day. A move adds the days that enter the windows
+    to the stored cells, takes off those that leave and scores all channels, so it reads no sample.
+    The first batch, which brings the history, is read once and then scored from its days.
     """
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -29,8 +30,14 @@ class RollingScorecardJob(ScorecardJob):
         return feed
 
     def apply(self, batch: DataFrame, change: Change) -> None:
+        # A batch must not be counted into cells that a failed move has left at an earlier date.
+        self._move_to(self.config.run_date)
         self._days.append(daily_cells(batch, self.config), change)
-        super().apply(batch, change)
+        if self.table("scorecard").exists():
+            super().apply(batch, change)
+        else:
+            self.cells.replace(self._cells_in_windows(), change)
+            self._score_all(change)
 
     def result(self) -> DataFrame:
         current, closed = self._dated_scorecard(), self.table("closed", "run_date")
@@ -59,34 +66,64 @@ class RollingScorecardJob(ScorecardJob):
         The new date is recorded first and its scorecard last, so a stopped move is made again.
         """
         with self.writing, scratch_scope():
-            reached = self._days.last_applied(_RUN_DATE) or 0
-            move = Change(_RUN_DATE, max(run_date.toordinal(), reached))
-            if move.number > reached:
-                self._days.record(move)
-            self.config = self.config.on(date.fromordinal(move.number))
-            scorecard = self.table("scorecard")
-            if scorecard.has(move):
-                return
-            if not self._days.exists():
-                scorecard.record(move)
-                return
-            if scorecard.exists():
-                closed = self.table("closed", "run_date")
-                closed.replace_partitions(self._dated_scorecard(), [self._scored_date()])
-            self.cells.replace(self._cells_in_windows())
-            self.cells.record(Change(BATCH, self._days.last_applied(BATCH)))
-            scorecard.replace(self.tiered(self.scored(self.cells.read())), move)
+            self._move_to(run_date)
+
+    def _move_to(self, run_date: date) -> None:
+        reached = self._days.last_applied(_RUN_DATE) or 0
+        move = Change(_RUN_DATE, max(run_date.toordinal(), reached))
+        if move.number > reached:
+            self._days.record(move)
+        self.config = self.config.on(date.fromordinal(move.number))
+        scorecard = self.table("scorecard")
+        if scorecard.has(move):
+            return
+        if not self._days.exists():
+            self.cells.record(move)
+            scorecard.record(move)
+            return
+        if scorecard.exists():
+            closed = self.table("closed", "run_date")
+            closed.replace_partitions(self._dated_scorecard(), [self._scored_date()])
+        self.cells.replace(self._moved_cells(), move)
+        self.cells.record(Change(BATCH, self._days.last_applied(BATCH)))
+        self._score_all(move)
+
+    def _score_all(self, change: Change) -> None:
+        self.table("scorecard").replace(self.tiered(self.scored(self.cells.read())), change)
 
     @property
     def _days(self) -> StoredTable:
         return self.table("days", "pulled_day")
 
-    def _cells_in_windows(self) -> DataFrame:
+    def _days_reached(self, run_date: date) -> set[date]:
         # The local window may reach into the UTC day after the run date.
-        last_day = self.config.run_date + DAY
-        days = self._days.read(last_day - age * DAY for age in range(self.config.lookback_days + 2))
+        return {run_date - age * DAY for age in range(-1, self.config.lookback_days + 1)}
+
+    def _days_covered(self, run_date: date) -> set[date]:
+        """The UTC days that lie wholly inside both windows, whatever the time zone."""
+        return {run_date - age * DAY for age in range(1, self.config.lookback_days - 1)}
+
+    def _cells_in_windows(self) -> DataFrame:
+        days = self._days.read(self._days_reached(self.config.run_date))
         return window_cells(days, self.config).select("*", channel_bucket())
 
+    def _moved_cells(self) -> DataFrame:
+        """The run date's cells, from the stored ones and the days at the edges of the windows.
+
+        All days are added up instead if a stop left the stored cells a batch behind, if their date
+        is not on record, or if the move is so long that more days change than stay.
+        """
+        held = self.cells.last_applied(_RUN_DATE)
+        if held is None or self.cells.last_applied(BATCH) != self._days.last_applied(BATCH):
+            return self._cells_in_windows()
+        earlier, later = date.fromordinal(held), self.config.run_date
+        staying = self._days_covered(earlier) & self._days_covered(later)
+        changing = (self._days_reached(earlier) | self._days_reached(later)) - staying
+        if len(changing) > len(staying):
+            return self._cells_in_windows()
+        moved = moved_cells(self.cells.read(), self._days.read(changing), earlier, self.config)
+        return moved.select("*", channel_bucket())
+
     def _scored_date(self) -> date:
         return date.fromordinal(self.table("scorecard").last_applied(_RUN_DATE))
 

@@ -165,6 +165,21 @@ def test_the_live_scorecard_broadcasts_no_register_or_scores(spark, example, wri
     assert not re.search(r"\b(lang|language|acv|\w+_score)#", "\n".join(broadcast))
 
 
+def test_the_history_is_read_once_and_a_move_reads_only_the_days_at_the_edges(
+    spark, example, written_plans
+):
+    def scans_of(column):
+        return len(re.findall(f"ReadSchema: .*{column}", "\n".join(written_plans)))
+
+    job = RollingScorecardJob(spark, example)
+    job.apply(job.prepare(job.inputs.samples), Change("batch"))
+    assert scans_of("pulled_at") == 1
+    written_plans.clear()
+    # All the example's samples lie in the middle of the windows.
+    job.move_to(job.config.run_date + DAY)
+    assert written_plans and scans_of("local_day") == 0
+
+
 @pytest.mark.parametrize("job, shuffles", [(sample_slot_compaction, 1), (sample_gap_repair, 2)])
 def test_slots_need_no_shuffle_of_their_own(spark, example, written_plans, job, shuffles):
     job(spark, example)

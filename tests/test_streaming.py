@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from airtally import Config, Inputs, StoredTable
 from airtally.catalog import STREAMING_JOBS
-from airtally.plans.scoring.activity import merge_cells
+from airtally.functions.periods import DAY, HOUR
+from airtally.plans.scoring.activity import audience_cells, merge_cells
+from airtally.sources.tables import Change
 from airtally.streaming import channels, events, rolling, scores, windows
-from airtally.streaming.feed import read_feed
-from tests.compare import assert_matches_definition, query
+from airtally.streaming.feed import BATCH, read_feed
+from airtally.streaming.upserts import BUCKET
+from tests.compare import assert_matches_definition, assert_same_rows, query
 from tests.worlds import MINUTE, World, at
 
 
@@ -109,6 +112,64 @@ def test_the_run_date_moves_without_samples_and_after_a_stop(spark, awkward, tmp
     assert_matches_definition(job.result(), awkward, "scorecard_backfill")
 
 
+class CellsOnlyJob(rolling.RollingScorecardJob):
+    """Keeps the cells as the rolling scorecard does, but lists channels instead of scoring them."""
+
+    def scored(self, cells):
+        return cells.select("channel_id").distinct()
+
+    def tiered(self, rows):
+        return rows
+
+    def assert_holds(self, samples):
+        expected = audience_cells(samples, self.config, [self.config.run_date])
+        assert_same_rows(merge_cells(self.cells.read().drop(BUCKET)), expected)
+
+
+@pytest.fixture
+def around_the_clock(tmp_path):
+    """Hourly polls across a daylight-saving change, with nulls, repeats and short-lived cells."""
+    world = World()
+    world.channel(1, "one")
+    world.poll(1, 1, 1, None)
+    for hour in range(50 * 24):
+        time = at("2024-02-20") + hour * HOUR
+        for row in [(1, 1, hour // 30), (1, 1, hour // 30), (1, None, None), (None, 1, 5)]:
+            world.poll(*row, time)
+    return world.write(tmp_path / "in")
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Pacific/Kiritimati"])
+def test_short_and_long_moves_give_the_cells_of_the_new_date(spark, around_the_clock, zone):
+    config = Config(run_date=date(2024, 3, 9), lookback_days=15, timezone=zone)
+    job = CellsOnlyJob(spark, around_the_clock, config)
+    job.apply(job.prepare(job.inputs.samples), Change(BATCH))
+    for days in (1, 3, 20):
+        job.move_to(job.config.run_date + days * DAY)
+        job.assert_holds(job.inputs.samples)
+
+
+@pytest.mark.parametrize("stopped_at", ["append", "replace", "record"])
+def test_a_stop_around_a_move_neither_loses_nor_doubles_a_batch(
+    spark, around_the_clock, monkeypatch, stopped_at
+):
+    def stop(*_):
+        raise InterruptedError("made-up stop")
+
+    job = CellsOnlyJob(spark, around_the_clock, Config(run_date=date(2024, 3, 9), lookback_days=15))
+    samples = job.prepare(job.inputs.samples)
+    job.apply(samples, Change(BATCH, 0))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(job.cells, stopped_at, stop)
+        if stopped_at == "append":
+            job.apply(samples, Change(BATCH, 1))
+        job.move_to(date(2024, 3, 10))
+    job.config = job.config.on(date(2024, 3, 10))
+    job.apply(samples, Change(BATCH, 1))
+    job.move_to(date(2024, 3, 11))
+    job.assert_holds(samples.union(samples))
+
+
 def test_unusable_samples_are_quarantined_with_a_reason(spark, awkward):
     job = events.SampleDedupJob(spark, awkward)
     feed_to(job, job.inputs.samples)
