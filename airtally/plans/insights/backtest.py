loyalty_backtest: look for switches only after the past run

Symptom: The backtest shuffled 7.5 times its input, although it uses only the switches after the run that it tests.
Evidence: On 12.8 million samples, 651 of 842 MB of shuffle went into dropping repeats and finding switches in the whole history. The date filter came after the windows, where Spark cannot push it down.
Fix: game_switch_retention takes an optional start, and keeps only the polls from one broadcast gap before it, which is as far as a switch looks back. That filter reaches the scan. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1542 -> 810 s, shuffle 9.51 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 1.88 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 436 -> 446 MB; at 6 GB of input CPU 6560 -> 3365 s, shuffle 60.73 -> 24.64 GB, spill 0.00 -> 0.00 GB, read 16.37 -> 11.29 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1730 -> 1169 s, shuffle 9.65 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.22 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 705 -> 1074 MB.

@@ -30,8 +30,8 @@ def loyalty_backtest(
     run = ScoringRun.start(spark, source, past)
     tiers = materialize(run.scored_channels.select("channel_id", "loyalty_category"))
     switches = materialize(
-        game_switch_retention(spark, run.inputs, config)
-        .where(not_null("retention") & (F.col("switched_at") >= F.lit(past.local_window.end)))
+        game_switch_retention(spark, run.inputs, config, since=past.local_window.end)
+        .where(not_null("retention"))
         .selectExpr("channel_id", "retention AS hold", "abs(retention - 1) AS swing")
     )
     measures = switches.unpivot("channel_id", ["hold", "swing"], "measure", "value")

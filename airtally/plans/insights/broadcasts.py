@@ -1,6 +1,6 @@
 """What happens along a channel's timeline: broadcasts, game switches and viewer spikes."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from airtally.functions.measures import (
     merged_audience_totals,
 )
 from airtally.functions.nulls import not_null
-from airtally.functions.periods import MICROSECOND, follows_within
+from airtally.functions.periods import MICROSECOND, TimeRange, follows_within
 from airtally.operators.groups import greatest_row
 from airtally.operators.quantiles import viewer_quartiles
 from airtally.operators.salting import salted_join
@@ -79,14 +79,17 @@ def broadcast_sessions(spark: SparkSession, source: Source, config: Config = DEF
 
 
 def game_switch_retention(
-    spark: SparkSession, source: Source, config: Config = DEFAULTS
+    spark: SparkSession, source: Source, config: Config = DEFAULTS, since: datetime | None = None
 ) -> DataFrame:
     """How much of its audience a channel kept each time it changed game while live.
 
     The new game's mean audience just after the switch is compared with the old game's just before.
-    Both stretches are as long as the broadcast gap.
+    Both stretches are as long as the broadcast gap. ``since`` leaves out all earlier switches.
     """
     polls, gap = _polls_with_game(open_inputs(spark, source).samples), config.broadcast_gap
+    if since is not None:
+        # A switch looks back one gap at most, for the poll before it and for the old audience.
+        polls = polls.where(TimeRange(since.astimezone(UTC) - gap).holds())
     of_game, now = ["channel_id", "chunk", "game_id"], timedelta(0)
     # A switch also leaves a row without a count under the old game, from which to look back.
     both_games = F.array(
@@ -103,6 +106,7 @@ def game_switch_retention(
         .withColumn("viewers_after", sliding_mean("viewers", of_game, "micros", now, gap))
         .where(F.col("is_home") & F.col("from_game_id").isNotNull())
         .withColumn("switched_at", F.timestamp_micros("micros"))
+        .where(TimeRange(since).holds("switched_at"))
         .groupBy("channel_id", "chunk", "switched_at", "from_game_id")
         .agg(
             F.max(F.when(~is_old_game, F.col("game_id"))).alias("to_game_id"),

@@ -13,6 +13,7 @@ from airtally.operators.groups import join_per_group
 from airtally.operators.ranking import even_bands
 from airtally.operators.salting import salted_join, salted_star_join
 from airtally.plans.estimates.quantiles import approx_outlier_filter
+from airtally.plans.insights.backtest import loyalty_backtest
 from airtally.plans.publishing.history import scorecard_backfill
 from airtally.plans.publishing.refresh import scorecard_refresh
 from airtally.plans.scoring.jobs import channel_acv, clean_samples, viewer_fences
@@ -89,6 +90,15 @@ def test_no_needless_scans_or_tables(spark, typical, written_plans, plan_of, job
     assert len(written_plans) == tables
 
 
+def test_the_backtest_looks_for_switches_only_from_one_gap_before_the_past_run_ends(
+    spark, example, written_plans
+):
+    loyalty_backtest(spark, example)
+    [plan] = [plan for plan in written_plans if re.search("ReadSchema: .*loaded_at", plan)]
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(pulled_at", plan)
+    assert re.search(r"pulled_at#\d+ >= 2024-03-05 07:30:00", plan)
+
+
 def test_looking_for_keys_in_a_new_partition_needs_no_join(spark, tmp_path, plan_of):
     table = StoredTable(spark, tmp_path, "day")
     table.replace(spark.sql("SELECT 1 AS day, 1 AS id"))
