broadcast_sessions: shuffle the polls once and their spans once

Symptom: Rebuilding broadcasts shuffled 6.9 times its input.
Evidence: On 12.8 million samples, each step brought its own shuffle: 334 MB to drop repeats, 234 MB to regroup the same polls by chunk, and 206 MB in six more to number the pieces, join them back and total them.
Fix: Steps now share their partitioning. The polls are dealt out by channel and chunk, so one shuffle and sort drops repeats and cuts pieces, and one shuffle by channel numbers and totals the spans. The dealing first counts two columns, so that a flood of one repeated poll is still combined before the shuffle. Only one row per day is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1049 -> 813 s, shuffle 8.90 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 2.34 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 436 -> 503 MB; at 6 GB of input CPU 4652 -> 3147 s, shuffle 53.72 -> 15.01 GB, spill 0.00 -> 0.00 GB, read 11.30 -> 13.97 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 503 -> 604 MB; with hot keys, at 1 GB of input CPU 1167 -> 1003 s, shuffle 9.87 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 3.71 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 470 -> 805 MB.

@@ -30,6 +30,7 @@ def combine_in_tasks(
     keys: Sequence[Column | str],
     combine: Callable[[DataFrame], DataFrame],
     day: Column | None = None,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """Apply an aggregate after one shuffle that brings equal keys, and each ``day``, together.
 
@@ -44,7 +45,7 @@ def combine_in_tasks(
     days = _counted_days(rows.select(day_number.alias("day"), cell.alias("cell")))
     *starts, total = accumulate((own.size for own in days), initial=0)
     busy_cores = min(spark.sparkContext.defaultParallelism, total // _LEAST_ROWS)
-    tasks = max(math.ceil(total / _ROWS_PER_TASK), busy_cores, 1)
+    tasks = max(math.ceil(total / (rows_per_task or _ROWS_PER_TASK)), busy_cores, 1)
 
     listed = [{"day": own.day, "start": at, "size": own.size} for own, at in zip(days, starts)]
     parsed = F.from_json(F.lit(json.dumps(listed)), "array<struct<day:int,start:long,size:long>>")

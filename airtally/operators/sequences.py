@@ -138,7 +138,8 @@ def with_session_number(
     Spans may overlap. A key's spans meet in one task, so either include the chunk in the keys or
     first merge the spans of each chunk.
     """
-    timeline = Window.partitionBy(*keys).orderBy(start, end)
+    # Spark would sort again for a column named twice, even if the rows are in its order already.
+    timeline = Window.partitionBy(*keys).orderBy([start] if start == end else [start, end])
     covered_until = F.max(end).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("starts", ~follows_within(covered_until, start, max_gap))

@@ -13,11 +13,19 @@ from airtally.functions.measures import (
     merged_audience_totals,
 )
 from airtally.functions.nulls import not_null
-from airtally.functions.periods import MICROSECOND, TimeRange, follows_within
+from airtally.functions.periods import (
+    MICROSECOND,
+    TimeRange,
+    follows_within,
+    interval_number,
+    utc_day,
+)
+from airtally.operators.dealing import TASK, combine_in_tasks
 from airtally.operators.groups import greatest_row
 from airtally.operators.quantiles import viewer_quartiles
 from airtally.operators.salting import salted_join
 from airtally.operators.sequences import (
+    CHUNK,
     changes,
     runs,
     sliding_mean,
@@ -28,12 +36,28 @@ from airtally.operators.sequences import (
 from airtally.sources.inputs import Source, open_inputs
 from airtally.sources.scratch import materialize
 
+# Tasks that go on to scan and total the polls get fewer than those that only drop repeats.
+_POLLS_PER_TASK = 500_000
+
+
+def distinct_polls(samples: DataFrame, by_chunk: bool = False) -> DataFrame:
+    """One row per channel and instant. The row loaded last wins, as it may be a correction.
+
+    With ``by_chunk``, the one shuffle also brings each ``chunk`` of a channel into one ``TASK``.
+    Both columns are added, and a window or aggregate that includes the task shuffles nothing.
+    """
+    key, order = ["channel_id", "pulled_at"], ["loaded_at", "viewers", "game_id"]
+    polls = samples.where(not_null(*key))
+    if not by_chunk:
+        return greatest_row(polls, key, order).drop("loaded_at")
+
+    def winners(rows: DataFrame) -> DataFrame:
+        # With the keys in this order, the aggregate's sort also serves a window over each chunk.
+        in_chunk = [TASK, "channel_id", "chunk", "pulled_at"]
+        return greatest_row(with_chunk(rows, "pulled_at"), in_chunk, order)
 
-def distinct_polls(samples: DataFrame) -> DataFrame:
-    """One row per channel and instant. The row loaded last wins, as it may be a correction."""
-    key = ["channel_id", "pulled_at"]
-    polls = greatest_row(samples.where(not_null(*key)), key, ["loaded_at", "viewers", "game_id"])
-    return polls.drop("loaded_at")
+    chunk, day = ["channel_id", interval_number("pulled_at", CHUNK)], utc_day("pulled_at")
+    return combine_in_tasks(polls, chunk, winners, day, _POLLS_PER_TASK).drop("loaded_at")
 
 
 def time_span(start: str = "started_at", end: str = "ended_at") -> list[Column]:
@@ -42,20 +66,24 @@ def time_span(start: str = "started_at", end: str = "ended_at") -> list[Column]:
 
 
 def broadcast_sessions(spark: SparkSession, source: Source, config: Config = DEFAULTS) -> DataFrame:
-    """Each channel's broadcasts, rebuilt from its polls, with length, audience and games."""
-    polls = with_chunk(distinct_polls(open_inputs(spark, source).samples), "pulled_at")
-    chunk, gap = ["channel_id", "chunk"], config.broadcast_gap
-    piece, session = [*chunk, "piece"], ["channel_id", "session_no"]
+    """Each channel's broadcasts, rebuilt from its polls, with length, audience and games.
+
+    Each chunk is first reduced to one span per unbroken piece and game, and only those spans are
+    brought together by channel. The time covered and the games aired bound their number, however
+    many polls the channel has.
+    """
+    polls = distinct_polls(open_inputs(spark, source).samples, by_chunk=True)
+    chunk, gap = [TASK, "channel_id", "chunk"], config.broadcast_gap
+    session = ["channel_id", "session_no"]
     games_by_piece = materialize(
         with_session_number(polls, chunk, "pulled_at", "pulled_at", gap)
         .groupBy(*chunk, F.col("session_no").alias("piece"), "game_id")
         .agg(*time_span("pulled_at", "pulled_at"), *audience_totals())
+        .drop(TASK, "chunk", "piece")
     )
-    pieces = games_by_piece.groupBy(*piece).agg(*time_span())
-    numbered = with_session_number(pieces, ["channel_id"], "started_at", "ended_at", gap)
     most_aired_first = F.when(F.col("game_id").isNotNull(), F.struct(-F.col("samples"), "game_id"))
     return (
-        games_by_piece.join(numbered.select(*piece, "session_no"), piece)
+        with_session_number(games_by_piece, ["channel_id"], "started_at", "ended_at", gap)
         .groupBy(*session, "game_id")
         .agg(*time_span(), *merged_audience_totals())
         .groupBy(*session)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from airtally.plans.insights.broadcasts import game_switch_retention
-from tests.compare import assert_same_rows
+from airtally.plans.insights.broadcasts import broadcast_sessions, game_switch_retention
+from tests.compare import assert_matches_definition, assert_same_rows
 from tests.worlds import MINUTE, TICK, World, at
 
 
@@ -23,3 +23,26 @@ def test_switches_since_an_instant_are_those_of_the_whole_timeline(spark, tmp_pa
     assert later.select("channel_id", "retention").collect() == [(1, 0.25)]
     whole = game_switch_retention(spark, folder)
     assert_same_rows(later, whole.where(F.col("switched_at") >= F.lit(since)))
+
+
+def test_broadcasts_with_nulls_a_flood_of_reloads_and_games_that_interleave(spark, tmp_path):
+    world, midnight = World(), at("2024-03-02")
+    for number, game_id in enumerate([1, 2, None, 1, 1, 1, 1, 2, 1]):
+        world.poll(1, game_id, number or None, midnight + (number - 7) * 30 * MINUTE)
+    world.poll(1, None, None, midnight + 60 * MINUTE + TICK)
+    world.poll(1, 1, 1, None)
+    world.poll(None, 1, 1, midnight)
+    for reload in range(12_000):
+        world.poll(2, reload % 3, reload, midnight, delay=-reload * TICK)
+    world.air(2, 5, [4, 6], midnight - 20 * MINUTE)
+    folder = world.write(tmp_path)
+
+    sessions = broadcast_sessions(spark, folder)
+    found = sessions.select("channel_id", "session_no", "samples", "peak_viewers", "main_game_id")
+    assert sorted(found.collect()) == [(1, 1, 9, 8, 1), (1, 2, 1, None, None), (2, 1, 3, 6, 5)]
+    assert_matches_definition(sessions, folder, "broadcast_sessions")
+
+
+def test_no_polls_give_no_broadcasts(spark, tmp_path):
+    folder = World().write(tmp_path)
+    assert_matches_definition(broadcast_sessions(spark, folder), folder, "broadcast_sessions")

@@ -14,6 +14,7 @@ from airtally.operators.ranking import even_bands
 from airtally.operators.salting import salted_join, salted_star_join
 from airtally.plans.estimates.quantiles import approx_outlier_filter
 from airtally.plans.insights.backtest import loyalty_backtest
+from airtally.plans.insights.broadcasts import broadcast_sessions
 from airtally.plans.publishing.history import scorecard_backfill
 from airtally.plans.publishing.refresh import scorecard_refresh
 from airtally.plans.scoring.jobs import channel_acv, clean_samples, viewer_fences
@@ -99,6 +100,15 @@ def test_the_backtest_looks_for_switches_only_from_one_gap_before_the_past_run_e
     assert re.search(r"pulled_at#\d+ >= 2024-03-05 07:30:00", plan)
 
 
+def test_broadcasts_shuffle_the_polls_once_and_their_spans_once(
+    spark, example, written_plans, plan_of
+):
+    last = plan_of(broadcast_sessions(spark, example))
+    polls, spans = (plan.partition("\n\n")[0] for plan in [*written_plans, last])
+    assert re.findall(r"\b(?:Exchange|Sort)\b", polls) == ["Sort", "Exchange"]
+    assert re.findall("Exchange|Join", spans) == ["Exchange"]
+
+
 def test_looking_for_keys_in_a_new_partition_needs_no_join(spark, tmp_path, plan_of):
     table = StoredTable(spark, tmp_path, "day")
     table.replace(spark.sql("SELECT 1 AS day, 1 AS id"))
